@@ -5,60 +5,46 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from docketry.changes.upsert import effective_changes
+from docketry.changes.upsert import upsert
 from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines
 from docketry.operators.joins import join_on
 from docketry.runtime import in_parallel, materialise, union_all
 from docketry.schema import HEADERS, LINES, Dataset, struct_of
 from docketry.storage.store import Store
-from docketry.storage.table import Table
 
 
 def apply_changes(store: Store, deliveries: Mapping[Dataset, DataFrame]) -> None:
-    """Merge deliveries into the raw tables, and update every model that the store has built.
+    """Merge deliveries into the raw tables, and patch every model that the store has built.
 
     The touched applications are queued before anything else is written, because afterwards
-    nothing shows which application an edited record has left. The queue is cleared last, so a
-    repeat of a stopped run finishes its work.
+    nothing shows which application an edited record has left. The queue is cleared last, so the
+    next run finishes the work of one that stopped.
     """
+    changes = {store.raw(dataset): rows for dataset, rows in deliveries.items()}
+    touched = union_all(_touched(table.read(), rows) for table, rows in changes.items())
     queue = store.table("stale_applications", struct_of(application_number=StringType()))
-
-    def prepare(dataset: Dataset) -> tuple[Table, DataFrame]:
-        table = store.raw(dataset)
-        return table, materialise(effective_changes(table.read(), deliveries[dataset]))
-
-    changes = dict(in_parallel(store.spark, prepare, deliveries))
-    queue.append(union_all(_touched(table, rows) for table, rows in changes.items()).distinct())
-    in_parallel(
-        store.spark,
-        lambda table: table.replace_rows(changes[table].select("row_id"), changes[table]),
-        changes,
-    )
+    queue.append(touched.distinct())
+    in_parallel(store.spark, lambda table: upsert(table, changes[table]), changes)
     _recompute(store, queue.read())
     queue.clear()
 
 
-def _touched(table: Table, changes: DataFrame) -> DataFrame:
-    """The applications that the changed records belong to, before and after the change."""
-    before = table.read().join(changes, "row_id", "left_semi")
-    return before.select("application_number").union(changes.select("application_number"))
+def _touched(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The applications that the delivered records belong to, before and after the change."""
+    before = stored.join(deliveries, "row_id", "left_semi")
+    return before.select("application_number").union(deliveries.select("application_number"))
 
 
 def _recompute(store: Store, applications: DataFrame) -> None:
-    def rows_of(dataset: Dataset) -> DataFrame:
+    def records_of(dataset: Dataset) -> DataFrame:
         stored = store.raw(dataset).read()
         return join_on(stored, applications, how="left_semi", null_safe=applications.columns)
 
-    headers, lines = stage_headers(rows_of(HEADERS)), stage_lines(rows_of(LINES))
-    models = {
-        store.staged_headers: lambda: headers,
-        store.live_headers: lambda: headers,
-        store.staged_lines: lambda: lines,
-        store.mart: lambda: build_mart(headers, lines),
-    }
-    in_parallel(
-        store.spark,
-        lambda table: table.replace_rows(applications, materialise(models[table]())),
-        [table for table in models if table.is_complete()],
-    )
+    headers = materialise(stage_headers(records_of(HEADERS)))
+    models = {store.staged_headers: headers, store.live_headers: headers}
+    if store.staged_lines.is_complete() or store.mart.is_complete():
+        lines = materialise(stage_lines(records_of(LINES)).select(*LINES.columns))
+        models |= {store.staged_lines: lines, store.mart: build_mart(headers, lines)}
+    built = [table for table in models if table.is_complete()]
+    in_parallel(store.spark, lambda table: table.patch(models[table], applications), built)

@@ -64,6 +64,7 @@ def upsert_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     log = extract.deliveries(HEADERS)
     for run in instalments(log, "batch_id"):
         upsert(table, log.where(run))
+    table.fold()
     return table.read().select("row_id", "updated_at", *HEADERS.columns)
 
 
@@ -74,6 +75,7 @@ def upsert_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_per_record(extract.deliveries(LINES))
     changes = materialise(with_action(newest, table.read(), LINES))
     upsert(table, changes)
+    table.fold()
     return changes.select("row_id", "action", "updated_at", *LINES.columns)
 
 

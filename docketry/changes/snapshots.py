@@ -14,7 +14,7 @@ from docketry.operators.joins import lookup_join
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.runtime import materialise, union_all
 from docketry.schema import CURRENT, HEADER_COLUMNS, as_staged, struct_of
-from docketry.storage.store import Store, built
+from docketry.storage.store import Store, read_built
 from docketry.storage.table import Table
 
 
@@ -34,7 +34,7 @@ def write_snapshots(store: Store, stored: DataFrame, deliveries: DataFrame) -> N
 
 def read_snapshot(store: Store, batch_id: int) -> DataFrame:
     """The staged headers as they stood after a batch, each with its `row_id`."""
-    spans = built(_span_table(store)).read()
+    spans = read_built(_span_table(store))
     return spans.where(_within(F.lit(batch_id), "from_batch", "until_batch")).select(
         "row_id", *HEADER_COLUMNS
     )
@@ -43,8 +43,7 @@ def read_snapshot(store: Store, batch_id: int) -> DataFrame:
 def snapshot_totals(store: Store) -> DataFrame:
     """Per snapshot and year: its headers, the current ones, and those that its batch brought."""
     spans = (
-        built(_span_table(store))
-        .read()
+        read_built(_span_table(store))
         .groupBy("funding_year", "from_batch", "until_batch", F.col("batch_id").alias("origin"))
         .agg(F.count("*").alias("rows"), F.count_if(F.col("form_version") == CURRENT).alias("current"))
         .withColumn("batches", _batch_table(store).read().agg(F.collect_list("batch_id")).scalar())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.ranking import first_per_key, ordering
-from docketry.runtime import materialise
 from docketry.schema import Dataset
-from docketry.storage.table import Table
+from docketry.storage.patched import PatchedTable
 
 # A record that no delivery has touched has null in both, and loses to any delivery.
 NEWEST_FIRST = ("-updated_at", "-delivery_id")
@@ -21,23 +20,12 @@ def newest_per_record(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["row_id"], ordering(*NEWEST_FIRST))
 
 
-def effective_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each record's newest delivery, unless the table already has it or something newer.
-
-    A stop in mid-commit can leave a moved record under both years. Comparing with the older
-    copy makes a repeat of that run clean it up.
-    """
-    age = F.struct("updated_at", "delivery_id")
-    held = stored.join(deliveries, "row_id", "left_semi")
-    oldest_held = held.groupBy("row_id").agg(F.min(age).alias("held"))
-    compared = newest_per_record(deliveries).join(oldest_held, "row_id", "left")
-    return compared.where(F.col("held").isNull() | (age > F.col("held"))).drop("held")
-
-
-def upsert(table: Table, deliveries: DataFrame) -> None:
-    """Merge `deliveries`, rewriting only the years that a record enters or leaves."""
-    changes = materialise(effective_changes(table.read(), deliveries))
-    table.replace_rows(changes.select("row_id"), changes)
+def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
+    """Patch in each record's newest delivery, unless the table has that or something newer."""
+    version = F.struct("updated_at", "delivery_id")
+    held = table.read().where(F.col("updated_at").isNotNull()).select("row_id", version.alias("held"))
+    compared = newest_per_record(deliveries).join(held, "row_id", "left")
+    table.patch(compared.where(F.col("held").isNull() | (version > F.col("held"))))
 
 
 def with_action(changes: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:

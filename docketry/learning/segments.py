@@ -48,8 +48,9 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("ben", array_to_vector(dense).alias("features"))
     )
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("ben", "segment")
+    # The default block solver fails when there are fewer than k distinct profiles.
+    kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=1e-3, predictionCol="segment")
+    return kmeans.fit(vectors).transform(vectors).select("ben", "segment")
 
 
 def _with_distances(profiles: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines
 from docketry.runtime import in_parallel, union_all
 from docketry.schema import HEADERS, LINES
-from docketry.storage.store import Store, loaded
+from docketry.storage.store import Store
 from docketry.storage.table import Table
 
 
 def build_staging(store: Store, strict: bool = False) -> None:
     """Replace both staging tables. In `strict` mode a malformed year leaves both as they were."""
     staged = {
-        store.staged_headers: stage_headers(loaded(store.raw(HEADERS)).read(), strict),
-        store.staged_lines: stage_lines(loaded(store.raw(LINES)).read(), strict),
+        store.staged_headers: stage_headers(store.records(HEADERS), strict),
+        store.staged_lines: stage_lines(store.records(LINES), strict),
     }
     in_parallel(store.spark, lambda table: table.replace(staged[table]), staged)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import join_on, salted_join
+from docketry.operators.joins import join_on, split_join
 from docketry.schema import FILING_KEY, MART_COLUMNS, MART_HEADER_COLUMNS, MART_LINE_COLUMNS
 
 
@@ -18,7 +18,7 @@ def build_mart(headers: DataFrame, lines: DataFrame, match_version: bool = False
     version = ["form_version"] if match_version else []
     lines = lines.select(*FILING_KEY, *version, *MART_LINE_COLUMNS)
     headers = headers.select(*MART_HEADER_COLUMNS)
-    return salted_join(lines, headers, FILING_KEY, "right", null_safe=version).select(*MART_COLUMNS)
+    return split_join(lines, headers, FILING_KEY, "right", null_safe=version).select(*MART_COLUMNS)
 
 
 def count_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

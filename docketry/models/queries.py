@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.models import build, mart, typed
 from docketry.models.staging import staged_headers_of, staged_lines_of, staged_tables_of
-from docketry.schema import DATASETS, HEADERS
+from docketry.schema import HEADERS
 from docketry.sources.extract import Extract
-from docketry.storage.store import scratch_store, store_from
+from docketry.storage.store import scratch_store, store_over
 
 
 def stage_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all three models, and count each one's rows and applications per year."""
-    store = store_from(Extract(spark, data_dir), *DATASETS)
+    store = store_over(Extract(spark, data_dir))
     build.build_models(store)
     return build.yearly_totals([store.staged_headers, store.staged_lines, store.mart])
 

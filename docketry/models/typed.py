@@ -1,7 +1,6 @@
 """Staged headers with real types in place of text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.functions.dates import feed_timestamp, utc_date
 from docketry.functions.text import decimal_number, is_empty, whole_number, yes_or_no

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import salted_join
+from docketry.operators.joins import lookup_join
 from docketry.operators.ranking import first_per_key
 from docketry.operators.running import OrderedGroups, max_before
 from docketry.runtime import union_all
@@ -32,4 +32,4 @@ def asof_join(events: DataFrame, states: DataFrame, key: str, time: str, tie: st
         .where(F.col("is_event") & F.col("last").isNotNull())
         .select(key, time, "last.state")
     )
-    return salted_join(events, state_at, [key, time], "left")
+    return lookup_join(events, state_at, [key, time], "left")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from docketry.runtime import shuffle_width
 
-# A hot key is cut into pieces of at most this fraction of an average task, so that pieces which
-# hash to the same task still add up to about an even load.
-PIECES_PER_TASK = 16
+# A key is hot if it alone would be more than this fraction of an average task's rows.
+HOT_FRACTION = 0.25
 
 
 def join_on(
@@ -44,23 +43,15 @@ def lookup_join(
 ) -> DataFrame:
     """`join_on` in a form whose hot keys adaptive execution can split. Not for right joins.
 
-    It splits a join only if both sides come straight from a shuffle, which a side that was just
-    grouped by the keys does not. Joining on their hash as well gives each side its own shuffle.
+    It does not split a join that shares its partitioning with a grouping just before or after.
+    Joining on the keys' hash as well gives the join a partitioning of its own.
     """
     key_hash = F.xxhash64(*keys, *null_safe).alias("_key_hash")
     many, one = many.select("*", key_hash), one.select("*", key_hash)
     return join_on(many, one, ["_key_hash", *keys], how, null_safe=null_safe).drop("_key_hash")
 
 
-def with_total(frame: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `total`, the sum of `measure` over the row's group, without gathering the group."""
-    if not keys:
-        return frame.withColumn("total", frame.agg(F.sum(measure)).scalar())
-    totals = frame.groupBy(*keys).agg(F.sum(measure).alias("total"))
-    return lookup_join(frame, totals, null_safe=keys)
-
-
-def salted_join(
+def split_join(
     many: DataFrame,
     one: DataFrame,
     keys: Sequence[str] = (),
@@ -68,45 +59,43 @@ def salted_join(
     *,
     null_safe: Sequence[str] = (),
 ) -> DataFrame:
-    """`join_on` for a left side on which a key may be hot and a right side on which none is.
+    """`join_on` for two large tables, of which `one` has at most one row per key.
 
-    The rows of a hot key are spread over many tasks, and its partner is copied to each. This
-    also works for a right join, whose skewed side adaptive execution cannot split. Finding the
-    hot keys costs one more pass over the key columns of `many`.
+    The rows of hot keys stay where they are and get their partners by broadcast, and only the
+    others are shuffled. Unlike adaptive execution, this also covers a right join. It reads
+    `many` three times, once for its keys alone, so that should be a plain scan.
     """
     all_keys = [*keys, *null_safe]
     if keys and how in ("inner", "right"):
         many = many.dropna(subset=list(keys))
     hot = F.broadcast(hot_keys(many, all_keys))
-    pieces = F.coalesce("pieces", F.lit(1))
-
-    # The salt does not depend on row order, so a recomputed task deals its rows the same way.
-    # The partition id separates identical copies, which the content alone would not.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), pieces)
-    spread = join_on(many, hot, how="left", null_safe=all_keys).select(
-        *many.columns,
-        F.when(pieces > 1, salt).otherwise(0).alias("_salt"),
-        F.lit(True).alias("_matched"),
-    )
-    copied = join_on(one, hot, how="left", null_safe=all_keys).select(
-        *one.columns,
-        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt"),
-        (pieces > 1).alias("_copied"),
+    hot_many, hot_one, cold_many, cold_one = (
+        join_on(side, hot, how=part, null_safe=all_keys)
+        for part in ("left_semi", "left_anti")
+        for side in (many, one)
     )
-    joined = join_on(spread, copied, [*keys, "_salt"], how, null_safe=null_safe)
     if how == "right":
-        # A hot key has rows, so a copy of its partner that met none of them is not unmatched.
-        joined = joined.where(F.col("_matched") | ~F.col("_copied"))
-    return joined.drop("_salt", "_matched", "_copied")
+        # A hot key has rows, so its partner is never left without a match.
+        hot_rows = join_on(hot_many, F.broadcast(hot_one), null_safe=all_keys)
+    else:
+        hot_rows = join_on(hot_many, F.broadcast(hot_one), keys, how, null_safe=null_safe)
+    return join_on(cold_many, cold_one, keys, how, null_safe=null_safe).unionByName(hot_rows)
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that exceed one piece of work, with the number of `pieces` that each needs.
+    """The keys that would overload a task.
 
     Each holds more than 1/n of all rows, so there are fewer than n of them, where n depends on
-    the session's shuffle width and not on the data. That makes the result safe to broadcast.
+    the session's shuffle width and not on the data. That makes them safe to broadcast.
     """
-    all_pieces = shuffle_width(frame.sparkSession) * PIECES_PER_TASK
+    share = HOT_FRACTION / shuffle_width(frame.sparkSession)
     counts = with_total(frame.groupBy(*keys).count(), "count")
-    pieces = F.ceil(F.col("count") / F.col("total") * all_pieces).cast("int")
-    return counts.select(*keys, pieces.alias("pieces")).where(F.col("pieces") > 1)
+    return counts.where(F.col("count") > F.col("total") * share).select(*keys)
+
+
+def with_total(frame: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add `total`, the sum of `measure` over the row's group, without gathering the group."""
+    if not keys:
+        return frame.withColumn("total", frame.agg(F.sum(measure)).scalar())
+    totals = frame.groupBy(*keys).agg(F.sum(measure).alias("total"))
+    return lookup_join(frame, totals, null_safe=keys)

@@ -1,10 +1,29 @@
-"""Comparing two tables that have no key, as multisets of rows."""
+"""Tables as multisets of rows: finding their repeats, and comparing two that have no key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.joins import lookup_join
+from docketry.runtime import materialise
+
+
+def repeated_values(frame: DataFrame, column: str) -> DataFrame:
+    """The values that several rows hold in `column`. Only that column is shuffled."""
+    return materialise(frame.groupBy(column).count().where(F.col("count") > 1).select(column))
+
+
+def without_copies(frame: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, where rows that share an id are equal.
+
+    Repeats are rare, so unless there are too many to broadcast, all other rows skip the shuffle
+    and keep the order that makes them compress well.
+    """
+    repeated = repeated_values(frame, id_column)
+    single = lookup_join(frame, repeated, [id_column], "left_anti")
+    return single.union(lookup_join(frame, repeated, [id_column], "left_semi").distinct())
+
 
 def multiset_diff(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per value of `by`, how many rows were `kept`, `removed` and `added`. Null equals null.

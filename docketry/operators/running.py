@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import join_on
+from docketry.runtime import shuffle_width
 
-ROWS_PER_TASK = 500_000
-MAX_SLICES = 20_000
+ROWS_PER_TASK = 100_000
+SLICES_PER_TASK = 4
 SLICE = "_slice"
 
 
@@ -64,12 +65,12 @@ class OrderedGroups:
     def sized_for(cls, frame: DataFrame, keys: Sequence[str], position: str) -> "OrderedGroups":
         """Measure the groups of `frame`, and choose cuts if any of them needs slicing."""
         sizes = frame.groupBy(*keys).agg(F.count("*").alias("rows"))
-        largest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
-        if not largest or largest <= ROWS_PER_TASK:
+        if sizes.agg(F.zeroifnull(F.max("rows"))).first()[0] <= ROWS_PER_TASK:
             return cls(keys, position)
-        slices = min(math.ceil(total / ROWS_PER_TASK), MAX_SLICES)
+        slices = SLICES_PER_TASK * shuffle_width(frame.sparkSession)
         shares = [index / slices for index in range(1, slices)]
-        return cls(keys, position, sorted(set(frame.approxQuantile(position, shares, 0.1 / slices))))
+        cuts = frame.approxQuantile(position, shares, relativeError=0.25 / slices)
+        return cls(keys, position, sorted(set(cuts)))
 
     def sliced(self, frame: DataFrame, then_by: Sequence[str] = ()) -> tuple[DataFrame, WindowSpec]:
         """`frame` with its slices marked, and an ordered window that stays within a slice."""

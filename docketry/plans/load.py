@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from docketry.functions import years
-from docketry.runtime import small_table
+from docketry.runtime import in_parallel, small_table
 from docketry.schema import DEFAULT_YEAR_FLOOR, Dataset, struct_of
 from docketry.sources.pages import column_for, key_for, read_pages, read_records
 from docketry.sources.record_keys import records_as_maps
@@ -25,7 +25,12 @@ logger = logging.getLogger(__name__)
 
 LOADED = "loaded"
 REFUSED = "refused"
+
 UNREAD_PAGE = "unread_page"
+FAULTS = {
+    UNREAD_PAGE: "{} page(s) without a usable response, as in resource {!r}",
+    years.MALFORMED_YEAR: "{} record(s) with a malformed year, such as {!r}",
+}
 
 # More distinct keys than this mean that the feed uses keys as data, which columns cannot hold.
 MAX_COLUMNS = 5_000
@@ -54,7 +59,7 @@ class Download:
 
     responses: DataFrame
     dataset: Dataset
-    year_floor: int | None
+    floor: int | None
     counts: Counter
     years: frozenset[int | None]
     refusal: str | None
@@ -84,76 +89,27 @@ def inspect_download(
     That is so if a page was never read or a year is malformed: a year would then be replaced
     by only a part of its records.
     """
-    records = read_pages(responses, dataset, ["funding_year"]).where(
-        F.col("records").isNull() | (F.array_size("records") > 0)
-    )
-    records = records.select(
-        F.when(F.col("records").isNull(), F.col("resource_id")).alias("unread_resource"),
-        F.explode_outer("records.funding_year").alias("funding_year"),
-    )
-    kind = F.when(F.col("unread_resource").isNotNull(), UNREAD_PAGE).otherwise(
-        years.year_class(year_floor)
-    )
-    groups = (
-        records.groupBy("unread_resource", "funding_year")
-        .count()
-        .groupBy(kind.alias("kind"), years.funding_year().alias("year"))
-        .agg(
-            F.sum("count").alias("rows"),
-            F.min(F.coalesce("unread_resource", "funding_year")).alias("example"),
-        )
-        .collect()
-    )
+    groups = _year_groups(read_pages(responses, dataset, ["funding_year"]), year_floor).collect()
     counts, faults = Counter(), []
     for group in groups:
-        if group.kind == UNREAD_PAGE:
-            faults.append(f"{group.rows} pages have no usable response, as in {group.example}")
-            continue
-        if group.kind == years.MALFORMED_YEAR:
-            faults.append(f"{group.rows} records have a malformed year, such as {group.example!r}")
         counts[group.kind] += group.rows
+        if group.kind in FAULTS:
+            faults.append(FAULTS[group.kind].format(group.rows, group.example))
+    del counts[UNREAD_PAGE]
     kept_years = frozenset(group.year for group in groups if group.kind == years.AT_OR_ABOVE)
     refusal = "; ".join(sorted(faults)) or None
     return Download(responses, dataset, year_floor, counts, kept_years, refusal)
 
 
-def load(store: Store, download: Download, keep_new_keys: bool = False) -> LoadReport:
-    """Replace the download's years in its raw table, which is created if absent, and audit that.
+def load(store: Store, *downloads: Download, keep_new_keys: bool = False) -> list[LoadReport]:
+    """Replace each download's years in its raw table, which is created if absent, and audit that.
 
-    A refused download changes nothing. With `keep_new_keys`, record keys that the table lacks
+    A refused download changes nothing. With `keep_new_keys`, record keys that a table lacks
     become new text columns instead of being ignored.
     """
-    dataset, accepted = download.dataset, download.refusal is None
-    replaced = download.years if accepted else frozenset()
-    stored = _rows_per_year(store.raw(dataset))
-    if accepted:
-        if keep_new_keys:
-            store.widen(dataset, map(column_for, _kept_keys(download)))
-        keys = [key_for(column) for column in store.raw_columns(dataset)]
-        records = read_records(download.responses, dataset, keys)
-        kept = records.where(years.reaches_floor(download.year_floor))
-        store.raw(dataset).replace_partitions(kept)
-
-    added = download.counts[years.AT_OR_ABOVE] if accepted else 0
-    removed = sum(stored[year] for year in replaced)
-    report = LoadReport(
-        dataset=dataset.name,
-        status=LOADED if accepted else REFUSED,
-        fetched=download.counts.total(),
-        missing_year=download.counts[years.MISSING_YEAR],
-        below_floor=download.counts[years.BELOW_FLOOR],
-        rows_added=added,
-        rows_removed=removed,
-        years_replaced=",".join(map(str, sorted(replaced - {None}))),
-        rows_after=stored.total() - removed + added,
-        loaded_at=datetime.now(UTC),
-    )
-    audit_table(store).append(small_table(store.spark, [asdict(report)], AUDIT_SCHEMA))
-    if accepted:
-        logger.info("Loaded %d rows into %s in place of %d", added, dataset.raw_table, removed)
-    else:
-        logger.warning("Refused to load %s: %s", dataset.raw_table, download.refusal)
-    return report
+    reports = in_parallel(store.spark, lambda each: _load(store, each, keep_new_keys), downloads)
+    audit_table(store).append(small_table(store.spark, map(asdict, reports), AUDIT_SCHEMA))
+    return reports
 
 
 def audit_table(store: Store) -> Table:
@@ -176,6 +132,50 @@ def filled_columns(store: Store, dataset: Dataset) -> DataFrame:
     )
 
 
+def _year_groups(pages: DataFrame, year_floor: int | None) -> DataFrame:
+    """The `rows` of each `kind` and `year`, with an `example`. An unread page counts as a row."""
+    is_unread = F.col("records").isNull()
+    texts = pages.where(is_unread | (F.array_size("records") > 0)).select(
+        F.when(is_unread, F.col("resource_id")).alias("unread_in"),
+        F.explode_outer("records.funding_year").alias("funding_year"),
+    )
+    kind = F.nvl2("unread_in", F.lit(UNREAD_PAGE), years.year_class(year_floor))
+    counted = texts.groupBy(*texts.columns).count()
+    return counted.groupBy(kind.alias("kind"), years.funding_year().alias("year")).agg(
+        F.sum("count").alias("rows"),
+        F.min(F.coalesce("unread_in", "funding_year")).alias("example"),
+    )
+
+
+def _load(store: Store, download: Download, keep_new_keys: bool) -> LoadReport:
+    dataset, stored = download.dataset, _rows_per_year(store.raw(download.dataset))
+    if download.refusal:
+        replaced, added = frozenset(), 0
+        logger.warning("Refused to load %s: %s", dataset.raw_table, download.refusal)
+    else:
+        if keep_new_keys:
+            store.widen(dataset, map(column_for, _kept_keys(download)))
+        keys = [key_for(column) for column in store.raw_columns(dataset)]
+        records = read_records(download.responses, dataset, keys)
+        store.raw(dataset).replace_partitions(records.where(years.reaches_floor(download.floor)))
+        replaced, added = download.years, download.counts[years.AT_OR_ABOVE]
+        logger.info("Loaded %d rows into %s", added, dataset.raw_table)
+
+    removed = sum(stored[year] for year in replaced)
+    return LoadReport(
+        dataset=dataset.name,
+        status=REFUSED if download.refusal else LOADED,
+        fetched=download.counts.total(),
+        missing_year=download.counts[years.MISSING_YEAR],
+        below_floor=download.counts[years.BELOW_FLOOR],
+        rows_added=added,
+        rows_removed=removed,
+        years_replaced=",".join(map(str, sorted(replaced - {None}))),
+        rows_after=stored.total() - removed + added,
+        loaded_at=datetime.now(UTC),
+    )
+
+
 def _rows_per_year(table: Table) -> Counter:
     if not table.exists():
         return Counter()
@@ -185,9 +185,9 @@ def _rows_per_year(table: Table) -> Counter:
 def _kept_keys(download: Download) -> list[str]:
     responses = download.responses.where(F.col("dataset") == download.dataset.name)
     keys = (
-        records_as_maps(responses, StringType())
+        records_as_maps(responses)
         .withColumn("funding_year", F.col("record")["funding_year"])
-        .where(years.reaches_floor(download.year_floor))
+        .where(years.reaches_floor(download.floor))
         .select(F.explode(F.map_keys("record")).alias("key"))
         .distinct()
         .take(MAX_COLUMNS + 1)

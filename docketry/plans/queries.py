@@ -57,6 +57,6 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reloaded(extract: Extract, *datasets: Dataset, keep_new_keys: bool = False) -> Store:
     store, responses = store_from(extract, *datasets), extract.responses()
-    for dataset in datasets:
-        load(store, inspect_download(responses, dataset), keep_new_keys)
+    downloads = [inspect_download(responses, dataset) for dataset in datasets]
+    load(store, *downloads, keep_new_keys=keep_new_keys)
     return store

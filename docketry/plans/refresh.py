@@ -54,7 +54,7 @@ def refresh(
         spark, lambda dataset: inspect_download(responses, dataset, year_floor), DATASETS
     )
     refused = [download for download in downloads if download.refusal]
-    loads = [load(store, download) for download in refused or downloads]
+    loads = load(store, *(refused or downloads))
     if refused:
         return RefreshResult(store, loads)
     build_models(store)

@@ -10,6 +10,7 @@ from docketry.functions.years import funding_year
 from docketry.models.mart import count_lines
 from docketry.models.staging import stage_headers, version_rank
 from docketry.operators.joins import join_on
+from docketry.operators.multisets import repeated_values
 from docketry.operators.quantiles import exact_median
 from docketry.runtime import materialise
 from docketry.schema import FILING_KEY, HEADER_COLUMNS, Dataset
@@ -65,9 +66,14 @@ def version_conflicts(raw_headers: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Contents stored more than once. `refetched` counts the copies that also repeat an id."""
+    """Contents stored more than once. `refetched` counts the copies that also repeat an id.
+
+    A hash narrows the search to the few rows that can be copies. Those are compared in full.
+    """
+    hashed = records.withColumn("hash", F.xxhash64(*dataset.columns))
     return (
-        records.groupBy(*dataset.columns)
+        hashed.join(repeated_values(hashed, "hash"), "hash", "left_semi")
+        .groupBy(*dataset.columns)
         .agg(F.count("*").alias("copies"), F.count_distinct("row_id").alias("records"))
         .where(F.col("copies") > 1)
         .withColumn("refetched", F.col("copies") - F.col("records"))

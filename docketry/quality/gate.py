@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docketry.quality import checks
 from docketry.runtime import in_parallel, materialise, union_all
 from docketry.schema import FILING_KEY, HEADERS
-from docketry.storage.store import Store, built, loaded
+from docketry.storage.store import Store, read_built
 
 logger = logging.getLogger(__name__)
 
@@ -61,9 +61,9 @@ def deciding_checks(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def run_gate(store: Store) -> GateResult:
     """Run all four checks on an existing store, even after one fails. The store is only read."""
-    headers = built(store.staged_headers).read()
-    lines = built(store.staged_lines).read()
-    raw_headers = loaded(store.raw(HEADERS)).read()
+    headers = read_built(store.staged_headers)
+    lines = read_built(store.staged_lines)
+    raw_headers = store.records(HEADERS)
     results, versions = in_parallel(
         store.spark,
         materialise,

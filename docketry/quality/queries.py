@@ -9,12 +9,12 @@ from docketry.quality import diagnosis, gate, profile, sketches
 from docketry.runtime import union_all
 from docketry.schema import DATASETS, HEADERS, LINES
 from docketry.sources.extract import Extract
-from docketry.storage.store import scratch_store, store_from
+from docketry.storage.store import scratch_store, store_over
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records in a scratch store, run every check on it and give one verdict."""
-    store = store_from(Extract(spark, data_dir), *DATASETS)
+    store = store_over(Extract(spark, data_dir))
     build_staging(store)
     return gate.run_gate(store).checks.drop("position")
 

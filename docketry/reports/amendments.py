@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.models.versions import amended_filings, headers_of_version
+from docketry.operators.joins import lookup_join
 from docketry.operators.multisets import multiset_diff
+from docketry.runtime import materialise
 from docketry.schema import CURRENT, FILING_KEY, HEADER_COLUMNS, LINE_COLUMNS, ORIGINAL
 
 
@@ -23,21 +25,19 @@ def field_changes(raw_headers: DataFrame) -> DataFrame:
 
 def line_changes(raw_headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per amended filing, the lines kept, removed and added. An edited line counts as both."""
+    amended = materialise(amended_filings(raw_headers))
+    lines = lookup_join(lines.select(*LINE_COLUMNS), amended, FILING_KEY, "left_semi")
 
     def lines_of(version: str) -> DataFrame:
-        return lines.select(*LINE_COLUMNS).where(F.col("form_version") == version).drop("form_version")
+        return lines.where(F.col("form_version") == version).drop("form_version")
 
     changes = multiset_diff(lines_of(ORIGINAL), lines_of(CURRENT), FILING_KEY)
     kept, removed, added = map(F.zeroifnull, ("kept", "removed", "added"))
-    return (
-        amended_filings(raw_headers)
-        .join(changes, FILING_KEY, "left")
-        .select(
-            *FILING_KEY,
-            (kept + removed).alias("original_lines"),
-            (kept + added).alias("current_lines"),
-            kept.alias("kept_lines"),
-            removed.alias("removed_lines"),
-            added.alias("added_lines"),
-        )
+    return amended.join(changes, FILING_KEY, "left").select(
+        *FILING_KEY,
+        (kept + removed).alias("original_lines"),
+        (kept + added).alias("current_lines"),
+        kept.alias("kept_lines"),
+        removed.alias("removed_lines"),
+        added.alias("added_lines"),
     )

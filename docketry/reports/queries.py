@@ -8,14 +8,14 @@ from docketry.models.staging import staged_headers_of, staged_lines_of, staged_t
 from docketry.reports import amendments, demand, standing, trends
 from docketry.reports.cells import standing_report_cells
 from docketry.runtime import union_all
-from docketry.schema import DATASETS, HEADERS, LINES
+from docketry.schema import HEADERS, LINES
 from docketry.sources.extract import Extract
-from docketry.storage.store import store_from
+from docketry.storage.store import store_over
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models in a scratch store, and give the cells of all its standing reports."""
-    store = store_from(Extract(spark, data_dir), *DATASETS)
+    store = store_over(Extract(spark, data_dir))
     build_models(store)
     return union_all(standing_report_cells(standing.all_reports(store)))
 

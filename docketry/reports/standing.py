@@ -13,7 +13,7 @@ from docketry.models.versions import versions_seen
 from docketry.operators.joins import with_total
 from docketry.operators.ranking import ordering
 from docketry.schema import HEADERS
-from docketry.storage.store import Store, built, loaded
+from docketry.storage.store import Store, read_built
 
 # The two service categories that the programme funds.
 CATEGORY_ONE = "Category 1"
@@ -128,10 +128,10 @@ def top_billed_entities(mart: DataFrame, k: int = 10) -> DataFrame:
 
 def all_reports(store: Store) -> dict[str, DataFrame]:
     """Every standing report of an existing store, by name. The store is only read."""
-    raw_headers = loaded(store.raw(HEADERS)).read()
-    headers = built(store.staged_headers).read()
-    lines = built(store.staged_lines).read()
-    mart = built(store.mart).read().withColumn("line_items", F.lit(1))
+    raw_headers = store.records(HEADERS)
+    headers = read_built(store.staged_headers)
+    lines = read_built(store.staged_lines)
+    mart = read_built(store.mart).withColumn("line_items", F.lit(1))
     latest = mart.where(in_latest_year(headers))
     return {
         "volume_by_year": volume_by_year(headers, lines),

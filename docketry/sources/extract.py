@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from docketry.runtime import spread
-from docketry.schema import RESPONSE_SCHEMA, Dataset
+from docketry.schema import Dataset
+from docketry.sources.pages import read_responses
 
 RESPONSE_LOG = "feed_pages"
 
@@ -20,15 +19,16 @@ class Extract:
 
     def records(self, dataset: Dataset) -> DataFrame:
         """The dataset's records as they were stored, repeats included."""
-        return self._read(dataset.raw_table, dataset.record_schema)
+        return self.spark.read.schema(dataset.record_schema).parquet(self._path(dataset.raw_table))
 
     def deliveries(self, dataset: Dataset) -> DataFrame:
         """The new and edited records that were fetched afterwards."""
-        return self._read(dataset.change_log, dataset.delivery_schema)
+        reader = self.spark.read.schema(dataset.delivery_schema)
+        return reader.parquet(self._path(dataset.change_log))
 
     def responses(self) -> DataFrame:
         """Every response of a download of both datasets, failed tries included."""
-        return spread(self._read(RESPONSE_LOG, RESPONSE_SCHEMA), "response_id")
+        return read_responses(self.spark, self._path(RESPONSE_LOG))
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -4,12 +4,13 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from docketry.operators.ranking import first_per_key
-from docketry.schema import RAW_BOOKKEEPING, Dataset, as_text, struct_of
+from docketry.runtime import spread
+from docketry.schema import RAW_BOOKKEEPING, RESPONSE_SCHEMA, Dataset, as_text, struct_of
 from docketry.sources.protocol import OK
 
 RESOURCE_KEY = ["dataset", "resource_id"]
@@ -19,6 +20,11 @@ JSON_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The responses that a download recorded at `path`, ready to be parsed on all cores."""
+    return spread(spark.read.schema(RESPONSE_SCHEMA).parquet(path), "response_id")
+
+
 def with_records(responses: DataFrame, record_type: DataType) -> DataFrame:
     """Add `records`, an array of `record_type`, which is null if the response is unusable.
 
@@ -88,7 +94,7 @@ def column_for(key: str) -> str:
     are therefore percent-encoded, and a closing '%' sets apart a key that is empty or reserved.
     """
     name = re.sub("[^a-z0-9_]", lambda match: "%" + match[0].encode().hex("%"), key)
-    return f"{name}%" if not name or name in RAW_BOOKKEEPING else name
+    return name if name[:1] not in ("", "_") and name not in RAW_BOOKKEEPING else f"{name}%"
 
 
 def key_for(column: str) -> str:

@@ -2,38 +2,33 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
-from docketry.functions.ratios import sum_where
 from docketry.operators.joins import with_total
 from docketry.runtime import materialise
 from docketry.schema import DATASETS
-from docketry.sources.pages import first_usable, with_records
+from docketry.sources.pages import JSON_SPACE, first_usable, with_records
 
 
-def records_as_maps(responses: DataFrame, value_type: DataType) -> DataFrame:
-    """One row per record: its `dataset`, and the `record` as a map of all its keys."""
-    pages = first_usable(with_records(responses, MapType(StringType(), value_type)))
+def records_as_maps(responses: DataFrame) -> DataFrame:
+    """One row per record: its `dataset`, and the `record` as a map from all its keys to text."""
+    pages = first_usable(with_records(responses, MapType(StringType(), StringType())))
     records = pages.select("dataset", F.explode("records").alias("record"))
     return records.withColumn("record", _last_of_each_key(F.col("record")))
 
 
 def key_census(responses: DataFrame) -> DataFrame:
     """Per dataset and key: the kinds of value it holds, and whether it is a declared column."""
-    entries = records_as_maps(responses, VariantType()).select(
+    entries = records_as_maps(responses.withColumn("body", _with_strings_marked("body"))).select(
         "dataset", F.posexplode_outer("record").alias("index", "field", "value")
     )
-    kind = F.substring_index(F.schema_of_variant("value"), "<", 1)
-    by_kind = entries.groupBy("dataset", "field", kind.alias("kind")).agg(
-        F.count("*").alias("values"), F.count_if(F.zeroifnull("index") == 0).alias("records_begun")
-    )
-    kind, values = F.col("kind"), F.col("values")
+    opening = F.substring("value", 1, 1)
     fields = materialise(
-        by_kind.groupBy("dataset", "field").agg(
-            sum_where(kind == "STRING", values).alias("string_values"),
-            sum_where(kind.isin("OBJECT", "ARRAY"), values).alias("nested_values"),
-            sum_where(~kind.isin("STRING", "OBJECT", "ARRAY", "VOID"), values).alias("other_values"),
-            F.sum("records_begun").alias("records_begun"),
+        entries.groupBy("dataset", "field").agg(
+            F.count_if(opening == " ").alias("string_values"),
+            F.count_if(opening.isin("{", "[")).alias("nested_values"),
+            F.count_if(~opening.isin(" ", "{", "[")).alias("other_values"),
+            F.count_if(F.zeroifnull("index") == 0).alias("records_begun"),
         )
     )
     filled = F.col("string_values") + F.col("nested_values") + F.col("other_values")
@@ -45,6 +40,14 @@ def key_census(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_strings_marked(body: str) -> Column:
+    """Start every string value with a space, since as text "1" and 1 would look alike.
+
+    A quote after a colon either opens a value or closes a string, where a space does no harm.
+    """
+    return F.regexp_replace(body, f':[{JSON_SPACE}]*"', "$0 ")
+
+
 def _is_declared() -> Column:
     in_own_dataset = (
         F.when(F.col("dataset") == dataset.name, F.col("field").isin(*dataset.columns))

@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
 
 from docketry.functions.years import funding_year
+from docketry.operators.multisets import without_copies
 from docketry.runtime import in_parallel, scratch_path, small_table
 from docketry.schema import (
     HEADER_COLUMNS,
@@ -20,6 +21,7 @@ from docketry.schema import (
     struct_of,
 )
 from docketry.sources.extract import Extract
+from docketry.storage.patched import PatchedTable
 from docketry.storage.table import Table
 
 
@@ -46,10 +48,18 @@ class Store:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition, partition_value)
 
-    def raw(self, dataset: Dataset) -> Table:
+    def raw(self, dataset: Dataset) -> PatchedTable:
         """The dataset's records with their fields as received."""
         schema = struct_of(**as_text(self.raw_columns(dataset)), **RAW_BOOKKEEPING)
-        return self.table(dataset.raw_table, schema, RAW_PARTITION, funding_year())
+        path = f"{self.root}/{dataset.raw_table}"
+        return PatchedTable(self.spark, path, schema, RAW_PARTITION, funding_year(), key="row_id")
+
+    def records(self, dataset: Dataset) -> DataFrame:
+        """The rows of a raw table, for jobs that need it to exist."""
+        table = self.raw(dataset)
+        if not table.exists():
+            raise MissingTableError(table)
+        return table.read()
 
     def raw_columns(self, dataset: Dataset) -> tuple[str, ...]:
         """The dataset's declared columns, followed by any that loads have added."""
@@ -65,42 +75,45 @@ class Store:
             log.append(small_table(self.spark, ({"column_name": c} for c in added), log.schema))
 
     @property
-    def staged_headers(self) -> Table:
-        return self._model("stg_basic", HEADER_COLUMNS)
+    def staged_headers(self) -> PatchedTable:
+        return self._model("stg_basic", struct_of(**as_staged(HEADER_COLUMNS)))
 
     @property
-    def live_headers(self) -> Table:
+    def live_headers(self) -> PatchedTable:
         """Staged headers with the id of the winning record, as the header stream keeps them."""
-        schema = struct_of(row_id=LongType(), **as_staged(HEADER_COLUMNS))
-        return self.table("live_basic", schema, "funding_year")
+        return self._model("live_basic", struct_of(row_id=LongType(), **as_staged(HEADER_COLUMNS)))
 
     @property
-    def staged_lines(self) -> Table:
-        return self._model("stg_services", LINE_COLUMNS)
+    def staged_lines(self) -> PatchedTable:
+        return self._model("stg_services", struct_of(**as_staged(LINE_COLUMNS)))
 
     @property
-    def mart(self) -> Table:
-        return self._model("mart", MART_COLUMNS)
+    def mart(self) -> PatchedTable:
+        return self._model("mart", struct_of(**as_staged(MART_COLUMNS)))
+
+    def _model(self, name: str, schema: StructType) -> PatchedTable:
+        path = f"{self.root}/{name}"
+        return PatchedTable(self.spark, path, schema, "funding_year", key="application_number")
 
     def _added_columns(self, dataset: Dataset) -> Table:
         return self.table(f"{dataset.raw_table}_columns", struct_of(column_name=StringType()))
 
-    def _model(self, name: str, columns: tuple[str, ...]) -> Table:
-        return self.table(name, struct_of(**as_staged(columns)), "funding_year")
 
+@dataclass(frozen=True)
+class ModelStore(Store):
+    """A store that only holds models. It reads raw records from an extract, where they lie."""
 
-def loaded(table: Table) -> Table:
-    """`table`, after making sure that something was loaded into it."""
-    if not table.exists():
-        raise MissingTableError(table)
-    return table
+    extract: Extract
 
+    def records(self, dataset: Dataset) -> DataFrame:
+        return self.extract.records(dataset)
 
-def built(table: Table) -> Table:
-    """`table`, after making sure that its last build finished."""
+
+def read_built(table: Table) -> DataFrame:
+    """The rows of a table that is rebuilt whole, for jobs that need its last build finished."""
     if not table.is_complete():
         raise MissingTableError(table)
-    return table
+    return table.read()
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -108,8 +121,13 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def store_over(extract: Extract) -> ModelStore:
+    """A scratch store for the models of an extract."""
+    return ModelStore(extract.spark, scratch_path(extract.spark, "store"), extract)
+
+
 def store_from(extract: Extract, *datasets: Dataset, once_per_id: bool = False) -> Store:
-    """A scratch store whose raw tables start as the extract's stored records.
+    """A scratch store whose raw tables start as copies of the extract's stored records.
 
     `once_per_id` collapses repeated rows, as a table that is to be merged by id needs.
     """
@@ -117,7 +135,7 @@ def store_from(extract: Extract, *datasets: Dataset, once_per_id: bool = False)
 
     def copy(dataset: Dataset) -> None:
         records = extract.records(dataset)
-        store.raw(dataset).replace(records.distinct() if once_per_id else records)
+        store.raw(dataset).replace(without_copies(records, "row_id") if once_per_id else records)
 
     in_parallel(store.spark, copy, datasets)
     return store

@@ -72,44 +72,29 @@ class Table:
     def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match one of `keys`, null matching null, and add `rows`.
 
-        Only partitions that lose or gain a row are rewritten. Both arguments are read twice, so
-        pass materialised frames. If a run stops in here, repeat it.
+        Only partitions that lose or gain a row are rewritten. Both arguments are read twice, and
+        must not be computed from the table itself.
         """
         stored, rows = self.read(), self._aligned(rows)
         outgoing = join_on(stored, keys, how="left_semi", null_safe=keys.columns)
-        touched = self._partitions_of(outgoing.unionByName(rows))
+        label = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
+        touched = set(outgoing.unionByName(rows).agg(F.collect_set(label)).first()[0])
         if not touched:
             return
-        kept = join_on(
-            stored.where(self.in_partitions(touched.values())),
-            keys,
-            how="left_anti",
-            null_safe=keys.columns,
-        )
+        affected = stored.where(label.isin(touched))
+        kept = join_on(affected, keys, how="left_anti", null_safe=keys.columns)
+
+        # A dynamic overwrite skips a partition that gets no rows, so its old ones would stay.
         written = Observation()
-        folders = F.collect_set(self._folder_name()).alias("folders")
-        self._overwrite_partitions(kept.unionByName(rows).observe(written, folders))
-        self._empty_partitions(touched.keys() - set(written.get["folders"]))
-
-    def in_partitions(self, values: Iterable) -> Column:
-        """A filter that prunes a read to the given partitions, of which one may be None."""
-        values, column = list(values), F.col(self.partition)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
-
-    def _partitions_of(self, rows: DataFrame) -> dict[str, object]:
-        values = rows.select(self.partition).distinct()
-        return dict(values.select(self._folder_name(), self.partition).collect())
-
-    def _folder_name(self) -> Column:
-        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
-        return F.concat(F.lit(f"{self.partition}="), value)
-
-    def _empty_partitions(self, folders: Iterable[str]) -> None:
-        """A dynamic overwrite skips a partition that gets no rows, so its old ones would stay."""
+        result = kept.unionByName(rows).observe(written, F.collect_set(label).alias("labels"))
+        self._overwrite_partitions(result)
+        self.clear_partitions(touched - set(written.get["labels"]))
+
+    def clear_partitions(self, values: Iterable[object]) -> None:
+        """Leave the partitions of these numbers or dates without rows, one after the other."""
         nothing = self._no_rows().drop(self.partition)
-        for folder in folders:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for value in values:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
 
     def _overwrite_partitions(self, aligned: DataFrame) -> None:
         writer = self._writer(aligned, "overwrite")

@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from docketry.functions.dates import MICROS_PER_HOUR, floor_div
 from docketry.models.staging import with_integer_year
 from docketry.models.versions import versions_seen
+from docketry.operators.joins import lookup_join
 from docketry.runtime import materialise, union_all
 from docketry.schema import CURRENT, FILING_KEY, ORIGINAL, struct_of
 from docketry.storage.store import Store
@@ -49,9 +50,8 @@ class OrphanAlerts:
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
         self._cover.write(self._cover_of(deliveries.where("is_header")), number)
-        unknown = deliveries.where(~F.col("is_header")).join(
-            self._known, "application_number", "left_anti"
-        )
+        lines = deliveries.where(~F.col("is_header"))
+        unknown = lookup_join(lines, self._known, ["application_number"], "left_anti")
         opened = self._join_cover(unknown, self._cover.read(), "left_anti")
         closed = self._join_cover(self.open_alerts.read(), self._cover.of(number), "left_semi")
         decided = materialise(union_all([opened.withColumn("is_open", F.lit(True)), closed]))

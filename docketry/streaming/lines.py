@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from docketry.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date
 from docketry.models.staging import stage_lines
-from docketry.operators.joins import join_on, salted_join
+from docketry.operators.joins import join_on, split_join
 from docketry.runtime import union_all
 from docketry.schema import FILING_KEY, LINE_COLUMNS, as_staged, as_text, struct_of
 from docketry.storage.store import Store
@@ -96,7 +96,7 @@ class LineEnrichment:
         return start_job(self._store, "line_enrichment", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
-        with cached(salted_join(stage_lines(deliveries), self._headers, FILING_KEY, "left")) as lines:
+        with cached(split_join(stage_lines(deliveries), self._headers, FILING_KEY, "left")) as lines:
             self.matched.write(lines.where("has_header"), number)
             self.unmatched.write(lines.where(F.col("has_header").isNull()), number)
 

@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketry.runtime import small_table
 from docketry.schema import HEADERS, LINES, RESPONSE_SCHEMA
@@ -64,6 +67,12 @@ def frame(spark, table, rows):
     return small_table(spark, rows, SCHEMAS[table])
 
 
+def local(spark, ddl, rows):
+    """A frame of tuples."""
+    schema = StructType.fromDDL(ddl)
+    return small_table(spark, (dict(zip(schema.names, row)) for row in rows), schema)
+
+
 def write_extract(folder, **tables):
     """Write all five tables, leaving empty those that are not given."""
     for name, schema in SCHEMAS.items():
@@ -79,6 +88,16 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder, sql):
+    return _tuples(run_sql(folder, sql))
+
+
+def plan_of(result, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(result, *columns):
     """The rows of a frame, in its order, as tuples."""
     return _tuples((result.select(*columns) if columns else result).toArrow())
