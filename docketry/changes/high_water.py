@@ -3,7 +3,7 @@
 It never rewrites a stored row, at the price of missing edits and records that arrive late.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -96,6 +96,6 @@ def missed_by_appending(stored: DataFrame, deliveries: DataFrame, dataset: Datas
     )
 
 
-def _by_batch():
+def _by_batch() -> WindowSpec:
     """A window over one row per fetch, which is small however large the fetches are."""
     return Window.orderBy("batch_id")

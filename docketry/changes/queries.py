@@ -23,10 +23,11 @@ from docketry.storage.store import scratch_store, store_from
 def year_floor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each batch's deliveries from the year floor on, and account for all the others."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    verdicts = _per_dataset(
-        spark, lambda dataset: screening.apply_year_floor(store, dataset, extract.deliveries(dataset))
-    )
-    return verdicts.drop("offending_year")
+
+    def screen(dataset: Dataset) -> DataFrame:
+        return screening.apply_year_floor(store, dataset, extract.deliveries(dataset))
+
+    return _per_dataset(spark, screen).drop("offending_year")
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def incremental_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after two runs of changes, each of which recomputed only what it touched."""
     extract = Extract(spark, data_dir)
     store = store_from(extract, *DATASETS, once_per_id=True)
-    store.staged_headers.replace(stage_headers(store.raw(HEADERS).read()))
-    store.mart.replace(build_mart(store.staged_headers.read(), stage_lines(store.raw(LINES).read())))
+    store.staged_headers.replace(stage_headers(store.records(HEADERS)))
+    store.mart.replace(build_mart(store.staged_headers.read(), stage_lines(store.records(LINES))))
     logs = {dataset: extract.deliveries(dataset) for dataset in DATASETS}
     for run in instalments(union_all(logs.values()), "batch_id"):
         apply_changes(store, {dataset: log.where(run) for dataset, log in logs.items()})
@@ -116,5 +117,7 @@ def lines_with_header_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_dataset(spark: SparkSession, job: Callable[[Dataset], DataFrame]) -> DataFrame:
-    results = zip(DATASETS, in_parallel(spark, job, DATASETS))
-    return union_all(rows.select(F.lit(dataset.name).alias("dataset"), "*") for dataset, rows in results)
+    def labelled(dataset: Dataset) -> DataFrame:
+        return job(dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+
+    return union_all(in_parallel(spark, labelled, DATASETS))

@@ -49,10 +49,9 @@ def apply_year_floor(
 ) -> DataFrame:
     """Write what the accepted batches pass on to the accepted table, and return all verdicts."""
     verdicts = materialise(judge_batches(deliveries, year_floor))
-    for batch in verdicts.where(~F.col("accepted")).collect():
-        logger.warning(
-            "Refused batch %d of %s for the year %r", batch.batch_id, dataset.name, batch.offending_year
-        )
+    refused = verdicts.where(~F.col("accepted")).select("batch_id", "offending_year")
+    for batch_id, year in refused.collect():
+        logger.warning("Refused batch %d of %s for the year %r", batch_id, dataset.name, year)
     kept = deliveries.where(years.reaches_floor(year_floor))
     passed = kept.join(verdicts.where("accepted"), "batch_id", "left_semi")
     accepted_table(store, dataset).replace_partitions(passed)

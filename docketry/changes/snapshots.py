@@ -19,7 +19,7 @@ from docketry.storage.table import Table
 
 
 def write_snapshots(store: Store, stored: DataFrame, deliveries: DataFrame) -> None:
-    """Store one snapshot per batch. Each depends on no later batch, so a rerun only adds to them."""
+    """Store one snapshot per batch. None depends on later batches, so a rerun alters none."""
     batches = _batch_table(store)
     batches.replace(deliveries.select("batch_id").distinct())
     since = F.coalesce("batch_id", batches.read().agg(F.min("batch_id")).scalar())
@@ -45,7 +45,10 @@ def snapshot_totals(store: Store) -> DataFrame:
     spans = (
         read_built(_span_table(store))
         .groupBy("funding_year", "from_batch", "until_batch", F.col("batch_id").alias("origin"))
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("form_version") == CURRENT).alias("current"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("form_version") == CURRENT).alias("current"),
+        )
         .withColumn("batches", _batch_table(store).read().agg(F.collect_list("batch_id")).scalar())
     )
     spanned = F.filter("batches", lambda batch: _within(batch, "from_batch", "until_batch"))
@@ -96,4 +99,5 @@ def _batch_table(store: Store) -> Table:
 
 def _span_table(store: Store) -> Table:
     ids = dict.fromkeys(["from_batch", "until_batch", "batch_id", "row_id"], LongType())
-    return store.table("header_snapshots", struct_of(**ids, **as_staged(HEADER_COLUMNS)), "from_batch")
+    schema = struct_of(**ids, **as_staged(HEADER_COLUMNS))
+    return store.table("header_snapshots", schema, "from_batch")

@@ -23,7 +23,8 @@ def newest_per_record(rows: DataFrame) -> DataFrame:
 def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
     """Patch in each record's newest delivery, unless the table has that or something newer."""
     version = F.struct("updated_at", "delivery_id")
-    held = table.read().where(F.col("updated_at").isNotNull()).select("row_id", version.alias("held"))
+    delivered_before = table.read().where(F.col("updated_at").isNotNull())
+    held = delivered_before.select("row_id", version.alias("held"))
     compared = newest_per_record(deliveries).join(held, "row_id", "left")
     table.patch(compared.where(F.col("held").isNull() | (version > F.col("held"))))
 

@@ -15,7 +15,7 @@ from docketry.runtime import materialise
 
 
 def with_coordinates(headers: DataFrame) -> DataFrame:
-    """Add `lat` and `lon` as numbers. Both are null if either is invalid, or for the filler 0, 0."""
+    """Add `lat` and `lon` as numbers. Both are null if either is invalid or both are zero."""
     lat, lon = decimal_number("latitude"), decimal_number("longitude")
     valid = (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ((lat != 0) | (lon != 0))
     return headers.withColumns({"lat": F.when(valid, lat), "lon": F.when(valid, lon)})
@@ -50,9 +50,8 @@ def misplaced_headers(headers: DataFrame, beyond_km: float = 600) -> DataFrame:
     state = "billed_entity_state"
     located = with_coordinates(headers).select("application_number", state, "lat", "lon")
     located = materialise(located.dropna(subset=[state, "lat"]))
-    medians = exact_median(
-        located.unpivot(state, ["lat", "lon"], "axis", "degrees"), [state, "axis"], "degrees", "median"
-    )
+    degrees = located.unpivot(state, ["lat", "lon"], "axis", "degrees")
+    medians = exact_median(degrees, [state, "axis"], "degrees", "median")
     centres = medians.groupBy(state).pivot("axis", ["lat", "lon"]).max("median")
     centres = materialise(centres.toDF(state, "centre_lat", "centre_lon"))
     distance = surface_km(

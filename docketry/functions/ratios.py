@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def sum_where(condition: Column, amount: Column) -> Column:
-    """`count_if` for rows that were already counted: the sum of `amount` where `condition` holds."""
+    """The sum of `amount` where `condition` holds: `count_if` for rows already counted."""
     return F.sum(F.when(condition, amount).otherwise(0))
 
 

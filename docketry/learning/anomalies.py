@@ -90,21 +90,23 @@ def _mix(filings: DataFrame, lines: DataFrame) -> DataFrame:
     counts = count_lines(lines, ["form_version", "service_type"])
     requests = join_on(counts, filings, FILING_KEY, null_safe=["form_version"])
     shares = with_total(requests.groupBy(*PEERS, "service_type").count(), "count", PEERS)
-    surprise = F.log(F.col("total") / F.col("count")) * F.col("line_items")
+    surprise = F.log(F.col("total") / F.col("count"))
+    mean_surprise = F.sum(surprise * F.col("line_items")) / F.sum("line_items")
     return (
         lookup_join(requests, shares, null_safe=[*PEERS, "service_type"])
         .groupBy(*FILING_KEY)
-        .agg(F.sum("line_items").alias("line_items"), (F.sum(surprise) / F.sum("line_items")).alias("mix"))
+        .agg(F.sum("line_items").alias("line_items"), mean_surprise.alias("mix"))
     )
 
 
 def _quantity(lines: DataFrame) -> DataFrame:
-    """Per version of a filing, the furthest that a quantity lies from its median, on a log scale."""
+    """Per version of a filing, how far any quantity lies from its median, on a log scale."""
     item = ["function", "unit"]
     lines = lines.withColumn("amount", _signed_log(decimal_number("quantity")))
-    usual = materialise(lines.groupBy(*item).agg(F.percentile_approx("amount", 0.5, 1000).alias("usual")))
+    medians = lines.groupBy(*item).agg(F.percentile_approx("amount", 0.5, 1000).alias("usual"))
+    compared = join_on(lines, materialise(medians), null_safe=item)
     distance = F.abs(F.col("amount") - F.col("usual"))
-    return join_on(lines, usual, null_safe=item).groupBy(*VERSION_KEY).agg(F.max(distance).alias("quantity"))
+    return compared.groupBy(*VERSION_KEY).agg(F.max(distance).alias("quantity"))
 
 
 def _signed_log(number: Column) -> Column:

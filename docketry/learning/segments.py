@@ -1,6 +1,6 @@
 """Segmenting billed entities by the mix of functions that they request."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from docketry.models.mart import matched_line_counts
 from docketry.operators.joins import lookup_join, with_total
 from docketry.operators.ranking import ordering
-from docketry.runtime import materialise
+from docketry.runtime import in_parallel, materialise
 
 # This many of the most requested functions get an axis each. Any others share `SPARE_AXES`, so
 # that stray text cannot widen the model. Reported distances always use the whole profile.
 OWN_AXES = 200
 SPARE_AXES = 56
 
+STARTS = 3
 
-def segment_entities(headers: DataFrame, lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
-    """Each entity's k-means `segment`, and the `distance` of its profile from the segment's mean."""
+
+def segment_entities(headers: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
+    """Each entity's k-means `segment`, and its profile's `distance` from the segment's mean."""
     requests = (
         matched_line_counts(headers, lines, ["function"])
         .dropna(subset=["ben", "function"])
@@ -26,12 +28,13 @@ def segment_entities(headers: DataFrame, lines: DataFrame, k: int = 5, seed: int
     )
     share = F.col("lines") / F.col("total")
     profiles = materialise(with_total(requests, "lines", ["ben"]).withColumn("share", share))
-    return _with_distances(materialise(profiles.join(_assign(profiles, k, seed), "ben")))
+    return _with_distances(materialise(profiles.join(_assign(profiles, k), "ben")))
 
 
-def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, k: int) -> DataFrame:
     weights = profiles.groupBy("function").agg(F.sum("share").alias("weight"))
-    leaders = [row.function for row in weights.orderBy(ordering("-weight", "function")).take(OWN_AXES)]
+    ranked = weights.orderBy(ordering("-weight", "function"))
+    leaders = [row.function for row in ranked.take(OWN_AXES)]
     if not leaders:
         return profiles.select("ben", F.lit(0).alias("segment"))
 
@@ -48,9 +51,19 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("ben", array_to_vector(dense).alias("features"))
     )
-    # The default block solver fails when there are fewer than k distinct profiles.
-    kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=1e-3, predictionCol="segment")
-    return kmeans.fit(vectors).transform(vectors).select("ben", "segment")
+    return _best_fit(vectors, k).transform(vectors).select("ben", "segment")
+
+
+def _best_fit(vectors: DataFrame, k: int) -> KMeansModel:
+    """The tightest of several fits, as any single start can end in a poor local optimum."""
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails when there are fewer than k distinct profiles.
+        kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=1e-3)
+        return kmeans.setPredictionCol("segment").fit(vectors)
+
+    models = in_parallel(vectors.sparkSession, fit, range(STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _with_distances(profiles: DataFrame) -> DataFrame:

@@ -30,11 +30,13 @@ def predict_types(training: DataFrame, lines: DataFrame) -> DataFrame:
     tables = in_parallel(
         counts.sparkSession, lambda level: materialise(_commonest_type(counts, *level)), BACK_OFF
     )
-    predicted = lines.withColumn("predicted_type", F.lit(None).cast("string"))
+    guesses = []
     for (features, _), table in zip(BACK_OFF, tables):
-        guessed = join_on(predicted, table, how="left", null_safe=features)
-        predicted = guessed.withColumn("predicted_type", F.coalesce("predicted_type", "guess")).drop("guess")
-    return predicted.withColumn("predicted_type", F.coalesce("predicted_type", fallback.scalar()))
+        guesses.append(f"guess_from_{len(features)}")
+        table = table.withColumnRenamed("guess", guesses[-1])
+        lines = join_on(lines, table, how="left", null_safe=features)
+    best_guess = F.coalesce(*guesses, fallback.scalar())
+    return lines.withColumn("predicted_type", best_guess).drop(*guesses)
 
 
 def predict_held_out(lines: DataFrame, first_held_out_year: int = 2026) -> DataFrame:
@@ -49,4 +51,5 @@ def predict_held_out(lines: DataFrame, first_held_out_year: int = 2026) -> DataF
 def _commonest_type(counts: DataFrame, features: tuple[str, ...], min_lines: int) -> DataFrame:
     by_type = counts.groupBy(*features, "service_type").agg(F.sum("count").alias("lines"))
     commonest = F.min_by("service_type", F.struct(-F.col("lines"), "service_type"))
-    return by_type.where(F.col("lines") >= min_lines).groupBy(*features).agg(commonest.alias("guess"))
+    supported = by_type.where(F.col("lines") >= min_lines)
+    return supported.groupBy(*features).agg(commonest.alias("guess"))

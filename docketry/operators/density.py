@@ -5,7 +5,6 @@ connected sets of cubes. See Gan and Tao, "DBSCAN revisited" (2015).
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +47,8 @@ def density_clusters(points: DataFrame, radius_km: float, min_neighbours: int) -
 
 def _cluster_cores(cores: DataFrame, chord: float) -> DataFrame:
     edge = chord / math.sqrt(3)
-    point = geo.in_space(F.col("lat"), F.col("lon"))
-    cores = materialise(cores.select("id", point.alias("point"), geo.cube_of(point, edge).alias("node")))
+    cores = cores.select("id", geo.in_space(F.col("lat"), F.col("lon")).alias("point"))
+    cores = materialise(cores.withColumn("node", geo.cube_of(F.col("point"), edge)))
     components = connected_components(_touching_cubes(cores, edge, chord))
     grouped = cores.join(components, "node", "left").select(
         "id", F.coalesce("component", "node").alias("component")
@@ -87,13 +86,12 @@ def _touching_cubes(cores: DataFrame, edge: float, chord: float) -> DataFrame:
 
 def _adjacent_cubes(cubes: DataFrame) -> DataFrame:
     """Each cube with those up to two steps away, every such pair once."""
-    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    stepped = cubes.select("node", F.expr(f"explode(array({', '.join(f'array{s}' for s in steps)}))").alias("step"))
-    target = F.struct(
-        *((F.col("node")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(geo.AXES))
-    )
-    pairs = stepped.select(F.col("node").alias("source"), target.alias("target"))
-    return pairs.withColumns({"a": F.col("source"), "b": F.col("target")})
+    for axis in geo.AXES:
+        index = F.col("node")[axis]
+        cubes = cubes.withColumn(axis, F.explode(F.sequence(index - 2, index + 2)))
+    source, target = F.col("source"), F.col("target")
+    pairs = cubes.select(F.col("node").alias("source"), F.struct(*geo.AXES).alias("target"))
+    return pairs.where(source < target).withColumns({"a": source, "b": target})
 
 
 def _outlines(cores: DataFrame, whole_edge: float, part_edge: float) -> DataFrame:
@@ -110,7 +108,8 @@ def _gap(a: Column, b: Column) -> Column:
     sides = []
     for index, axis in enumerate(geo.AXES):
         low, high = 2 * index, 2 * index + 1
-        sides.append(F.greatest(a[low][axis] - b[high][axis], b[low][axis] - a[high][axis], F.lit(0.0)))
+        a_beyond_b, b_beyond_a = a[low][axis] - b[high][axis], b[low][axis] - a[high][axis]
+        sides.append(F.greatest(a_beyond_b, b_beyond_a, F.lit(0.0)))
     return geo.length_of(sides)
 
 

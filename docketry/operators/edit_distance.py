@@ -40,7 +40,8 @@ def _by_length(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFr
     return (
         texts.withColumn("gap", F.explode(F.lit(list(range(max_edits + 1)))))
         .withColumn("is_longer", F.explode(F.lit([False, True])))
-        .withColumns({"rest": F.col("text"), "size": size, "bucket": F.xxhash64(*block, size, "gap")})
+        .withColumns({"rest": F.col("text"), "size": size})
+        .withColumn("bucket", F.xxhash64(*block, "size", "gap"))
     )
 
 
@@ -83,6 +84,7 @@ def _compare(rows: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame
     return (
         shorter.join(longer, keys)
         .where((F.col("gap") > 0) | (F.col("text_a") < F.col("text_b")))
-        .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
+        .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
         .where(F.col("edits") >= 0)
+        .select(*block, "text_a", "text_b", "edits")
     )

@@ -6,12 +6,14 @@ short and lets the work survive a lost executor.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import lookup_join
 from docketry.runtime import materialise
 
+ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge to another with a `component`, one of its members.
@@ -24,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialise(_simple(edges))
     while not edges.isEmpty():
         merges.append(materialise(_merge_targets(edges, seed=len(merges))))
-        edges = materialise(_simple(_relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])))
+        for end in ENDS:
+            edges = _relabel(edges, end, merges[-1])
+        edges = materialise(_simple(edges))
     if not merges:
         return edges.toDF("node", "component")
     labels = merges.pop()
@@ -54,20 +58,20 @@ def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataF
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    ends = F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Point each node at the lowest hash among itself and its neighbours, and follow that twice."""
 
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     lowest = (
         edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.least(ranked("source"), ranked("target")).alias("lowest"),
+            F.explode(F.array(*ENDS)).alias("node"),
+            F.least(*map(ranked, ENDS)).alias("lowest"),
         )
         .groupBy("node")
         .agg(F.min("lowest")["node"].alias("component"))

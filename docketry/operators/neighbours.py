@@ -6,13 +6,13 @@ then searches a grid as fine as that bound allows. See Connor and Kumar, "Fast c
 k-nearest neighbor graphs for point clouds" (2010).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import geo
 from docketry.operators.joins import lookup_join
 from docketry.operators.ranking import ordering, top_per_key
-from docketry.operators.running import OrderedGroups
+from docketry.operators.running import SLICE, OrderedGroups
 from docketry.runtime import materialise
 
 SITE = ["lat", "lon"]
@@ -57,7 +57,8 @@ def _with_search_radius(points: DataFrame, k: int, limit: float) -> DataFrame:
     lat, lon = map(F.col, SITE)
     points = points.withColumns({"point": geo.in_space(lat, lon), "curve": geo.z_order(lat, lon)})
     points = points.withColumn("stretch", F.shiftright("curve", STRETCH_BITS))
-    points, along_curve = OrderedGroups.sized_for(points, ["stretch"], "curve").sliced(points, SITE)
+    points = OrderedGroups.sized_for(points, ["stretch"], "curve").with_slices(points)
+    along_curve = Window.partitionBy("stretch", SLICE).orderBy("curve", *SITE, "place")
 
     beside = [F.lag("point", step).over(along_curve) for step in range(-k, k + 1) if step]
     distances = F.transform("beside", lambda other: geo.chord_km(F.col("point"), other))

@@ -17,7 +17,7 @@ from docketry.runtime import materialise
 def exact_percentiles(
     frame: DataFrame, keys: Sequence[str], column: str, **percents: int
 ) -> DataFrame:
-    """Per group and named percentage, the smallest value that so many of its values don't exceed."""
+    """Per group and named percentage, the least value that so many of its values don't exceed."""
 
     def covers(percent: int) -> Callable[[Column, Column], Column]:
         return lambda rows, total: rows * 100 >= total * percent
@@ -44,7 +44,7 @@ def _first_values(
     column: str,
     **conditions: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """The least value at which each condition on (rows so far, all rows) holds. Nulls are skipped."""
+    """The least non-null value at which each condition on (rows so far, all rows) holds."""
     values = frame.where(F.col(column).isNotNull())
     histogram = materialise(values.groupBy(*keys, column).count())
     ranked = OrderedGroups.sized_for(histogram, keys, column).accumulate(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import join_on
@@ -72,35 +72,26 @@ class OrderedGroups:
         cuts = frame.approxQuantile(position, shares, relativeError=0.25 / slices)
         return cls(keys, position, sorted(set(cuts)))
 
-    def sliced(self, frame: DataFrame, then_by: Sequence[str] = ()) -> tuple[DataFrame, WindowSpec]:
-        """`frame` with its slices marked, and an ordered window that stays within a slice."""
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(self.position, *then_by)
+    def with_slices(self, frame: DataFrame) -> DataFrame:
+        """Add `SLICE`. A window by the keys and the slice fits in one task."""
         if not self.cuts:
-            return frame.withColumn(SLICE, F.lit(0.0)), window
+            return frame.withColumn(SLICE, F.lit(0.0))
         splits = [-math.inf, *self.cuts, math.inf]
-        slicer = Bucketizer(splits=splits, inputCol=self.position, outputCol=SLICE)
-        return slicer.transform(frame), window
+        return Bucketizer(splits=splits, inputCol=self.position, outputCol=SLICE).transform(frame)
 
     def accumulate(
         self, frame: DataFrame, then_by: Sequence[str] = (), **measures: Running
     ) -> DataFrame:
         """Add one column per measure. `then_by` orders the rows that share a position."""
+        parts = [*self.keys, SLICE] if self.cuts else self.keys
         order = [self.position, *then_by]
+        within = {name: m.over(m.value, parts, order) for name, m in measures.items()}
         if not self.cuts:
-            return frame.withColumns(
-                {name: m.over(m.value, self.keys, order) for name, m in measures.items()}
-            )
-        sliced, _ = self.sliced(frame)
-        parts = [*self.keys, SLICE]
-        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        across_slices = (
-            sliced.groupBy(*parts)
-            .agg(*(m.aggregate(m.value).alias(name) for name, m in carried.items()))
-            .withColumns({name: m.over(F.col(name), self.keys, [SLICE]) for name, m in carried.items()})
-        )
-        combined = {
-            name: m.combine(F.col(f"_carried_{name}"), m.over(m.value, parts, order))
-            for name, m in measures.items()
-        }
-        joined = join_on(sliced, across_slices, null_safe=parts)
-        return joined.withColumns(combined).drop(SLICE, *carried)
+            return frame.withColumns(within)
+
+        sliced = self.with_slices(frame)
+        summaries = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+        across = {name: m.over(F.col(name), self.keys, [SLICE]) for name, m in measures.items()}
+        carried = sliced.groupBy(*parts).agg(*summaries).withColumns(across)
+        combined = {name: m.combine(F.col(name), within[name]) for name, m in measures.items()}
+        return join_on(sliced, carried, null_safe=parts).withColumns(combined).drop(SLICE)

@@ -47,8 +47,9 @@ def reload_changes(stored: DataFrame, responses: DataFrame, dataset: Dataset) ->
     """The filings that reloading the download's years would change, without changing anything."""
     fresh = with_integer_year(read_records(responses, dataset)).select(*dataset.columns)
     fresh = materialise(fresh.where(F.col("funding_year").isNotNull()))
-    covered = F.array_contains(fresh.agg(F.collect_set("funding_year")).scalar(), F.col("funding_year"))
-    old = with_integer_year(stored).select(*dataset.columns).where(covered)
+    years = fresh.agg(F.collect_set("funding_year")).scalar()
+    old = with_integer_year(stored).select(*dataset.columns)
+    old = old.where(F.array_contains(years, F.col("funding_year")))
     return (
         multiset_diff(old, fresh, FILING_KEY)
         .where((F.col("removed") > 0) | (F.col("added") > 0))

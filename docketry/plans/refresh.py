@@ -33,10 +33,7 @@ class RefreshResult:
         """The table sizes, the gate's checks and any reports, as one long table of cells."""
         if self.gate is None:
             return small_table(self.store.spark, [], CELL_SCHEMA)
-        sizes = [
-            as_cells("tables", table.read().agg(F.lit(1).alias("position"), F.count("*").alias(table.name)))
-            for table in refreshed_tables(self.store)
-        ]
+        sizes = [as_cells("tables", _size_of(table)) for table in refreshed_tables(self.store)]
         checks = as_cells("quality_gate", self.gate.checks.drop("gate_passed"))
         return union_all([*sizes, checks, *standing_report_cells(self.reports)])
 
@@ -46,16 +43,14 @@ def refresh(
 ) -> RefreshResult:
     """Bring `store`, which may be empty, up to date with the responses of a download.
 
-    Both datasets are inspected before either is written, so a refusal leaves headers and lines
-    in step. Every step replaces what it writes, so a run that stopped is simply started again.
+    A refused load ends the run and leaves the models as they were. Lines are never loaded without
+    their headers. Every step replaces what it writes, so a run that stopped is simply repeated.
     """
-    spark = store.spark
-    downloads = in_parallel(
-        spark, lambda dataset: inspect_download(responses, dataset, year_floor), DATASETS
+    headers, lines = in_parallel(
+        store.spark, lambda dataset: inspect_download(responses, dataset, year_floor), DATASETS
     )
-    refused = [download for download in downloads if download.refusal]
-    loads = load(store, *(refused or downloads))
-    if refused:
+    loads = load(store, headers) if headers.refusal else load(store, headers, lines)
+    if headers.refusal or lines.refusal:
         return RefreshResult(store, loads)
     build_models(store)
     gate = run_gate(store)
@@ -65,3 +60,7 @@ def refresh(
 def refreshed_tables(store: Store) -> list[Table]:
     """The five tables that a refresh writes."""
     return [*map(store.raw, DATASETS), store.staged_headers, store.staged_lines, store.mart]
+
+
+def _size_of(table: Table) -> DataFrame:
+    return table.read().agg(F.lit(1).alias("position"), F.count("*").alias(table.name))

@@ -52,6 +52,7 @@ def version_conflicts(raw_headers: DataFrame) -> DataFrame:
         F.count("*").alias("rank_contents"),
         F.collect_set("year").alias("rank_years"),
     )
+    all_years = F.array_distinct(F.flatten(F.collect_list("rank_years")))
     return (
         per_rank.groupBy("application_number")
         .agg(
@@ -59,7 +60,7 @@ def version_conflicts(raw_headers: DataFrame) -> DataFrame:
             F.min("rank").alias("best_rank"),
             F.min_by("rank_records", "rank").alias("tied_records"),
             F.min_by("rank_contents", "rank").alias("tied_contents"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("rank_years")))).cast("long").alias("years"),
+            F.size(all_years).cast("long").alias("years"),
         )
         .where((F.col("tied_records") > 1) | (F.col("years") > 1))
     )
@@ -112,9 +113,10 @@ def filing_date_checks(headers: DataFrame) -> DataFrame:
         leading_date("allowable_contract_date").alias("signable"),
     )
     dates = materialise(dates.withColumn("days", F.datediff(certified, created)))
+    any_missing = created.isNull() | certified.isNull() | signable.isNull()
     faults = dates.groupBy("funding_year").agg(
         F.count("*").alias("headers"),
-        F.count_if(created.isNull() | certified.isNull() | signable.isNull()).alias("missing_dates"),
+        F.count_if(any_missing).alias("missing_dates"),
         F.count_if(certified < created).alias("certified_before_created"),
         F.count_if(signable < certified).alias("contract_before_certified"),
     )

@@ -45,7 +45,7 @@ def column_profile(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def missing_value_trend(
     records: DataFrame, columns: Sequence[str], alert_points: int = 5
 ) -> DataFrame:
-    """Each column's share of blank values per year, with an `alert` on a jump from the year before."""
+    """Each column's share of blanks per year, with an `alert` on a jump from the year before."""
     blanks = F.map_from_arrays(
         F.lit(list(columns)), F.array(*(F.count_if(is_blank(name)) for name in columns))
     )
@@ -103,7 +103,7 @@ def mix_drift(lines: DataFrame, columns: Sequence[str] = MIX_COLUMNS) -> DataFra
 
 
 def quantity_outliers(raw_lines: DataFrame, fence: float = 3) -> DataFrame:
-    """The lines more than `fence` interquartile ranges outside their function and unit's quartiles."""
+    """The lines over `fence` interquartile ranges beyond their function and unit's quartiles."""
     peers = ["function", "unit"]
     quantity, q1, q3 = map(F.col, ("quantity", "q1", "q3"))
     lines = raw_lines.select(

@@ -92,6 +92,7 @@ def dominant_values(
         lines.agg(F.count("*").alias("rows"), by_column.alias("by_column"))
         .select("rows", F.explode("by_column").alias("column_name", "leaders"))
         .select("rows", "column_name", F.inline("leaders").alias("value", "approx_rows"))
-        .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("rows") * (share - error)))
+        .where(F.col("value").isNotNull())
+        .where(F.col("approx_rows") >= F.col("rows") * (share - error))
         .drop("rows")
     )

@@ -15,11 +15,14 @@ def field_changes(raw_headers: DataFrame) -> DataFrame:
     fields = [name for name in HEADER_COLUMNS if name not in (*FILING_KEY, "form_version")]
 
     def values_of(version: str, name: str) -> DataFrame:
-        return headers_of_version(raw_headers, version).select(*FILING_KEY, F.array(*fields).alias(name))
+        headers = headers_of_version(raw_headers, version)
+        return headers.select(*FILING_KEY, F.array(*fields).alias(name))
 
     pairs = values_of(ORIGINAL, "original").join(values_of(CURRENT, "current"), FILING_KEY)
     side_by_side = F.inline(F.arrays_zip(F.lit(fields), "original", "current"))
-    cells = pairs.select(*FILING_KEY, side_by_side.alias("column_name", "original_value", "current_value"))
+    cells = pairs.select(
+        *FILING_KEY, side_by_side.alias("column_name", "original_value", "current_value")
+    )
     return cells.where(~F.col("original_value").eqNullSafe(F.col("current_value")))
 
 

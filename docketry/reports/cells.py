@@ -39,10 +39,8 @@ def standing_report_cells(reports: Mapping[str, DataFrame]) -> list[DataFrame]:
 
     A report has ten rows or one per year, so numbering them in one window is harmless.
     """
-    return [
-        as_cells(
-            name,
-            rows.withColumn("position", F.row_number().over(Window.orderBy(ordering(*ORDER[name])))),
-        )
-        for name, rows in reports.items()
-    ]
+    cells = []
+    for name, rows in reports.items():
+        position = F.row_number().over(Window.orderBy(ordering(*ORDER[name])))
+        cells.append(as_cells(name, rows.withColumn("position", position)))
+    return cells

@@ -21,27 +21,25 @@ def mart_cube(headers: DataFrame, lines: DataFrame) -> DataFrame:
     one year, state and type, so its count adds up across them and only totals need cubing. It
     can have several categories, so totals over all categories count the headers instead.
     """
+    dimensions = [*CUBE_HEADER_COLUMNS, "service_category"]
+    numbers = F.count("application_number")
     by_category = (
         with_line_counts(headers, lines, ["service_category"])
-        .groupBy(*CUBE_HEADER_COLUMNS, "service_category")
-        .agg(F.sum("line_items").alias("line_items"), F.count("application_number").alias("applications"))
-        .withColumn("all_categories", F.explode(F.lit([0, 1])))
+        .groupBy(*dimensions)
+        .agg(F.sum("line_items").alias("line_items"), numbers.alias("in_category"))
     )
-    kept_apart = F.col("all_categories") == 0
-    by_category = by_category.withColumns(
-        {name: F.when(kept_apart, F.col(name)) for name in ("service_category", "applications")}
-    )
-    by_header = headers.groupBy(*CUBE_HEADER_COLUMNS).agg(
-        F.count("application_number").alias("applications"), F.lit(1).alias("all_categories")
-    )
-    totals = union_all([by_category, by_header]).withColumn("left_out", F.explode(F.lit(list(range(0, 16, 2)))))
-    shown = [
-        F.when(F.col("left_out").bitwiseAND(bit) == 0, F.col(name)).alias(name)
-        for bit, name in zip((8, 4, 2), CUBE_HEADER_COLUMNS)
-    ]
-    rolled_up = (F.col("left_out") + F.col("all_categories")).alias("rolled_up")
-    return totals.groupBy(rolled_up, *shown, "service_category").agg(
-        F.sum("line_items").alias("line_items"), F.sum("applications").alias("applications")
+    by_header = headers.groupBy(*CUBE_HEADER_COLUMNS).agg(numbers.alias("in_any_category"))
+    applications = F.when(F.grouping("service_category") == 0, F.sum("in_category"))
+    return (
+        union_all([by_category, by_header])
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("line_items").alias("line_items"),
+            applications.otherwise(F.sum("in_any_category")).alias("applications"),
+        )
+        .where(F.col("applications").isNotNull())
+        .select("rolled_up", *dimensions, "line_items", "applications")
     )
 
 
@@ -81,7 +79,7 @@ def manufacturer_share(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def function_bundles(lines: DataFrame, min_percent: float = 5, max_size: int = 4) -> DataFrame:
     """The sets of functions that at least `min_percent` of applications request together."""
-    requests = lines.select(F.col("application_number").alias("basket"), F.col("function").alias("item"))
+    requests = lines.select("application_number", "function").toDF("basket", "item")
     return frequent_itemsets(requests, min_percent, max_size).select(
         F.array_join("items", " | ").alias("functions"),
         F.size("items").alias("size"),

@@ -100,7 +100,7 @@ def _worth_retrying(attempt: Attempt) -> bool:
 
 
 def _records(body: str) -> list[dict] | None:
-    """The records of a page, or None. Handing NaN and Infinity to `int` rejects them, as JSON does."""
+    """The records of a page, or None. `int` rejects NaN and Infinity, which JSON lacks."""
     try:
         content = json.loads(body, parse_constant=int)
     except ValueError:

@@ -27,6 +27,8 @@ def statement(name: str) -> str:
 
 def expand(sql: str) -> str:
     """Fill in the `{{name}}` placeholders of some SQL."""
-    return re.sub(
-        r"\{\{(\w+)\}\}", lambda match: COLUMN_LISTS.get(match[1]) or f"({statement(match[1])})", sql
-    )
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: _text_of(match[1]), sql)
+
+
+def _text_of(name: str) -> str:
+    return COLUMN_LISTS.get(name) or f"({statement(name)})"

@@ -41,7 +41,10 @@ class OrphanAlerts:
         )
         self.open_alerts = store.table("orphan_alerts", schema, "batch_id")
 
-    def start(self, headers: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, headers: DataFrame, lines: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow the streams of header and line deliveries, under one checkpoint."""
         columns = self.open_alerts.schema.names
         both = headers.select(*columns, F.lit(True).alias("is_header")).unionByName(
             lines.select(*columns, F.lit(False).alias("is_header"))
@@ -102,7 +105,9 @@ class AmendmentAlerts:
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of header deliveries that arrive in the order of their ids."""
         version = F.col("form_version")
-        delivery = F.struct("delivery_id", "batch_id", "updated_at", version.alias("completing_version"))
+        delivery = F.struct(
+            "delivery_id", "batch_id", "updated_at", version.alias("completing_version")
+        )
         firsts = (
             with_integer_year(deliveries.where(version.isin(ORIGINAL, CURRENT)))
             .dropna(subset=FILING_KEY)

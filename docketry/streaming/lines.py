@@ -58,7 +58,8 @@ class DailyActivity:
             max_delay_seconds=LongType(),
             month=DateType(),
         )
-        self.totals = store.table("daily_activity", schema, "month", F.trunc("change_date", "month"))
+        month = F.trunc("change_date", "month")
+        self.totals = store.table("daily_activity", schema, "month", month)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         delay = F.unix_micros("fetched_at") - F.unix_micros("updated_at")
@@ -89,18 +90,20 @@ class LineEnrichment:
             "updated_at": TimestampType(),
             **as_staged(LINE_COLUMNS),
         }
-        self.matched = BatchLog(store, "matched_lines", struct_of(**line, **as_text(HEADER_ATTRIBUTES)))
+        enriched = line | as_text(HEADER_ATTRIBUTES)
+        self.matched = BatchLog(store, "matched_lines", struct_of(**enriched))
         self.unmatched = BatchLog(store, "unmatched_lines", struct_of(**line))
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_job(self._store, "line_enrichment", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
-        with cached(split_join(stage_lines(deliveries), self._headers, FILING_KEY, "left")) as lines:
+        joined = split_join(stage_lines(deliveries), self._headers, FILING_KEY, "left")
+        with cached(joined) as lines:
             self.matched.write(lines.where("has_header"), number)
             self.unmatched.write(lines.where(F.col("has_header").isNull()), number)
 
     def all_lines(self) -> DataFrame:
         """Both tables as one, told apart by `matched`."""
-        logs = {True: self.matched, False: self.unmatched}
-        return union_all(log.read().withColumn("matched", F.lit(flag)) for flag, log in logs.items())
+        matched = self.matched.read().withColumn("matched", F.lit(True))
+        return union_all([matched, self.unmatched.read().withColumn("matched", F.lit(False))])

@@ -62,10 +62,7 @@ class PageIngest:
         failed = F.col("records").isNull()
         parsed = with_records(responses, struct_of(**as_text(LINES.columns)))
         with cached(parsed.withColumn("body", F.when(failed, F.col("body")))) as parsed:
-            firsts = parsed.where(~failed).groupBy(*PAGE).agg(F.min("response_id").alias("response_id"))
-            self._taken.write(firsts.join(self._taken.before(number), PAGE, "left_anti"), number)
-
-            records = explode_records(parsed.join(self._taken.of(number), "response_id", "left_semi"))
+            records = explode_records(self._take_new_pages(parsed.where(~failed), number))
             has_year = funding_year().isNotNull()
             yearless = records.where(~has_year).withColumns(
                 {"reason": F.lit("no_year"), "body": F.to_json(F.struct(*LINES.columns))}
@@ -76,3 +73,9 @@ class PageIngest:
                 self.dead_letters: union_all([failures, yearless]),
             }
             in_parallel(self._store.spark, lambda log: log.write(outputs[log], number), outputs)
+
+    def _take_new_pages(self, usable: DataFrame, number: int) -> DataFrame:
+        """Note the first response to each page that no earlier micro-batch took, and keep those."""
+        firsts = usable.groupBy(*PAGE).agg(F.min("response_id").alias("response_id"))
+        self._taken.write(firsts.join(self._taken.before(number), PAGE, "left_anti"), number)
+        return usable.join(self._taken.of(number), "response_id", "left_semi")

@@ -81,7 +81,9 @@ def stream_amendment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.alerts.read()
 
 
-def _replay(store: Store, start: Callable[..., StreamingQuery], order: str, *logs: DataFrame) -> None:
+def _replay(
+    store: Store, start: Callable[..., StreamingQuery], order: str, *logs: DataFrame
+) -> None:
     landings = {store.table(f"landing/{n}", log.schema): log for n, log in enumerate(logs)}
     for instalment in instalments(union_all(log.select(order) for log in logs), order):
         for landing, log in landings.items():

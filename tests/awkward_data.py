@@ -97,12 +97,13 @@ def _header(chance, applications=90):
     if chance.random() < 0.8:
         lat, lon = lat + chance.gauss(0, 0.012), (lon + chance.gauss(0, 0.015) + 180) % 360 - 180
     place = (f"{lat:.6f}", f"{lon:.6f}") if chance.random() < 0.85 else chance.choice(ODD_PLACES)
+    mailbox = chance.choice("mM") + str(chance.randrange(90))
     return _record(chance, HEADER_COLUMNS, applications) | {
         "ben": chance.choice([None, "", *map(str, range(70))]),
         "latitude": place[0],
         "longitude": place[1],
         "ben_fcc_registration_number": chance.choice([None, " 000", str(chance.randrange(90))]),
-        "billed_entity_email": chance.choice(["", "", chance.choice("mM") + str(chance.randrange(90))]),
+        "billed_entity_email": chance.choice(["", "", mailbox]),
     }
 
 
@@ -123,34 +124,44 @@ def _deliveries(chance, make, stored, size):
         row_id = top + index + chance.randrange(-25, 25) if is_new else old["row_id"]
         hour = chance.randrange(0, 400, 12)
         row = delivery(index + 1, row_id, record, hour, batch=2 * (1 + 4 * index // size) - 1)
-        log.append(row | ({"updated_at": old["updated_at"]} if "updated_at" in old and chance.random() < 0.5 else {}))
+        if "updated_at" in old and chance.random() < 0.5:
+            row["updated_at"] = old["updated_at"]
+        log.append(row)
     return log
 
 
 def _download(chance, dataset, make, stored):
     responses = []
     for resource, limit, size in (("b", 7, 90), ("a", 5, 30), ("C", 1, 3), ("d", 4, 0)):
-        records = [_sent(chance, chance.choice([make(chance), chance.choice(stored)])) for _ in range(size)]
+        rows = [chance.choice([make(chance), chance.choice(stored)]) for _ in range(size)]
         for offset in range(0, size + 1, limit):
-            page = records[offset : offset + limit]
-            good = json.dumps(page[0] if len(page) == 1 else page, indent=chance.choice([None, 1]))
-            failures = [(None, None), (429, "{}"), (503, good), (200, None), (200, good[:-1]), (200, good + "]"), (200, "[1]"), (200, "<html>")]
-            tries = chance.choices(failures, k=chance.choice([0] * 9 + [1, 2, 4]))
-            if resource == "a" and offset == 20:
-                tries = [(404, "{}")] if dataset == "basic" else chance.choices(failures, k=5)
-            tries += [(200, good)] + [(200, json.dumps(page[1:]))] * (chance.random() < 0.2)
+            page = [_sent(chance, row) for row in rows[offset : offset + limit]]
+            stop = [(404, "{}")] if dataset == "basic" else [(500, "{}")] * 5
+            tries = (stop if (resource, offset) == ("a", 20) else []) + _tries(chance, page)
             for status, body in tries:
-                timing = {"requested_at": at(chance.random() * 3), "elapsed_ms": chance.randrange(40)}
-                responses.append(response(body, dataset, offset, limit, status, resource) | timing)
+                row = response(body, dataset, offset, limit, status, resource)
+                row["requested_at"] = at(chance.random() * 3)
+                row["elapsed_ms"] = chance.randrange(40)
+                responses.append(row)
     return responses
 
 
+def _tries(chance, page):
+    """Perhaps some failures, then a good answer, then perhaps a second one that has shifted."""
+    good = json.dumps(page[0] if len(page) == 1 else page, indent=chance.choice([None, 1]))
+    failures = [(None, None), (429, "{}"), (503, good)]
+    failures += [(200, body) for body in (None, good[:-1], good + "]", "[1]", "<html>")]
+    tries = chance.choices(failures, k=chance.choice([0] * 9 + [1, 2, 4]))
+    return [*tries, (200, good)] + [(200, json.dumps(page[1:]))] * (chance.random() < 0.2)
+
+
 def _sent(chance, row):
     """A record as the feed sends it: no id, few nulls, any key order and some surprises."""
-    record = {k: v for k, v in row.items() if k != "row_id" and (v is not None or chance.random() < 0.2)}
+    record = {k: v for k, v in row.items() if v is not None or chance.random() < 0.2}
+    record.pop("row_id", None)
     if row["funding_year"] in ODD_YEARS:
         record["funding_year"] = chance.choice([None, "", " 2025", 2026])
     if chance.random() < 0.3:
-        key = chance.choice(["website_url", "quantity", "Quantity", "extra key.x", "row_id", "year"])
+        key = chance.choice(["website_url", "quantity", "Quantity", "a key.x", "row_id", "year"])
         record[key] = chance.choice([True, 12, 1.5, None, "text", {"b": [1, "ü"], "a": None}, []])
     return dict(chance.sample(list(record.items()), len(record)))

@@ -7,7 +7,7 @@ def groups_of(edges):
     """The sets of nodes that edges join."""
     group = {}
     for a, b in edges:
-        larger, smaller = sorted([group.setdefault(a, {a}), group.setdefault(b, {b})], key=len)[::-1]
+        smaller, larger = sorted([group.setdefault(a, {a}), group.setdefault(b, {b})], key=len)
         larger |= smaller
         group.update(dict.fromkeys(smaller, larger))
     return list({id(members): members for members in group.values()}.values())
@@ -21,11 +21,11 @@ def distance_km(a, b):
 
 def neighbours_within(places, radius_km):
     """For each name in `places`, the (distance, name) of all others in reach, nearest first."""
-    distances = {
-        name: sorted((distance_km(here, there), other) for other, there in places.items() if other != name)
-        for name, here in places.items()
-    }
-    return {name: [pair for pair in pairs if pair[0] <= radius_km] for name, pairs in distances.items()}
+    near = {}
+    for name, here in places.items():
+        pairs = sorted((distance_km(here, there), other) for other, there in places.items())
+        near[name] = [(km, other) for km, other in pairs if km <= radius_km and other != name]
+    return near
 
 
 def edit_distance(a, b):

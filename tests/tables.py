@@ -36,7 +36,7 @@ def at(hours):
 def filing(application, year, version="Original", **fields):
     """A header or a line."""
     year = str(year) if isinstance(year, int) else year
-    return {"application_number": application, "funding_year": year, "form_version": version} | fields
+    return dict(application_number=application, funding_year=year, form_version=version, **fields)
 
 
 def numbered(records):
@@ -119,7 +119,10 @@ def assert_same_table(actual, expected, ordered=False):
 
 
 def _columns(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def _tuples(table):

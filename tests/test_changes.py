@@ -90,7 +90,8 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward):
 
 @pytest.mark.parametrize("writes", [1, 2, 3, 5, 6])
 def test_maintained_models_equal_a_rebuild_after_a_stop(spark, store, writes):
-    headers = [filing("A", 2025), filing("A", 2026, "Current"), filing("B", 2024), filing("C", 2024)]
+    headers = [filing("A", 2025), filing("A", 2026, "Current")]
+    headers += [filing("B", 2024), filing("C", 2024)]
     lines = [filing("A", 2025, unit="old"), filing("A", 2026), filing("C", 2024, unit="moves")]
     store.raw(HEADERS).replace(frame(spark, "raw_basic", numbered(headers)))
     store.raw(LINES).replace(frame(spark, "raw_services", numbered(lines)))

@@ -143,7 +143,8 @@ def test_every_record_lands_once_through_several_tasks(spark, landing):
 
 def test_a_resource_that_grew_after_it_was_counted_is_read_to_its_end(spark, landing):
     resources = resource_table(spark, {"basic": ["r"]}, page_size=3)
-    download(resources, serving({"r": 14}, counted={"r": 4}), landing, fields=["ben"], connections=2)
+    client = serving({"r": 14}, counted={"r": 4})
+    download(resources, client, landing, fields=["ben"], connections=2)
     assert landed_records(landing) == once_each({"r": 14})
     assert bag_of(read_records(landing.read(), HEADERS), "latitude") == {(None,): 14}
 

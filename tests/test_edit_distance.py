@@ -23,10 +23,15 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch, direct_limit, max_e
     monkeypatch.setattr("docketry.operators.edit_distance.DIRECT_LIMIT", direct_limit)
     chance = random.Random(7)
     stems = ["", "ab", "éa school", "dcb school", "school abc"]
-    texts = sorted({(chance.choice("xxy"), misspelt(chance, chance.choice(stems))) for _ in range(250)})
-    distances = [(a[0], a[1], b[1], edit_distance(a[1], b[1])) for a, b in combinations(texts, 2) if a[0] == b[0]]
+    texts = {(chance.choice("xxy"), misspelt(chance, chance.choice(stems))) for _ in range(250)}
+    distances = [
+        (block, a, b, edit_distance(a, b))
+        for (block, a), (other_block, b) in combinations(sorted(texts), 2)
+        if block == other_block
+    ]
 
-    found = rows_of(similar_texts(local(spark, "zip string, text string", texts), ["zip"], max_edits))
+    frame = local(spark, "zip string, text string", texts)
+    found = rows_of(similar_texts(frame, ["zip"], max_edits))
     assert sorted((block, *sorted([a, b]), edits) for block, a, b, edits in found) == [
         pair for pair in distances if pair[3] <= max_edits
     ]

@@ -56,7 +56,7 @@ def test_the_utc_date_is_right_before_1970_too(spark):
 def test_percentages_are_exact_at_ties_and_for_huge_counts(spark):
     pairs = [(n, 4000) for n in range(200)] + [(10**13 + 1, 3 * 10**13)]
     counts = local(spark, "n long, total long", [*pairs, (0, 0)])
-    expected = [math.floor(Fraction(10_000 * n, total) + Fraction(1, 2)) / 100 for n, total in pairs]
+    expected = [math.floor(10_000 * Fraction(*pair) + Fraction(1, 2)) / 100 for pair in pairs]
     result = rows_of(counts, ratios.rounded_percent(F.col("n"), F.col("total")))
     assert [value for (value,) in result] == [*expected, None]
 

@@ -16,7 +16,8 @@ def test_split_join_equals_a_nested_loop(spark, how):
     keys = [("hot", None)] * 300 + [(None, "a")] * 200 + [("lost", "a")] * 200
     keys += [(f"k{chance.randrange(90)}", chance.choice(["a", None])) for _ in range(200)]
     many = [(*key, chance.randrange(2)) for key in keys]
-    one = [(key, side, f"{key}/{side}") for key in ["hot", None, "unused", "k1", "k2", "k3"] for side in ("a", None)]
+    partners = ["hot", None, "unused", "k1", "k2", "k3"]
+    one = [(key, side, f"{key}/{side}") for key in partners for side in ("a", None)]
 
     def match(a, b):
         return a[0] is not None and a[:2] == b[:2]
@@ -57,7 +58,7 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, settings):
 
 
 def test_without_copies_keeps_one_row_per_id(spark):
-    rows = local(spark, "id long, text string", [(1, None), (1, None), (2, "a"), (3, "a"), (1, None)])
+    rows = local(spark, "id long, text string", [(1, None)] * 3 + [(2, "a"), (3, "a")])
     assert bag_of(without_copies(rows, "id")) == {(1, None): 1, (2, "a"): 1, (3, "a"): 1}
 
 

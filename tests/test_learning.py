@@ -38,7 +38,8 @@ def test_amendment_scores_are_as_good_as_rates_per_kind_of_applicant(spark, larg
 def test_the_scored_years_outcomes_do_not_leak_into_the_model(spark, tmp_path):
     headers = [filing("A", 2024), filing("A", 2024, "Current"), filing("B", 2024)]
     headers += [filing(name, 2025, applicant_type=name) for name in ("amended", "not amended")]
-    headers += [filing("amended", 2025, "Current"), filing(None, 2026), filing("C", 2027, "Current")]
+    headers += [filing("amended", 2025, "Current")]
+    headers += [filing(None, 2026), filing("no original", 2027, "Current")]
     scored = queries.predict_amendment(spark, write_extract(tmp_path, raw_basic=numbered(headers)))
     assert dict(rows_of(scored, "amended", "probability")) == pytest.approx({True: 0.5, False: 0.5})
 
@@ -60,7 +61,7 @@ def test_predicted_types_are_as_good_as_the_commonest_per_function_and_unit(spar
         WHERE funding_year >= 2026 OR funding_year ISNULL
     """)
     [(baseline_hits, held_out)] = sql_rows(sample, baseline)
-    typed = [row for row in rows_of(queries.predict_service_type(spark, sample)) if row[1] is not None]
+    typed = rows_of(queries.predict_service_type(spark, sample).dropna(subset=["service_type"]))
     assert len(typed) == held_out > 1000
     assert sum(actual == guess for _, actual, guess in typed) >= baseline_hits - 0.01 * held_out
 
@@ -99,7 +100,8 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, data):
     counts = run_sql(folder, requests).to_pandas().dropna()
     counts = counts.pivot(index="ben", columns="function", values="n").fillna(0)
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    result = queries.segment_entities(spark, folder).toArrow().to_pandas().set_index("ben").sort_index()
+    result = queries.segment_entities(spark, folder).toArrow().to_pandas()
+    result = result.set_index("ben").sort_index()
     assert result.line_items.to_dict() == counts.sum(axis=1).to_dict()
 
     def distances(labels):
@@ -133,7 +135,8 @@ def test_planted_oddities_come_first_and_for_the_right_reason(spark, tmp_path, t
 
     def file(name, size=None, kind=None, quantity=None, created=None, certified=None):
         certified = certified or f"2025-01-{chance.randint(10, 28)}"
-        dates = {"created_datetime": created or f"{certified[:8]}05", "certified_datetime": certified}
+        created = created or f"{certified[:8]}05"
+        dates = {"created_datetime": created, "certified_datetime": certified}
         headers.append(filing(name, 2025, applicant_type="School", **dates))
         for _ in range(size or chance.randint(3, 8)):
             request = {"service_type": kind or chance.choice("ab"), "function": "Switch"}
@@ -154,7 +157,8 @@ def test_planted_oddities_come_first_and_for_the_right_reason(spark, tmp_path, t
 
 
 def test_every_application_gets_a_score_and_a_rank(spark, awkward):
-    rows = rows_of(queries.unusual_filings(spark, awkward), "application_number", "score", "review_rank")
+    scored = queries.unusual_filings(spark, awkward)
+    rows = rows_of(scored, "application_number", "score", "review_rank")
     staged = sql_rows(awkward, "SELECT DISTINCT application_number FROM raw_basic")
     assert Counter(row[:1] for row in rows) == Counter(staged)
     for _, score, rank in rows:

@@ -24,7 +24,10 @@ def either_way(request):
 
 def test_running_aggregates(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(KEYS), chance.randrange(-40, 40), n, chance.choice([None, -3, 5, n])) for n in range(200)]
+    rows = [
+        (chance.choice(KEYS), chance.randrange(-40, 40), n, chance.choice([None, -3, 5, n]))
+        for n in range(200)
+    ]
     frame = local(spark, "key string, at long, n int, value int", rows)
     value = F.col("value")
     result = OrderedGroups.sized_for(frame, ["key"], "at").accumulate(
@@ -43,7 +46,8 @@ def test_running_aggregates(spark):
 
 def test_exact_quantiles(spark):
     chance = random.Random(3)
-    rows = [(chance.choice(KEYS), chance.choice([None, 1.0, chance.gauss(0, 9)])) for _ in range(300)]
+    values = [chance.choice([None, 1.0, chance.gauss(0, 9)]) for _ in range(300)]
+    rows = [(chance.choice(KEYS), value) for value in values]
     rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("none", None)]
     frame = local(spark, "key string, value double", rows)
     groups = {key: sorted(v for k, v in rows if k == key and v is not None) for key, _ in rows}
@@ -78,6 +82,6 @@ def test_asof_join(spark):
 
 
 def test_a_huge_group_is_cut_evenly_however_its_values_bunch(spark):
-    frame = spark.range(150_000).select(F.lit("hot").alias("key"), (1 / (F.col("id") + 1)).alias("at"))
-    sliced, _ = OrderedGroups.sized_for(frame, ["key"], "at").sliced(frame)
+    frame = spark.range(1, 150_000).select(F.lit("hot").alias("key"), (1 / F.col("id")).alias("at"))
+    sliced = OrderedGroups.sized_for(frame, ["key"], "at").with_slices(frame)
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 10_000

@@ -9,7 +9,7 @@ from docketry.sources.pages import column_for, key_for, read_records, with_recor
 from docketry.sources.record_keys import key_census
 from docketry.sources.scan import scan_resources
 from tests.catalogue import assert_matches_statement
-from tests.tables import bag_of, filing, frame, response, rows_of, write_extract
+from tests.tables import filing, frame, response, rows_of, write_extract
 
 USABLE = {"[]": 0, "{}": 1, ' \n{"a": "x"} ': 1, '[{"a": [1]}, {}]': 2, '[{"a": "],{"}]': 1}
 UNUSABLE = [
@@ -57,7 +57,8 @@ def test_a_page_yields_its_earliest_usable_response(spark):
         response([{"ben": "shifted"}]),
         response([{"ben": "other dataset"}], dataset="services"),
     )
-    assert bag_of(read_records(tries, HEADERS, ["ben"])) == {("r", 0, 0, "1"): 1, ("r", 0, 1, "1"): 1}
+    records = read_records(tries, HEADERS, ["ben"])
+    assert sorted(rows_of(records)) == [("r", 0, 0, "1"), ("r", 0, 1, "1")]
 
 
 def test_fields_match_by_exact_name_and_arrive_as_text(spark):
@@ -69,7 +70,7 @@ def test_fields_match_by_exact_name_and_arrive_as_text(spark):
 
 
 def test_the_last_of_a_repeated_key_counts(spark):
-    body = '[{"ben": 1, "Ben": [], "ben": "1"}, {"ben": "2", "ben": null}, {}, {"o": {"k": 1, "k": 2}}]'
+    body = '[{"ben":1,"Ben":[],"ben":"1"}, {"ben":"2","ben":null}, {}, {"o":{"k":1,"k":2}}]'
     assert set(rows_of(key_census(responses(spark, response(body))))) == {
         ("basic", "ben", 1, 0, 0, 3, True),
         ("basic", "Ben", 0, 1, 0, 3, False),
@@ -124,4 +125,5 @@ def test_overlapping_pages_are_followed_link_by_link(spark, tmp_path, seed):
             body = [{}] * (limit - (chance.random() < 0.04))
             status = chance.choice([404, None, *[200] * 30])
             pages.append(response(body, "basic", offset, limit, status, resource))
-    assert_matches_statement(spark, write_extract(tmp_path, feed_pages=pages), "paged_resource_scan")
+    folder = write_extract(tmp_path, feed_pages=pages)
+    assert_matches_statement(spark, folder, "paged_resource_scan")

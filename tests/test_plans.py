@@ -38,7 +38,8 @@ def nothing_is_small(settings):
 
 
 def columns_read(plan):
-    return [set(re.findall(r"(\w+):", scan)) for scan in re.findall("ReadSchema: struct<(.*)>", plan)]
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan)
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

@@ -182,23 +182,27 @@ def test_the_gate_notices_a_staged_table_with_repeated_keys(store):
 
 
 @pytest.mark.parametrize(
-    "fault, hint",
+    "fault, hint, audit",
     [
-        (response([filing("A9", "20x4")], "services", offset=100), "20x4"),
-        (response("{}", "services", status=500, resource="second"), "second"),
+        (response([filing("A9", "20x4")], offset=100), "20x4", [("basic", "refused", 0, "", 1)]),
+        (
+            response("{}", "services", status=500, resource="second"),
+            "second",
+            [("basic", "loaded", 8, "2024,2025", 8), ("services", "refused", 0, "", 1)],
+        ),
     ],
 )
-def test_a_refused_dataset_leaves_both_raw_tables_as_stored(spark, store, caplog, fault, hint):
+def test_a_refused_load_ends_the_run(spark, store, caplog, fault, hint, audit):
     stock(store, [filing("old", 2025)], [filing("old", 2025)])
-    before = contents(store)
+    build_models(store)
+    _, *lines_and_models = contents(store)
     result = refresh(store, responses(spark, fault))
     assert not result.succeeded and result.cells().isEmpty()
-    assert contents(store) == before
     assert hint in caplog.text
-    audit = audit_table(store).read()
-    assert rows_of(audit, "status", "rows_added", "years_replaced", "rows_after") == [
-        ("refused", 0, "", 1)
-    ]
+    assert contents(store)[1:] == lines_and_models
+    assert store.records(HEADERS).count() == audit[0][-1]
+    columns = ["dataset", "status", "rows_added", "years_replaced", "rows_after"]
+    assert sorted(rows_of(audit_table(store).read(), *columns)) == audit
 
 
 def test_ties_go_to_the_last_downloaded_header(spark, store):
@@ -246,7 +250,8 @@ def test_a_backfill_replaces_only_the_chosen_years(spark, store):
         return [filing(application, year), filing(application, year, "Current")]
 
     stock(store, [filing("late", 2022), *both("known", 2022), filing("other", 2023)])
-    page = response([*both("late", 2022), *both("known", 2022), *both("new", 2022), *both("other", 2023)])
+    fetched = [*both("late", 2022), *both("known", 2022), *both("new", 2022), *both("other", 2023)]
+    page = response(fetched)
     amended = backfill_headers(store, frame(spark, "feed_pages", [page]), years=[2021, 2022])
     assert sorted(rows_of(amended)) == [("late", 2022, 1, 2), ("new", 2022, 0, 2)]
     assert bag_of(store.records(HEADERS), "year") == {(2022,): 6, (2023,): 1}

@@ -14,7 +14,7 @@ KM = 1 / 111.19492664455873
 
 @pytest.fixture(scope="module")
 def places():
-    """Towns of very different density, a crowded site, the date line, a pole and two close roads."""
+    """Towns of very different density, a crowded site, the date line, a pole and close roads."""
     chance = random.Random(6)
     spots = [(40.0, -100.0)] * 30 + [(-33.0, 151.0), (12.0, 12.0), (12.0, 12.0 + KM)]
     for lat, lon, spread, size in (
@@ -55,12 +55,13 @@ def test_nearest_neighbours_equal_brute_force(spark, places, k, radius_km):
 
 
 def test_density_clusters_equal_brute_force(spark, places):
-    near = {name: [other for _, other in pairs] for name, pairs in neighbours_within(places, 2).items()}
+    within = neighbours_within(places, 2)
+    near = {name: [other for _, other in pairs] for name, pairs in within.items()}
     cores = {name for name, others in near.items() if len(others) >= 3}
     links = [(a, b) for a in cores for b in [a, *near[a]] if b in cores]
     cluster = {name: min(group) for group in groups_of(links) for name in group}
     for name in places.keys() - cores:
-        cluster[name] = min((cluster[other] for other in near[name] if other in cores), default=None)
+        cluster[name] = min((cluster[core] for core in cores & set(near[name])), default=None)
     sizes = Counter(filter(None, cluster.values()))
     expected = [
         (name, "core" if name in cores else "border" if own else "noise", own, sizes.get(own))

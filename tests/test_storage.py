@@ -83,7 +83,8 @@ def test_patches_behave_like_replacing_rows_by_key(spark, table, monkeypatch):
     table.replace(local(spark, SCHEMA, expected))
     for step in range(7):
         stale = chance.sample(keys, 3)
-        rows = [(key, str(step), chance.choice([None, 1, 3])) for key in chance.choices(stale, k=step % 4)]
+        renewed = chance.choices(stale, k=step % 4)
+        rows = [(key, str(step), chance.choice([None, 1, 3])) for key in renewed]
         table.patch(local(spark, SCHEMA, rows), local(spark, "key string", zip(stale)))
         expected = [row for row in expected if row[0] not in stale] + rows
         assert bag_of(table.read()) == Counter(expected)

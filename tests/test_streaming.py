@@ -1,5 +1,7 @@
 """Each streaming job must lose and double nothing when it fails in mid-batch and resumes."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -53,15 +55,15 @@ def test_page_ingest_sets_aside_what_it_cannot_use(spark, store):
     job.start(read_landing(landing)).awaitTermination()
 
     assert bag_of(job.lines.read(), "application_number") == {("A",): 2}
-    assert sorted(rows_of(job.dead_letters.read(), "reason", "place", "body")) == [
-        ("failed_response", None, "busy"),
-        ("no_year", 2, '{"application_number":"B","funding_year":"20x4","form_version":"Original"}'),
-    ]
+    failed, yearless = sorted(rows_of(job.dead_letters.read(), "reason", "place", "body"))
+    assert failed == ("failed_response", None, "busy")
+    assert yearless[:2] == ("no_year", 2) and json.loads(yearless[2]) == page[2]
 
 
 def test_an_alert_closes_when_a_header_within_a_day_arrives_late(spark, store):
     job = OrphanAlerts(store, frame(spark, "raw_basic", []))
-    tables = {name: store.table(name, SCHEMAS[name]) for name in ("basic_changes", "service_changes")}
+    logs = ("basic_changes", "service_changes")
+    tables = {name: store.table(name, SCHEMAS[name]) for name in logs}
 
     def open_after(**arrivals):
         for name, table in tables.items():
