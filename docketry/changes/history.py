@@ -8,7 +8,7 @@ from docketry.functions.text import fingerprint
 from docketry.operators.asof import asof_join
 from docketry.operators.ranking import first_per_key
 from docketry.operators.running import OrderedGroups, max_before, min_after, sum_before
-from docketry.runtime import union_all
+from docketry.runtime import materialise, union_all
 from docketry.schema import Dataset, as_text, struct_of
 from docketry.storage.store import Store
 from docketry.storage.table import Table
@@ -23,23 +23,20 @@ def record_history(stored: DataFrame, deliveries: DataFrame, dataset: Dataset) -
     """Each record's contents in the order in which the source held them, with their periods.
 
     Order is by `updated_at`, not by arrival. A delivery that changes nothing starts no period,
-    while a return to older content does.
+    while a return to older content does. The periods are worked out on fingerprints, so the wide
+    rows are shuffled only once.
     """
-    moment = F.coalesce(F.unix_micros("updated_at"), F.lit(BEFORE_ALL))
-    entries = union_all([stored, deliveries]).withColumns(
-        {"moment": moment, "content": fingerprint(dataset.columns)}
+    entry_key, last_delivery = ["row_id", "moment"], [F.desc("delivery_id")]
+    entries = union_all([stored, deliveries]).withColumn(
+        "moment", F.coalesce(F.unix_micros("updated_at"), F.lit(BEFORE_ALL))
     )
-    timelines = OrderedGroups.sized_for(entries, ["row_id"], "moment")
-    entries = first_per_key(entries, ["row_id", "moment"], [F.desc("delivery_id")])
-    changed = timelines.accumulate(entries, last=max_before(F.struct("moment", "content"))).where(
-        ~F.col("content").eqNullSafe(F.col("last.content"))
-    )
-    periods = timelines.accumulate(
-        changed, earlier=sum_before(F.lit(1)), valid_to=min_after(F.col("updated_at"))
-    )
-    return periods.select(
+    content = fingerprint(dataset.columns).alias("content")
+    contents = entries.select(*entry_key, "delivery_id", content)
+    periods = _periods(materialise(first_per_key(contents, entry_key, last_delivery)))
+    dated = first_per_key(entries, entry_key, last_delivery).join(periods, entry_key)
+    return dated.select(
         "row_id",
-        (F.zeroifnull("earlier") + 1).cast("int").alias("revision"),
+        "revision",
         F.col("updated_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_latest"),
@@ -88,3 +85,19 @@ def with_header_as_of(
         source.alias("header_source"),
         *(f"state.{name}" for name in ("header_row_id", *HEADER_ATTRIBUTES)),
     )
+
+
+def _periods(contents: DataFrame) -> DataFrame:
+    """The entries that differ from the one before, each with its `revision` and `valid_to`."""
+    timelines = OrderedGroups.sized_for(contents, ["row_id"], "moment")
+    compared = timelines.accumulate(contents, last=max_before(F.struct("moment", "content")))
+    changed = compared.where(~F.col("content").eqNullSafe(F.col("last.content")))
+    counted = timelines.accumulate(
+        changed, earlier=sum_before(F.lit(1)), next_moment=min_after(F.col("moment"))
+    )
+    return counted.select(
+        "row_id",
+        "moment",
+        (F.zeroifnull("earlier") + 1).cast("int").alias("revision"),
+        F.timestamp_micros("next_moment").alias("valid_to"),
+    )

@@ -1,6 +1,6 @@
 """Keeping a store's models current by recomputing only the applications that changes touch."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
@@ -8,9 +8,9 @@ from pyspark.sql.types import StringType
 from docketry.changes.upsert import upsert
 from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines
-from docketry.operators.joins import join_on
-from docketry.runtime import in_parallel, materialise, union_all
-from docketry.schema import HEADERS, LINES, Dataset, struct_of
+from docketry.operators.joins import join_on, relevant_to
+from docketry.runtime import in_parallel, union_all
+from docketry.schema import FILING_KEY, HEADERS, LINES, Dataset, struct_of
 from docketry.storage.store import Store
 
 
@@ -32,19 +32,25 @@ def apply_changes(store: Store, deliveries: Mapping[Dataset, DataFrame]) -> None
 
 def _touched(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The applications that the delivered records belong to, before and after the change."""
-    before = stored.join(deliveries, "row_id", "left_semi")
+    before = relevant_to(deliveries, stored, ["row_id"])
     return before.select("application_number").union(deliveries.select("application_number"))
 
 
 def _recompute(store: Store, applications: DataFrame) -> None:
-    def records_of(dataset: Dataset) -> DataFrame:
+    tables = (store.staged_headers, store.live_headers, store.staged_lines, store.mart)
+    staged_headers, live_headers, staged_lines, mart = tables
+    built = [table for table in tables if table.is_complete()]
+    needed = {*FILING_KEY, *(column for table in built for column in table.schema.names)}
+
+    def restaged(dataset: Dataset, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = store.raw(dataset).read()
-        return join_on(stored, applications, how="left_semi", null_safe=applications.columns)
-
-    headers = materialise(stage_headers(records_of(HEADERS)))
-    models = {store.staged_headers: headers, store.live_headers: headers}
-    if store.staged_lines.is_complete() or store.mart.is_complete():
-        lines = materialise(stage_lines(records_of(LINES)).select(*LINES.columns))
-        models |= {store.staged_lines: lines, store.mart: build_mart(headers, lines)}
-    built = [table for table in models if table.is_complete()]
-    in_parallel(store.spark, lambda table: table.patch(models[table], applications), built)
+        rows = stage(join_on(stored, applications, how="left_semi", null_safe=applications.columns))
+        return store.keep(f"restaged_{dataset.name}", rows.drop(*set(rows.columns) - needed))
+
+    headers = restaged(HEADERS, stage_headers)
+    fresh = {staged_headers: headers, live_headers: headers}
+    if staged_lines in built or mart in built:
+        fresh[staged_lines] = restaged(LINES, stage_lines)
+    if mart in built:
+        fresh[mart] = build_mart(headers, fresh[staged_lines])
+    in_parallel(store.spark, lambda table: table.patch(fresh[table], applications), built)

@@ -7,6 +7,7 @@ on how deliveries are batched, ordered or replayed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.joins import relevant_to
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.schema import Dataset
 from docketry.storage.patched import PatchedTable
@@ -25,6 +26,7 @@ def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
     version = F.struct("updated_at", "delivery_id")
     delivered_before = table.read().where(F.col("updated_at").isNotNull())
     held = delivered_before.select("row_id", version.alias("held"))
+    held = relevant_to(deliveries, held, ["row_id"])
     compared = newest_per_record(deliveries).join(held, "row_id", "left")
     table.patch(compared.where(F.col("held").isNull() | (version > F.col("held"))))
 
@@ -32,7 +34,7 @@ def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
 def with_action(changes: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
     """Add `action`: whether each change is 'inserted', 'updated' or leaves all 'unchanged'."""
     content = F.struct(*dataset.columns)
-    held = newest_per_record(stored.join(changes, "row_id", "left_semi"))
+    held = newest_per_record(relevant_to(changes, stored, ["row_id"]))
     action = (
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("held") == content, "unchanged")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.models.staging import MalformedYearError
 from docketry.plans.refresh import refresh
 from docketry.quality.gate import GateResult, run_gate
 from docketry.reports.standing import all_reports
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("docketry").config("spark.ui.enabled", False).getOrCreate()
     try:
         return 0 if options.run(spark, options) else 1
-    except MissingTableError as error:
+    except (MissingTableError, MalformedYearError) as error:
         logger.error("%s", error)
         return 1
 
@@ -54,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("refresh", parents=[on_store], help="load, model, check, report")
     command.add_argument("landing", help="the responses of a download")
     command.add_argument("--year-floor", type=int, default=DEFAULT_YEAR_FLOOR, help="0 for none")
+    command.add_argument("--keep-new-keys", action="store_true", help="store undeclared fields too")
+    command.add_argument("--strict", action="store_true", help="stop at a malformed stored year")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("check", parents=[on_store], help="run the quality gate")
@@ -75,8 +78,8 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
-    responses = read_responses(spark, options.landing)
-    result = refresh(Store(spark, options.store), responses, options.year_floor)
+    store, responses = Store(spark, options.store), read_responses(spark, options.landing)
+    result = refresh(store, responses, options.year_floor, options.keep_new_keys, options.strict)
     if result.gate:
         _show_gate(result.gate)
     _show(result.reports)

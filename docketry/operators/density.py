@@ -81,6 +81,8 @@ def _touching_cubes(cores: DataFrame, edge: float, chord: float) -> DataFrame:
         pairs = judged.drop("touches").join(touching[-1], ["source", "target"], "left_anti")
         if pairs.isEmpty():
             return union_all(touching)
+        undecided = pairs.select(F.explode(F.array("source", "target")).alias("node"))
+        cores = cores.join(undecided, "node", "left_semi")
         whole_edge, edge = edge, edge / SPLIT
 
 

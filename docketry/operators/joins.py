@@ -93,6 +93,15 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("count") > F.col("total") * share).select(*keys)
 
 
+def relevant_to(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `table` whose keys occur in `batch`.
+
+    Spark cannot broadcast the left side of a left or anti join, so even a tiny batch would make
+    it shuffle the whole table. This semi join can be broadcast, and leaves little to shuffle.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def with_total(frame: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add `total`, the sum of `measure` over the row's group, without gathering the group."""
     if not keys:

@@ -70,14 +70,15 @@ class OrderedGroups:
         slices = SLICES_PER_TASK * shuffle_width(frame.sparkSession)
         shares = [index / slices for index in range(1, slices)]
         cuts = frame.approxQuantile(position, shares, relativeError=0.25 / slices)
-        return cls(keys, position, sorted(set(cuts)))
+        return cls(keys, position, sorted(set(filter(math.isfinite, cuts))))
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
         """Add `SLICE`. A window by the keys and the slice fits in one task."""
         if not self.cuts:
             return frame.withColumn(SLICE, F.lit(0.0))
         splits = [-math.inf, *self.cuts, math.inf]
-        return Bucketizer(splits=splits, inputCol=self.position, outputCol=SLICE).transform(frame)
+        slicer = Bucketizer(splits=splits, inputCol=self.position, outputCol=SLICE)
+        return slicer.setHandleInvalid("keep").transform(frame)
 
     def accumulate(
         self, frame: DataFrame, then_by: Sequence[str] = (), **measures: Running

@@ -33,34 +33,35 @@ class RefreshResult:
         """The table sizes, the gate's checks and any reports, as one long table of cells."""
         if self.gate is None:
             return small_table(self.store.spark, [], CELL_SCHEMA)
-        sizes = [as_cells("tables", _size_of(table)) for table in refreshed_tables(self.store)]
+        sizes = [as_cells("tables", _size_of(table)) for table in self.store.layers()]
         checks = as_cells("quality_gate", self.gate.checks.drop("gate_passed"))
         return union_all([*sizes, checks, *standing_report_cells(self.reports)])
 
 
 def refresh(
-    store: Store, responses: DataFrame, year_floor: int | None = DEFAULT_YEAR_FLOOR
+    store: Store,
+    responses: DataFrame,
+    year_floor: int | None = DEFAULT_YEAR_FLOOR,
+    keep_new_keys: bool = False,
+    strict: bool = False,
 ) -> RefreshResult:
     """Bring `store`, which may be empty, up to date with the responses of a download.
 
     A refused load ends the run and leaves the models as they were. Lines are never loaded without
     their headers. Every step replaces what it writes, so a run that stopped is simply repeated.
+    `keep_new_keys` goes to `load` and `strict` to `build_models`.
     """
     headers, lines = in_parallel(
         store.spark, lambda dataset: inspect_download(responses, dataset, year_floor), DATASETS
     )
-    loads = load(store, headers) if headers.refusal else load(store, headers, lines)
+    downloads = [headers] if headers.refusal else [headers, lines]
+    loads = load(store, *downloads, keep_new_keys=keep_new_keys)
     if headers.refusal or lines.refusal:
         return RefreshResult(store, loads)
-    build_models(store)
+    build_models(store, strict)
     gate = run_gate(store)
     return RefreshResult(store, loads, gate, all_reports(store) if gate.passed else {})
 
 
-def refreshed_tables(store: Store) -> list[Table]:
-    """The five tables that a refresh writes."""
-    return [*map(store.raw, DATASETS), store.staged_headers, store.staged_lines, store.mart]
-
-
 def _size_of(table: Table) -> DataFrame:
     return table.read().agg(F.lit(1).alias("position"), F.count("*").alias(table.name))

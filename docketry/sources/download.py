@@ -26,6 +26,14 @@ cloudpickle.register_pickle_by_value(client_module)
 
 PAGES_PER_BLOCK = 10_000
 
+# A body can run to many megabytes. Parquet would by default buffer a hundred rows before it first
+# looks at their size, and a reader would later hold a whole row group of them at once.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 def resource_table(
     spark: SparkSession, resource_ids: Mapping[str, Sequence[str]], page_size: int = PAGE_SIZE
@@ -41,7 +49,7 @@ def resource_table(
 
 def landing_table(spark: SparkSession, folder: str) -> Table:
     """The responses of one download. Give each new download a folder of its own."""
-    return Table(spark, folder, RESPONSE_SCHEMA)
+    return Table(spark, folder, RESPONSE_SCHEMA, write_options=SMALL_ROW_GROUPS)
 
 
 def count_at_source(resources: DataFrame, client: FeedClient, connections: int = 8) -> DataFrame:

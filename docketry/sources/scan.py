@@ -57,7 +57,8 @@ class Scan:
 
 def scan_resources(responses: DataFrame) -> Scan:
     """Decide every page on its own, in parallel, and then find the pages that link up."""
-    return Scan(responses, _reached(materialise(_linked(_decided_pages(responses)))))
+    pages = materialise(_linked(_decided_pages(responses)))
+    return Scan(responses, materialise(_reached(pages)))
 
 
 def _decided_pages(responses: DataFrame) -> DataFrame:

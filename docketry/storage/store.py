@@ -10,7 +10,9 @@ from docketry.functions.years import funding_year
 from docketry.operators.multisets import without_copies
 from docketry.runtime import in_parallel, scratch_path, small_table
 from docketry.schema import (
+    DATASETS,
     HEADER_COLUMNS,
+    HEADER_SUMMARY,
     LINE_COLUMNS,
     MART_COLUMNS,
     RAW_BOOKKEEPING,
@@ -48,6 +50,12 @@ class Store:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition, partition_value)
 
+    def keep(self, name: str, frame: DataFrame) -> DataFrame:
+        """`materialise` for jobs that run for ever: each call overwrites the last of its name."""
+        table = self.table(f"work/{name}", frame.schema)
+        table.replace(frame)
+        return self.spark.read.schema(frame.schema).parquet(table.path)
+
     def raw(self, dataset: Dataset) -> PatchedTable:
         """The dataset's records with their fields as received."""
         schema = struct_of(**as_text(self.raw_columns(dataset)), **RAW_BOOKKEEPING)
@@ -80,8 +88,11 @@ class Store:
 
     @property
     def live_headers(self) -> PatchedTable:
-        """Staged headers with the id of the winning record, as the header stream keeps them."""
-        return self._model("live_basic", struct_of(row_id=LongType(), **as_staged(HEADER_COLUMNS)))
+        """A listing of the staged headers, each with the id of the record that it comes from."""
+        schema = struct_of(
+            application_number=StringType(), row_id=LongType(), **as_staged(HEADER_SUMMARY)
+        )
+        return self._model("live_basic", schema)
 
     @property
     def staged_lines(self) -> PatchedTable:
@@ -91,6 +102,15 @@ class Store:
     def mart(self) -> PatchedTable:
         return self._model("mart", struct_of(**as_staged(MART_COLUMNS)))
 
+    def layers(self) -> list[PatchedTable]:
+        """The five tables that a refresh writes: both raw, both staged and the mart."""
+        return [*map(self.raw, DATASETS), self.staged_headers, self.staged_lines, self.mart]
+
+    def create_views(self) -> None:
+        """Make the layers, as they are now, available to `spark.sql` under their names."""
+        for table in self.layers():
+            table.read().createOrReplaceTempView(table.name)
+
     def _model(self, name: str, schema: StructType) -> PatchedTable:
         path = f"{self.root}/{name}"
         return PatchedTable(self.spark, path, schema, "funding_year", key="application_number")

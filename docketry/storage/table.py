@@ -4,15 +4,15 @@ Every write goes through Spark's commit protocol, which keeps unfinished output
 A lost executor or a stopped job therefore leaves nothing that a reader takes for data.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.operators.joins import join_on
-from docketry.runtime import small_table
+from docketry.runtime import small_table, union_all
 
 # The names Spark gives to the partition of nulls and to the marker of a finished write.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,6 +32,7 @@ class Table:
     schema: StructType
     partition: str | None = None
     partition_value: Column | None = None
+    write_options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -75,20 +76,19 @@ class Table:
         Only partitions that lose or gain a row are rewritten. Both arguments are read twice, and
         must not be computed from the table itself.
         """
-        stored, rows = self.read(), self._aligned(rows)
-        outgoing = join_on(stored, keys, how="left_semi", null_safe=keys.columns)
+        stale = keys.withColumn("_is_stale", F.lit(True))
+        stored = join_on(self.read(), stale, how="left", null_safe=keys.columns)
+        both = union_all([stored, self._aligned(rows).withColumn("_is_new", F.lit(True))])
         label = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
-        touched = set(outgoing.unionByName(rows).agg(F.collect_set(label)).first()[0])
-        if not touched:
+        stays, changes = F.isnull("_is_stale"), F.col("_is_stale") | F.col("_is_new")
+        fates = both.groupBy(label).agg(F.bool_or(stays), F.bool_or(changes).alias("touched"))
+        keeps_rows = dict(fates.where("touched").drop("touched").collect())
+        if not keeps_rows:
             return
-        affected = stored.where(label.isin(touched))
-        kept = join_on(affected, keys, how="left_anti", null_safe=keys.columns)
+        self._overwrite_partitions(both.where(label.isin(*keeps_rows) & stays).to(self.schema))
 
         # A dynamic overwrite skips a partition that gets no rows, so its old ones would stay.
-        written = Observation()
-        result = kept.unionByName(rows).observe(written, F.collect_set(label).alias("labels"))
-        self._overwrite_partitions(result)
-        self.clear_partitions(touched - set(written.get["labels"]))
+        self.clear_partitions(value for value, keeps in keeps_rows.items() if not keeps)
 
     def clear_partitions(self, values: Iterable[object]) -> None:
         """Leave the partitions of these numbers or dates without rows, one after the other."""
@@ -107,7 +107,7 @@ class Table:
         return rows.to(self.schema)
 
     def _writer(self, aligned: DataFrame, mode: str) -> DataFrameWriter:
-        writer = aligned.write.mode(mode)
+        writer = aligned.write.mode(mode).options(**self.write_options)
         return writer.partitionBy(self.partition) if self.partition else writer
 
     def _no_rows(self) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from docketry.functions.dates import MICROS_PER_HOUR, floor_div
 from docketry.models.staging import with_integer_year
 from docketry.models.versions import versions_seen
-from docketry.operators.joins import lookup_join
-from docketry.runtime import materialise, union_all
+from docketry.operators.joins import lookup_join, relevant_to
+from docketry.runtime import union_all
 from docketry.schema import CURRENT, FILING_KEY, ORIGINAL, struct_of
 from docketry.storage.store import Store
 from docketry.streaming.batches import BatchLog, start_job
@@ -25,7 +25,8 @@ class OrphanAlerts:
 
     def __init__(self, store: Store, raw_headers: DataFrame, within_hours: int = 24):
         self._store = store
-        self._known = raw_headers.select("application_number").distinct()
+        numbers = raw_headers.select("application_number").distinct()
+        self._known = store.keep("known_applications", numbers)
         self._reach = within_hours * MICROS_PER_HOUR
         self._cover = BatchLog(
             store,
@@ -54,10 +55,12 @@ class OrphanAlerts:
     def handle(self, deliveries: DataFrame, number: int) -> None:
         self._cover.write(self._cover_of(deliveries.where("is_header")), number)
         lines = deliveries.where(~F.col("is_header"))
-        unknown = lookup_join(lines, self._known, ["application_number"], "left_anti")
+        known = relevant_to(lines, self._known, ["application_number"])
+        unknown = lookup_join(lines, known, ["application_number"], "left_anti")
         opened = self._join_cover(unknown, self._cover.read(), "left_anti")
         closed = self._join_cover(self.open_alerts.read(), self._cover.of(number), "left_semi")
-        decided = materialise(union_all([opened.withColumn("is_open", F.lit(True)), closed]))
+        decided = union_all([opened.withColumn("is_open", F.lit(True)), closed])
+        decided = self._store.keep("decided_alerts", decided)
         self.open_alerts.replace_rows(decided.select("delivery_id"), decided.where("is_open"))
 
     def _cover_of(self, headers: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ class AmendmentAlerts:
 
     def __init__(self, store: Store, raw_headers: DataFrame):
         self._store = store
-        self._stored_versions = versions_seen(raw_headers)
+        self._stored_versions = store.keep("stored_versions", versions_seen(raw_headers))
         schema = struct_of(
             application_number=StringType(),
             funding_year=IntegerType(),
@@ -123,9 +126,9 @@ class AmendmentAlerts:
         had_original, had_current = F.col("has_original"), F.col("has_current")
         original, current = F.col("first_original"), F.col("first_current")
         completing = F.greatest(F.when(~had_original, original), F.when(~had_current, current))
+        firsts = self._store.keep("first_deliveries", firsts)
         amended = (
-            materialise(firsts)
-            .join(self._stored_versions, FILING_KEY, "left")
+            firsts.join(relevant_to(firsts, self._stored_versions, FILING_KEY), FILING_KEY, "left")
             .fillna(False)
             .where((had_original | original.isNotNull()) & (had_current | current.isNotNull()))
             .where(~F.col("amended"))

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from docketry.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date
 from docketry.models.staging import stage_lines
-from docketry.operators.joins import join_on, split_join
+from docketry.operators.joins import join_on, relevant_to, split_join
 from docketry.runtime import union_all
 from docketry.schema import FILING_KEY, LINE_COLUMNS, as_staged, as_text, struct_of
 from docketry.storage.store import Store
@@ -37,7 +37,8 @@ class ResentFilter:
         day = utc_date("updated_at").alias("day")
         changes = deliveries.select("row_id", "updated_at", *LINE_COLUMNS, day)
         first_day, last_day = changes.agg(F.min("day"), F.max("day")).first()
-        seen = self.changes.before(number).where(F.col("day").between(first_day, last_day))
+        same_days = self.changes.before(number).where(F.col("day").between(first_day, last_day))
+        seen = relevant_to(changes, same_days, ["row_id", "updated_at"])
         unseen = join_on(
             changes.distinct(), seen, ["row_id", "updated_at"], "left_anti", null_safe=LINE_COLUMNS
         )
@@ -77,13 +78,15 @@ class DailyActivity:
 
 
 class LineEnrichment:
-    """Appends each line change to `matched` with its header's attributes, or to `unmatched`."""
+    """Appends each line change to `matched` with its header's attributes, or to `unmatched`.
+
+    The headers are copied when the job is made, so a refresh cannot change them under the stream.
+    """
 
     def __init__(self, store: Store, staged_headers: DataFrame):
         self._store = store
-        self._headers = staged_headers.select(
-            *FILING_KEY, *HEADER_ATTRIBUTES, F.lit(True).alias("has_header")
-        )
+        headers = staged_headers.select(*FILING_KEY, *HEADER_ATTRIBUTES)
+        self._headers = store.keep("line_headers", headers.withColumn("has_header", F.lit(True)))
         line = {
             "delivery_id": LongType(),
             "row_id": LongType(),
@@ -98,10 +101,11 @@ class LineEnrichment:
         return start_job(self._store, "line_enrichment", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
-        joined = split_join(stage_lines(deliveries), self._headers, FILING_KEY, "left")
-        with cached(joined) as lines:
-            self.matched.write(lines.where("has_header"), number)
-            self.unmatched.write(lines.where(F.col("has_header").isNull()), number)
+        lines = stage_lines(deliveries)
+        headers = relevant_to(lines, self._headers, FILING_KEY)
+        with cached(split_join(lines, headers, FILING_KEY, "left")) as joined:
+            self.matched.write(joined.where("has_header"), number)
+            self.unmatched.write(joined.where(F.col("has_header").isNull()), number)
 
     def all_lines(self) -> DataFrame:
         """Both tables as one, told apart by `matched`."""

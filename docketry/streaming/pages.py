@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from docketry.functions.years import funding_year, reaches_floor
 from docketry.models.staging import stage_lines
+from docketry.operators.joins import relevant_to
 from docketry.runtime import in_parallel, union_all
 from docketry.schema import (
     DEFAULT_YEAR_FLOOR,
@@ -77,5 +78,6 @@ class PageIngest:
     def _take_new_pages(self, usable: DataFrame, number: int) -> DataFrame:
         """Note the first response to each page that no earlier micro-batch took, and keep those."""
         firsts = usable.groupBy(*PAGE).agg(F.min("response_id").alias("response_id"))
-        self._taken.write(firsts.join(self._taken.before(number), PAGE, "left_anti"), number)
+        taken_before = relevant_to(firsts, self._taken.before(number), PAGE)
+        self._taken.write(firsts.join(taken_before, PAGE, "left_anti"), number)
         return usable.join(self._taken.of(number), "response_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketry.models.staging import staged_headers_of
 from docketry.runtime import union_all
-from docketry.schema import FILING_KEY, HEADER_SUMMARY, HEADERS, LINES
+from docketry.schema import FILING_KEY, HEADERS, LINES
 from docketry.sources.extract import Extract
 from docketry.sources.replay import instalments
 from docketry.storage.store import Store, scratch_store, store_from
@@ -37,7 +37,7 @@ def stream_staged_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     store = store_from(extract, HEADERS, once_per_id=True)
     _replay(store, HeaderStaging(store).start, "delivery_id", extract.deliveries(HEADERS))
-    return store.live_headers.read().select("application_number", "row_id", *HEADER_SUMMARY)
+    return store.live_headers.read()
 
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward):
     assert_same_table(merged.toArrow(), run_sql(awkward, statement("merged_lines")))
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 5, 6])
+@pytest.mark.parametrize("writes", [1, 2, 3, 5, 6, 8])
 def test_maintained_models_equal_a_rebuild_after_a_stop(spark, store, writes):
     headers = [filing("A", 2025), filing("A", 2026, "Current")]
     headers += [filing("B", 2024), filing("C", 2024)]

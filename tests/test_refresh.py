@@ -11,7 +11,7 @@ from docketry.models.staging import MalformedYearError
 from docketry.plans.load import audit_table, inspect_download, load
 from docketry.plans.queries import load_audit_log
 from docketry.plans.reconcile import backfill_headers
-from docketry.plans.refresh import refresh, refreshed_tables
+from docketry.plans.refresh import refresh
 from docketry.quality.gate import run_gate
 from docketry.reports.standing import all_reports
 from docketry.schema import HEADERS, LINES
@@ -76,7 +76,7 @@ def stock(store, headers=(), lines=()):
 
 
 def contents(store):
-    return [bag_of(table.read()) for table in refreshed_tables(store)]
+    return [bag_of(table.read()) for table in store.layers()]
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +114,15 @@ def test_reports_on_the_latest_year_read_only_its_partition(refreshed, name):
     assert scans and all("Subquery" in scan.split("PartitionFilters")[1] for scan in scans)
 
 
+def test_the_layers_can_be_queried_in_sql(spark, refreshed):
+    refreshed.store.create_views()
+    without_lines = """
+        SELECT application_number FROM mart
+        EXCEPT SELECT application_number FROM raw_services
+    """
+    assert rows_of(spark.sql(without_lines)) == [("A5",)]
+
+
 def test_checking_and_reporting_leave_the_store_unchanged(refreshed):
     before = set(Path(refreshed.store.root).rglob("*"))
     assert main(["check", refreshed.store.root]) == main(["report", refreshed.store.root]) == 0

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement must agree with it in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docketry.statements import FILES
@@ -17,10 +19,27 @@ USING_ORDERED_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, since one small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (name, data): pool.submit(
+                assert_matches_statement, spark, request.getfixturevalue(data), name
+            )
+            for name, data in selected
+        }
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, request, name, data):
-    assert_matches_statement(spark, request.getfixturevalue(data), name)
+def test_query_agrees_with_its_statement(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", USING_ORDERED_GROUPS)
