@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from docketry.changes.upsert import newest_per_record
+from docketry.changes.upsert import identified_records, newest_per_record
 from docketry.functions.years import funding_year
 from docketry.operators.ranking import first_per_key
 from docketry.runtime import materialise
@@ -23,7 +23,7 @@ def append_new_records(store: Store, dataset: Dataset, deliveries: DataFrame) ->
     saved mark are left over from a run that stopped before saving it, and are not added again.
     """
     table, marks = store.raw(dataset), mark_table(store, dataset)
-    stored = table.read()
+    stored = identified_records(table)
     if marks.read().isEmpty():
         marks.append(stored.agg(F.max("row_id").alias("mark")))
     mark = F.lit(marks.read().agg(F.max("mark")).first()[0]).cast("long")

@@ -21,10 +21,21 @@ def newest_per_record(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["row_id"], ordering(*NEWEST_FIRST))
 
 
+def identified_records(table: PatchedTable) -> DataFrame:
+    """The rows of a raw table, after making sure that each has an id.
+
+    Downloads carry no ids, so a delivery of a downloaded record would be stored as a second one.
+    """
+    records = table.read()
+    if records.where(F.col("row_id").isNull()).count():
+        raise ValueError(f"{table.path} has records without a row_id and cannot take changes.")
+    return records
+
+
 def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
     """Patch in each record's newest delivery, unless the table has that or something newer."""
     version = F.struct("updated_at", "delivery_id")
-    delivered_before = table.read().where(F.col("updated_at").isNotNull())
+    delivered_before = identified_records(table).where(F.col("updated_at").isNotNull())
     held = delivered_before.select("row_id", version.alias("held"))
     held = relevant_to(deliveries, held, ["row_id"])
     compared = newest_per_record(deliveries).join(held, "row_id", "left")

@@ -40,8 +40,9 @@ def is_blank(name: str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower A to Z and nothing else, so that the result depends on no locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower A to Z and nothing else, by the much faster `lower` where the text is all ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def folded(name: str) -> Column:

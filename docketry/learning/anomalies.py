@@ -89,6 +89,7 @@ def _mix(filings: DataFrame, lines: DataFrame) -> DataFrame:
     """
     counts = count_lines(lines, ["form_version", "service_type"])
     requests = join_on(counts, filings, FILING_KEY, null_safe=["form_version"])
+    requests = materialise(requests.select(*FILING_KEY, *PEERS, "service_type", "line_items"))
     shares = with_total(requests.groupBy(*PEERS, "service_type").count(), "count", PEERS)
     surprise = F.log(F.col("total") / F.col("count"))
     mean_surprise = F.sum(surprise * F.col("line_items")) / F.sum("line_items")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.ratios import sum_where
 from docketry.models.mart import matched_line_counts
 from docketry.operators.joins import lookup_join, with_total
 from docketry.operators.ranking import ordering
@@ -41,16 +42,9 @@ def _assign(profiles: DataFrame, k: int) -> DataFrame:
     axes = len(leaders) + (SPARE_AXES if len(leaders) == OWN_AXES else 0)
     own_axis = F.nullifzero(F.array_position(F.lit(leaders), F.col("function")))
     axis = F.coalesce(own_axis, OWN_AXES + 1 + F.pmod(F.hash("function"), F.lit(SPARE_AXES)))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(axes)), lambda i: F.zeroifnull(F.try_element_at("shares", i))
-    )
-    vectors = materialise(
-        profiles.groupBy("ben", axis.cast("int").alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("ben")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("ben", array_to_vector(dense).alias("features"))
-    )
+    shares = [sum_where(F.col("axis") == index + 1, F.col("share")) for index in range(axes)]
+    features = array_to_vector(F.array(*shares)).alias("features")
+    vectors = materialise(profiles.withColumn("axis", axis).groupBy("ben").agg(features))
     return _best_fit(vectors, k).transform(vectors).select("ben", "segment")
 
 

@@ -19,6 +19,8 @@ def build_staging(store: Store, strict: bool = False) -> None:
         store.staged_headers: stage_headers(store.records(HEADERS), strict),
         store.staged_lines: stage_lines(store.records(LINES), strict),
     }
+    if store.live_headers.exists():
+        staged[store.live_headers] = stage_headers(store.records(HEADERS))
     in_parallel(store.spark, lambda table: table.replace(staged[table]), staged)
 
 

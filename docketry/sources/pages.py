@@ -32,7 +32,7 @@ def with_records(responses: DataFrame, record_type: DataType) -> DataFrame:
     object. In a text field, a value that is not a string arrives as compact JSON.
     """
     body = F.when(F.col("http_status") == OK, F.col("body"))
-    is_lone = F.ltrim(body, F.lit(JSON_SPACE)).startswith("{")
+    is_lone = ~body.startswith("[") & body.rlike(rf"\A[{JSON_SPACE}]*\{{")
     as_array = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
 
     # from_json ignores whatever follows the first value. Inside an envelope that must be read

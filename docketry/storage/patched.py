@@ -61,6 +61,7 @@ class PatchedTable(Table):
         self._patches.clear_partitions(range(1, last + 1))
 
     def replace_partitions(self, rows: DataFrame) -> None:
+        """Fold first, so that no earlier patch lies over the new rows."""
         self.fold()
         self._base.replace_partitions(rows)
 

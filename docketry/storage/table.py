@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from docketry.operators.joins import join_on
 from docketry.runtime import small_table, union_all
 
-# The names Spark gives to the partition of nulls and to the marker of a finished write.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The file with which Spark marks a finished write.
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -79,22 +78,31 @@ class Table:
         stale = keys.withColumn("_is_stale", F.lit(True))
         stored = join_on(self.read(), stale, how="left", null_safe=keys.columns)
         both = union_all([stored, self._aligned(rows).withColumn("_is_new", F.lit(True))])
-        label = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
+        partition = F.col(self.partition)
         stays, changes = F.isnull("_is_stale"), F.col("_is_stale") | F.col("_is_new")
-        fates = both.groupBy(label).agg(F.bool_or(stays), F.bool_or(changes).alias("touched"))
+        fates = both.groupBy(partition).agg(F.bool_or(stays), F.bool_or(changes).alias("touched"))
         keeps_rows = dict(fates.where("touched").drop("touched").collect())
         if not keeps_rows:
             return
-        self._overwrite_partitions(both.where(label.isin(*keeps_rows) & stays).to(self.schema))
+        touched = partition.isin(*keeps_rows) | (partition.isNull() & F.lit(None in keeps_rows))
+        self._overwrite_partitions(both.where(touched & stays).to(self.schema))
 
         # A dynamic overwrite skips a partition that gets no rows, so its old ones would stay.
         self.clear_partitions(value for value, keeps in keeps_rows.items() if not keeps)
 
     def clear_partitions(self, values: Iterable[object]) -> None:
-        """Leave the partitions of these numbers or dates without rows, one after the other."""
+        """Leave the partitions of these values without rows, one after the other."""
         nothing = self._no_rows().drop(self.partition)
+
+        # Spark can address the partition of nulls only if it takes the column for text.
+        schema = nothing.withColumn(self.partition, F.lit("")).schema
         for value in values:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
+            self.spark.sql(
+                f"INSERT OVERWRITE {{files}} PARTITION ({self.partition} = :value) TABLE {{rows}}",
+                args={"value": value},
+                files=self.spark.read.schema(schema).parquet(self.path),
+                rows=nothing,
+            )
 
     def _overwrite_partitions(self, aligned: DataFrame) -> None:
         writer = self._writer(aligned, "overwrite")

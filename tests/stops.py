@@ -6,6 +6,8 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from docketry.storage.table import Table
+
 
 class Stopped(Exception):
     """Stands for the end of the process."""
@@ -14,12 +16,23 @@ class Stopped(Exception):
 @contextmanager
 def stop_after(writes, store):
     """Let so many writes to the store happen, and raise `Stopped` at every later one."""
-    done, write = count(), DataFrameWriter.parquet
+    done, write, clear = count(), DataFrameWriter.parquet, Table.clear_partitions
 
-    def write_or_stop(writer, path):
+    def may_stop(path):
         if path.startswith(store.root) and next(done) >= writes:
             raise Stopped
+
+    def write_or_stop(writer, path):
+        may_stop(path)
         write(writer, path)
 
-    with patch.object(DataFrameWriter, "parquet", write_or_stop):
+    def clear_or_stop(table, values):
+        for value in values:
+            may_stop(table.path)
+            clear(table, [value])
+
+    with (
+        patch.object(DataFrameWriter, "parquet", write_or_stop),
+        patch.object(Table, "clear_partitions", clear_or_stop),
+    ):
         yield

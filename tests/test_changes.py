@@ -78,6 +78,15 @@ def test_appending_doubles_nothing_after_a_stop_or_a_replay(spark, store, writes
     assert stored_files < set(table.read().inputFiles())
 
 
+def test_records_without_ids_take_no_changes(spark, store):
+    store.raw(LINES).replace(frame(spark, "raw_services", [filing("downloaded", 2025)]))
+    log = line_deliveries(spark, [(1, 2025)])
+    with pytest.raises(ValueError, match="without a row_id"):
+        upsert(store.raw(LINES), log)
+    with pytest.raises(ValueError, match="without a row_id"):
+        append_new_records(store, LINES, log)
+
+
 def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward):
     extract = Extract(spark, awkward)
     table = store_from(extract, LINES, once_per_id=True).raw(LINES)

@@ -267,10 +267,11 @@ def test_a_backfill_replaces_only_the_chosen_years(spark, store):
 
 
 def test_a_rebuild_keeps_nothing_of_the_last_one(store):
+    store.live_headers.clear()
     for year in (2020, 2025):
         stock(store, [filing("A", year)], [filing("A", year)])
         build_models(store)
-    for table in (store.staged_headers, store.staged_lines, store.mart):
+    for table in (store.staged_headers, store.live_headers, store.staged_lines, store.mart):
         assert rows_of(table.read(), "funding_year") == [(2025,)]
 
 

@@ -45,6 +45,8 @@ def test_writes_do_not_depend_on_the_sessions_overwrite_mode(spark, settings, ta
     table.replace(local(spark, SCHEMA, [("a", "", 1)]))
     table.replace_partitions(local(spark, SCHEMA, [("b", "", 2)]))
     assert table.read().count() == 2
+    table.clear_partitions([2])
+    assert rows_of(table.read()) == [("a", "", 1)]
     table.replace(local(spark, SCHEMA, [("c", "", 3)]))
     assert rows_of(table.read()) == [("c", "", 3)]
 
