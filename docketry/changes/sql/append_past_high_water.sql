@@ -7,7 +7,10 @@ WITH stored AS (
         b.dataset, b.batch_id, s.size,
         greatest(
             s.mark,
-            (SELECT max(row_id) FROM deliveries d WHERE d.dataset = b.dataset AND d.batch_id < b.batch_id)
+            (
+                SELECT max(row_id) FROM deliveries d
+                WHERE d.dataset = b.dataset AND d.batch_id < b.batch_id
+            )
         ) AS mark
     FROM (SELECT DISTINCT dataset, batch_id FROM deliveries) b
     JOIN stored s USING (dataset)

@@ -5,7 +5,9 @@ WITH entries AS (
 ), changed AS (
     SELECT *
     FROM entries
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY row_id ORDER BY updated_at NULLS FIRST)
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (
+        PARTITION BY row_id ORDER BY updated_at NULLS FIRST
+    )
 )
 SELECT
     row_id,

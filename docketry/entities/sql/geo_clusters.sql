@@ -16,7 +16,11 @@ WITH RECURSIVE located AS {{entity_locations}}, near AS (
 )
 SELECT
     ben,
-    CASE WHEN ben IN (FROM cores) THEN 'core' WHEN cluster_ben IS NULL THEN 'noise' ELSE 'border' END AS role,
+    CASE
+        WHEN ben IN (FROM cores) THEN 'core'
+        WHEN cluster_ben IS NULL THEN 'noise'
+        ELSE 'border'
+    END AS role,
     cluster_ben, cluster_size
 FROM located
 LEFT JOIN members USING (ben)

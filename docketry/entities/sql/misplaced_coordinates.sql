@@ -1,5 +1,6 @@
 WITH located AS (
-    SELECT application_number, billed_entity_state, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon
+    SELECT
+        application_number, billed_entity_state, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon
     FROM {{staged_headers}}
     WHERE {{has_valid_coordinates}}
 ), centres AS (

@@ -5,7 +5,8 @@ WITH RECURSIVE received(ben, kind, identifier) AS (
 ), held AS (
     SELECT
         ben, kind,
-        translate(trim(identifier, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cleaned
+        translate(trim(identifier, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS cleaned
     FROM received
     WHERE ben IS NOT NULL
 ), links AS (

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.ratios import sum_where
-from docketry.functions.text import whole_number, yes_or_no
+from docketry.functions.text import yes_or_no
+from docketry.learning.features import size_band
 from docketry.models.versions import headers_of_version, versions_seen
 from docketry.runtime import materialise, scratch_path
 from docketry.schema import FILING_KEY, ORIGINAL
@@ -20,11 +21,6 @@ REGULARISATION = 0.002
 NO_EVIDENCE = 0.5
 
 
-def size_band() -> Column:
-    """The applicant's number of sites on a coarse scale: 1 to 3, 4 to 15, 16 to 63 and so on."""
-    return F.floor(F.log2(whole_number("number_of_eligible_entities")) / 2)
-
-
 def score_latest_year(raw_headers: DataFrame) -> DataFrame:
     """Fit a logistic regression to all earlier years, and give the latest year's `probability`.
 

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import leading_date
-from docketry.functions.geo import length_of
 from docketry.functions.text import decimal_number
-from docketry.learning.amendments import size_band
+from docketry.learning.features import signed_log, size_band
 from docketry.models.mart import count_lines
 from docketry.operators.joins import join_on, lookup_join, with_total
 from docketry.operators.running import OrderedGroups, sum_before
@@ -50,6 +49,7 @@ def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     z = {trait: F.col(f"{trait}_z") for trait in TRAITS}
     strongest = F.greatest(*(F.struct(F.abs(z[t]).alias("z"), F.lit(t).alias("trait")) for t in z))
+    score = F.sqrt(sum(value * value for value in z.values()))
     scored = (
         join_on(filings, norms, null_safe=PEERS)
         .select(
@@ -59,7 +59,7 @@ def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
             "line_items",
             *(_robust_z(trait).alias(f"{trait}_z") for trait in TRAITS),
         )
-        .withColumns({"main_reason": strongest["trait"], "score": length_of(list(z.values()))})
+        .withColumns({"main_reason": strongest["trait"], "score": score})
     )
     return _with_rank(materialise(scored))
 
@@ -74,7 +74,7 @@ def _with_traits(headers: DataFrame, lines: DataFrame) -> DataFrame:
             "applicant_type",
             size_band().alias("size_band"),
             (years_off * 365 + F.dayofyear(certified)).alias("season"),
-            _signed_log(F.datediff(certified, created)).alias("delay"),
+            signed_log(F.datediff(certified, created)).alias("delay"),
         )
     )
     with_mix = filings.join(_mix(filings, lines), FILING_KEY, "left").fillna({"line_items": 0})
@@ -103,17 +103,13 @@ def _mix(filings: DataFrame, lines: DataFrame) -> DataFrame:
 def _quantity(lines: DataFrame) -> DataFrame:
     """Per version of a filing, how far any quantity lies from its median, on a log scale."""
     item = ["function", "unit"]
-    lines = lines.withColumn("amount", _signed_log(decimal_number("quantity")))
+    lines = lines.withColumn("amount", signed_log(decimal_number("quantity")))
     medians = lines.groupBy(*item).agg(F.percentile_approx("amount", 0.5, 1000).alias("usual"))
     compared = join_on(lines, materialise(medians), null_safe=item)
     distance = F.abs(F.col("amount") - F.col("usual"))
     return compared.groupBy(*VERSION_KEY).agg(F.max(distance).alias("quantity"))
 
 
-def _signed_log(number: Column) -> Column:
-    return F.signum(number) * F.log1p(F.abs(number))
-
-
 def _robust_z(trait: str) -> Column:
     q1, median, q3 = (F.col(f"{trait}_quartiles")[index] for index in range(3))
     z = (F.col(trait) - median) / F.greatest((q3 - q1) / NORMAL_IQR, F.lit(TRAITS[trait]))

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT * FROM {{matched_lines}} WHERE billed_entity_state IS NOT NULL AND service_type IS NOT NULL
+    SELECT * FROM {{matched_lines}}
+    WHERE billed_entity_state IS NOT NULL AND service_type IS NOT NULL
 ), points AS (
     SELECT billed_entity_state, service_type, funding_year, count(row_id) AS n
     FROM (SELECT DISTINCT billed_entity_state, service_type FROM lines)

@@ -11,8 +11,9 @@ WITH converted AS (
         list_transform(
             [created_datetime, certified_datetime, last_modified_datetime, allowable_contract_date],
             lambda v: CASE
-                WHEN v >= '0001'
-                    AND regexp_full_match(v, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:[0-5]\d\.\d{3})?')
+                WHEN v >= '0001' AND regexp_full_match(
+                    v, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:[0-5]\d\.\d{3})?'
+                )
                 THEN try_cast(v AS TIMESTAMP)
             END
         ) AS moments,
@@ -20,7 +21,8 @@ WITH converted AS (
             [latitude, longitude],
             lambda v: CASE WHEN regexp_full_match(v, '-?[0-9]+(\.[0-9]+)?') THEN v::DOUBLE END
         ) AS degrees,
-        CASE lower(state_or_local_restrictions) WHEN 'yes' THEN true WHEN 'no' THEN false END AS flag
+        CASE lower(state_or_local_restrictions) WHEN 'yes' THEN true WHEN 'no' THEN false END
+            AS flag
     FROM {{preferred_headers}}
 )
 SELECT
@@ -36,6 +38,6 @@ SELECT
     flag AS state_or_local_restrictions,
     (
         len(list_filter(received, lambda v: v <> ''))
-        - list_count(counts) - list_count(moments) - list_count(degrees) - (flag IS NOT NULL)::INTEGER
+        - list_count(counts) - list_count(moments) - list_count(degrees) - list_count([flag])
     )::INTEGER AS failed_casts
 FROM converted

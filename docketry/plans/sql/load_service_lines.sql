@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT * FROM {{feed_lines}} WHERE {{parsed_year}} >= 2024 AND 'services' NOT IN {{refused_datasets}}
+    SELECT * FROM {{feed_lines}}
+    WHERE {{parsed_year}} >= 2024 AND 'services' NOT IN {{refused_datasets}}
 )
 SELECT {{line_columns}}
 FROM raw_services

@@ -21,4 +21,5 @@ WITH kept AS (
 SELECT y.year_number AS funding_year, n.column_name, y.row_count, coalesce(f.filled, 0) AS filled
 FROM (SELECT year_number, count(*) AS row_count FROM loaded GROUP BY ALL) y
 CROSS JOIN names n
-LEFT JOIN filled f ON f.year_number IS NOT DISTINCT FROM y.year_number AND f.column_name = n.column_name
+LEFT JOIN filled f
+    ON f.year_number IS NOT DISTINCT FROM y.year_number AND f.column_name = n.column_name

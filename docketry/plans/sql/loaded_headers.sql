@@ -1,6 +1,7 @@
 -- Downloaded headers are numbered after the stored ones, in the order in which they win ties.
 WITH kept AS (
-    SELECT * FROM {{feed_headers}} WHERE {{parsed_year}} >= 2024 AND 'basic' NOT IN {{refused_datasets}}
+    SELECT * FROM {{feed_headers}}
+    WHERE {{parsed_year}} >= 2024 AND 'basic' NOT IN {{refused_datasets}}
 )
 SELECT row_id, {{header_columns}}
 FROM raw_basic

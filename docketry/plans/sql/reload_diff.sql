@@ -1,7 +1,10 @@
 WITH fresh AS (
     SELECT * REPLACE ({{parsed_year}} AS funding_year) FROM {{feed_lines}}
 ), copies AS (
-    SELECT {{line_columns}}, count(*) FILTER (is_stored) AS stored, count(*) FILTER (NOT is_stored) AS fetched
+    SELECT
+        {{line_columns}},
+        count(*) FILTER (is_stored) AS stored,
+        count(*) FILTER (NOT is_stored) AS fetched
     FROM (
         SELECT {{line_columns}}, true AS is_stored FROM {{all_lines}}
         UNION ALL

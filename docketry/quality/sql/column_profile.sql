@@ -3,9 +3,11 @@ WITH names(table_name, column_name) AS (
     UNION ALL
     SELECT 'raw_services', unnest(json_keys('{{line_shape}}'))
 ), cells(table_name, column_name, cell) AS (
-    SELECT 'raw_basic', unnest(json_keys('{{header_shape}}')), unnest([{{header_columns}}]) FROM raw_basic
+    SELECT 'raw_basic', unnest(json_keys('{{header_shape}}')), unnest([{{header_columns}}])
+    FROM raw_basic
     UNION ALL
-    SELECT 'raw_services', unnest(json_keys('{{line_shape}}')), unnest([{{line_columns}}]) FROM raw_services
+    SELECT 'raw_services', unnest(json_keys('{{line_shape}}')), unnest([{{line_columns}}])
+    FROM raw_services
 ), counted AS (
     SELECT *, count(cell) OVER (PARTITION BY table_name, column_name, cell) AS copies FROM cells
 )

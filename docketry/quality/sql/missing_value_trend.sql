@@ -15,7 +15,8 @@ SELECT
     y.*,
     p.missing_pct AS previous_pct,
     coalesce(
-        20 * abs(y.missing * p.row_count - p.missing * y.row_count) > y.row_count * p.row_count, false
+        20 * abs(y.missing * p.row_count - p.missing * y.row_count) > y.row_count * p.row_count,
+        false
     ) AS alert
 FROM yearly y
 LEFT JOIN yearly p ON p.column_name = y.column_name AND p.funding_year = y.funding_year - 1

@@ -12,8 +12,11 @@ WITH lines AS (
 )
 SELECT
     l.*, q1, q3,
-    CASE WHEN quantity < q1 - 3 * (q3 - q1) THEN 'low' WHEN quantity > q3 + 3 * (q3 - q1) THEN 'high' END
-        AS side
+    CASE
+        WHEN quantity < q1 - 3 * (q3 - q1) THEN 'low'
+        WHEN quantity > q3 + 3 * (q3 - q1) THEN 'high'
+    END AS side
 FROM lines l
-JOIN quartiles q ON l.function IS NOT DISTINCT FROM q.function AND l.unit IS NOT DISTINCT FROM q.unit
+JOIN quartiles q
+    ON l.function IS NOT DISTINCT FROM q.function AND l.unit IS NOT DISTINCT FROM q.unit
 WHERE side IS NOT NULL

@@ -16,5 +16,6 @@ SELECT
     o.cell AS original_value,
     c.cell AS current_value
 FROM (FROM cells WHERE form_version = 'Original') o
-JOIN (FROM cells WHERE form_version = 'Current') c USING (application_number, year_number, column_name)
+JOIN (FROM cells WHERE form_version = 'Current') c
+    USING (application_number, year_number, column_name)
 WHERE o.cell IS DISTINCT FROM c.cell AND column_name NOT IN ('funding_year', 'form_version')

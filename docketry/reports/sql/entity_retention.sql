@@ -13,5 +13,6 @@ SELECT
     100 * count(*) / cohort_size AS retention_pct,
     count(*) FILTER (last_active < funding_year - 1) AS returned_entities
 FROM active
-JOIN (SELECT cohort_year, count(DISTINCT ben) AS cohort_size FROM active GROUP BY ALL) USING (cohort_year)
+JOIN (SELECT cohort_year, count(DISTINCT ben) AS cohort_size FROM active GROUP BY ALL)
+    USING (cohort_year)
 GROUP BY cohort_year, funding_year, cohort_size

@@ -1,7 +1,8 @@
 WITH branded AS (
     SELECT * REPLACE (
-        translate(trim(manufacturer, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS manufacturer
+        translate(
+            trim(manufacturer, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS manufacturer
     )
     FROM {{matched_lines}}
 )

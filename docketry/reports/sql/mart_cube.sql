@@ -1,5 +1,6 @@
 SELECT
-    grouping(funding_year, billed_entity_state, applicant_type, service_category)::INTEGER AS rolled_up,
+    grouping(funding_year, billed_entity_state, applicant_type, service_category)::INTEGER
+        AS rolled_up,
     funding_year, billed_entity_state, applicant_type, service_category,
     count(l.row_id) AS line_items,
     count(DISTINCT application_number) AS applications

@@ -1,12 +1,14 @@
 """The requests that a download task makes."""
 
+import gzip
 import json
 import os
 import time
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -35,14 +37,17 @@ class Attempt(NamedTuple):
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, str | None]:
     """The status and the body of a GET. Both are None if no whole response came back."""
+    request = Request(url, headers={"Accept-Encoding": "gzip"})
+    for name, value in headers.items():
+        # A redirect may lead to another host, which must not be shown the token.
+        request.add_unredirected_header(name, value)
     try:
-        try:
-            response = urlopen(Request(url, headers=dict(headers)), timeout=timeout)
-        except HTTPError as error:
-            response = error
-        with response:
-            return response.status, response.read().decode("utf-8", errors="replace")
-    except (OSError, HTTPException):
+        with _open(request, timeout) as response:
+            content = response.read()
+            if response.headers.get("Content-Encoding") == "gzip":
+                content = gzip.decompress(content)
+            return response.status, content.decode("utf-8", errors="replace")
+    except (OSError, HTTPException, EOFError, zlib.error):
         return None, None
 
 
@@ -95,6 +100,14 @@ class FeedClient:
         return Attempt(requested_at, elapsed_ms, status, body, records)
 
 
+def _open(request: Request, timeout: float) -> HTTPResponse | HTTPError:
+    """The response, whatever its status."""
+    try:
+        return urlopen(request, timeout=timeout)
+    except HTTPError as response:
+        return response
+
+
 def _worth_retrying(attempt: Attempt) -> bool:
     return attempt.records is None and attempt.http_status in (None, OK, *RETRIED_STATUSES)
 

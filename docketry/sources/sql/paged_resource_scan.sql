@@ -2,7 +2,8 @@ WITH RECURSIVE tries AS (
     SELECT
         * EXCLUDE (records),
         len(records) AS records,
-        row_number() OVER (PARTITION BY dataset, resource_id, page_offset ORDER BY response_id) AS attempt
+        row_number() OVER (PARTITION BY dataset, resource_id, page_offset ORDER BY response_id)
+            AS attempt
     FROM {{parsed_responses}}
 ), walk AS (
     -- One row per request, holding what it brought and what is to be requested next.

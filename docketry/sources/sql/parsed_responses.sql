@@ -12,5 +12,6 @@ WITH parsed AS (
 )
 SELECT
     * EXCLUDE (items),
-    CASE WHEN len(list_filter(items, lambda i: json_type(i) <> 'OBJECT')) = 0 THEN items END AS records
+    CASE WHEN len(list_filter(items, lambda i: json_type(i) <> 'OBJECT')) = 0 THEN items END
+        AS records
 FROM listed

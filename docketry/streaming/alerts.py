@@ -53,6 +53,7 @@ class OrphanAlerts:
         return start_job(self._store, "orphan_alerts", both, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
+        """Open alerts for a micro-batch's lines, and close those that its headers cover."""
         self._cover.write(self._cover_of(deliveries.where("is_header")), number)
         lines = deliveries.where(~F.col("is_header"))
         known = relevant_to(lines, self._known, ["application_number"])
@@ -123,6 +124,7 @@ class AmendmentAlerts:
         return start_job(self._store, "amendment_alerts", firsts, self.handle, every)
 
     def handle(self, firsts: DataFrame, number: int) -> None:
+        """Announce those of the filings in a micro-batch that have just become amended."""
         had_original, had_current = F.col("has_original"), F.col("has_current")
         original, current = F.col("first_original"), F.col("first_current")
         completing = F.greatest(F.when(~had_original, original), F.when(~had_current, current))

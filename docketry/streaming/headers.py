@@ -21,9 +21,11 @@ class HeaderStaging:
         self._store = store
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of header deliveries, starting from the stored raw headers."""
         if not self._store.live_headers.is_complete():
             self._store.live_headers.replace(stage_headers(self._store.raw(HEADERS).read()))
         return start_job(self._store, "header_staging", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
+        """Merge a micro-batch. Doing so twice changes nothing, so its number is not needed."""
         apply_changes(self._store, {HEADERS: deliveries})

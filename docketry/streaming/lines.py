@@ -31,9 +31,11 @@ class ResentFilter:
         self.changes = BatchLog(store, "distinct_line_changes", schema)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of line deliveries, which may arrive in any order."""
         return start_job(self._store, "resent_filter", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
+        """Append a micro-batch's distinct changes that no earlier one brought."""
         day = utc_date("updated_at").alias("day")
         changes = deliveries.select("row_id", "updated_at", *LINE_COLUMNS, day)
         first_day, last_day = changes.agg(F.min("day"), F.max("day")).first()
@@ -63,6 +65,7 @@ class DailyActivity:
         self.totals = store.table("daily_activity", schema, "month", month)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of line deliveries. The state is one row per day and category."""
         delay = F.unix_micros("fetched_at") - F.unix_micros("updated_at")
         day = utc_date("updated_at").alias("change_date")
         totals = deliveries.groupBy(day, "service_category").agg(
@@ -73,8 +76,9 @@ class DailyActivity:
         return start_job(self._store, "daily_activity", totals, self.handle, every)
 
     def handle(self, changed_totals: DataFrame, number: int) -> None:
-        with cached(changed_totals) as rows:
-            self.totals.replace_rows(rows.select("change_date", "service_category"), rows)
+        """Replace the totals that a micro-batch changed. They are whole, not increments."""
+        rows = self._store.keep("changed_totals", changed_totals)
+        self.totals.replace_rows(rows.select("change_date", "service_category"), rows)
 
 
 class LineEnrichment:
@@ -98,9 +102,11 @@ class LineEnrichment:
         self.unmatched = BatchLog(store, "unmatched_lines", struct_of(**line))
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of line deliveries, which may arrive in any order."""
         return start_job(self._store, "line_enrichment", deliveries, self.handle, every)
 
     def handle(self, deliveries: DataFrame, number: int) -> None:
+        """Look up a micro-batch's headers once, and write to both tables."""
         lines = stage_lines(deliveries)
         headers = relevant_to(lines, self._headers, FILING_KEY)
         with cached(split_join(lines, headers, FILING_KEY, "left")) as joined:

@@ -60,6 +60,7 @@ class PageIngest:
         return start_job(self._store, "page_ingest", own, self.handle, every)
 
     def handle(self, responses: DataFrame, number: int) -> None:
+        """Parse a micro-batch once, and write its records and its dead letters."""
         failed = F.col("records").isNull()
         parsed = with_records(responses, struct_of(**as_text(LINES.columns)))
         with cached(parsed.withColumn("body", F.when(failed, F.col("body")))) as parsed:

@@ -35,7 +35,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_staged_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's preferred header after all new, edited and late records."""
     extract = Extract(spark, data_dir)
-    store = store_from(extract, HEADERS, once_per_id=True)
+    store = store_from(extract, HEADERS)
     _replay(store, HeaderStaging(store).start, "delivery_id", extract.deliveries(HEADERS))
     return store.live_headers.read()
 

@@ -4,5 +4,8 @@ SELECT
     count(*) AS deliveries,
     count(*) FILTER (delay_seconds > 192 * 3600) AS late_deliveries,
     floor(max(delay_seconds))::BIGINT AS max_delay_seconds
-FROM (SELECT *, (epoch_us(fetched_at) - epoch_us(updated_at)) / 1e6 AS delay_seconds FROM service_changes)
+FROM (
+    SELECT *, (epoch_us(fetched_at) - epoch_us(updated_at)) / 1e6 AS delay_seconds
+    FROM service_changes
+)
 GROUP BY ALL

@@ -1,10 +1,12 @@
 """The client and the parallel download. The feed and its token are made up, and nothing listens."""
 
+import gzip
 import io
 import json
 import sys
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
@@ -130,6 +132,17 @@ def test_http_failures_become_answers(monkeypatch, error, answer):
     assert http_get(URL, {}, 1) == answer
 
 
+@pytest.mark.parametrize("cut, answer", [(None, (200, '["é"]')), (-5, (None, None))])
+def test_a_compressed_body_counts_only_if_whole(monkeypatch, cut, answer):
+    def respond(request, timeout):
+        assert request.unredirected_hdrs == {"Token": "made-up"}
+        content = io.BytesIO(gzip.compress('["é"]'.encode())[:cut])
+        return addinfourl(content, {"Content-Encoding": "gzip"}, URL, 200)
+
+    monkeypatch.setattr("docketry.sources.client.urlopen", respond)
+    assert http_get(URL, {"Token": "made-up"}, 1) == answer
+
+
 def test_every_record_lands_once_through_several_tasks(spark, landing):
     sizes = {"large": 100, "exact": 6, "empty": 0}
     resources = resource_table(spark, {"basic": sizes}, page_size=3)
