@@ -26,6 +26,7 @@ SHOWN_ROWS = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

@@ -18,6 +18,7 @@ from docketry.runtime import materialise
 from docketry.schema import FILING_KEY
 
 PEERS = ["applicant_type", "size_band"]
+MIN_PEERS = 50
 VERSION_KEY = [*FILING_KEY, "form_version"]
 
 # Each trait with the least spread that its peers are taken to have, so that a small difference
@@ -27,12 +28,14 @@ TRAITS = {"size": 0.5, "mix": 0.5, "quantity": 0.5, "season": 7.0, "delay": 0.5}
 # For these only a high value is odd: a filing cannot be too typical.
 ONE_SIDED = ("mix", "quantity")
 
-# The interquartile range of a normal distribution, in standard deviations.
+# In standard deviations of a normal distribution: its interquartile range, and the distance from
+# its mean that one value in a hundred exceeds.
 NORMAL_IQR = 1.349
+NORMAL_P99 = 2.576
 
 
 def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per staged header, with a `<trait>_z` per trait and the length of those as `score`.
+    """One row per staged header, with a `<trait>_z` per trait and a `score` that combines them.
 
     - size: its number of lines, counting only those of its own version
     - mix: how rare its service types are among its peers
@@ -40,18 +43,21 @@ def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
     - season: how early or late in the filing season it was certified
     - delay: the days from its creation to its certification
 
-    A trait that cannot be measured scores 0. `main_reason` names the trait that contributes most,
-    and `review_rank` is 1 for the highest score.
+    A trait that cannot be measured counts as 0. `main_reason` names the trait that contributes
+    most, and `review_rank` is 1 for the highest score.
     """
-    filings = materialise(_with_traits(headers, lines))
-    quartiles = [F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(f"{t}_quartiles") for t in TRAITS]
-    norms = materialise(filings.groupBy(*PEERS).agg(*quartiles))
-
-    z = {trait: F.col(f"{trait}_z") for trait in TRAITS}
-    strongest = F.greatest(*(F.struct(F.abs(z[t]).alias("z"), F.lit(t).alias("trait")) for t in z))
-    score = F.sqrt(sum(value * value for value in z.values()))
-    scored = (
-        join_on(filings, norms, null_safe=PEERS)
+    standardised = materialise(_standardised(materialise(_with_traits(headers, lines))))
+    return _with_rank(_with_score(standardised))
+
+
+def _standardised(filings: DataFrame) -> DataFrame:
+    """Each trait as a z-score among the filing's peers, or among all if it has too few."""
+    quartiles = F.struct(*(F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(t) for t in TRAITS))
+    groups = filings.groupBy(*PEERS).agg(F.count("*").alias("peers"), quartiles.alias("norms"))
+    large_groups = materialise(groups.where(F.col("peers") >= MIN_PEERS))
+    return (
+        join_on(filings, large_groups, how="left", null_safe=PEERS)
+        .withColumn("norms", F.coalesce("norms", filings.agg(quartiles).scalar()))
         .select(
             *FILING_KEY,
             "billed_entity_name",
@@ -59,9 +65,24 @@ def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
             "line_items",
             *(_robust_z(trait).alias(f"{trait}_z") for trait in TRAITS),
         )
-        .withColumns({"main_reason": strongest["trait"], "score": score})
     )
-    return _with_rank(materialise(scored))
+
+
+def _with_score(filings: DataFrame) -> DataFrame:
+    """Combine the z-scores, each in units of what only one filing in a hundred exceeds.
+
+    Mistyped quantities lie so far out that they would otherwise crowd out every other trait.
+    """
+    sizes = {trait: F.abs(f"{trait}_z") for trait in TRAITS}
+    limits = filings.agg(
+        *(F.greatest(F.percentile_approx(z, 0.99), F.lit(NORMAL_P99)) for z in sizes.values())
+    ).first()
+    parts = {trait: z / limit for (trait, z), limit in zip(sizes.items(), limits)}
+    largest = F.greatest(
+        *(F.struct(part.alias("part"), F.lit(name).alias("trait")) for name, part in parts.items())
+    )
+    score = F.sqrt(sum(part * part for part in parts.values()))
+    return filings.withColumns({"main_reason": largest["trait"], "score": score})
 
 
 def _with_traits(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -111,7 +132,7 @@ def _quantity(lines: DataFrame) -> DataFrame:
 
 
 def _robust_z(trait: str) -> Column:
-    q1, median, q3 = (F.col(f"{trait}_quartiles")[index] for index in range(3))
+    q1, median, q3 = (F.col("norms")[trait][index] for index in range(3))
     z = (F.col(trait) - median) / F.greatest((q3 - q1) / NORMAL_IQR, F.lit(TRAITS[trait]))
     return F.greatest(z, F.lit(0.0)) if trait in ONE_SIDED else F.zeroifnull(z)
 

@@ -1,6 +1,6 @@
 """Straight-line forecasts of yearly demand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.models.mart import matched_line_counts
@@ -13,19 +13,7 @@ def forecast_demand(headers: DataFrame, lines: DataFrame) -> DataFrame:
     the sums of the fit, so those zeros never have to be generated.
     """
     series, year = ["billed_entity_state", "service_type"], F.col("funding_year")
-    calendar = (
-        headers.select(year)
-        .distinct()
-        .agg(
-            F.struct(
-                F.count(year).alias("years"),
-                F.avg(year).alias("middle"),
-                F.var_pop(year).alias("variance"),
-                (F.max(year) + 1).alias("next"),
-            )
-        )
-        .scalar()
-    )
+    calendar = _calendar(headers)
     yearly = (
         matched_line_counts(headers, lines, ["service_type"])
         .dropna(subset=series)
@@ -46,3 +34,15 @@ def forecast_demand(headers: DataFrame, lines: DataFrame) -> DataFrame:
         calendar["next"].alias("forecast_year"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_lines"),
     )
+
+
+def _calendar(headers: DataFrame) -> Column:
+    """The number, mean and variance of the headers' distinct years, and the year after them."""
+    year = F.col("funding_year")
+    summary = F.struct(
+        F.count(year).alias("years"),
+        F.avg(year).alias("middle"),
+        F.var_pop(year).alias("variance"),
+        (F.max(year) + 1).alias("next"),
+    )
+    return headers.select(year).distinct().agg(summary).scalar()

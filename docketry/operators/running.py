@@ -31,6 +31,7 @@ class Running:
     direction: Callable[[str], Column] = F.asc
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """This aggregate of `value` as a window expression."""
         window = Window.partitionBy(*keys).orderBy(*map(self.direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

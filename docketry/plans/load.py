@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from docketry.functions import years
-from docketry.runtime import in_parallel, small_table
+from docketry.runtime import in_parallel, materialise, small_table
 from docketry.schema import DEFAULT_YEAR_FLOOR, Dataset, struct_of
-from docketry.sources.pages import column_for, key_for, read_pages, read_records
-from docketry.sources.record_keys import records_as_maps
+from docketry.sources.pages import (
+    column_for,
+    explode_records,
+    first_usable,
+    key_for,
+    superseded,
+    with_fields,
+    with_records,
+)
+from docketry.sources.record_keys import ANY_RECORD, explode_maps
 from docketry.storage.store import Store
 from docketry.storage.table import Table
 
@@ -51,7 +59,7 @@ AUDIT_SCHEMA = struct_of(
 
 @dataclass(frozen=True)
 class Download:
-    """One dataset's inspected responses.
+    """One dataset's inspected responses, of which at most one per page is usable.
 
     `counts` has its records per year class, `years` the years of those that a load would keep,
     and `refusal` the reason why it must not be loaded, if there is one.
@@ -89,7 +97,9 @@ def inspect_download(
     That is so if a page was never read or a year is malformed: a year would then be replaced
     by only a part of its records.
     """
-    groups = _year_groups(read_pages(responses, dataset, ["funding_year"]), year_floor).collect()
+    own = responses.where(F.col("dataset") == dataset.name)
+    parsed = materialise(with_fields(own, ["funding_year"]))
+    groups = _year_groups(first_usable(parsed), year_floor).collect()
     counts, faults = Counter(), []
     for group in groups:
         counts[group.kind] += group.rows
@@ -98,7 +108,10 @@ def inspect_download(
     del counts[UNREAD_PAGE]
     kept_years = frozenset(group.year for group in groups if group.kind == years.AT_OR_ABOVE)
     refusal = "; ".join(sorted(faults)) or None
-    return Download(responses, dataset, year_floor, counts, kept_years, refusal)
+
+    # Few pages are answered twice. Dropping those answers by id spares the load a shuffle.
+    once_each = own.join(materialise(superseded(parsed)), "response_id", "left_anti")
+    return Download(once_each, dataset, year_floor, counts, kept_years, refusal)
 
 
 def load(store: Store, *downloads: Download, keep_new_keys: bool = False) -> list[LoadReport]:
@@ -156,7 +169,7 @@ def _load(store: Store, download: Download, keep_new_keys: bool) -> LoadReport:
         if keep_new_keys:
             store.widen(dataset, map(column_for, _kept_keys(download)))
         keys = [key_for(column) for column in store.raw_columns(dataset)]
-        records = read_records(download.responses, dataset, keys)
+        records = explode_records(with_fields(download.responses, keys))
         store.raw(dataset).replace_partitions(records.where(years.reaches_floor(download.floor)))
         replaced, added = download.years, download.counts[years.AT_OR_ABOVE]
         logger.info("Loaded %d rows into %s", added, dataset.raw_table)
@@ -183,9 +196,8 @@ def _rows_per_year(table: Table) -> Counter:
 
 
 def _kept_keys(download: Download) -> list[str]:
-    responses = download.responses.where(F.col("dataset") == download.dataset.name)
     keys = (
-        records_as_maps(responses)
+        explode_maps(with_records(download.responses, ANY_RECORD))
         .withColumn("funding_year", F.col("record")["funding_year"])
         .where(years.reaches_floor(download.floor))
         .select(F.explode(F.map_keys("record")).alias("key"))

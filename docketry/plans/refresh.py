@@ -27,6 +27,7 @@ class RefreshResult:
 
     @property
     def succeeded(self) -> bool:
+        """Whether both loads were accepted and the gate passed."""
         return self.gate is not None and self.gate.passed
 
     def cells(self) -> DataFrame:

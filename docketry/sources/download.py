@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docketry.runtime import materialise, small_table
-from docketry.schema import RESPONSE_SCHEMA
+from docketry.runtime import materialise, scratch_path, small_table
+from docketry.schema import RESPONSE_SCHEMA, Dataset
 from docketry.sources import client as client_module
-from docketry.sources.client import FeedClient
-from docketry.sources.pages import PAGE_KEY, RESOURCE_KEY, with_record_count
+from docketry.sources.client import FeedClient, FeedError
+from docketry.sources.monitoring import resource_sizes
+from docketry.sources.pages import PAGE_KEY, RESOURCE_KEY, read_records, with_record_count
 from docketry.sources.protocol import PAGE_SIZE
 from docketry.storage.table import Table
 
@@ -85,6 +86,22 @@ def download(
     landing.append(responses.withColumn("response_id", F.monotonically_increasing_id() + first_id))
 
 
+def fetch_records(
+    resources: DataFrame, client: FeedClient, dataset: Dataset, fields: Sequence[str] = ()
+) -> DataFrame:
+    """A dataset's records straight from the feed, for a look that needs no store.
+
+    The feed sends only `fields`, if any are given. A download with a failed page raises.
+    """
+    spark = resources.sparkSession
+    landing = landing_table(spark, scratch_path(spark, "landing"))
+    download(resources.where(F.col("dataset") == dataset.name), client, landing, fields)
+    failed = resource_sizes(landing.read()).where(F.col("unread_pages") > 0).first()
+    if failed:
+        raise FeedError(f"Could not read all of {failed.resource_id}. See {landing.path}.")
+    return read_records(landing.read(), dataset, fields)
+
+
 def _planned_pages(sizes: DataFrame) -> DataFrame:
     """Each resource's full pages and the short or empty one that ends it.
 

@@ -60,18 +60,23 @@ def with_record_count(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("record_count", F.array_size("records")).drop("body", "records")
 
 
+def with_fields(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace `body` by `records` that have just `fields`, all as text."""
+    parsed = with_records(responses, struct_of(**as_text(fields))).drop("body")
+    renamed = ArrayType(struct_of(**as_text(map(column_for, fields))))
+    return parsed.withColumn("records", F.col("records").cast(renamed))
+
+
 def first_usable(parsed: DataFrame) -> DataFrame:
     """One row per page: its earliest usable response, or one with null `records` if it has none."""
-    order = [F.col("records").isNull(), F.col("response_id")]
-    return first_per_key(parsed.drop("body"), PAGE_KEY, order)
+    return first_per_key(parsed, PAGE_KEY, [F.col("records").isNull(), F.col("response_id")])
 
 
-def read_pages(responses: DataFrame, dataset: Dataset, fields: Sequence[str]) -> DataFrame:
-    """The pages of a dataset, each with its `records` cut down to `fields`, all as text."""
-    own = responses.where(F.col("dataset") == dataset.name)
-    pages = first_usable(with_records(own, struct_of(**as_text(fields))))
-    renamed = ArrayType(struct_of(**as_text(map(column_for, fields))))
-    return pages.withColumn("records", F.col("records").cast(renamed))
+def superseded(parsed: DataFrame) -> DataFrame:
+    """The ids of the usable responses to pages that an earlier response had already answered."""
+    usable = parsed.where(F.col("records").isNotNull()).select(*PAGE_KEY, "response_id")
+    firsts = usable.groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
+    return usable.join(firsts, "response_id", "left_anti").select("response_id")
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
@@ -84,7 +89,8 @@ def read_records(
     responses: DataFrame, dataset: Dataset, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """The records of a dataset. The parser skips all but `fields`, by default the declared ones."""
-    return explode_records(read_pages(responses, dataset, fields or dataset.columns))
+    own = responses.where(F.col("dataset") == dataset.name)
+    return explode_records(first_usable(with_fields(own, fields or dataset.columns)))
 
 
 def column_for(key: str) -> str:

@@ -9,17 +9,19 @@ from docketry.runtime import materialise
 from docketry.schema import DATASETS
 from docketry.sources.pages import JSON_SPACE, first_usable, with_records
 
+ANY_RECORD = MapType(StringType(), StringType())
 
-def records_as_maps(responses: DataFrame) -> DataFrame:
-    """One row per record: its `dataset`, and the `record` as a map from all its keys to text."""
-    pages = first_usable(with_records(responses, MapType(StringType(), StringType())))
+
+def explode_maps(pages: DataFrame) -> DataFrame:
+    """From pages parsed as `ANY_RECORD`, one row per `record` with its `dataset`."""
     records = pages.select("dataset", F.explode("records").alias("record"))
     return records.withColumn("record", _last_of_each_key(F.col("record")))
 
 
 def key_census(responses: DataFrame) -> DataFrame:
     """Per dataset and key: the kinds of value it holds, and whether it is a declared column."""
-    entries = records_as_maps(responses.withColumn("body", _with_strings_marked("body"))).select(
+    marked = responses.withColumn("body", _with_strings_marked("body"))
+    entries = explode_maps(first_usable(with_records(marked, ANY_RECORD))).select(
         "dataset", F.posexplode_outer("record").alias("index", "field", "value")
     )
     opening = F.substring("value", 1, 1)

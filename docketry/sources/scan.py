@@ -10,13 +10,13 @@ from docketry.operators.graph import reachable
 from docketry.operators.joins import lookup_join
 from docketry.operators.ranking import top_per_key
 from docketry.runtime import materialise
-from docketry.schema import Dataset, as_text, struct_of
+from docketry.schema import Dataset
 from docketry.sources.pages import (
     PAGE_KEY,
     RESOURCE_KEY,
     explode_records,
+    with_fields,
     with_record_count,
-    with_records,
 )
 from docketry.sources.protocol import MAX_TRIES, OK, PAUSES, RETRIED_STATUSES
 
@@ -52,7 +52,7 @@ class Scan:
         responses = self.responses.where(F.col("dataset") == dataset.name).join(
             delivered, "response_id", "left_semi"
         )
-        return explode_records(with_records(responses, struct_of(**as_text(dataset.columns))))
+        return explode_records(with_fields(responses, dataset.columns))
 
 
 def scan_resources(responses: DataFrame) -> Scan:

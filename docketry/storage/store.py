@@ -48,6 +48,7 @@ class Store:
         partition: str | None = None,
         partition_value: Column | None = None,
     ) -> Table:
+        """A table in the store that a job defines for itself."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition, partition_value)
 
     def keep(self, name: str, frame: DataFrame) -> DataFrame:
@@ -84,6 +85,7 @@ class Store:
 
     @property
     def staged_headers(self) -> PatchedTable:
+        """The preferred header of each application."""
         return self._model("stg_basic", struct_of(**as_staged(HEADER_COLUMNS)))
 
     @property
@@ -96,10 +98,12 @@ class Store:
 
     @property
     def staged_lines(self) -> PatchedTable:
+        """Every service line, with an integer year."""
         return self._model("stg_services", struct_of(**as_staged(LINE_COLUMNS)))
 
     @property
     def mart(self) -> PatchedTable:
+        """The staged headers joined to their lines."""
         return self._model("mart", struct_of(**as_staged(MART_COLUMNS)))
 
     def layers(self) -> list[PatchedTable]:

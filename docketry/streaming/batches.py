@@ -50,9 +50,11 @@ class BatchLog:
         self._table = store.table(name, numbered, MICRO_BATCH)
 
     def write(self, rows: DataFrame, number: int) -> None:
+        """Store a micro-batch's rows, in place of any left by a first try at it."""
         self._table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(number)))
 
     def read(self) -> DataFrame:
+        """The rows of all micro-batches."""
         return self._table.read().drop(MICRO_BATCH)
 
     def of(self, number: int) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark import cloudpickle
 
 from docketry.schema import HEADERS
 from docketry.sources.client import TOKEN_VARIABLE, FeedClient, FeedError, http_get
-from docketry.sources.download import count_at_source, download, landing_table, resource_table
+from docketry.sources.download import (
+    count_at_source,
+    download,
+    fetch_records,
+    landing_table,
+    resource_table,
+)
 from docketry.sources.monitoring import resource_sizes
 from docketry.sources.pages import read_records
 from tests.tables import bag_of, rows_of
@@ -170,3 +176,12 @@ def test_a_second_call_fetches_only_what_is_missing(spark, landing):
     download(resources, serving({"r": 20}), landing, connections=2)
     assert landed_records(landing) == once_each({"r": 10})
     assert len(bag_of(landing.read(), "response_id")) == landing.read().count() == 5
+
+
+def test_fetching_gives_all_records_or_none(spark, monkeypatch):
+    monkeypatch.setattr("docketry.sources.download.PAGES_PER_BLOCK", 2)
+    resources = resource_table(spark, {"basic": ["r"], "services": ["not asked for"]}, page_size=3)
+    records = fetch_records(resources, serving({"r": 13}), HEADERS, ["ben"])
+    assert bag_of(records, "ben") == once_each({"r": 13})
+    with pytest.raises(FeedError, match="all of r"):
+        fetch_records(resources, serving({"r": 13}, denied_offset=6), HEADERS)

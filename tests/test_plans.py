@@ -6,6 +6,8 @@ import pytest
 
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
+from docketry.plans.load import inspect_download
+from docketry.schema import LINES
 from docketry.sources.extract import Extract
 from tests.catalogue import QUERIES
 from tests.tables import plan_of
@@ -66,6 +68,12 @@ def test_a_page_is_parsed_once_and_other_datasets_are_skipped_in_the_scan(spark,
     assert "EqualTo(dataset,basic)" in plan
 
 
+def test_a_load_picks_its_responses_without_a_shuffle(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    download = inspect_download(spark.read.parquet(f"{awkward}/feed_pages.parquet"), LINES)
+    assert "Exchange hashpartitioning" not in plan_of(download.responses, "simple")
+
+
 def test_the_mart_stages_its_headers_once(spark, sample):
     mart = build_mart(*staged_tables_of(Extract(spark, sample)))
     mart.toArrow()
