@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docketry.runtime import materialise, scratch_path, small_table
+from docketry.runtime import materialise, scratch_path, small_table, union_all
 from docketry.schema import RESPONSE_SCHEMA, Dataset
 from docketry.sources import client as client_module
 from docketry.sources.client import FeedClient, FeedError
@@ -78,10 +78,10 @@ def download(
     dealt out to `connections` tasks, so one huge resource keeps them all busy. A page that keeps
     failing does not fail the job: loads refuse the download until another call has fetched it.
     """
-    landed = landing.read()
+    landed = materialise(with_record_count(landing.read()))
     first_id = landed.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
-    sizes = materialise(count_at_source(resources, client, connections))
-    pages = _without_landed(_planned_pages(sizes), landed)
+    sizes = materialise(count_at_source(_as_first_paged(resources, landed), client, connections))
+    pages = _still_missing(_planned_pages(sizes), landed)
     responses = _fetch(pages.repartition(connections, *PAGE_KEY), client, fields)
     landing.append(responses.withColumn("response_id", F.monotonically_increasing_id() + first_id))
 
@@ -102,6 +102,13 @@ def fetch_records(
     return read_records(landing.read(), dataset, fields)
 
 
+def _as_first_paged(resources: DataFrame, landed: DataFrame) -> DataFrame:
+    """A resumed resource keeps its page size, or new pages would overlap the landed ones."""
+    used = landed.groupBy(*RESOURCE_KEY).agg(F.max("page_limit").alias("used_limit"))
+    resumed = resources.join(used, RESOURCE_KEY, "left")
+    return resumed.select(*RESOURCE_KEY, F.coalesce("used_limit", "page_limit").alias("page_limit"))
+
+
 def _planned_pages(sizes: DataFrame) -> DataFrame:
     """Each resource's full pages and the short or empty one that ends it.
 
@@ -122,19 +129,19 @@ def _planned_pages(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _without_landed(pages: DataFrame, landed: DataFrame) -> DataFrame:
-    """Leave out pages that have a good response, and those past an end that was already seen."""
-    good = materialise(with_record_count(landed).where(F.col("record_count").isNotNull()))
+def _still_missing(planned: DataFrame, landed: DataFrame) -> DataFrame:
+    """The pages without a good response: all that failed, and planned ones before a known end."""
     ends = (
-        good.where(F.col("record_count") < F.col("page_limit"))
+        landed.where(F.col("record_count") < F.col("page_limit"))
         .groupBy(*RESOURCE_KEY)
         .agg(F.min("page_offset").alias("end_offset"))
     )
+    before_end = F.col("end_offset").isNull() | (F.col("page_offset") < F.col("end_offset"))
     return (
-        pages.join(ends, RESOURCE_KEY, "left")
-        .where(F.col("end_offset").isNull() | (F.col("page_offset") < F.col("end_offset")))
-        .drop("end_offset")
-        .join(good, PAGE_KEY, "left_anti")
+        union_all([planned.join(ends, RESOURCE_KEY, "left").where(before_end), landed])
+        .groupBy(*PAGE_KEY, "page_limit")
+        .agg(F.bool_or("is_last").alias("is_last"), F.count("record_count").alias("answers"))
+        .where(F.col("answers") == 0)
     )
 
 

@@ -10,8 +10,13 @@ from docketry.storage.store import Store
 from tests import awkward_data
 from tests.tables import write_extract
 
-# The inputs are tiny, so compiling quickly matters more than peak speed.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+# The inputs are tiny, so the fixed cost of a query matters more than peak speed.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and not a whole hour off, so that any reliance on the zone shows.

@@ -178,6 +178,14 @@ def test_a_second_call_fetches_only_what_is_missing(spark, landing):
     assert len(bag_of(landing.read(), "response_id")) == landing.read().count() == 5
 
 
+def test_resuming_copes_with_another_page_size_and_a_failure_past_the_end(spark, landing):
+    shrunk = serving({"r": 7}, counted={"r": 10}, denied_offset=9)
+    download(resource_table(spark, {"basic": ["r"]}, page_size=3), shrunk, landing)
+    download(resource_table(spark, {"basic": ["r"]}, page_size=2), serving({"r": 7}), landing)
+    assert landed_records(landing) == once_each({"r": 7})
+    assert rows_of(resource_sizes(landing.read()), "unread_pages") == [(0,)]
+
+
 def test_fetching_gives_all_records_or_none(spark, monkeypatch):
     monkeypatch.setattr("docketry.sources.download.PAGES_PER_BLOCK", 2)
     resources = resource_table(spark, {"basic": ["r"], "services": ["not asked for"]}, page_size=3)

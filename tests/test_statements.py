@@ -27,7 +27,7 @@ def comparisons(spark, request):
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {
             (name, data): pool.submit(
                 assert_matches_statement, spark, request.getfixturevalue(data), name
