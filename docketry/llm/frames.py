@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 # NumPy works on this much text at a time, so that its temporary arrays stay small.
 CHUNK_BYTES = 1 << 17
 ROW_OVERHEAD_BYTES = 256
+KEY_FILTER_WORDS = 1 << 20
 
 Work = Callable[[pa.RecordBatch], Mapping[str, object]]
 
@@ -86,6 +87,20 @@ def text_function(
     return derive.asNondeterministic()(text_or_empty())
 
 
+def likely_among(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` occurs in `wanted`, and a few others, found without a shuffle.
+
+    It spares a join that follows most of its input. The bitmap that is broadcast never has more
+    than `KEY_FILTER_WORDS` words, and lets more rows through as it fills.
+    """
+    word, mask = spare_names(frame, "word", "mask")
+    own_word = F.pmod(F.xxhash64(key), F.lit(KEY_FILTER_WORDS))
+    own_mask = F.expr(f"shiftleft(1L, pmod(hash(`{key}`), 64))")
+    bitmap = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_mask).alias(mask))
+    passes = (own_word == F.col(word)) & (own_mask.bitwiseAND(F.col(mask)) != 0)
+    return frame.join(F.broadcast(bitmap), passes, "left_semi")
+
+
 def with_running_total(
     frame: DataFrame,
     name: str,

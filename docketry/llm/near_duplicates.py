@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.components import components
 from docketry.llm.edit_join import LINK_SCHEMA, EditSimilarity, join_components
-from docketry.llm.frames import map_chunks, texts_of
+from docketry.llm.frames import likely_among, map_chunks, texts_of
 from docketry.llm.order_minhash import OrderMinHash, labelled
 from docketry.operators.joins import lookup_join
 from docketry.runtime import materialise
@@ -71,15 +71,17 @@ def _sketches(texts: DataFrame, hashing: OrderMinHash) -> DataFrame:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of buckets of two or more. The more company a text has, the more `central`."""
     members = sketches.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
+    shared = materialise(members.groupBy("bucket").count().where("count > 1"))
     central = F.sum("count").over(Window.partitionBy("node"))
-    return lookup_join(members, shared, ["bucket"]).withColumn("central", central).drop("count")
+    together = likely_among(members, shared, "bucket").join(shared, "bucket")
+    return together.withColumn("central", central).drop("count")
 
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: EditSimilarity) -> DataFrame:
     """The components under all like pairs that share a bucket."""
     texts = texts.withColumnRenamed("doc_id", "node")
-    candidates = materialise(texts.join(members.select("node").distinct(), "node", "left_semi"))
+    wanted = members.select("node").distinct()
+    candidates = materialise(likely_among(texts, members, "node").join(wanted, "node", "left_semi"))
     leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "size")).alias("lead"))
     followers = materialise(lookup_join(members, leaders, ["bucket"]).where("node != lead.node"))
     links = materialise(_align_with_leaders(followers, candidates, similarity))
