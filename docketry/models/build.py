@@ -13,21 +13,31 @@ from docketry.storage.store import Store
 from docketry.storage.table import Table
 
 
+def model_rows(store: Store, model: Table, strict: bool = False) -> DataFrame:
+    """What one of the store's models should hold, given the tables that it is made from."""
+    if model.name == store.mart.name:
+        return build_mart(store.staged_headers.read(), store.staged_lines.read())
+    if model.name == store.staged_lines.name:
+        return stage_lines(store.records(LINES), strict)
+    return stage_headers(store.records(HEADERS), strict)
+
+
 def build_staging(store: Store, strict: bool = False) -> None:
     """Replace both staging tables. In `strict` mode a malformed year leaves both as they were."""
-    staged = {
-        store.staged_headers: stage_headers(store.records(HEADERS), strict),
-        store.staged_lines: stage_lines(store.records(LINES), strict),
-    }
+    tables = [store.staged_headers, store.staged_lines]
     if store.live_headers.exists():
-        staged[store.live_headers] = stage_headers(store.records(HEADERS))
+        tables.append(store.live_headers)
+    staged = {table: model_rows(store, table, strict) for table in tables}
     in_parallel(store.spark, lambda table: table.replace(staged[table]), staged)
 
 
 def build_models(store: Store, strict: bool = False) -> None:
-    """Replace both staging tables and then the mart. Nothing of an earlier build survives."""
+    """Replace both staging tables and then the mart.
+
+    Each stays readable until its successor is complete. A failure raises, and is simply retried.
+    """
     build_staging(store, strict)
-    store.mart.replace(build_mart(store.staged_headers.read(), store.staged_lines.read()))
+    store.mart.replace(model_rows(store, store.mart))
 
 
 def yearly_totals(tables: Iterable[Table]) -> DataFrame:

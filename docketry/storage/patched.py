@@ -1,10 +1,14 @@
-"""A large table that takes scattered changes without being rewritten for each of them.
+"""A large table that stays readable while it is rebuilt, and takes scattered changes cheaply.
+
+It has two folders. A rebuild writes the idle one and then leaves a numbered marker, so readers get
+the earlier rows until the new ones are complete.
 
 A week's edits touch every funding year, so rewriting the partitions that they fall in would
 rewrite everything. Each run's changes are instead written as a numbered patch, which readers lay
 over the table, and patches are folded in only now and then.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +18,13 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from docketry.operators.joins import join_on, lookup_join
 from docketry.runtime import union_all
 from docketry.schema import struct_of
+from docketry.storage import files
 from docketry.storage.table import Table
 
 # Patches are folded in once there are this many, or once they have more rows than the table.
 MAX_PATCHES = 50
+# How Spark names the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -29,51 +36,103 @@ class PatchedTable(Table):
 
     key: str
 
+    @property
+    def location(self) -> str:
+        """The folder with the current Parquet files. Fold before another tool reads it."""
+        return self._base.path
+
+    def exists(self) -> bool:
+        return self._base.exists()
+
+    def is_complete(self) -> bool:
+        """Whether a `replace` has ever run to its end."""
+        return self._builds() > 0
+
     def read(self) -> DataFrame:
         """The rows as patched. Without patches this is a plain scan."""
-        stored = self._base.read()
-        if not self._patches.exists():
+        stored, patches = self._base.read(), self._patches
+        if not patches.exists():
             return stored
-        untouched = join_on(stored, self._patched_keys(), how="left_anti", null_safe=[self.key])
+        patched_keys = patches.read().select(self.key).distinct()
+        untouched = join_on(stored, patched_keys, how="left_anti", null_safe=[self.key])
         return untouched.unionByName(self._patched_rows())
 
-    def patch(self, rows: DataFrame, stale_keys: DataFrame | None = None) -> None:
-        """Let `rows` replace all stored rows of their keys, and remove those of `stale_keys`.
+    def append(self, rows: DataFrame) -> None:
+        self._base.append(self._aligned(rows))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, or fail and change nothing. They may be read from it."""
+        build = self._builds() + 1
+        self._folder(build).replace(self._aligned(rows))
+        files.create_empty(self.spark, f"{self.path}/_builds/{build}")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Fold first, so that no earlier patch lies over the new rows."""
+        self.fold()
+        self._base.replace_partitions(self._aligned(rows))
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
+        self.fold()
+        self._base.replace_rows(self._with_partition(keys), self._aligned(rows))
+
+    def clear_partitions(self, values: Iterable[object]) -> None:
+        self.fold()
+        self._base.clear_partitions(values)
 
-        A patch appears as a whole or not at all. `rows` may be computed from the table itself.
+    def patch(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
+        """Let `rows` replace all stored rows of their keys, and remove those of `stale`'s keys.
+
+        If `stale` also has the partition column, it must list every row that the patch hides, and
+        a fold then leaves all other partitions unread. A patch appears as a whole or not at all.
+        `rows` may be computed from the table itself.
         """
         last, backlog = self._patch_totals()
         entries = self._aligned(rows).withColumn("_is_row", F.lit(True))
-        if stale_keys is not None:
-            entries = union_all([entries, stale_keys.select(self.key)])
-        self._patches.replace_partitions(entries.withColumn("_patch", F.lit(last + 1)))
+        located = stale is not None and self.partition in stale.columns
+        if stale is not None:
+            entries = union_all([entries, stale])
+        marks = {"_is_located": F.lit(located), "_patch": F.lit(last + 1)}
+        self._patches.replace_partitions(entries.withColumns(marks))
         if last >= MAX_PATCHES or (backlog and backlog > self._base.read().count()):
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the partitions that patches touch, so that the table's own files are current."""
+        """Write the patches into the table's own files, reading only what is rewritten.
+
+        Patches that may touch every partition make it a rebuild, which takes effect in one step.
+        """
         last, _ = self._patch_totals()
         if not last:
             return
-        self._base.replace_rows(self._patched_keys(), self._patched_rows())
+        base, entries = self._base, self._patches.read()
+        touched = dict(entries.groupBy(self.partition).agg(F.bool_and("_is_located")).collect())
+        stored = [name for name in files.names_in(self.spark, base.path) if "=" in name]
+        untouched = set(stored) - {f"{self.partition}={value}" for value in touched}
+        if not all(touched.values()) or untouched <= {f"{self.partition}={NULL_PARTITION}"}:
+            self.replace(self.read())
+            return
+        base.replace_rows(entries.select(self.key, self.partition).distinct(), self._patched_rows())
 
         # Oldest first: whatever a stop leaves behind then still agrees with the table.
         self._patches.clear_partitions(range(1, last + 1))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Fold first, so that no earlier patch lies over the new rows."""
-        self.fold()
-        self._base.replace_partitions(rows)
+    def _builds(self) -> int:
+        return max(map(int, files.names_in(self.spark, f"{self.path}/_builds")), default=0)
+
+    def _folder(self, build: int) -> Table:
+        side = "odd" if build % 2 else "even"
+        return Table(self.spark, f"{self.path}/{side}", self.schema, self.partition)
 
     @property
     def _base(self) -> Table:
-        return Table(self.spark, self.path, self.schema, self.partition, self.partition_value)
+        return self._folder(self._builds())
 
     @property
     def _patches(self) -> Table:
-        """They lie in a hidden folder of the table, so that replacing the table drops them."""
-        schema = StructType([*self.schema, *struct_of(_is_row=BooleanType(), _patch=LongType())])
-        return Table(self.spark, f"{self.path}/_pending/patches", schema, "_patch")
+        """They lie in a hidden folder of the current build, so that the next one is without."""
+        marks = struct_of(_is_row=BooleanType(), _is_located=BooleanType(), _patch=LongType())
+        schema = StructType([*self.schema, *marks])
+        return Table(self.spark, f"{self.location}/_pending/patches", schema, "_patch")
 
     def _patch_totals(self) -> tuple[int, int]:
         """The number of the last patch, and the rows in all of them."""
@@ -81,9 +140,6 @@ class PatchedTable(Table):
             return 0, 0
         return self._patches.read().agg(F.zeroifnull(F.max("_patch")), F.count("*")).first()
 
-    def _patched_keys(self) -> DataFrame:
-        return self._patches.read().select(self.key).distinct()
-
     def _patched_rows(self) -> DataFrame:
         patches = self._patches.read()
         latest = patches.groupBy(self.key).agg(F.max("_patch").alias("_patch"))

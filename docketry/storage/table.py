@@ -5,7 +5,8 @@ A lost executor or a stopped job therefore leaves nothing that a reader takes fo
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from docketry.operators.joins import join_on
 from docketry.runtime import small_table, union_all
+from docketry.storage import files
 
 # The file with which Spark marks a finished write.
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,11 +41,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has ever been written here, if only an empty batch."""
-        return _exists(self.spark, self.path)
+        return files.exists(self.spark, self.path)
 
     def is_complete(self) -> bool:
         """Whether the last `replace` ran to its end."""
-        return _exists(self.spark, f"{self.path}/{SUCCESS_MARKER}")
+        return files.exists(self.spark, f"{self.path}/{SUCCESS_MARKER}")
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written has none."""
@@ -55,6 +57,12 @@ class Table:
         """Add `rows` in new files."""
         self._writer(self._aligned(rows), "append").parquet(self.path)
 
+    def append_in_order(self, rows: DataFrame, order: str) -> None:
+        """`append` for a table that a stream follows: it meets the files in the rows' `order`."""
+        staging = replace(self, path=f"{self.path}/_staging/{uuid4().hex}")
+        staging.append(rows.repartitionByRange(order))
+        files.move_in_order(self.spark, sorted(staging.read().inputFiles()), self.path)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They must not be read from the table itself."""
         writer = self._writer(self._aligned(rows), "overwrite")
@@ -69,26 +77,47 @@ class Table:
         """Replace the partitions in which `rows` fall, and leave all others untouched."""
         self._overwrite_partitions(self._aligned(rows))
 
+    def restate_partitions(self, judged: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the content of all partitions in which `judged` falls, even if it is none."""
+        emptied = []
+        if self.exists():
+            stored = self.read().select(self.partition)
+            unfilled = self._partitions_of(judged).subtract(self._partitions_of(rows))
+            emptied = [value for (value,) in stored.intersect(unfilled).collect()]
+        self.replace_partitions(rows)
+        self.clear_partitions(emptied)
+
     def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match one of `keys`, null matching null, and add `rows`.
 
-        Only partitions that lose or gain a row are rewritten. Both arguments are read twice, and
-        must not be computed from the table itself.
+        `keys` must tell the partition, and only partitions that lose or gain a row are read and
+        rewritten. Both arguments are read twice, and must not be computed from the table itself.
         """
-        stale = keys.withColumn("_is_stale", F.lit(True))
-        stored = join_on(self.read(), stale, how="left", null_safe=keys.columns)
-        both = union_all([stored, self._aligned(rows).withColumn("_is_new", F.lit(True))])
-        partition = F.col(self.partition)
-        stays, changes = F.isnull("_is_stale"), F.col("_is_stale") | F.col("_is_new")
-        fates = both.groupBy(partition).agg(F.bool_or(stays), F.bool_or(changes).alias("touched"))
-        keeps_rows = dict(fates.where("touched").drop("touched").collect())
-        if not keeps_rows:
+        keys, rows = self._with_partition(keys), self._aligned(rows)
+        gains = dict(
+            union_all([keys, rows.withColumn("_is_new", F.lit(True))])
+            .groupBy(self.partition)
+            .agg(F.count("_is_new") > 0)
+            .collect()
+        )
+        if not gains:
             return
-        touched = partition.isin(*keeps_rows) | (partition.isNull() & F.lit(None in keeps_rows))
-        self._overwrite_partitions(both.where(touched & stays).to(self.schema))
+
+        def staying(values: Iterable[object]) -> DataFrame:
+            stored = self.read().where(self.within(values))
+            return join_on(stored, keys, how="left_anti", null_safe=keys.columns)
 
         # A dynamic overwrite skips a partition that gets no rows, so its old ones would stay.
-        self.clear_partitions(value for value, keeps in keeps_rows.items() if not keeps)
+        emptied = {value for value, gained in gains.items() if not gained}
+        if emptied:
+            emptied -= {value for (value,) in self._partitions_of(staying(emptied)).collect()}
+        self._overwrite_partitions(staying(gains).unionByName(rows))
+        self.clear_partitions(emptied)
+
+    def within(self, values: Iterable[object]) -> Column:
+        """A filter for the partitions of these values, null among them."""
+        partition, values = F.col(self.partition), list(values)
+        return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
     def clear_partitions(self, values: Iterable[object]) -> None:
         """Leave the partitions of these values without rows, one after the other."""
@@ -110,9 +139,15 @@ class Table:
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """Match columns by name: missing ones become null and unknown ones are left out."""
-        if self.partition_value is not None:
-            rows = rows.withColumn(self.partition, self.partition_value)
-        return rows.to(self.schema)
+        return self._with_partition(rows).to(self.schema)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if self.partition_value is None:
+            return rows
+        return rows.withColumn(self.partition, self.partition_value)
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        return self._with_partition(rows).select(self.partition).distinct()
 
     def _writer(self, aligned: DataFrame, mode: str) -> DataFrameWriter:
         writer = aligned.write.mode(mode).options(**self.write_options)
@@ -120,9 +155,3 @@ class Table:
 
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Ask Hadoop, so that every file system that Spark can read is covered."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from docketry.runtime import materialise, shared_folder
 from docketry.schema import LINES
 from docketry.storage.patched import PatchedTable
+from docketry.storage.table import Table
 from tests.stops import Stopped, stop_after
 from tests.tables import bag_of, local, rows_of
 
 SCHEMA = "key string, text string, part int"
+PLACES = "key string, part int"
 
 
 @pytest.fixture
@@ -22,7 +24,7 @@ def table(spark, store):
 
 
 def files_of(table):
-    return set(Path(table.path).glob("*=*/*.parquet"))
+    return set(Path(table.location).glob("*=*/*.parquet"))
 
 
 def test_a_batch_replaces_only_its_own_years(spark, store):
@@ -51,30 +53,53 @@ def test_writes_do_not_depend_on_the_sessions_overwrite_mode(spark, settings, ta
     assert rows_of(table.read()) == [("c", "", 3)]
 
 
-def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
+@pytest.mark.parametrize("write", ["replace", "replace_partitions", "append", "patch"])
+def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, write):
     table.replace(local(spark, SCHEMA, [("a", "old", 1)]))
     text = F.when(F.col("id") == 99, F.raise_error("lost task")).otherwise("new").alias("text")
     with pytest.raises(Exception, match="lost task"):
-        table.replace_partitions(spark.range(100).select(text, F.lit(1).alias("part")))
-    assert rows_of(table.read()) == [("a", "old", 1)]
+        getattr(table, write)(spark.range(100).select(text, F.lit(1).alias("part")))
+    assert table.is_complete() and rows_of(table.read()) == [("a", "old", 1)]
+    for text in ("second", "third"):
+        table.replace(table.read().withColumn("text", F.lit(text)))
+        assert rows_of(table.read()) == [("a", text, 1)]
+
+
+@pytest.mark.parametrize("stale", [None, [("a", 1)]], ids=["whole table", "one partition"])
+def test_a_fold_that_fails_in_a_task_loses_nothing(spark, table, monkeypatch, stale):
+    table.replace(local(spark, SCHEMA, [("a", "old", 1), ("b", "old", 1), ("c", "old", 2)]))
+    table.patch(local(spark, SCHEMA, [("a", "new", 1)]), stale and local(spark, PLACES, stale))
+    before, writer = bag_of(table.read()), Table._writer
+    text = F.when(F.col("key") == "b", F.raise_error("lost task")).otherwise(F.col("text"))
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="lost task"):
+        broken.setattr(Table, "_writer", lambda t, r, m: writer(t, r.withColumn("text", text), m))
+        table.fold()
+    assert bag_of(table.read()) == before
+    table.fold()
+    assert bag_of(spark.read.schema(SCHEMA).parquet(table.location)) == before
 
 
 def test_leftovers_of_unfinished_writes_are_not_read(spark, table):
     table.replace(local(spark, SCHEMA, [("a", "old", 1)]))
     for folder in ("_temporary/0/task_1/part=1", ".spark-staging-1/part=2"):
-        local(spark, "key string", [("left over",)]).write.parquet(f"{table.path}/{folder}")
+        local(spark, "key string", [("left over",)]).write.parquet(f"{table.location}/{folder}")
     assert rows_of(table.read()) == [("a", "old", 1)]
 
 
 def test_a_patch_rewrites_no_file_and_a_fold_only_touched_partitions(spark, table):
     table.replace(local(spark, SCHEMA, [("a", "", None), ("b", "", 1), ("c", "", 2)]))
     before = files_of(table)
-    table.patch(local(spark, SCHEMA, [("a", "moved", 1)]))
+    table.patch(local(spark, SCHEMA, [("a", "moved", 1)]), local(spark, PLACES, [("a", None)]))
     assert files_of(table) == before
 
+    # The untouched partition is made unreadable on purpose, to show that the fold leaves it alone.
+    (untouched,) = (file for file in before if file.parent.name == "part=2")
+    content = untouched.read_bytes()
+    untouched.write_bytes(bytes(len(content)))
     table.fold()
+    untouched.write_bytes(content)
     assert [file.parent.name for file in files_of(table) & before] == ["part=2"]
-    plain = spark.read.schema(SCHEMA).parquet(table.path)
+    plain = spark.read.schema(SCHEMA).parquet(table.location)
     assert sorted(rows_of(plain)) == [("a", "moved", 1), ("b", "", 1), ("c", "", 2)]
 
 
@@ -94,12 +119,13 @@ def test_patches_behave_like_replacing_rows_by_key(spark, table, monkeypatch):
 
 @pytest.mark.parametrize("writes", range(4))
 def test_a_fold_that_stops_changes_nothing_for_readers(spark, store, table, writes):
-    table.replace(local(spark, SCHEMA, [("a", "first", 1), ("b", "first", 2)]))
-    table.patch(local(spark, SCHEMA, [("a", "second", 2)]))
-    table.patch(local(spark, SCHEMA, [("a", "third", 3)]))
+    others = [("b", "first", 2), ("c", "first", 4)]
+    table.replace(local(spark, SCHEMA, [("a", "first", 1), *others]))
+    table.patch(local(spark, SCHEMA, [("a", "second", 2)]), local(spark, PLACES, [("a", 1)]))
+    table.patch(local(spark, SCHEMA, [("a", "third", 3)]), local(spark, PLACES, [("a", 2)]))
     with stop_after(writes, store), pytest.raises(Stopped):
         table.fold()
-    assert sorted(rows_of(table.read())) == [("a", "third", 3), ("b", "first", 2)]
+    assert sorted(rows_of(table.read())) == [("a", "third", 3), *others]
 
 
 def test_replacing_partitions_or_the_table_overrides_patches(spark, table):
