@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import join_on, split_join
+from docketry.models.staging import stage_lines
+from docketry.operators.joins import join_on, lookup_join
+from docketry.runtime import union_all
 from docketry.schema import FILING_KEY, MART_COLUMNS, MART_HEADER_COLUMNS, MART_LINE_COLUMNS
 
 
@@ -14,11 +16,27 @@ def build_mart(headers: DataFrame, lines: DataFrame, match_version: bool = False
 
     An amendment lists its lines again, so by default an amended filing shows them once per
     version. With `match_version` it shows only those of its header's version.
+
+    Whole lines are read once, for an inner join in which a huge filing is split among tasks. An
+    outer join could not be split, so the headers without lines are found from the keys alone.
+    `headers` is read twice, so it should be a stored table.
     """
     version = ["form_version"] if match_version else []
     lines = lines.select(*FILING_KEY, *version, *MART_LINE_COLUMNS)
     headers = headers.select(*MART_HEADER_COLUMNS)
-    return split_join(lines, headers, FILING_KEY, "right", null_safe=version).select(*MART_COLUMNS)
+    matched = lookup_join(lines, headers, FILING_KEY, null_safe=version)
+    listed = lines.select(*FILING_KEY, *version).distinct()
+    lineless = join_on(headers, listed, FILING_KEY, "left_anti", null_safe=version)
+    return union_all([matched, lineless]).select(*MART_COLUMNS)
+
+
+def latest_year_mart(headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """The mart rows of the staged headers' greatest year, from lines that are not yet staged."""
+    year = F.lit(headers.agg(F.max("funding_year")).first()[0]).cast("int")
+    is_latest = F.col("funding_year") == year
+    # A scan cannot parse the year, but it can skip what lacks the year's digits.
+    likely = raw_lines.where(F.col("funding_year").contains(year.cast("string")))
+    return build_mart(headers.where(is_latest), stage_lines(likely).where(is_latest))
 
 
 def count_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

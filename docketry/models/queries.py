@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.models import build, mart, typed
 from docketry.models.staging import staged_headers_of, staged_lines_of, staged_tables_of
-from docketry.schema import HEADERS
+from docketry.runtime import materialise
+from docketry.schema import HEADERS, LINES, MART_HEADER_COLUMNS
 from docketry.sources.extract import Extract
 from docketry.storage.store import scratch_store, store_over
 
@@ -26,7 +27,7 @@ def stage_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart, which joins each preferred header to its lines, and read it back."""
     table = scratch_store(spark).mart
-    table.replace(mart.build_mart(*staged_tables_of(Extract(spark, data_dir))))
+    table.replace(mart.build_mart(*_mart_inputs(spark, data_dir)))
     return table.read()
 
 
@@ -39,16 +40,20 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_matching_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with only the lines of each preferred version, so that none counts twice."""
-    return mart.build_mart(*staged_tables_of(Extract(spark, data_dir)), match_version=True)
+    return mart.build_mart(*_mart_inputs(spark, data_dir), match_version=True)
 
 
 def latest_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows of the most recent funding year."""
-    headers, lines = staged_tables_of(Extract(spark, data_dir))
-    latest = mart.in_latest_year(headers)
-    return mart.build_mart(headers.where(latest), lines.where(latest))
+    headers, _ = _mart_inputs(spark, data_dir)
+    return mart.latest_year_mart(headers, Extract(spark, data_dir).records(LINES))
 
 
 def typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged headers with typed dates, coordinates, counts and flags."""
     return typed.typed_headers(Extract(spark, data_dir).records(HEADERS))
+
+
+def _mart_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    headers, lines = staged_tables_of(Extract(spark, data_dir))
+    return materialise(headers.select(*MART_HEADER_COLUMNS)), lines

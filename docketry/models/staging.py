@@ -8,9 +8,6 @@ from docketry.operators.ranking import first_per_key
 from docketry.schema import CURRENT, HEADERS, LINES, ORIGINAL, PAGE_POSITION
 from docketry.sources.extract import Extract
 
-# Among headers of one version, a downloaded one is newer than any that has only a stored id.
-RECENCY_COLUMNS = (*PAGE_POSITION, "row_id")
-
 
 class MalformedYearError(ValueError):
     """Strict staging met a funding year that is neither missing nor a number."""
@@ -23,8 +20,9 @@ def version_rank() -> Column:
 
 
 def most_recent_first(records: DataFrame) -> list[Column]:
-    """The order of raw records from newest to oldest, by whichever `RECENCY_COLUMNS` they have."""
-    return [F.desc_nulls_last(name) for name in RECENCY_COLUMNS if name in records.columns]
+    """Raw records from newest to oldest: those of a download without ids, then all others by id."""
+    order = {"row_id": F.desc_nulls_first, **dict.fromkeys(PAGE_POSITION, F.desc_nulls_last)}
+    return [direction(name) for name, direction in order.items() if name in records.columns]
 
 
 def header_preference(headers: DataFrame) -> list[Column]:

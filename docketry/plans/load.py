@@ -1,31 +1,24 @@
 """Loading a download into a raw table by replacing whole funding years.
 
-A load first inspects the download, reading nothing but the years, and writes only if that finds
-no fault. Replacing whole years makes it safe to repeat, also after a stop at any point.
+A load parses the download once into a scratch table, inspects the years there, and writes only if
+that finds no fault. Replacing whole years makes it safe to repeat, also after a stop at any point.
 """
 
 import logging
 from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from docketry.functions import years
 from docketry.runtime import in_parallel, materialise, small_table
-from docketry.schema import DEFAULT_YEAR_FLOOR, Dataset, struct_of
-from docketry.sources.pages import (
-    column_for,
-    explode_records,
-    first_usable,
-    key_for,
-    superseded,
-    with_fields,
-    with_records,
-)
-from docketry.sources.record_keys import ANY_RECORD, explode_maps
+from docketry.schema import DEFAULT_YEAR_FLOOR, PAGE_POSITION, Dataset, struct_of
+from docketry.sources.pages import column_for, key_for, with_fields, with_records
+from docketry.sources.record_keys import ANY_RECORD, last_of_each_key
 from docketry.storage.store import Store
 from docketry.storage.table import Table
 
@@ -40,9 +33,6 @@ FAULTS = {
     years.MALFORMED_YEAR: "{} record(s) with a malformed year, such as {!r}",
 }
 
-# More distinct keys than this mean that the feed uses keys as data, which columns cannot hold.
-MAX_COLUMNS = 5_000
-
 AUDIT_SCHEMA = struct_of(
     dataset=StringType(),
     status=StringType(),
@@ -59,13 +49,13 @@ AUDIT_SCHEMA = struct_of(
 
 @dataclass(frozen=True)
 class Download:
-    """One dataset's inspected responses, of which at most one per page is usable.
+    """One dataset's inspected `records`, from the first usable response to each page.
 
-    `counts` has its records per year class, `years` the years of those that a load would keep,
+    `counts` has their number per year class, `years` the years of those that a load would keep,
     and `refusal` the reason why it must not be loaded, if there is one.
     """
 
-    responses: DataFrame
+    records: DataFrame
     dataset: Dataset
     floor: int | None
     counts: Counter
@@ -90,16 +80,27 @@ class LoadReport:
 
 
 def inspect_download(
-    responses: DataFrame, dataset: Dataset, year_floor: int | None = DEFAULT_YEAR_FLOOR
+    store: Store,
+    responses: DataFrame,
+    dataset: Dataset,
+    year_floor: int | None = DEFAULT_YEAR_FLOOR,
+    keep_new_keys: bool = False,
 ) -> Download:
     """Count a dataset's records by year, and refuse it if a load could lose stored rows.
 
     That is so if a page was never read or a year is malformed: a year would then be replaced
-    by only a part of its records.
+    by only a part of its records. The records get the columns of the store's raw table, and with
+    `keep_new_keys` one more for every other key of a record that a load would keep.
     """
     own = responses.where(F.col("dataset") == dataset.name)
-    parsed = materialise(with_fields(own, ["funding_year"]))
-    groups = _year_groups(first_usable(parsed), year_floor).collect()
+    keys = [key_for(column) for column in store.raw_columns(dataset)]
+    entries = _entries(with_records(own, ANY_RECORD) if keep_new_keys else with_fields(own, keys))
+    if keep_new_keys:
+        entries = entries.withColumn("record", last_of_each_key(F.col("record")))
+    entries = materialise(entries).withColumn("funding_year", F.col("record")["funding_year"])
+
+    tallies = _tallies(entries)
+    groups = _year_groups(tallies.where("is_first"), year_floor).collect()
     counts, faults = Counter(), []
     for group in groups:
         counts[group.kind] += group.rows
@@ -110,19 +111,30 @@ def inspect_download(
     refusal = "; ".join(sorted(faults)) or None
 
     # Few pages are answered twice. Dropping those answers by id spares the load a shuffle.
-    once_each = own.join(materialise(superseded(parsed)), "response_id", "left_anti")
-    return Download(once_each, dataset, year_floor, counts, kept_years, refusal)
+    repeats = materialise(tallies.where("is_usable AND NOT is_first").select("response_id"))
+    records = entries.where("place IS NOT NULL").join(repeats, "response_id", "left_anti")
+    fields = ["record.*"]
+    if keep_new_keys:
+        keys += sorted(_kept_keys(records, year_floor) - set(keys))
+        fields = [f"record[string(X'{key.encode().hex()}')] AS `{column_for(key)}`" for key in keys]
+    records = records.selectExpr(*PAGE_POSITION, *fields)
+    return Download(records, dataset, year_floor, counts, kept_years, refusal)
 
 
-def load(store: Store, *downloads: Download, keep_new_keys: bool = False) -> list[LoadReport]:
-    """Replace each download's years in its raw table, which is created if absent, and audit that.
+def load(store: Store, *downloads: Download) -> list[LoadReport]:
+    """Replace each download's years in its raw table, which is created or widened as needed.
 
-    A refused download changes nothing. With `keep_new_keys`, record keys that a table lacks
-    become new text columns instead of being ignored.
+    A refused download changes nothing. Each load is audited as it ends, even if another fails.
     """
-    reports = in_parallel(store.spark, lambda each: _load(store, each, keep_new_keys), downloads)
-    audit_table(store).append(small_table(store.spark, map(asdict, reports), AUDIT_SCHEMA))
-    return reports
+    one_writer = Lock()
+
+    def load_and_audit(download: Download) -> LoadReport:
+        report = _load(store, download)
+        with one_writer:
+            audit_table(store).append(small_table(store.spark, [asdict(report)], AUDIT_SCHEMA))
+        return report
+
+    return in_parallel(store.spark, load_and_audit, downloads)
 
 
 def audit_table(store: Store) -> Table:
@@ -133,43 +145,55 @@ def audit_table(store: Store) -> Table:
 def filled_columns(store: Store, dataset: Dataset) -> DataFrame:
     """Per year and record key of a raw table, how many of the year's rows have a value."""
     table, columns = store.raw(dataset), store.raw_columns(dataset)
-    filled = F.map_from_arrays(
-        F.lit([key_for(column) for column in columns]), F.array(*map(F.count, columns))
+    by_key = F.create_map(*(part for name in columns for part in (F.lit(key_for(name)), name)))
+    values = table.read().select(
+        F.col(table.partition).alias("funding_year"),
+        F.explode(by_key).alias("column_name", "value"),
+    )
+    return values.groupBy("funding_year", "column_name").agg(
+        F.count("*").alias("row_count"), F.count("value").alias("filled")
     )
+
+
+def _entries(parsed: DataFrame) -> DataFrame:
+    """A row per `record`, and one with a null `place` for each response that has none."""
+    judged = parsed.withColumn("is_usable", F.col("records").isNotNull())
+    each = F.posexplode_outer("records").alias("place", "record")
+    return judged.select("response_id", "resource_id", "page_offset", "is_usable", each)
+
+
+def _tallies(entries: DataFrame) -> DataFrame:
+    """Each response's `records` per year as sent, and whether it is the one that its page uses."""
+    preference = F.struct(~F.col("is_usable"), "response_id")
+    same_page = Window.partitionBy("resource_id", "page_offset")
+    is_first = preference == F.min(preference).over(same_page)
     return (
-        table.read()
-        .groupBy(F.col(table.partition).alias("funding_year"))
-        .agg(F.count("*").alias("row_count"), filled.alias("counts"))
-        .select("funding_year", "row_count", F.explode("counts").alias("column_name", "filled"))
-        .select("funding_year", "column_name", "row_count", "filled")
+        entries.groupBy("resource_id", "page_offset", "response_id", "is_usable", "funding_year")
+        .agg(F.count("place").alias("records"))
+        .withColumn("is_first", is_first)
     )
 
 
-def _year_groups(pages: DataFrame, year_floor: int | None) -> DataFrame:
+def _year_groups(tallies: DataFrame, year_floor: int | None) -> DataFrame:
     """The `rows` of each `kind` and `year`, with an `example`. An unread page counts as a row."""
-    is_unread = F.col("records").isNull()
-    texts = pages.where(is_unread | (F.array_size("records") > 0)).select(
-        F.when(is_unread, F.col("resource_id")).alias("unread_in"),
-        F.explode_outer("records.funding_year").alias("funding_year"),
-    )
-    kind = F.nvl2("unread_in", F.lit(UNREAD_PAGE), years.year_class(year_floor))
-    counted = texts.groupBy(*texts.columns).count()
-    return counted.groupBy(kind.alias("kind"), years.funding_year().alias("year")).agg(
-        F.sum("count").alias("rows"),
-        F.min(F.coalesce("unread_in", "funding_year")).alias("example"),
+    is_unread = ~F.col("is_usable")
+    kind = F.when(is_unread, UNREAD_PAGE).otherwise(years.year_class(year_floor))
+    example = F.when(is_unread, F.col("resource_id")).otherwise(F.col("funding_year"))
+    return (
+        tallies.where(is_unread | (F.col("records") > 0))
+        .groupBy(kind.alias("kind"), years.funding_year().alias("year"))
+        .agg(F.sum(F.greatest("records", F.lit(1))).alias("rows"), F.min(example).alias("example"))
     )
 
 
-def _load(store: Store, download: Download, keep_new_keys: bool) -> LoadReport:
+def _load(store: Store, download: Download) -> LoadReport:
     dataset, stored = download.dataset, _rows_per_year(store.raw(download.dataset))
     if download.refusal:
         replaced, added = frozenset(), 0
         logger.warning("Refused to load %s: %s", dataset.raw_table, download.refusal)
     else:
-        if keep_new_keys:
-            store.widen(dataset, map(column_for, _kept_keys(download)))
-        keys = [key_for(column) for column in store.raw_columns(dataset)]
-        records = explode_records(with_fields(download.responses, keys))
+        records = download.records
+        store.widen(dataset, set(records.columns) - set(PAGE_POSITION))
         store.raw(dataset).replace_partitions(records.where(years.reaches_floor(download.floor)))
         replaced, added = download.years, download.counts[years.AT_OR_ABOVE]
         logger.info("Loaded %d rows into %s", added, dataset.raw_table)
@@ -195,15 +219,6 @@ def _rows_per_year(table: Table) -> Counter:
     return Counter(dict(table.read().groupBy(table.partition).count().collect()))
 
 
-def _kept_keys(download: Download) -> list[str]:
-    keys = (
-        explode_maps(with_records(download.responses, ANY_RECORD))
-        .withColumn("funding_year", F.col("record")["funding_year"])
-        .where(years.reaches_floor(download.floor))
-        .select(F.explode(F.map_keys("record")).alias("key"))
-        .distinct()
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The records of {download.dataset.name} have over {MAX_COLUMNS} keys.")
-    return [row.key for row in keys]
+def _kept_keys(records: DataFrame, year_floor: int | None) -> set[str]:
+    kept = records.where(years.reaches_floor(year_floor))
+    return {key for (key,) in kept.select(F.explode(F.map_keys("record"))).distinct().collect()}

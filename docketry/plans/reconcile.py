@@ -1,5 +1,6 @@
 """Setting stored years against a fresh download of them."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,42 @@ from docketry.functions.years import funding_year
 from docketry.models.staging import with_integer_year
 from docketry.models.versions import amended_filings, versions_seen
 from docketry.operators.multisets import multiset_diff
+from docketry.plans.load import inspect_download
 from docketry.runtime import materialise
 from docketry.schema import DEFAULT_YEAR_FLOOR, FILING_KEY, HEADERS, Dataset
 from docketry.sources.pages import read_records
 from docketry.storage.store import Store
 
+logger = logging.getLogger(__name__)
+
+
+class PartialDownloadError(ValueError):
+    """A download lacks records, so it could replace a year by a part of itself."""
+
 
 def backfill_headers(
-    store: Store, responses: DataFrame, years: Collection[int] = range(DEFAULT_YEAR_FLOOR)
+    store: Store,
+    responses: DataFrame,
+    years: Collection[int] = range(DEFAULT_YEAR_FLOOR),
+    allow_partial: bool = False,
 ) -> DataFrame:
     """Replace the stored headers of those of `years` that the download holds.
 
     Regular loads never revisit years below the floor, so amendments to them go unseen. Returns
     the filings that have now become amended, with their `rows_before` and `rows_after`.
+    A download that a load would refuse raises before anything is written, unless `allow_partial`.
     """
+    download = inspect_download(store, responses, HEADERS)
+    if download.refusal and not allow_partial:
+        raise PartialDownloadError(download.refusal)
+    if download.refusal:
+        logger.warning("Backfilling from a partial download: %s", download.refusal)
     table = store.raw(HEADERS)
     chosen = _is_among(F.col(table.partition), years)
     before = materialise(
         versions_seen(table.read().where(chosen)).withColumnRenamed("rows", "rows_before")
     )
-    table.replace_partitions(
-        read_records(responses, HEADERS).where(_is_among(funding_year(), years))
-    )
+    table.replace_partitions(download.records.where(_is_among(funding_year(), years)))
     return (
         amended_filings(table.read().where(chosen))
         .join(before, FILING_KEY, "left")

@@ -1,17 +1,18 @@
 """The whole job: load a download, rebuild the models, check them and report."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.models.build import build_models
-from docketry.plans.load import LoadReport, inspect_download, load
+from docketry.plans.load import Download, LoadReport, inspect_download, load
 from docketry.quality.gate import GateResult, run_gate
 from docketry.reports.cells import CELL_SCHEMA, as_cells, standing_report_cells
 from docketry.reports.standing import all_reports
 from docketry.runtime import in_parallel, small_table, union_all
-from docketry.schema import DATASETS, DEFAULT_YEAR_FLOOR
+from docketry.schema import DATASETS, DEFAULT_YEAR_FLOOR, Dataset
 from docketry.storage.store import Store
 from docketry.storage.table import Table
 
@@ -27,14 +28,15 @@ class RefreshResult:
 
     @property
     def succeeded(self) -> bool:
-        """Whether both loads were accepted and the gate passed."""
-        return self.gate is not None and self.gate.passed
+        """Whether the download was whole and the gate passed, so that there are reports."""
+        return bool(self.reports)
 
     def cells(self) -> DataFrame:
         """The table sizes, the gate's checks and any reports, as one long table of cells."""
         if self.gate is None:
             return small_table(self.store.spark, [], CELL_SCHEMA)
-        sizes = [as_cells("tables", _size_of(table)) for table in self.store.layers()]
+        loaded = {each.raw_table: load.rows_after for each, load in zip(DATASETS, self.loads)}
+        sizes = [as_cells("tables", _size_of(table, loaded)) for table in self.store.layers()]
         checks = as_cells("quality_gate", self.gate.checks.drop("gate_passed"))
         return union_all([*sizes, checks, *standing_report_cells(self.reports)])
 
@@ -50,13 +52,15 @@ def refresh(
 
     A refused load ends the run and leaves the models as they were. Lines are never loaded without
     their headers. Every step replaces what it writes, so a run that stopped is simply repeated.
-    `keep_new_keys` goes to `load` and `strict` to `build_models`.
+    `keep_new_keys` goes to `inspect_download` and `strict` to `build_models`.
     """
-    headers, lines = in_parallel(
-        store.spark, lambda dataset: inspect_download(responses, dataset, year_floor), DATASETS
-    )
+
+    def inspect(dataset: Dataset) -> Download:
+        return inspect_download(store, responses, dataset, year_floor, keep_new_keys)
+
+    headers, lines = in_parallel(store.spark, inspect, DATASETS)
     downloads = [headers] if headers.refusal else [headers, lines]
-    loads = load(store, *downloads, keep_new_keys=keep_new_keys)
+    loads = load(store, *downloads)
     if headers.refusal or lines.refusal:
         return RefreshResult(store, loads)
     build_models(store, strict)
@@ -64,5 +68,9 @@ def refresh(
     return RefreshResult(store, loads, gate, all_reports(store) if gate.passed else {})
 
 
-def _size_of(table: Table) -> DataFrame:
-    return table.read().agg(F.lit(1).alias("position"), F.count("*").alias(table.name))
+def _size_of(table: Table, known: Mapping[str, int]) -> DataFrame:
+    position = F.lit(1).alias("position")
+    if table.name in known:
+        size = F.lit(known[table.name]).alias(table.name)
+        return table.spark.range(1, numPartitions=1).select(position, size)
+    return table.read().agg(position, F.count("*").alias(table.name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.quality import checks
-from docketry.runtime import in_parallel, materialise, union_all
+from docketry.runtime import in_parallel, materialise, small_table, union_all
 from docketry.schema import FILING_KEY, HEADERS
 from docketry.storage.store import Store, read_built
 
@@ -64,12 +64,11 @@ def run_gate(store: Store) -> GateResult:
     headers = read_built(store.staged_headers)
     lines = read_built(store.staged_lines)
     raw_headers = store.records(HEADERS)
-    results, versions = in_parallel(
-        store.spark,
-        materialise,
-        [deciding_checks(headers, lines), version_distribution(raw_headers)],
-    )
-    failures = results.where(F.col("status") != checks.PASS).collect()
+    deciding = deciding_checks(headers, lines)
+    jobs = deciding.collect, lambda: materialise(version_distribution(raw_headers))
+    rows, versions = in_parallel(store.spark, lambda job: job(), jobs)
+    results = small_table(store.spark, (row.asDict() for row in rows), deciding.schema)
+    failures = [row for row in rows if row.status != checks.PASS]
     for failure in failures:
         logger.warning("%s failed with %d violations", failure.check_name, failure.violations)
     return GateResult(

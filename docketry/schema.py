@@ -179,6 +179,20 @@ RESPONSE_SCHEMA = struct_of(
     body=StringType(),
 )
 
+# One request for the records past an id, and what came back.
+ID_RESPONSE_SCHEMA = struct_of(
+    response_id=LongType(),
+    run_number=IntegerType(),
+    dataset=StringType(),
+    resource_id=StringType(),
+    after_id=LongType(),
+    page_limit=IntegerType(),
+    requested_at=TimestampType(),
+    elapsed_ms=IntegerType(),
+    http_status=IntegerType(),
+    body=StringType(),
+)
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schema import Dataset
+from docketry.schema import ID_RESPONSE_SCHEMA, Dataset
 from docketry.sources.pages import read_responses
 
 RESPONSE_LOG = "feed_pages"
+ID_RESPONSE_LOG = "id_pages"
 
 
 @dataclass(frozen=True)
@@ -30,5 +31,9 @@ class Extract:
         """Every response of a download of both datasets, failed tries included."""
         return read_responses(self.spark, self._path(RESPONSE_LOG))
 
+    def id_responses(self) -> DataFrame:
+        """Every response of a download with record ids, and of the fetches that continued it."""
+        return read_responses(self.spark, self._path(ID_RESPONSE_LOG), ID_RESPONSE_SCHEMA)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -3,55 +3,90 @@
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from docketry.operators.ranking import first_per_key
-from docketry.runtime import spread
+from docketry.runtime import spread, union_all
 from docketry.schema import RAW_BOOKKEEPING, RESPONSE_SCHEMA, Dataset, as_text, struct_of
 from docketry.sources.protocol import OK
+from docketry.storage import files
 
 RESOURCE_KEY = ["dataset", "resource_id"]
 PAGE_KEY = [*RESOURCE_KEY, "page_offset"]
+UNFINISHED = "_download/unfinished"
 
 JSON_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser would respell fractions, exponents and -0, so they pass through it as strings between
+# two copies of a text that no body can know.
+SECRET = uuid4().hex
+MAY_HOLD_FRACTION = rf"[-0-9](?:[.eE][-+0-9eE]++|(?<=-)0)[{JSON_SPACE}]*+[,}}\]]"
+UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+)'
+    rf"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=[{JSON_SPACE}]*+[,}}\]])"
+)
 
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The responses that a download recorded at `path`, ready to be parsed on all cores."""
-    return spread(spark.read.schema(RESPONSE_SCHEMA).parquet(path), "response_id")
 
+def read_responses(
+    spark: SparkSession, path: str, schema: StructType = RESPONSE_SCHEMA
+) -> DataFrame:
+    """The responses that a download recorded at `path`, ready to be parsed on all cores.
+
+    Until that download has run to its end, each resource shows an unanswered page at offset -1.
+    """
+    paths = [path, f"{path}/{UNFINISHED}"]
+    paths = paths if files.exists(spark, paths[1]) else paths[:1]
+    scans = (spark.read.schema(schema).parquet(each) for each in paths)
+    return union_all(spread(scan, "response_id") for scan in scans)
 
-def with_records(responses: DataFrame, record_type: DataType) -> DataFrame:
+
+def with_records(responses: DataFrame, record_type: StructType | MapType) -> DataFrame:
     """Add `records`, an array of `record_type`, which is null if the response is unusable.
 
     A usable response has status 200 and a body that is wholly an array of objects, or one
-    object. In a text field, a value that is not a string arrives as compact JSON.
+    object. Fields are text. A value that is not a string arrives as compact JSON, with every
+    number spelled as it was sent.
     """
     body = F.when(F.col("http_status") == OK, F.col("body"))
-    is_lone = ~body.startswith("[") & body.rlike(rf"\A[{JSON_SPACE}]*\{{")
+    has_fields = record_type != struct_of()
+    looks = F.struct(
+        (~body.startswith("[") & body.rlike(rf"\A[{JSON_SPACE}]*\{{")).alias("is_lone"),
+        (body.rlike(MAY_HOLD_FRACTION) if has_fields else F.lit(False)).alias("is_wrapped"),
+    )
+    is_lone, is_wrapped = F.col("is_lone"), F.col("is_wrapped")
+    wrapped = F.regexp_replace(body, UP_TO_FRACTION, f'$1"{SECRET}$2{SECRET}"')
+    body = F.when(is_wrapped, wrapped).otherwise(body)
     as_array = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
 
     # from_json ignores whatever follows the first value. Inside an envelope that must be read
-    # to its end, trailing text is a syntax error or shows up as a second page.
-    envelope = F.concat(F.lit('{"pages":['), as_array, F.lit('],"read_to_end":true}'))
-    envelope_type = struct_of(pages=ArrayType(ArrayType(record_type)), read_to_end=BooleanType())
+    # to its end, trailing text is a syntax error, or shows up as a second page or a third key.
+    envelope = F.concat(F.lit('{"pages":['), as_array, F.lit(f'],"{SECRET}":[]}}'))
+    envelope_type = MapType(StringType(), ArrayType(ArrayType(record_type)))
     parsed = F.from_json(envelope, envelope_type, STRICT_JSON)
 
-    records = F.get("pages", 0)
+    pages = F.get(F.map_values("envelope"), 0)
+    records = F.get(pages, 0)
     is_usable = (
-        F.col("read_to_end")
-        & (F.array_size("pages") == 1)
+        (F.map_keys("envelope") == F.lit(["pages", SECRET]))
+        & (F.array_size(pages) == 1)
         & ~F.exists(records, F.isnull)
         & (~is_lone | (F.array_size(records) == 1))
     )
-    # A generator, unlike a projection, is not copied into later filters and parsed again there.
-    return responses.select("*", F.inline_outer(F.array(parsed))).select(
-        *responses.columns, F.when(is_usable, records).alias("records")
+    # A generator, unlike a projection, is not copied into later filters and evaluated again there.
+    read = (
+        responses.select("*", F.inline_outer(F.array(looks)))
+        .select("*", F.explode_outer(F.array(parsed)).alias("envelope"))
+        .withColumn("records", F.when(is_usable, records))
     )
+    if has_fields:
+        unwrapped = F.when(is_wrapped, _unwrapped(record_type)).otherwise(F.col("records"))
+        read = read.withColumn("records", unwrapped)
+    return read.select(*responses.columns, "records")
 
 
 def with_record_count(responses: DataFrame) -> DataFrame:
@@ -72,13 +107,6 @@ def first_usable(parsed: DataFrame) -> DataFrame:
     return first_per_key(parsed, PAGE_KEY, [F.col("records").isNull(), F.col("response_id")])
 
 
-def superseded(parsed: DataFrame) -> DataFrame:
-    """The ids of the usable responses to pages that an earlier response had already answered."""
-    usable = parsed.where(F.col("records").isNotNull()).select(*PAGE_KEY, "response_id")
-    firsts = usable.groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
-    return usable.join(firsts, "response_id", "left_anti").select("response_id")
-
-
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per record: its `resource_id`, `page_offset`, `place` in the page and fields."""
     records = pages.select("*", F.posexplode("records").alias("place", "record"))
@@ -106,3 +134,18 @@ def column_for(key: str) -> str:
 def key_for(column: str) -> str:
     """The inverse of `column_for`."""
     return unquote(column.removesuffix("%"))
+
+
+def _unwrapped(record_type: StructType | MapType) -> Column:
+    """`records` with its numbers freed of `SECRET`, and of their quotes inside nested values."""
+
+    def freed(value: str) -> str:
+        return f"""regexp_replace({value}, '"?{SECRET}(.*?){SECRET}"?', '$1')"""
+
+    if isinstance(record_type, MapType):
+        return F.expr(f"transform(records, r -> transform_values(r, (k, v) -> {freed('v')}))")
+    names = [f"field{place}" for place in range(len(record_type))]
+    numbered = ArrayType(struct_of(**as_text(names))).simpleString()
+    fields = ", ".join(freed(f"r.{name}") for name in names)
+    rebuilt = F.expr(f"transform(CAST(records AS {numbered}), r -> struct({fields}))")
+    return rebuilt.cast(ArrayType(record_type))

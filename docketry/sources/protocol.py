@@ -4,6 +4,10 @@ PAGE_SIZE = 50_000
 TIMEOUT_SECONDS = 60
 TOKEN_HEADER = "X-App-Token"
 
+# The field with a record's id, and the form of an id or a count.
+ID_FIELD = ":id"
+LONG_NUMBER = "[0-9]{1,18}"
+
 OK = 200
 
 # The HTTP statuses after which a request is tried again. So is one that brought no response or

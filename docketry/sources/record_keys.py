@@ -15,7 +15,7 @@ ANY_RECORD = MapType(StringType(), StringType())
 def explode_maps(pages: DataFrame) -> DataFrame:
     """From pages parsed as `ANY_RECORD`, one row per `record` with its `dataset`."""
     records = pages.select("dataset", F.explode("records").alias("record"))
-    return records.withColumn("record", _last_of_each_key(F.col("record")))
+    return records.withColumn("record", last_of_each_key(F.col("record")))
 
 
 def key_census(responses: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _is_declared() -> Column:
     return F.coalesce(*in_own_dataset, F.lit(False))
 
 
-def _last_of_each_key(record: Column) -> Column:
+def last_of_each_key(record: Column) -> Column:
     """A parsed map keeps every repeat of a key, where a JSON reader would keep only the last."""
     keys = F.map_keys(record)
     last_entries = F.filter(

@@ -1,5 +1,6 @@
 """Following recorded downloads page by page, under the feed's rules for retries and end of data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -46,45 +47,55 @@ class Scan:
         )
 
     def records(self, dataset: Dataset) -> DataFrame:
-        """The records of the dataset's complete downloads. A failed download delivers none."""
+        """The records of the dataset's complete downloads. A failed download delivers none.
+
+        The few answers that are not delivered are taken out after parsing, so no body is moved.
+        """
         complete = self.pages.where(F.col("outcome") == COMPLETE).select(*RESOURCE_KEY)
         delivered = lookup_join(self.pages, complete, RESOURCE_KEY, "left_semi")
-        responses = self.responses.where(F.col("dataset") == dataset.name).join(
-            delivered, "response_id", "left_semi"
-        )
-        return explode_records(with_fields(responses, dataset.columns))
+        is_own = F.col("dataset") == dataset.name
+        answers = self.responses.where(is_own & (F.col("http_status") == OK))
+        others = answers.select("response_id").join(delivered, "response_id", "left_anti")
+        others = materialise(others.withColumn("is_undelivered", F.lit(True)))
+        # Spark would move an anti join below the parser, and an outer join stays above it.
+        parsed = with_fields(answers, dataset.columns).join(others, "response_id", "left")
+        return explode_records(parsed.where(F.col("is_undelivered").isNull()))
 
 
 def scan_resources(responses: DataFrame) -> Scan:
     """Decide every page on its own, in parallel, and then find the pages that link up."""
-    pages = materialise(_linked(_decided_pages(responses)))
+    pages = materialise(_linked(materialise(_decided_pages(responses))))
     return Scan(responses, materialise(_reached(pages)))
 
 
-def _decided_pages(responses: DataFrame) -> DataFrame:
-    """Per recorded page: the `tries` used, and either an `outcome` or the `step` to the next."""
-    status, count, limit = F.col("http_status"), F.col("record_count"), F.col("page_limit")
-    tries = top_per_key(
-        with_record_count(responses.where(F.col("page_offset") >= 0)),
-        PAGE_KEY,
-        [F.col("response_id")],
-        MAX_TRIES,
-        place="tries",
-    )
+def last_tries(responses: DataFrame, page_key: Sequence[str]) -> DataFrame:
+    """Per page: the last response that a reader uses, its number of `tries`, and any `failure`.
+
+    `responses` have a `record_count`, which is null if they are unusable.
+    """
+    status, succeeded = F.col("http_status"), F.col("record_count").isNotNull()
+    tries = top_per_key(responses, page_key, [F.col("response_id")], MAX_TRIES, place="tries")
     is_refusal = ~status.isin(OK, *RETRIED_STATUSES)
-    this_try = F.struct("tries", "response_id", "http_status", "page_limit", "record_count")
-    last_used = F.coalesce(F.min(F.when(count.isNotNull() | is_refusal, this_try)), F.max(this_try))
-    pages = tries.groupBy(*PAGE_KEY).agg(last_used.alias("last")).select(*PAGE_KEY, "last.*")
-
-    goes_on = (limit >= 1) & (count >= limit)
-    outcome = (
-        F.when(goes_on, None)
-        .when(count.isNotNull(), COMPLETE)
+    this_try = F.struct("tries", *(name for name in responses.columns if name not in page_key))
+    last_used = F.coalesce(F.min(F.when(succeeded | is_refusal, this_try)), F.max(this_try))
+    pages = tries.groupBy(*page_key).agg(last_used.alias("last")).select(*page_key, "last.*")
+    failure = (
+        F.when(succeeded, None)
         .when(is_refusal, REFUSED)
         .when(F.col("tries") == MAX_TRIES, GAVE_UP)
         .otherwise(INCOMPLETE)
     )
-    return pages.withColumns({"outcome": outcome, "step": F.when(goes_on, limit)})
+    return pages.withColumn("failure", failure)
+
+
+def _decided_pages(responses: DataFrame) -> DataFrame:
+    """Per recorded page: the `tries` used, and either an `outcome` or the `step` to the next."""
+    counted = with_record_count(responses.where(F.col("page_offset") >= 0))
+    pages = last_tries(counted.drop("requested_at", "elapsed_ms"), PAGE_KEY)
+    limit = F.col("page_limit")
+    goes_on = (limit >= 1) & (F.col("record_count") >= limit)
+    outcome = F.when(goes_on, None).otherwise(F.coalesce("failure", F.lit(COMPLETE)))
+    return pages.withColumns({"outcome": outcome, "step": F.when(goes_on, limit)}).drop("failure")
 
 
 def _linked(pages: DataFrame) -> DataFrame:

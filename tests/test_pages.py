@@ -1,5 +1,6 @@
 """Parsing responses and following their paging. The broken bodies are made up for the tests."""
 
+import json
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from docketry.sources.pages import column_for, key_for, read_records, with_recor
 from docketry.sources.record_keys import key_census
 from docketry.sources.scan import scan_resources
 from tests.catalogue import assert_matches_statement
-from tests.tables import filing, frame, response, rows_of, write_extract
+from tests.tables import bag_of, filing, frame, response, rows_of, write_extract
 
 USABLE = {"[]": 0, "{}": 1, ' \n{"a": "x"} ': 1, '[{"a": [1]}, {}]': 2, '[{"a": "],{"}]': 1}
 UNUSABLE = [
@@ -22,6 +23,12 @@ UNUSABLE = [
     '[{"a": 1}] x',
     '[{"a": 1}]]',
     '[{"a": 1}]]}',
+    '[{"a": 1}]],"x":[',
+    '[{"a": 1}]],"pages":[[]',
+    "[{1.5: 2.5}]",
+    '[{"a": 01.5}]',
+    '[{"a": 1.5.5}]',
+    '[{"a": 1., "b": 1.5}]',
     '[{"a": 1}], [{"a": 1}]',
     '{"a": 1}, {"a": 2}',
     '{"a": 1}{"a": 2}',
@@ -35,6 +42,12 @@ UNUSABLE = [
     '[{"a": 01}]',
     '[{"a": "line\nbreak"}]',
 ]
+# Values as they are sent, and as they are stored.
+NUMBERS = {
+    **{n: n for n in ("12345678.5", "0.0005", "1e400", "0.12345678901234567890123", "-0", "1.50")},
+    '{"x": [1E+2, 7, "2.50"], "3.0": -0.0}': '{"x":[1E+2,7,"2.50"],"3.0":-0.0}',
+    '"1.50, 2.50]"': "1.50, 2.50]",
+}
 
 
 def responses(spark, *rows):
@@ -47,6 +60,17 @@ def test_only_a_whole_array_of_objects_or_one_object_is_usable(spark):
     counts = [count for (count,) in rows_of(counted, "record_count")]
     assert dict(zip(bodies, counts)) == USABLE | dict.fromkeys(UNUSABLE)
 
+    pages = responses(spark, *(response(body, offset=n) for n, body in enumerate(bodies)))
+    records = bag_of(read_records(pages, HEADERS, ["a"]), "page_offset")
+    assert records == {(n,): count for n, count in enumerate(USABLE.values()) if count}
+
+
+def test_numbers_keep_the_spelling_in_which_they_were_sent(spark):
+    padding = json.dumps({"a": '\\"1.5, ' * 50_000})
+    body = "[" + padding + "".join(f', {{"a" : {sent} }}' for sent in NUMBERS) + "]"
+    records = rows_of(read_records(responses(spark, response(body)), HEADERS, ["a"]), "place", "a")
+    assert [value for _, value in sorted(records)] == [json.loads(padding)["a"], *NUMBERS.values()]
+
 
 def test_a_page_yields_its_earliest_usable_response(spark):
     tries = responses(

@@ -3,12 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from docketry.models.mart import build_mart
-from docketry.models.staging import staged_tables_of
-from docketry.plans.load import inspect_download
+from docketry.plans.load import inspect_download, load
 from docketry.schema import LINES
-from docketry.sources.extract import Extract
+from docketry.sources.scan import scan_resources
 from tests.catalogue import QUERIES
 from tests.tables import plan_of
 
@@ -39,6 +38,23 @@ def nothing_is_small(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all frames that get written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def moves_bodies(plan):
+    return re.search(r"Exchange\nInput \[\d+\]: \[.*\bbody#", plan)
+
+
 def columns_read(plan):
     schemas = re.findall("ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
@@ -68,14 +84,28 @@ def test_a_page_is_parsed_once_and_other_datasets_are_skipped_in_the_scan(spark,
     assert "EqualTo(dataset,basic)" in plan
 
 
-def test_a_load_picks_its_responses_without_a_shuffle(spark, settings, awkward):
+def test_a_load_picks_its_responses_without_a_shuffle(spark, settings, store, awkward):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
-    download = inspect_download(spark.read.parquet(f"{awkward}/feed_pages.parquet"), LINES)
-    assert "Exchange hashpartitioning" not in plan_of(download.responses, "simple")
+    download = inspect_download(store, spark.read.parquet(f"{awkward}/feed_pages.parquet"), LINES)
+    assert "Exchange hashpartitioning" not in plan_of(download.records, "simple")
+
+
+@pytest.mark.parametrize("keep_new_keys", [False, True])
+def test_a_load_parses_each_body_once_and_moves_none(spark, store, awkward, written, keep_new_keys):
+    responses = spark.read.parquet(f"{awkward}/feed_pages.parquet")
+    load(store, inspect_download(store, responses, LINES, keep_new_keys=keep_new_keys))
+    assert "".join(written).count("from_json(") == 1
+    assert not moves_bodies("".join(written))
+
+
+def test_a_scan_moves_no_body_and_skips_failed_responses(spark, awkward, written):
+    scan = scan_resources(spark.read.parquet(f"{awkward}/feed_pages.parquet"))
+    plan = plan_of(scan.records(LINES))
+    assert "EqualTo(http_status,200)" in plan
+    assert not moves_bodies("".join([plan, *written]))
 
 
-def test_the_mart_stages_its_headers_once(spark, sample):
-    mart = build_mart(*staged_tables_of(Extract(spark, sample)))
-    mart.toArrow()
-    final_plan = plan_of(mart, "simple").split("== Initial Plan ==\n   Union")[0]
-    assert len(set(re.findall(r"FileScan parquet \[row_id#\d+", final_plan))) == 1
+def test_the_mart_reads_whole_lines_once_and_only_of_the_year_asked_for(spark, sample):
+    plan = plan_of(QUERIES["latest_year_slice"](spark, sample))
+    assert sum("quantity" in columns for columns in columns_read(plan)) == 1
+    assert plan.count("StringContains(funding_year,2026)") == 2

@@ -8,14 +8,15 @@ import pytest
 from docketry.cli import main
 from docketry.models.build import build_models, build_staging
 from docketry.models.staging import MalformedYearError
-from docketry.plans.load import audit_table, inspect_download, load
+from docketry.plans.load import audit_table, filled_columns, inspect_download, load
 from docketry.plans.queries import load_audit_log
-from docketry.plans.reconcile import backfill_headers
+from docketry.plans.reconcile import PartialDownloadError, backfill_headers
 from docketry.plans.refresh import refresh
 from docketry.quality.gate import run_gate
 from docketry.reports.standing import all_reports
 from docketry.schema import HEADERS, LINES
 from docketry.statements import statement
+from docketry.storage.patched import PatchedTable
 from docketry.storage.store import MissingTableError, Store
 from tests.stops import Stopped, stop_after
 from tests.tables import (
@@ -30,6 +31,7 @@ from tests.tables import (
     run_sql,
     write_extract,
 )
+from tests.test_pages import NUMBERS
 
 
 def header(application, year, version, name=None, state=None):
@@ -231,8 +233,8 @@ def test_ties_go_to_the_last_downloaded_header(spark, store):
 def test_new_keys_become_columns_that_later_loads_keep(spark, store):
     def reload(year, keep_new_keys):
         page = response([filing("A", year, speed=year), filing("old", 2001, ignored=1)], "services")
-        download = inspect_download(frame(spark, "feed_pages", [page]), LINES)
-        load(store, download, keep_new_keys=keep_new_keys)
+        pages = frame(spark, "feed_pages", [page])
+        load(store, inspect_download(store, pages, LINES, keep_new_keys=keep_new_keys))
 
     stock(store, lines=[filing("A", 2020)])
     reload(2024, keep_new_keys=True)
@@ -254,6 +256,47 @@ def test_the_audit_log_accounts_for_each_load(spark, request, data):
     assert all(started < ended < datetime.now(UTC) for (ended,) in rows_of(audit, "loaded_at"))
 
 
+def test_a_load_keeps_any_number_of_keys(spark, store):
+    keys = {f"Key {number}": number for number in range(5_001)}
+    pages = frame(spark, "feed_pages", [response(filing("A", 2025) | keys, "services")])
+    load(store, inspect_download(store, pages, LINES, keep_new_keys=True))
+    filled = dict(rows_of(filled_columns(store, LINES), "column_name", "filled"))
+    assert all(filled[key] == 1 for key in keys) and filled["unit"] == 0
+
+
+@pytest.mark.parametrize("keep_new_keys", [False, True])
+def test_a_load_stores_numbers_as_they_were_sent(spark, store, keep_new_keys):
+    body = "[" + ",".join(f'{{"funding_year":2025,"quantity":{sent}}}' for sent in NUMBERS) + "]"
+    pages = frame(spark, "feed_pages", [response(body, "services")])
+    load(store, inspect_download(store, pages, LINES, keep_new_keys=keep_new_keys))
+    assert bag_of(store.records(LINES), "quantity") == {(kept,): 1 for kept in NUMBERS.values()}
+
+
+def test_a_finished_load_is_audited_even_if_the_other_fails(spark, store, monkeypatch):
+    replace = PatchedTable.replace_partitions
+
+    def fail_for_lines(table, rows):
+        if table.name == LINES.raw_table:
+            raise Stopped
+        replace(table, rows)
+
+    monkeypatch.setattr(PatchedTable, "replace_partitions", fail_for_lines)
+    with pytest.raises(Stopped):
+        refresh(store, responses(spark))
+    assert rows_of(audit_table(store).read(), "dataset", "rows_added") == [("basic", 8)]
+
+
+def test_a_backfill_refuses_a_partial_download_unless_told_otherwise(spark, store, caplog):
+    stock(store, [filing(name, 2022) for name in "abcd"])
+    unread = response("", offset=1, status=500)
+    pages = frame(spark, "feed_pages", [response([filing("a", 2022)]), unread])
+    with pytest.raises(PartialDownloadError, match="without a usable response"):
+        backfill_headers(store, pages)
+    assert store.records(HEADERS).count() == 4
+    backfill_headers(store, pages, allow_partial=True)
+    assert store.records(HEADERS).count() == 1 and "partial download" in caplog.text
+
+
 def test_a_backfill_replaces_only_the_chosen_years(spark, store):
     def both(application, year):
         return [filing(application, year), filing(application, year, "Current")]
