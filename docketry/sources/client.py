@@ -2,21 +2,35 @@
 
 import gzip
 import json
+import logging
 import os
+import re
 import time
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException, HTTPResponse
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
-from urllib.request import Request, urlopen
+from urllib.parse import quote, urlencode, urlsplit
+from urllib.request import Request, getproxies, urlopen
 
-from docketry.sources.protocol import OK, PAUSES, RETRIED_STATUSES, TIMEOUT_SECONDS, TOKEN_HEADER
+from docketry.sources.protocol import (
+    ID_FIELD,
+    LONG_NUMBER,
+    OK,
+    PAUSES,
+    RETRIED_STATUSES,
+    TIMEOUT_SECONDS,
+    TOKEN_HEADER,
+)
+
+logger = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "DOCKETRY_APP_TOKEN"
+ACCEPTED_ENCODING = {"Accept-Encoding": "gzip"}
+NO_RESPONSE = (OSError, HTTPException, EOFError, zlib.error)
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
 
@@ -37,20 +51,46 @@ class Attempt(NamedTuple):
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, str | None]:
     """The status and the body of a GET. Both are None if no whole response came back."""
-    request = Request(url, headers={"Accept-Encoding": "gzip"})
+    request = Request(url, headers=ACCEPTED_ENCODING)
     for name, value in headers.items():
         # A redirect may lead to another host, which must not be shown the token.
         request.add_unredirected_header(name, value)
     try:
         with _open(request, timeout) as response:
-            content = response.read()
-            if response.headers.get("Content-Encoding") == "gzip":
-                content = gzip.decompress(content)
-            return response.status, content.decode("utf-8", errors="replace")
-    except (OSError, HTTPException, EOFError, zlib.error):
+            return response.status, _text(response)
+    except NO_RESPONSE:
         return None, None
 
 
+class KeptConnection:
+    """A transport that keeps a task's connection open. Proxies and redirects go to `http_get`."""
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def __call__(
+        self, url: str, headers: Mapping[str, str], timeout: float
+    ) -> tuple[int | None, str | None]:
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme in getproxies():
+            return http_get(url, headers, timeout)
+        if (scheme, host) not in self._connections:
+            kind = HTTPSConnection if scheme == "https" else HTTPConnection
+            self._connections[scheme, host] = kind(host, timeout=timeout)
+        connection = self._connections[scheme, host]
+        try:
+            connection.request("GET", f"{path}?{query}", headers={**ACCEPTED_ENCODING, **headers})
+            response = connection.getresponse()
+            answer = response.status, _text(response)
+        except NO_RESPONSE:
+            connection.close()
+            return None, None
+        return http_get(url, headers, timeout) if response.status // 100 == 3 else answer
+
+
 @dataclass(frozen=True)
 class FeedClient:
     """How to reach the feed.
@@ -62,29 +102,36 @@ class FeedClient:
     base_url: str
     token: str | None = field(default=None, repr=False)
     timeout: float = TIMEOUT_SECONDS
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeptConnection)
     sleep: Callable[[float], None] = time.sleep
 
     def count(self, resource_id: str) -> int:
         """The number of records in a resource, counted by the feed."""
         last = self._request(resource_id, {"$select": "count(*)"})[-1]
-        if not last.records:
+        values = [*last.records[0].values()] if last.records else []
+        if len(values) != 1 or as_long(values[0]) is None:
             raise FeedError(f"Cannot count {resource_id}: status {last.http_status}, {last.body!r}")
-        (count,) = last.records[0].values()
-        return int(count)
+        return as_long(values[0])
 
     def page(
         self, resource_id: str, offset: int, limit: int, fields: Sequence[str] = ()
     ) -> list[Attempt]:
         """Every try at one page, in the order of the records' ids. No `fields` means all."""
-        query = {"$limit": limit, "$offset": offset, "$order": ":id"}
+        query = {"$limit": limit, "$offset": offset, "$order": ID_FIELD}
         return self._request(resource_id, query | ({"$select": ",".join(fields)} if fields else {}))
 
+    def page_after(self, resource_id: str, after_id: int, limit: int) -> list[Attempt]:
+        """Every try at the first records whose id is above `after_id`, each with that id."""
+        past = {"$select": f"{ID_FIELD},*", "$where": f"{ID_FIELD} > {after_id}"}
+        return self._request(resource_id, past | {"$limit": limit, "$order": ID_FIELD})
+
     def _request(self, resource_id: str, query: Mapping[str, object]) -> list[Attempt]:
         url = f"{self.base_url.rstrip('/')}/{quote(resource_id, safe='')}.json?{urlencode(query)}"
         attempts = []
         for pause in PAUSES:
             if pause:
+                status = attempts[-1].http_status
+                logger.warning("Retrying in %d s after status %s from %s", pause, status, url)
                 self.sleep(pause)
             attempts.append(self._attempt(url))
             if not _worth_retrying(attempts[-1]):
@@ -100,6 +147,18 @@ class FeedClient:
         return Attempt(requested_at, elapsed_ms, status, body, records)
 
 
+def as_long(value: object) -> int | None:
+    """A count or an id, quoted or not, as a number. Anything else is None."""
+    return int(value) if re.fullmatch(LONG_NUMBER, str(value)) else None
+
+
+def _text(response: HTTPResponse | HTTPError) -> str:
+    content = response.read()
+    if response.headers.get("Content-Encoding") == "gzip":
+        content = gzip.decompress(content)
+    return content.decode("utf-8", errors="replace")
+
+
 def _open(request: Request, timeout: float) -> HTTPResponse | HTTPError:
     """The response, whatever its status."""
     try:

@@ -4,28 +4,39 @@ Offsets are not a snapshot and every request counts against a rate limit, so the
 once, and all other jobs read the landed responses.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from docketry.runtime import materialise, scratch_path, small_table, union_all
-from docketry.schema import RESPONSE_SCHEMA, Dataset
+from docketry.schema import RESPONSE_SCHEMA, Dataset, struct_of
 from docketry.sources import client as client_module
-from docketry.sources.client import FeedClient, FeedError
+from docketry.sources.client import Attempt, FeedClient, FeedError
 from docketry.sources.monitoring import resource_sizes
-from docketry.sources.pages import PAGE_KEY, RESOURCE_KEY, read_records, with_record_count
+from docketry.sources.pages import (
+    PAGE_KEY,
+    RESOURCE_KEY,
+    UNFINISHED,
+    read_records,
+    with_record_count,
+)
 from docketry.sources.protocol import PAGE_SIZE
 from docketry.storage.table import Table
 
 # The client travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client_module)
 
-PAGES_PER_BLOCK = 10_000
+logger = logging.getLogger(__name__)
+
+FIRST_WAVE_PAGES_PER_CONNECTION = 4
+COUNT_ANSWER = struct_of(record_count=LongType(), count_error=StringType())
 
 # A body can run to many megabytes. Parquet would by default buffer a hundred rows before it first
 # looks at their size, and a reader would later hold a whole row group of them at once.
@@ -36,6 +47,26 @@ SMALL_ROW_GROUPS = {
 }
 
 
+@dataclass(frozen=True)
+class Pacing:
+    """A download lands its pages in waves, so a stop or a lost task costs at most one wave.
+
+    Waves start small and double, up to about `wave_records` records. They limit no download.
+    """
+
+    connections: int = 8
+    wave_records: int = 10_000_000
+
+    def waves(self, resources: DataFrame) -> Iterator[int]:
+        """The pages that each connection may fetch in one wave after another."""
+        page_size = resources.agg(F.max("page_limit")).first()[0] or 1
+        most = max(self.wave_records // (page_size * self.connections), 1)
+        pages = FIRST_WAVE_PAGES_PER_CONNECTION
+        while True:
+            yield (pages := min(pages, most))
+            pages *= 2
+
+
 def resource_table(
     spark: SparkSession, resource_ids: Mapping[str, Sequence[str]], page_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -48,20 +79,32 @@ def resource_table(
     return small_table(spark, rows, _response_fields(*RESOURCE_KEY, "page_limit"))
 
 
-def landing_table(spark: SparkSession, folder: str) -> Table:
+def landing_table(spark: SparkSession, folder: str, schema: StructType = RESPONSE_SCHEMA) -> Table:
     """The responses of one download. Give each new download a folder of its own."""
-    return Table(spark, folder, RESPONSE_SCHEMA, write_options=SMALL_ROW_GROUPS)
+    return Table(spark, folder, schema, write_options=SMALL_ROW_GROUPS)
+
+
+def count_table(landing: Table) -> Table:
+    """What `count_at_source` found when the download was last started."""
+    schema = StructType([*_response_fields(*RESOURCE_KEY, "page_limit"), *COUNT_ANSWER])
+    return Table(landing.spark, f"{landing.path}/_download/counts", schema)
 
 
 def count_at_source(resources: DataFrame, client: FeedClient, connections: int = 8) -> DataFrame:
-    """Add each resource's `record_count`, as the feed reports it, without reading any record."""
+    """Add each resource's `record_count` as the feed reports it, or else a `count_error`."""
+    schema = StructType([*resources.schema, *COUNT_ANSWER])
+    arrow_schema = to_arrow_schema(schema)
+
+    def counted(resource: dict) -> dict:
+        try:
+            return resource | {"record_count": client.count(resource["resource_id"])}
+        except FeedError as error:
+            return resource | {"count_error": str(error)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [client.count(resource) for resource in batch["resource_id"].to_pylist()]
-            yield batch.append_column("record_count", pa.array(counts, pa.int64()))
+            yield pa.RecordBatch.from_pylist([*map(counted, batch.to_pylist())], arrow_schema)
 
-    schema = StructType(list(resources.schema)).add("record_count", "long")
     return resources.repartition(connections, *RESOURCE_KEY).mapInArrow(count, schema)
 
 
@@ -70,20 +113,72 @@ def download(
     client: FeedClient,
     landing: Table,
     fields: Sequence[str] = (),
-    connections: int = 8,
+    pacing: Pacing = Pacing(),
 ) -> None:
     """Fetch the pages that `landing` still lacks, and append every response, good or not.
 
-    `resources` has a `dataset`, a `resource_id` and a `page_limit`. Pages, not resources, are
-    dealt out to `connections` tasks, so one huge resource keeps them all busy. A page that keeps
-    failing does not fail the job: loads refuse the download until another call has fetched it.
+    `resources` has a `dataset`, a `resource_id` and a `page_limit`. The feed's count lets one huge
+    resource be fetched over all connections. It is only a hint: past it, or without it, a resource
+    is followed page by page until a short one. A page that keeps failing does not fail the job.
+    Loads refuse the download until another call has fetched it, and likewise after a stop.
+    """
+    unfinished = Table(landing.spark, f"{landing.path}/{UNFINISHED}", landing.schema)
+    unfinished.replace(resources.withColumns({"response_id": F.lit(-1), "page_offset": F.lit(-1)}))
+    landed = _landed_pages(landing.read())
+    first_id = next_id = next_response_id(landed)
+    sizes = count_table(landing)
+    sizes.replace(count_at_source(_as_first_paged(resources, landed), client, pacing.connections))
+    for (error,) in sizes.read().select("count_error").dropna().toLocalIterator():
+        logger.warning("%s", error)
+
+    def request(page: dict) -> tuple[list[Attempt], dict | None]:
+        offset, limit = page["page_offset"], page["page_limit"]
+        attempts = client.page(page["resource_id"], offset, limit, fields)
+        goes_on = page["is_last"] and len(attempts[-1].records or ()) >= limit
+        return attempts, page | {"page_offset": offset + limit} if goes_on else None
+
+    for reach in pacing.waves(sizes.read()):
+        size = reach * pacing.connections
+        due = _due_pages(sizes.read(), landed, first_id, size)
+        wave = materialise(due.orderBy("page_offset", *RESOURCE_KEY).limit(size))
+        if wave.isEmpty():
+            unfinished.clear()
+            return
+        fresh = _landed_pages(land_wave(wave, request, landing, next_id, reach, pacing.connections))
+        landed, next_id = materialise(landed.union(fresh)), next_response_id(fresh)
+
+
+def land_wave(
+    pages: DataFrame,
+    request: Callable[[dict], tuple[list[Attempt], dict | None]],
+    landing: Table,
+    first_id: int,
+    reach: int,
+    connections: int,
+) -> DataFrame:
+    """Request the pages, append the responses with ids from `first_id` on, and read those back.
+
+    `request` gives a page's tries and any page that follows it, of which `reach` are taken.
     """
-    landed = materialise(with_record_count(landing.read()))
-    first_id = landed.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
-    sizes = materialise(count_at_source(_as_first_paged(resources, landed), client, connections))
-    pages = _still_missing(_planned_pages(sizes), landed)
-    responses = _fetch(pages.repartition(connections, *PAGE_KEY), client, fields)
+    schema = StructType([field for field in landing.schema if field.name != "response_id"])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (row for batch in batches for row in batch.to_pylist()):
+            for _ in range(reach):
+                attempts, following = request(page)
+                rows = [page | attempt._asdict() for attempt in attempts]
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                if not (page := following):
+                    break
+
+    dealt = pages.repartition(connections, *pages.columns).sortWithinPartitions(*pages.columns)
+    responses = dealt.mapInArrow(fetch, schema)
     landing.append(responses.withColumn("response_id", F.monotonically_increasing_id() + first_id))
+    fresh = landing.read().where(F.col("response_id") >= first_id)
+    by_status = dict(fresh.groupBy("http_status").count().collect())
+    logger.info("Landed responses by status: %s", by_status)
+    return fresh
 
 
 def fetch_records(
@@ -109,59 +204,46 @@ def _as_first_paged(resources: DataFrame, landed: DataFrame) -> DataFrame:
     return resumed.select(*RESOURCE_KEY, F.coalesce("used_limit", "page_limit").alias("page_limit"))
 
 
-def _planned_pages(sizes: DataFrame) -> DataFrame:
-    """Each resource's full pages and the short or empty one that ends it.
-
-    They are counted off in blocks, so that no array grows with the resource.
-    """
-    last_page = F.expr("record_count div page_limit")
-    blocks = F.sequence(F.lit(0), last_page, F.lit(PAGES_PER_BLOCK))
-    pages = F.sequence("block", F.least(F.col("block") + PAGES_PER_BLOCK - 1, last_page))
-    return (
-        sizes.withColumn("block", F.explode(blocks))
-        .withColumn("page", F.explode(pages))
-        .select(
-            *RESOURCE_KEY,
-            (F.col("page") * F.col("page_limit")).alias("page_offset"),
-            "page_limit",
-            (F.col("page") == last_page).alias("is_last"),
-        )
-    )
+def _landed_pages(responses: DataFrame) -> DataFrame:
+    counted = with_record_count(responses)
+    return materialise(counted.select(*PAGE_KEY, "page_limit", "response_id", "record_count"))
 
 
-def _still_missing(planned: DataFrame, landed: DataFrame) -> DataFrame:
-    """The pages without a good response: all that failed, and planned ones before a known end."""
-    ends = (
-        landed.where(F.col("record_count") < F.col("page_limit"))
-        .groupBy(*RESOURCE_KEY)
-        .agg(F.min("page_offset").alias("end_offset"))
-    )
-    before_end = F.col("end_offset").isNull() | (F.col("page_offset") < F.col("end_offset"))
-    return (
-        union_all([planned.join(ends, RESOURCE_KEY, "left").where(before_end), landed])
-        .groupBy(*PAGE_KEY, "page_limit")
-        .agg(F.bool_or("is_last").alias("is_last"), F.count("record_count").alias("answers"))
-        .where(F.col("answers") == 0)
-    )
+def next_response_id(landed: DataFrame) -> int:
+    """An id above those of all these responses."""
+    return landed.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
 
 
-def _fetch(pages: DataFrame, client: FeedClient, fields: Sequence[str]) -> DataFrame:
-    """Request each page. A last page that comes back full has grown, and is followed to its end."""
-    schema = _response_fields(*RESPONSE_SCHEMA.names[1:])
-    arrow_schema = to_arrow_schema(schema)
+def _due_pages(sizes: DataFrame, landed: DataFrame, first_id: int, ahead: int) -> DataFrame:
+    """The pages without a good response that this call has not tried, which began at `first_id`.
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (row for batch in batches for row in batch.to_pylist()):
-            limit = page["page_limit"]
-            while True:
-                attempts = client.page(page["resource_id"], page["page_offset"], limit, fields)
-                rows = [page | attempt._asdict() for attempt in attempts]
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                if not page["is_last"] or len(attempts[-1].records or ()) < limit:
-                    break
-                page["page_offset"] += limit
-
-    return pages.sortWithinPartitions(*PAGE_KEY).mapInArrow(fetch, schema)
+    They are those that failed before, and for a resource without a known end up to `ahead` further
+    ones: all that its count promises, or else the next.
+    """
+    offset, limit = F.col("page_offset"), F.col("page_limit")
+    progress = landed.groupBy(*RESOURCE_KEY).agg(
+        F.max(offset + limit).alias("frontier"),
+        F.bool_or(F.col("record_count") < limit).alias("has_ended"),
+    )
+    untried = {"frontier": 0, "has_ended": False}
+    resources = sizes.join(progress, RESOURCE_KEY, "left").fillna(untried)
+    frontier = F.col("frontier")
+    furthest = frontier + (ahead - 1) * limit.cast("long")
+    last = F.least(F.greatest("record_count", frontier), furthest)
+    further = F.explode(F.sequence(frontier, last, limit.cast("long")))
+    failed = (
+        landed.groupBy(*PAGE_KEY)
+        .agg(F.count("record_count").alias("answers"), F.max("response_id").alias("last_try"))
+        .where((F.col("answers") == 0) & (F.col("last_try") < first_id))
+    )
+    due = union_all(
+        [
+            resources.where(~F.col("has_ended")).withColumn("page_offset", further),
+            resources.join(failed, RESOURCE_KEY),
+        ]
+    )
+    is_last = (offset + limit > F.zeroifnull("record_count")) & (offset + limit >= frontier)
+    return due.select(*PAGE_KEY, limit, (is_last & ~F.col("has_ended")).alias("is_last"))
 
 
 def _response_fields(*names: str) -> StructType:

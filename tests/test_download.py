@@ -4,6 +4,7 @@ import gzip
 import io
 import json
 import sys
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -11,17 +12,21 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import cloudpickle
 
+from docketry.cli import main
+from docketry.plans.load import inspect_download
 from docketry.schema import HEADERS
 from docketry.sources.client import TOKEN_VARIABLE, FeedClient, FeedError, http_get
 from docketry.sources.download import (
+    Pacing,
     count_at_source,
+    count_table,
     download,
     fetch_records,
     landing_table,
     resource_table,
 )
 from docketry.sources.monitoring import resource_sizes
-from docketry.sources.pages import read_records
+from docketry.sources.pages import read_records, read_responses
 from tests.tables import bag_of, rows_of
 from tests.test_pages import UNUSABLE, USABLE
 
@@ -42,17 +47,20 @@ class Script:
         return self.answers.pop(0)
 
 
-def serving(sizes, counted=None, denied_offset=None):
+def serving(sizes, counted=None, denied_offset=None, fatal_offset=None):
     """A client of a feed whose resources have `sizes` records, but claim to have `counted`."""
 
     def transport(url, headers, timeout):
         parts = urlsplit(url)
         name, query = parts.path.split("/")[-1].removesuffix(".json"), dict(parse_qsl(parts.query))
         if query.get("$select") == "count(*)":
-            return 200, json.dumps([{"count": str((counted or sizes)[name])}])
+            count = (counted or sizes)[name]
+            return (404, "{}") if count is None else (200, json.dumps([{"count": str(count)}]))
         offset, fields = int(query["$offset"]), query.get("$select", "ben,latitude").split(",")
         if offset == denied_offset:
             return 403, "{}"
+        if offset == fatal_offset:
+            raise RuntimeError("lost task")
         numbers = range(sizes[name])[offset : offset + int(query["$limit"])]
         return 200, json.dumps([dict.fromkeys(fields, f"{name}{n}") for n in numbers])
 
@@ -155,25 +163,25 @@ def test_every_record_lands_once_through_several_tasks(spark, landing):
     counts = count_at_source(resources, serving(sizes))
     assert dict(rows_of(counts, "resource_id", "record_count")) == sizes
 
-    download(resources, serving(sizes), landing, connections=4)
+    download(resources, serving(sizes), landing, pacing=Pacing(connections=4))
     assert landed_records(landing) == once_each(sizes)
-    assert len(landing.read().inputFiles()) == 4
+    assert len({file.split("part-")[1][:5] for file in landing.read().inputFiles()}) == 4
 
 
 def test_a_resource_that_grew_after_it_was_counted_is_read_to_its_end(spark, landing):
     resources = resource_table(spark, {"basic": ["r"]}, page_size=3)
     client = serving({"r": 14}, counted={"r": 4})
-    download(resources, client, landing, fields=["ben"], connections=2)
+    download(resources, client, landing, fields=["ben"], pacing=Pacing(connections=2))
     assert landed_records(landing) == once_each({"r": 14})
     assert bag_of(read_records(landing.read(), HEADERS), "latitude") == {(None,): 14}
 
 
 def test_a_second_call_fetches_only_what_is_missing(spark, landing):
     resources = resource_table(spark, {"basic": ["r"]}, page_size=3)
-    download(resources, serving({"r": 10}, denied_offset=3), landing, connections=2)
+    download(resources, serving({"r": 10}, denied_offset=3), landing, pacing=Pacing(connections=2))
     assert rows_of(resource_sizes(landing.read()), "pages", "unread_pages") == [(4, 1)]
 
-    download(resources, serving({"r": 20}), landing, connections=2)
+    download(resources, serving({"r": 20}), landing, pacing=Pacing(connections=2))
     assert landed_records(landing) == once_each({"r": 10})
     assert len(bag_of(landing.read(), "response_id")) == landing.read().count() == 5
 
@@ -186,10 +194,62 @@ def test_resuming_copes_with_another_page_size_and_a_failure_past_the_end(spark,
     assert rows_of(resource_sizes(landing.read()), "unread_pages") == [(0,)]
 
 
-def test_fetching_gives_all_records_or_none(spark, monkeypatch):
-    monkeypatch.setattr("docketry.sources.download.PAGES_PER_BLOCK", 2)
+def test_fetching_gives_all_records_or_none(spark):
     resources = resource_table(spark, {"basic": ["r"], "services": ["not asked for"]}, page_size=3)
     records = fetch_records(resources, serving({"r": 13}), HEADERS, ["ben"])
     assert bag_of(records, "ben") == once_each({"r": 13})
     with pytest.raises(FeedError, match="all of r"):
         fetch_records(resources, serving({"r": 13}, denied_offset=6), HEADERS)
+
+
+def test_a_resource_is_read_to_its_end_whatever_its_count_says(spark, landing, caplog):
+    sizes = {"denied": 40, "garbled": 4, "inflated": 4, "right": 4}
+    counted = {"denied": None, "garbled": "many", "inflated": 10**17, "right": 4}
+    download(resource_table(spark, {"basic": sizes}, page_size=3), serving(sizes, counted), landing)
+    assert landed_records(landing) == once_each(sizes)
+    failed = count_table(landing).read().dropna(subset="count_error")
+    assert sorted(rows_of(failed, "resource_id")) == [("denied",), ("garbled",)]
+    assert "Cannot count denied: status 404" in caplog.text
+
+
+def test_a_stopped_download_keeps_its_waves_and_loads_only_once_resumed(spark, store, landing):
+    def refusal():
+        return inspect_download(store, read_responses(spark, landing.path), HEADERS).refusal
+
+    resources = resource_table(spark, {"basic": ["r"]}, page_size=1)
+    with pytest.raises(Exception, match="lost task"):
+        download(resources, serving({"r": 100}, fatal_offset=99), landing)
+    assert landing.read().count() == 96 and "without a usable response" in refusal()
+
+    download(resources, serving({"r": 100}, fatal_offset=95), landing)
+    assert landed_records(landing) == once_each({"r": 100})
+    assert landing.read().count() == 101 and refusal() is None
+
+
+def test_retries_are_logged(caplog):
+    Script((429, ""), (200, "[]")).client.page("r", 0, 3)
+    assert "Retrying in 1 s after status 429" in caplog.text
+
+
+def test_one_connection_serves_all_requests_and_is_reset_after_a_failure(monkeypatch):
+    connection = Mock()
+    answer = Mock(status=200, headers={}, read=lambda: b"[]")
+    connection.getresponse.side_effect = [answer, TimeoutError(), answer]
+    connect = Mock(return_value=connection)
+    monkeypatch.setattr("docketry.sources.client.HTTPSConnection", connect)
+    monkeypatch.setattr("docketry.sources.client.getproxies", dict)
+    client = FeedClient(URL, sleep=lambda seconds: None)
+    attempts = client.page("r", 0, 3) + client.page("r", 3, 3)
+    assert [attempt.http_status for attempt in attempts] == [200, None, 200]
+    connect.assert_called_once_with("feed.example", timeout=60)
+    connection.close.assert_called_once()
+
+
+def test_the_command_prints_every_failed_resource(spark, landing, monkeypatch, capsys):
+    sizes = {f"failing-{number}": 4 for number in range(210)} | {"small": 1}
+    arguments = ["download", landing.path, "--url", URL, "--page-size", "3", "--lines", "small"]
+    arguments += ["--headers", *sizes]
+    for denied, status, failures in ((3, 1, 210), (None, 0, 0)):
+        monkeypatch.setattr("docketry.cli.FeedClient", lambda url: serving(sizes, None, denied))
+        assert main(arguments) == status
+        assert capsys.readouterr().out.count("failed: dataset=basic") == failures
