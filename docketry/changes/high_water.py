@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from docketry.changes.upsert import identified_records, newest_per_record
+from docketry.changes.upsert import newest_per_record, require_ids
 from docketry.functions.years import funding_year
+from docketry.operators.joins import relevant_to
 from docketry.operators.ranking import first_per_key
 from docketry.runtime import materialise
 from docketry.schema import Dataset, struct_of
@@ -23,7 +24,7 @@ def append_new_records(store: Store, dataset: Dataset, deliveries: DataFrame) ->
     saved mark are left over from a run that stopped before saving it, and are not added again.
     """
     table, marks = store.raw(dataset), mark_table(store, dataset)
-    stored = identified_records(table)
+    stored = require_ids(table.read(), table)
     if marks.read().isEmpty():
         marks.append(stored.agg(F.max("row_id").alias("mark")))
     mark = F.lit(marks.read().agg(F.max("mark")).first()[0]).cast("long")
@@ -77,15 +78,17 @@ def missed_by_appending(stored: DataFrame, deliveries: DataFrame, dataset: Datas
     content, year = F.struct(*dataset.columns), funding_year()
     batches = materialise(batch_marks(deliveries, stored.agg(F.max("row_id")).scalar()))
     appended = past_the_mark(deliveries, batches).select(*stored.columns)
-    held = first_per_key(stored.unionByName(appended), ["row_id"], [F.col("row_id")])
-    held = held.select("row_id", content.alias("held"), year.alias("held_year"))
+    delivered = relevant_to(deliveries, stored, ["row_id"]).unionByName(appended)
+    held = delivered.select("row_id", content.alias("held")).distinct()
+    years = stored.select("row_id", year.alias("held_year")).distinct()
     merged = newest_per_record(deliveries).select(
         "row_id", content.alias("newest"), year.alias("newest_year")
     )
-    missing = F.count_if(F.col("held").isNull())
+    missing = F.count_if(F.col("newest").isNotNull() & F.col("held").isNull())
     stale = F.count_if(F.col("held") != F.col("newest"))
     return (
-        held.join(merged, "row_id", "full")
+        merged.join(held, "row_id", "left")
+        .join(years, "row_id", "full")
         .groupBy(F.nvl2("newest", "newest_year", "held_year").alias("funding_year"))
         .agg(
             F.count("*").alias("records"),

@@ -1,16 +1,17 @@
 """Keeping a store's models current by recomputing only the applications that changes touch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from docketry.changes.upsert import upsert
+from docketry.changes.upsert import held_versions, upsert
 from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines
-from docketry.operators.joins import join_on, relevant_to
+from docketry.operators.joins import join_on
 from docketry.runtime import in_parallel, union_all
-from docketry.schema import FILING_KEY, HEADERS, LINES, Dataset, struct_of
+from docketry.schema import DATASETS, FILING_KEY, HEADERS, Dataset, struct_of
+from docketry.storage.patched import PatchedTable
 from docketry.storage.store import Store
 
 
@@ -22,35 +23,36 @@ def apply_changes(store: Store, deliveries: Mapping[Dataset, DataFrame]) -> None
     next run finishes the work of one that stopped.
     """
     changes = {store.raw(dataset): rows for dataset, rows in deliveries.items()}
-    touched = union_all(_touched(table.read(), rows) for table, rows in changes.items())
+
+    def look_up(table: PatchedTable) -> DataFrame:
+        return store.keep(f"held_{table.name}", held_versions(table, changes[table]))
+
+    held = dict(zip(changes, in_parallel(store.spark, look_up, changes)))
+    touched = (rows.select("application_number") for rows in (*held.values(), *changes.values()))
     queue = store.table("stale_applications", struct_of(application_number=StringType()))
-    queue.append(touched.distinct())
-    in_parallel(store.spark, lambda table: upsert(table, changes[table]), changes)
+    queue.append(union_all(touched).distinct())
+    in_parallel(store.spark, lambda table: upsert(table, changes[table], held[table]), changes)
     _recompute(store, queue.read())
     queue.clear()
 
 
-def _touched(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The applications that the delivered records belong to, before and after the change."""
-    before = relevant_to(deliveries, stored, ["row_id"])
-    return before.select("application_number").union(deliveries.select("application_number"))
-
-
 def _recompute(store: Store, applications: DataFrame) -> None:
     tables = (store.staged_headers, store.live_headers, store.staged_lines, store.mart)
     staged_headers, live_headers, staged_lines, mart = tables
     built = [table for table in tables if table.is_complete()]
+    if not built:
+        return
     needed = {*FILING_KEY, *(column for table in built for column in table.schema.names)}
 
-    def restaged(dataset: Dataset, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def restaged(dataset: Dataset) -> DataFrame:
         stored = store.raw(dataset).read()
+        stage = stage_headers if dataset is HEADERS else stage_lines
         rows = stage(join_on(stored, applications, how="left_semi", null_safe=applications.columns))
         return store.keep(f"restaged_{dataset.name}", rows.drop(*set(rows.columns) - needed))
 
-    headers = restaged(HEADERS, stage_headers)
+    datasets = DATASETS if staged_lines in built or mart in built else [HEADERS]
+    headers, *lines = in_parallel(store.spark, restaged, datasets)
     fresh = {staged_headers: headers, live_headers: headers}
-    if staged_lines in built or mart in built:
-        fresh[staged_lines] = restaged(LINES, stage_lines)
-    if mart in built:
-        fresh[mart] = build_mart(headers, fresh[staged_lines])
+    if lines:
+        fresh |= {staged_lines: lines[0], mart: build_mart(headers, lines[0])}
     in_parallel(store.spark, lambda table: table.patch(fresh[table], applications), built)

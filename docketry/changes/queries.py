@@ -9,7 +9,7 @@ from docketry.changes import screening
 from docketry.changes.high_water import append_new_records, missed_by_appending
 from docketry.changes.history import history_table, record_history, with_header_as_of
 from docketry.changes.maintenance import apply_changes
-from docketry.changes.snapshots import snapshot_totals, write_snapshots
+from docketry.changes.snapshots import add_snapshots, snapshot_totals
 from docketry.changes.upsert import newest_per_record, upsert, with_action
 from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines, staged_headers_of
@@ -104,7 +104,7 @@ def header_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a snapshot of the staged headers per batch, and show how each year's totals moved."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    write_snapshots(store, extract.records(HEADERS), extract.deliveries(HEADERS))
+    add_snapshots(store, extract.records(HEADERS), extract.deliveries(HEADERS))
     return snapshot_totals(store)
 
 

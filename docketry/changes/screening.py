@@ -47,14 +47,17 @@ def apply_year_floor(
     deliveries: DataFrame,
     year_floor: int | None = DEFAULT_YEAR_FLOOR,
 ) -> DataFrame:
-    """Write what the accepted batches pass on to the accepted table, and return all verdicts."""
+    """Write what the accepted batches pass on to the passed table, and return all verdicts.
+
+    Every batch replaces what an earlier run wrote for it, even if it now passes nothing.
+    """
     verdicts = materialise(judge_batches(deliveries, year_floor))
     refused = verdicts.where(~F.col("accepted")).select("batch_id", "offending_year")
     for batch_id, year in refused.collect():
         logger.warning("Refused batch %d of %s for the year %r", batch_id, dataset.name, year)
     kept = deliveries.where(years.reaches_floor(year_floor))
     passed = kept.join(verdicts.where("accepted"), "batch_id", "left_semi")
-    accepted_table(store, dataset).replace_partitions(passed)
+    passed_table(store, dataset).restate_partitions(verdicts, passed)
     return verdicts
 
 
@@ -72,13 +75,24 @@ def quarantine(store: Store, dataset: Dataset, deliveries: DataFrame) -> None:
 
     `deliveries` must hold whole batches. Each replaces what an earlier run wrote for it.
     """
+    accepted = without_rejects(store, dataset, deliveries)
+    accepted_table(store, dataset).restate_partitions(deliveries, accepted)
+
+
+def without_rejects(store: Store, dataset: Dataset, deliveries: DataFrame) -> DataFrame:
+    """The deliveries with usable keys, after writing the others to the dead letters."""
     judged = deliveries.withColumns({"dataset": F.lit(dataset.name), "reason": rejection_reason()})
-    accepted_table(store, dataset).replace_partitions(judged.where(F.col("reason").isNull()))
-    dead_letter_table(store).replace_partitions(judged.where(F.col("reason").isNotNull()))
+    dead_letter_table(store).restate_partitions(judged, judged.where(F.col("reason").isNotNull()))
+    return deliveries.where(rejection_reason().isNull())
+
+
+def passed_table(store: Store, dataset: Dataset) -> Table:
+    """The dataset's deliveries that the year floor has passed on."""
+    return store.table(f"passed_{dataset.change_log}", dataset.delivery_schema, "batch_id")
 
 
 def accepted_table(store: Store, dataset: Dataset) -> Table:
-    """The dataset's deliveries that got through screening."""
+    """The dataset's deliveries that got through quarantine."""
     return store.table(f"accepted_{dataset.change_log}", dataset.delivery_schema, "batch_id")
 
 

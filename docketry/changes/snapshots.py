@@ -1,50 +1,68 @@
 """Snapshots of the staged headers after every batch of deliveries.
 
-Most headers never change, so a copy per batch would be almost all repetition. Each winning
-header is stored once with the span of batches in which it wins, and a snapshot is a filter.
+Most headers never change, so a copy per batch would be almost all repetition. A batch stores only
+the records that it brought, and a turn for each application that it touched, which names that
+application's header from then on. A snapshot is each application's last turn so far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from docketry.changes.upsert import NEWEST_FIRST
+from docketry.functions.years import funding_year
 from docketry.models.staging import header_preference, with_integer_year
-from docketry.operators.joins import lookup_join
+from docketry.operators.joins import join_on, lookup_join, relevant_to
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.runtime import materialise, union_all
-from docketry.schema import CURRENT, HEADER_COLUMNS, as_staged, struct_of
-from docketry.storage.store import Store, read_built
+from docketry.schema import CURRENT, FILING_KEY, HEADER_COLUMNS, HEADERS, as_staged, struct_of
+from docketry.storage.store import Store
 from docketry.storage.table import Table
 
 
-def write_snapshots(store: Store, stored: DataFrame, deliveries: DataFrame) -> None:
-    """Store one snapshot per batch. None depends on later batches, so a rerun alters none."""
-    batches = _batch_table(store)
-    batches.replace(deliveries.select("batch_id").distinct())
-    since = F.coalesce("batch_id", batches.read().agg(F.min("batch_id")).scalar())
-    entries = first_per_key(
-        union_all([stored, deliveries]).withColumn("since", since),
-        ["row_id", "since"],
-        ordering(*NEWEST_FIRST),
-    )
-    spans = _winning_spans(materialise(_record_states(entries)))
-    _span_table(store).replace(with_integer_year(entries.join(spans, ["row_id", "since"])))
+def add_snapshots(store: Store, stored: DataFrame, deliveries: DataFrame) -> None:
+    """Store a snapshot for each batch of `deliveries` that has none yet, and alter no other.
+
+    Batches must be whole and come in order. The first call starts from the `stored` headers, and
+    later ones ignore them. Batches are listed last, so a call that stops is simply repeated.
+    """
+    batches, entries = _batch_table(store), _entry_table(store)
+    known = _batch_ids(batches.read())
+    new = _batch_ids(deliveries) - known
+    if not new:
+        return
+    if known and min(new) < max(known):
+        raise ValueError(f"Batch {min(new)} would alter the snapshot of batch {max(known)}.")
+
+    fresh = deliveries.where(F.col("batch_id").isin(list(new)))
+    arrivals = fresh if known else union_all([stored, fresh])
+    arrivals = arrivals.withColumn("since", F.coalesce("batch_id", F.lit(min(new))))
+    newest = first_per_key(arrivals, ["row_id", "since"], ordering(*NEWEST_FIRST))
+    entries.replace_partitions(newest)
+
+    history = entries.read().where(entries.within(known | new))
+    if known:
+        history = _with_rivals(history.where(entries.within(new)), history)
+    turns = _turns(materialise(_record_states(history)))
+    _turn_table(store).replace_partitions(turns.where(F.col("from_batch") >= min(new)))
+    batches.append(fresh.select("batch_id").distinct().coalesce(1))
 
 
 def read_snapshot(store: Store, batch_id: int) -> DataFrame:
     """The staged headers as they stood after a batch, each with its `row_id`."""
-    spans = read_built(_span_table(store))
-    return spans.where(_within(F.lit(batch_id), "from_batch", "until_batch")).select(
-        "row_id", *HEADER_COLUMNS
-    )
+    if batch_id not in _batch_ids(_batch_table(store).read()):
+        raise KeyError(f"There is no snapshot of batch {batch_id}.")
+    winners = _spans(store).where(_within(F.lit(batch_id), "from_batch", "until_batch"))
+    entries = _entry_table(store).read().where(F.col("since") <= batch_id)
+    headers = entries.join(winners, ["row_id", "since"], "left_semi")
+    return with_integer_year(headers).select("row_id", *HEADER_COLUMNS)
 
 
 def snapshot_totals(store: Store) -> DataFrame:
     """Per snapshot and year: its headers, the current ones, and those that its batch brought."""
     spans = (
-        read_built(_span_table(store))
-        .groupBy("funding_year", "from_batch", "until_batch", F.col("batch_id").alias("origin"))
+        _spans(store)
+        .groupBy("funding_year", "from_batch", "until_batch", "origin")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("form_version") == CURRENT).alias("current"),
@@ -64,6 +82,13 @@ def snapshot_totals(store: Store) -> DataFrame:
     )
 
 
+def _with_rivals(changed: DataFrame, entries: DataFrame) -> DataFrame:
+    """All entries of the records that ever shared an application with a changed record."""
+    applications = relevant_to(changed, entries, ["row_id"]).select("application_number").distinct()
+    rivals = join_on(entries, applications, how="left_semi", null_safe=applications.columns)
+    return relevant_to(rivals, entries, ["row_id"])
+
+
 def _record_states(entries: DataFrame) -> DataFrame:
     """The entries that were the newest when they came, each `until` the next such one.
 
@@ -73,20 +98,33 @@ def _record_states(entries: DataFrame) -> DataFrame:
     age = F.struct("updated_at", "delivery_id")
     newest = entries.withColumn("is_newest", age == F.max(age).over(by_batch)).where("is_newest")
     until = F.lead("since").over(by_batch).alias("until")
-    return newest.select("row_id", "application_number", "form_version", "since", until)
+    year, origin = funding_year().alias("funding_year"), F.col("batch_id").alias("origin")
+    header = "application_number", "form_version", year, origin
+    return newest.select("row_id", *header, "since", until)
 
 
-def _winning_spans(states: DataFrame) -> DataFrame:
-    """Each application's winner, chosen anew at every batch in which one of its records changes."""
-    turns = F.explode(F.array_compact(F.array("since", "until"))).alias("from_batch")
-    by_turn = Window.partitionBy("application_number").orderBy("from_batch")
-    spans = states.select("application_number", turns).distinct()
-    spans = spans.withColumn("until_batch", F.lead("from_batch").over(by_turn))
-    rivals = lookup_join(states, spans, null_safe=["application_number"]).where(
+def _turns(states: DataFrame) -> DataFrame:
+    """Each application's winner, if any, at every batch in which one of its records changes."""
+    changes = F.explode(F.array_compact(F.array("since", "until"))).alias("from_batch")
+    turns = states.select("application_number", changes).distinct()
+    rivals = lookup_join(states, turns, null_safe=["application_number"]).where(
         _within(F.col("from_batch"), "since", "until")
     )
-    winners = first_per_key(rivals, ["application_number", "from_batch"], header_preference(rivals))
-    return winners.select("row_id", "since", "from_batch", "until_batch")
+    winners = first_per_key(rivals, turns.columns, header_preference(rivals))
+    return join_on(turns, winners, how="left", null_safe=turns.columns)
+
+
+def _spans(store: Store) -> DataFrame:
+    """The turns that name a header, each until its application's next turn."""
+    table = _turn_table(store)
+    turns = table.read().where(table.within(_batch_ids(_batch_table(store).read())))
+    in_order = Window.partitionBy("application_number").orderBy("from_batch")
+    following = F.lead("from_batch").over(in_order)
+    return turns.withColumn("until_batch", following).where(F.col("row_id").isNotNull())
+
+
+def _batch_ids(rows: DataFrame) -> set[int]:
+    return {batch_id for (batch_id,) in rows.select("batch_id").distinct().collect()}
 
 
 def _within(batch: Column, start: str, end: str) -> Column:
@@ -97,7 +135,12 @@ def _batch_table(store: Store) -> Table:
     return store.table("snapshot_batches", struct_of(batch_id=LongType()))
 
 
-def _span_table(store: Store) -> Table:
-    ids = dict.fromkeys(["from_batch", "until_batch", "batch_id", "row_id"], LongType())
-    schema = struct_of(**ids, **as_staged(HEADER_COLUMNS))
-    return store.table("header_snapshots", schema, "from_batch")
+def _entry_table(store: Store) -> Table:
+    schema = StructType([*HEADERS.delivery_schema, *struct_of(since=LongType())])
+    return store.table("snapshot_records", schema, "since")
+
+
+def _turn_table(store: Store) -> Table:
+    ids = dict.fromkeys(["from_batch", "row_id", "since", "origin"], LongType())
+    schema = struct_of(**ids, **as_staged([*FILING_KEY, "form_version"]))
+    return store.table("snapshot_turns", schema, "from_batch")

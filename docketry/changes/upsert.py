@@ -7,13 +7,20 @@ on how deliveries are batched, ordered or replayed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import relevant_to
+from docketry.operators.joins import join_on, relevant_to
 from docketry.operators.ranking import first_per_key, ordering
+from docketry.runtime import materialise
 from docketry.schema import Dataset
 from docketry.storage.patched import PatchedTable
 
 # A record that no delivery has touched has null in both, and loses to any delivery.
 NEWEST_FIRST = ("-updated_at", "-delivery_id")
+# Of two such records from a download with ids, that of the greater resource counts as newer.
+VERSION = ("updated_at", "delivery_id", "resource_id")
+
+
+class MissingIdError(ValueError):
+    """A table that is to take changes by id has records without one."""
 
 
 def newest_per_record(rows: DataFrame) -> DataFrame:
@@ -21,25 +28,42 @@ def newest_per_record(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["row_id"], ordering(*NEWEST_FIRST))
 
 
-def identified_records(table: PatchedTable) -> DataFrame:
-    """The rows of a raw table, after making sure that each has an id.
+def require_ids(records: DataFrame, table: PatchedTable) -> DataFrame:
+    """Some rows of a raw table, after making sure that each has an id.
 
-    Downloads carry no ids, so a delivery of a downloaded record would be stored as a second one.
+    A download by offset carries no ids, so a change to one of its records would add a second one.
     """
-    records = table.read()
-    if records.where(F.col("row_id").isNull()).count():
-        raise ValueError(f"{table.path} has records without a row_id and cannot take changes.")
+    if not records.where(F.col("row_id").isNull()).isEmpty():
+        raise MissingIdError(f"{table.path} has records without a row_id and cannot take changes.")
     return records
 
 
-def upsert(table: PatchedTable, deliveries: DataFrame) -> None:
-    """Patch in each record's newest delivery, unless the table has that or something newer."""
-    version = F.struct("updated_at", "delivery_id")
-    delivered_before = identified_records(table).where(F.col("updated_at").isNotNull())
-    held = delivered_before.select("row_id", version.alias("held"))
-    held = relevant_to(deliveries, held, ["row_id"])
-    compared = newest_per_record(deliveries).join(held, "row_id", "left")
-    table.patch(compared.where(F.col("held").isNull() | (version > F.col("held"))))
+def held_versions(table: PatchedTable, changes: DataFrame) -> DataFrame:
+    """Where the table holds the changed records and in which version, and any row without an id.
+
+    It is the only read of the table that a merge needs, and takes just a few narrow columns.
+    """
+    ids = changes.select(F.explode(F.array("row_id", F.lit(None))).alias("row_id")).distinct()
+    stored = table.read().select("row_id", "application_number", table.partition, *VERSION)
+    return join_on(stored, ids, how="left_semi", null_safe=["row_id"])
+
+
+def upsert(table: PatchedTable, changes: DataFrame, held: DataFrame | None = None) -> None:
+    """Patch in each record's newest version, unless the table has that or something newer.
+
+    `held` is the stored result of `held_versions`, if the caller has it already.
+    """
+    newest = first_per_key(changes.to(table.schema), ["row_id"], [*map(F.desc, VERSION)])
+    if not table.exists():
+        table.replace(newest)
+        return
+    held = require_ids(materialise(held_versions(table, changes)) if held is None else held, table)
+    version, place = F.struct(*VERSION), F.col(table.partition)
+    before = held.groupBy("row_id").agg(F.max(version).alias("held"), F.max(place).alias("held_in"))
+    winners = newest.join(before, "row_id", "left")
+    winners = winners.where(F.col("held").isNull() | (version > F.col("held")))
+    replaced = winners.where(F.col("held").isNotNull())
+    table.patch(winners, replaced.select("row_id", F.col("held_in").alias(table.partition)))
 
 
 def with_action(changes: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:

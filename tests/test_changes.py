@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from docketry.changes import screening
 from docketry.changes.high_water import append_new_records
 from docketry.changes.maintenance import apply_changes
-from docketry.changes.snapshots import read_snapshot, write_snapshots
+from docketry.changes.snapshots import add_snapshots, read_snapshot, snapshot_totals
 from docketry.changes.upsert import upsert
 from docketry.models.build import build_models
 from docketry.schema import DATASETS, HEADERS, LINES
 from docketry.sources.extract import Extract
 from docketry.statements import expand, statement
-from docketry.storage.store import store_from
+from docketry.storage.store import Store, store_from
 from tests.stops import Stopped, stop_after
 from tests.tables import (
     assert_same_table,
@@ -43,10 +43,20 @@ def test_a_malformed_year_refuses_only_its_own_batch(spark, store):
         (1, True, None),
         (2, False, "20x4"),
     ]
-    assert rows_of(screening.accepted_table(store, LINES).read(), "row_id") == [(1,)]
+    assert rows_of(screening.passed_table(store, LINES).read(), "row_id") == [(1,)]
 
     screening.apply_year_floor(store, LINES, log, year_floor=None)
-    assert screening.accepted_table(store, LINES).read().count() == 5
+    assert screening.passed_table(store, LINES).read().count() == 5
+
+    screening.apply_year_floor(store, LINES, log)
+    screening.quarantine(store, LINES, log)
+    assert rows_of(screening.passed_table(store, LINES).read(), "row_id") == [(1,)]
+
+
+def test_a_corrected_batch_leaves_no_dead_letter_behind(spark, store):
+    for year in ("20x4", 2024):
+        screening.quarantine(store, LINES, line_deliveries(spark, [(1, year)], [(2, "")]))
+    assert rows_of(screening.dead_letter_table(store).read(), "row_id") == [(2,)]
 
 
 def test_quarantine_keeps_every_delivery_whole_and_once(spark, store, awkward):
@@ -97,7 +107,7 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward):
     assert_same_table(merged.toArrow(), run_sql(awkward, statement("merged_lines")))
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 5, 6, 8])
+@pytest.mark.parametrize("writes", [3, 4, 5, 7, 8, 10])
 def test_maintained_models_equal_a_rebuild_after_a_stop(spark, store, writes):
     headers = [filing("A", 2025), filing("A", 2026, "Current")]
     headers += [filing("B", 2024), filing("C", 2024)]
@@ -131,7 +141,7 @@ def test_maintained_models_equal_a_rebuild_after_a_stop(spark, store, writes):
 
 def test_a_snapshot_reads_back_as_the_staged_headers_of_its_batch(spark, store, awkward):
     extract = Extract(spark, awkward)
-    write_snapshots(store, extract.records(HEADERS), extract.deliveries(HEADERS))
+    add_snapshots(store, extract.records(HEADERS), extract.deliveries(HEADERS))
     expected = expand("""
         WITH so_far AS (FROM basic_changes WHERE batch_id <= 3),
             merged AS (WITH basic_changes AS (FROM so_far) FROM {{upsert_headers}})
@@ -139,3 +149,22 @@ def test_a_snapshot_reads_back_as_the_staged_headers_of_its_batch(spark, store,
         FROM (WITH raw_basic AS (FROM merged) FROM {{staged_headers}})
     """)
     assert_same_table(read_snapshot(store, 3).toArrow(), run_sql(awkward, expected))
+
+
+def test_a_later_batch_adds_a_snapshot_and_alters_none(spark, store, tmp_path, awkward):
+    extract, at_once = Extract(spark, awkward), Store(spark, str(tmp_path / "at-once"))
+    stored, log = extract.records(HEADERS), extract.deliveries(HEADERS)
+    add_snapshots(at_once, stored, log)
+
+    add_snapshots(store, stored, log.where("batch_id = 1"))
+    with stop_after(2, store), pytest.raises(Stopped):
+        add_snapshots(store, stored, log)
+    for batches in ("batch_id = 3", "batch_id <= 5", "batch_id = 7"):
+        add_snapshots(store, stored, log.where(batches))
+    assert bag_of(snapshot_totals(store)) == bag_of(snapshot_totals(at_once))
+    for batch in (1, 7):
+        assert bag_of(read_snapshot(store, batch)) == bag_of(read_snapshot(at_once, batch))
+    with pytest.raises(KeyError):
+        read_snapshot(store, 2)
+    with pytest.raises(ValueError, match="would alter"):
+        add_snapshots(store, stored, log.withColumn("batch_id", F.lit(2)))
