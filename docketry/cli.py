@@ -1,4 +1,4 @@
-"""The command line: download, refresh, check and report. A failure ends with status 1."""
+"""The command line: download, refresh, update, check and report. A failure ends with status 1."""
 
 import argparse
 import logging
@@ -7,23 +7,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.changes.upsert import MissingIdError
 from docketry.models.staging import MalformedYearError
-from docketry.plans.refresh import refresh
+from docketry.plans.incremental import fetch_past_marks, refresh_incrementally, unfinished_resources
+from docketry.plans.refresh import RefreshResult, refresh
 from docketry.quality.gate import GateResult, run_gate
 from docketry.reports.standing import all_reports
 from docketry.runtime import materialise
 from docketry.schema import DEFAULT_YEAR_FLOOR, HEADERS, LINES
 from docketry.sources.client import FeedClient
-from docketry.sources.download import download, landing_table, resource_table
+from docketry.sources.download import Pacing, download, landing_table, resource_table
 from docketry.sources.monitoring import resource_sizes
-from docketry.sources.pages import read_responses
+from docketry.sources.pages import RESOURCE_KEY, read_responses
 from docketry.sources.protocol import PAGE_SIZE
 from docketry.storage.store import MissingTableError, Store
 
 logger = logging.getLogger("docketry")
 
-SHOWN_ROWS = 200
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("docketry").config("spark.ui.enabled", False).getOrCreate()
     try:
         return 0 if options.run(spark, options) else 1
-    except (MissingTableError, MalformedYearError) as error:
+    except (MissingTableError, MalformedYearError, MissingIdError) as error:
         logger.error("%s", error)
         return 1
 
@@ -43,14 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     on_store = argparse.ArgumentParser(add_help=False)
     on_store.add_argument("store", help="the folder that holds the tables")
-
-    command = commands.add_parser("download", help="fetch both datasets, or resume doing so")
+    on_feed = argparse.ArgumentParser(add_help=False)
+    on_feed.add_argument("--url", required=True, help="the address under which resources lie")
+    on_feed.add_argument("--headers", nargs="+", required=True, metavar="RESOURCE")
+    on_feed.add_argument("--lines", nargs="+", required=True, metavar="RESOURCE")
+    on_feed.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    on_feed.add_argument("--connections", type=int, default=Pacing.connections)
+
+    command = commands.add_parser("download", parents=[on_feed], help="fetch all, or resume that")
     command.add_argument("landing", help="the folder for this download's responses")
-    command.add_argument("--url", required=True, help="the address under which resources lie")
-    command.add_argument("--headers", nargs="+", required=True, metavar="RESOURCE")
-    command.add_argument("--lines", nargs="+", required=True, metavar="RESOURCE")
-    command.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    command.add_argument("--connections", type=int, default=8)
     command.set_defaults(run=_download)
 
     command = commands.add_parser("refresh", parents=[on_store], help="load, model, check, report")
@@ -60,6 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="stop at a malformed stored year")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser(
+        "update", parents=[on_store, on_feed], help="fetch new ids, merge changes, check, report"
+    )
+    command.add_argument("--year-floor", type=int, default=DEFAULT_YEAR_FLOOR, help="0 for none")
+    command.add_argument("--header-changes", metavar="PATH", help="deliveries of edited headers")
+    command.add_argument("--line-changes", metavar="PATH", help="deliveries of edited lines")
+    command.set_defaults(run=_update)
+
     command = commands.add_parser("check", parents=[on_store], help="run the quality gate")
     command.set_defaults(run=_check)
 
@@ -69,22 +78,32 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _download(spark: SparkSession, options: argparse.Namespace) -> bool:
-    ids = {HEADERS.name: options.headers, LINES.name: options.lines}
-    resources = resource_table(spark, ids, options.page_size)
-    landing = landing_table(spark, options.landing)
-    download(resources, FeedClient(options.url), landing, connections=options.connections)
+    landing, pacing = landing_table(spark, options.landing), Pacing(options.connections)
+    download(_resources(spark, options), FeedClient(options.url), landing, pacing=pacing)
     sizes = materialise(resource_sizes(landing.read()))
-    _show({"resources": sizes})
-    return sizes.where(F.col("unread_pages") > 0).isEmpty()
+    sums = (F.sum(name).alias(name) for name in ("pages", "unread_pages", "record_count"))
+    _show({"totals": sizes.groupBy("dataset").agg(F.count("*").alias("resources"), *sums)})
+    return not _show_failures(sizes.where(F.col("unread_pages") > 0))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     store, responses = Store(spark, options.store), read_responses(spark, options.landing)
     result = refresh(store, responses, options.year_floor, options.keep_new_keys, options.strict)
-    if result.gate:
-        _show_gate(result.gate)
-    _show(result.reports)
-    return result.succeeded
+    return _show_result(result)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> bool:
+    store, pacing = Store(spark, options.store), Pacing(options.connections)
+    paths = {HEADERS: options.header_changes, LINES: options.line_changes}
+    deliveries = {
+        dataset: spark.read.schema(dataset.delivery_schema).parquet(path)
+        for dataset, path in paths.items()
+        if path
+    }
+    responses = fetch_past_marks(store, _resources(spark, options), FeedClient(options.url), pacing)
+    result = refresh_incrementally(store, responses, deliveries, options.year_floor)
+    _show_failures(unfinished_resources(store))
+    return _show_result(result)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -98,6 +117,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _resources(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    ids = {HEADERS.name: options.headers, LINES.name: options.lines}
+    return resource_table(spark, ids, options.page_size)
+
+
+def _show_failures(resources: DataFrame) -> int:
+    """Print every one of these resources, however many there are, and count them."""
+    count = 0
+    for count, row in enumerate(resources.orderBy(*RESOURCE_KEY).toLocalIterator(), 1):
+        print("failed:", *(f"{name}={value}" for name, value in row.asDict().items()))
+    return count
+
+
+def _show_result(result: RefreshResult) -> bool:
+    if result.gate:
+        _show_gate(result.gate)
+    _show(result.reports)
+    return result.succeeded
+
+
 def _show_gate(gate: GateResult) -> None:
     _show({"quality_gate": gate.checks.drop("position"), "versions": gate.versions})
 
@@ -105,4 +144,5 @@ def _show_gate(gate: GateResult) -> None:
 def _show(tables: Mapping[str, DataFrame]) -> None:
     for name, rows in tables.items():
         print(name)
-        rows.show(SHOWN_ROWS, truncate=False)
+        rows = rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+        rows.show(rows.count(), truncate=False)

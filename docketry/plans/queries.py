@@ -1,10 +1,13 @@
 """Loads and refreshes from the download in an extract folder, each into a new scratch store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docketry.plans.incremental import append_past_marks, refresh_incrementally, run_table
 from docketry.plans.load import audit_table, filled_columns, inspect_download, load
 from docketry.plans.reconcile import backfill_headers, reload_changes
 from docketry.plans.refresh import refresh
+from docketry.runtime import materialise, union_all
 from docketry.schema import DATASETS, HEADERS, LINES, Dataset
 from docketry.sources.extract import Extract
 from docketry.storage.store import Store, scratch_store, store_from
@@ -21,6 +24,26 @@ def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(store_from(extract, *DATASETS), extract.responses()).cells()
 
 
+def download_past_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each run's records past the saved marks, and give what it did for every resource."""
+    responses, store = Extract(spark, data_dir).id_responses(), scratch_store(spark)
+    for runs in _first_run_and_rest(responses):
+        append_past_marks(store, runs)
+    return run_table(store).read()
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the first download, then again with all later fetches and changes."""
+    extract, store = Extract(spark, data_dir), scratch_store(spark)
+    first_run, later_runs = _first_run_and_rest(extract.id_responses())
+    deliveries = {dataset: extract.deliveries(dataset) for dataset in DATASETS}
+    cells = {
+        "first": materialise(refresh_incrementally(store, first_run).cells()),
+        "last": refresh_incrementally(store, later_runs, deliveries).cells(),
+    }
+    return union_all(rows.select(F.lit(run).alias("run"), "*") for run, rows in cells.items())
+
+
 def load_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw headers after the downloaded years have replaced the stored ones."""
     store = _reloaded(Extract(spark, data_dir), HEADERS)
@@ -46,7 +69,7 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the headers below the year floor, and list the filings amended since their load."""
     extract = Extract(spark, data_dir)
-    return backfill_headers(store_from(extract, HEADERS), extract.responses())
+    return backfill_headers(store_from(extract, HEADERS), extract.responses(), allow_partial=True)
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +78,13 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_changes(extract.records(LINES), extract.responses(), LINES)
 
 
+def _first_run_and_rest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    run, first = F.col("run_number"), responses.agg(F.min("run_number")).first()[0]
+    return responses.where(run == first), responses.where(run > first)
+
+
 def _reloaded(extract: Extract, *datasets: Dataset, keep_new_keys: bool = False) -> Store:
     store, responses = store_from(extract, *datasets), extract.responses()
-    downloads = [inspect_download(responses, dataset) for dataset in datasets]
-    load(store, *downloads, keep_new_keys=keep_new_keys)
+    for dataset in datasets:
+        load(store, inspect_download(store, responses, dataset, keep_new_keys=keep_new_keys))
     return store

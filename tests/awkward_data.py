@@ -63,7 +63,7 @@ ODD_PLACES = [(None, "1"), ("0", "0.0"), ("0", "5"), ("91", "0"), ("NaN", "1"),
 
 
 def tables(seed):
-    """The five tables as lists of rows."""
+    """The tables as lists of rows."""
     chance = random.Random(seed)
     headers = _stored(chance, _header, 220)
     lines = _stored(chance, _line, 600)
@@ -74,6 +74,7 @@ def tables(seed):
         "service_changes": _deliveries(chance, _line, lines, 300),
         "feed_pages": _download(chance, "basic", _header, headers)
         + _download(chance, "services", _line, lines),
+        "id_pages": _fetches(chance, "basic", _header) + _fetches(chance, "services", _line),
     }
 
 
@@ -146,6 +147,26 @@ def _download(chance, dataset, make, stored):
     return responses
 
 
+def _fetches(chance, dataset, make):
+    """Runs past a mark, in which ids repeat or are damaged, and pages fail or are not recorded."""
+    responses = []
+    for resource in ("a", "B"):
+        mark = 0
+        for run in (2, 3, 5, 6, 9):
+            for size in [5] * chance.randrange(6) + [chance.randrange(5)]:
+                ids = [mark + chance.randrange(-1, 9) for _ in range(size)]
+                sent = [chance.choice([n, *[str(n)] * 9, None, "", f" {n}", "1e3"]) for n in ids]
+                page = [_sent(chance, make(chance)) | {":id": id} for id in sent]
+                failure = chance.choice([None] * 20 + [[], [(403, "{}")], [(500, "{}")] * 5])
+                for status, body in _tries(chance, page) if failure is None else failure:
+                    row = response(body, dataset, limit=5, status=status, resource=resource)
+                    responses.append(row | {"run_number": run, "after_id": mark})
+                if failure is not None:
+                    break
+                mark = max([mark, *(int(id) for id in sent if str(id).isdigit())])
+    return responses
+
+
 def _tries(chance, page):
     """Perhaps some failures, then a good answer, then perhaps a second one that has shifted."""
     good = json.dumps(page[0] if len(page) == 1 else page, indent=chance.choice([None, 1]))

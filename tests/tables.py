@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketry.runtime import small_table
-from docketry.schema import HEADERS, LINES, RESPONSE_SCHEMA
+from docketry.schema import HEADERS, ID_RESPONSE_SCHEMA, LINES, RESPONSE_SCHEMA
 
 SCHEMAS = {
     "raw_basic": HEADERS.record_schema,
@@ -23,6 +23,7 @@ SCHEMAS = {
     "basic_changes": HEADERS.delivery_schema,
     "service_changes": LINES.delivery_schema,
     "feed_pages": RESPONSE_SCHEMA,
+    "id_pages": ID_RESPONSE_SCHEMA,
 }
 START = datetime(2026, 7, 5, tzinfo=UTC)
 
@@ -74,7 +75,7 @@ def local(spark, ddl, rows):
 
 
 def write_extract(folder, **tables):
-    """Write all five tables, leaving empty those that are not given."""
+    """Write all tables, leaving empty those that are not given."""
     for name, schema in SCHEMAS.items():
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(rows, folder / f"{name}.parquet")
