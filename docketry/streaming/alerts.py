@@ -7,13 +7,14 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from docketry.functions.dates import MICROS_PER_HOUR, floor_div
 from docketry.models.staging import with_integer_year
-from docketry.models.versions import versions_seen
 from docketry.operators.joins import lookup_join, relevant_to
 from docketry.runtime import union_all
-from docketry.schema import CURRENT, FILING_KEY, ORIGINAL, struct_of
+from docketry.schema import CURRENT, FILING_KEY, ORIGINAL, as_staged, struct_of
 from docketry.storage.store import Store
 from docketry.streaming.batches import BatchLog, start_job
 
+VERSION_KEY = [*FILING_KEY, "form_version"]
+
 
 class OrphanAlerts:
     """Keeps `open_alerts`: the lines of unknown applications that have no header close in time.
@@ -39,6 +40,7 @@ class OrphanAlerts:
             application_number=StringType(),
             updated_at=TimestampType(),
             batch_id=LongType(),
+            moment=LongType(),
         )
         self.open_alerts = store.table("orphan_alerts", schema, "batch_id")
 
@@ -46,7 +48,8 @@ class OrphanAlerts:
         self, headers: DataFrame, lines: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow the streams of header and line deliveries, under one checkpoint."""
-        columns = self.open_alerts.schema.names
+        # Parquet keeps statistics on numbers, and none on Spark's default form of timestamps.
+        columns = [*self.open_alerts.schema.names[:-1], F.unix_micros("updated_at").alias("moment")]
         both = headers.select(*columns, F.lit(True).alias("is_header")).unionByName(
             lines.select(*columns, F.lit(False).alias("is_header"))
         )
@@ -58,11 +61,27 @@ class OrphanAlerts:
         lines = deliveries.where(~F.col("is_header"))
         known = relevant_to(lines, self._known, ["application_number"])
         unknown = lookup_join(lines, known, ["application_number"], "left_anti")
-        opened = self._join_cover(unknown, self._cover.read(), "left_anti")
-        closed = self._join_cover(self.open_alerts.read(), self._cover.of(number), "left_semi")
+        unknown = self._store.keep("unknown_lines", unknown)
+        opened = self._join_cover(unknown, self._cover_near(unknown), "left_anti")
+        new_cover = self._cover.of(number)
+        closed = self._join_cover(self._alerts_near(new_cover), new_cover, "left_semi")
         decided = union_all([opened.withColumn("is_open", F.lit(True)), closed])
         decided = self._store.keep("decided_alerts", decided)
-        self.open_alerts.replace_rows(decided.select("delivery_id"), decided.where("is_open"))
+        keys = decided.select("delivery_id", "batch_id")
+        self.open_alerts.replace_rows(keys, decided.where("is_open"))
+
+    def _cover_near(self, lines: DataFrame) -> DataFrame:
+        """The stored cover of these lines' applications. Other periods are skipped in the scan."""
+        period = floor_div(F.col("moment"), self._reach).alias("period")
+        wanted = lines.select(F.col("application_number").alias("covered"), period)
+        first, last = wanted.agg(F.min("period"), F.max("period")).first()
+        cover = self._cover.read().where(F.col("period").between(first, last))
+        return relevant_to(wanted, cover, wanted.columns)
+
+    def _alerts_near(self, cover: DataFrame) -> DataFrame:
+        """The open alerts of the time that `cover` spans. Others are skipped in the scan."""
+        start, end = cover.agg(F.min("start"), F.max("end")).first()
+        return self.open_alerts.read().where(F.col("moment").between(start, end))
 
     def _cover_of(self, headers: DataFrame) -> DataFrame:
         """The spans of time that headers cover, listed under each period that they reach.
@@ -70,7 +89,7 @@ class OrphanAlerts:
         A period is as long as a header's reach, so all of an application's headers in one period
         cover one unbroken span, and a line meets three spans however many headers there are.
         """
-        moment, own_period = F.unix_micros("updated_at"), F.col("own_period")
+        moment, own_period = F.col("moment"), F.col("own_period")
         spans = headers.groupBy(
             F.col("application_number").alias("covered"),
             floor_div(moment, self._reach).alias("own_period"),
@@ -78,7 +97,7 @@ class OrphanAlerts:
         return spans.withColumn("period", F.explode(F.sequence(own_period - 1, own_period + 1)))
 
     def _join_cover(self, lines: DataFrame, cover: DataFrame, how: str) -> DataFrame:
-        moment = F.unix_micros("updated_at")
+        moment = F.col("moment")
         covers = [
             F.col("application_number") == F.col("covered"),
             floor_div(moment, self._reach) == F.col("period"),
@@ -90,12 +109,13 @@ class OrphanAlerts:
 class AmendmentAlerts:
     """Appends a filing to `alerts` once, when the stream first shows that it has both versions.
 
-    The stream's state is the first delivery of each version of a filing.
+    The versions seen so far are kept in a table, and the stream has no state of its own.
     """
 
     def __init__(self, store: Store, raw_headers: DataFrame):
         self._store = store
-        self._stored_versions = store.keep("stored_versions", versions_seen(raw_headers))
+        stored = _versioned(raw_headers).select(*VERSION_KEY).distinct()
+        self._stored_versions = store.keep("stored_versions", stored)
         schema = struct_of(
             application_number=StringType(),
             funding_year=IntegerType(),
@@ -105,35 +125,32 @@ class AmendmentAlerts:
             completing_version=StringType(),
         )
         self.alerts = BatchLog(store, "amendment_alerts", schema)
+        self._sightings = BatchLog(store, "version_sightings", struct_of(**as_staged(VERSION_KEY)))
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of header deliveries that arrive in the order of their ids."""
-        version = F.col("form_version")
-        delivery = F.struct(
-            "delivery_id", "batch_id", "updated_at", version.alias("completing_version")
-        )
-        firsts = (
-            with_integer_year(deliveries.where(version.isin(ORIGINAL, CURRENT)))
-            .dropna(subset=FILING_KEY)
-            .groupBy(*FILING_KEY)
-            .agg(
-                F.min(F.when(version == ORIGINAL, delivery)).alias("first_original"),
-                F.min(F.when(version == CURRENT, delivery)).alias("first_current"),
-            )
-        )
-        return start_job(self._store, "amendment_alerts", firsts, self.handle, every)
+        return start_job(self._store, "amendment_alerts", deliveries, self.handle, every)
 
-    def handle(self, firsts: DataFrame, number: int) -> None:
-        """Announce those of the filings in a micro-batch that have just become amended."""
-        had_original, had_current = F.col("has_original"), F.col("has_current")
-        original, current = F.col("first_original"), F.col("first_current")
-        completing = F.greatest(F.when(~had_original, original), F.when(~had_current, current))
+    def handle(self, deliveries: DataFrame, number: int) -> None:
+        """Note the versions that a micro-batch shows first, and announce what they complete."""
+        version = F.col("form_version").alias("completing_version")
+        delivery = F.struct("delivery_id", "batch_id", "updated_at", version)
+        firsts = _versioned(deliveries).groupBy(*VERSION_KEY).agg(F.min(delivery).alias("first"))
         firsts = self._store.keep("first_deliveries", firsts)
-        amended = (
-            firsts.join(relevant_to(firsts, self._stored_versions, FILING_KEY), FILING_KEY, "left")
-            .fillna(False)
-            .where((had_original | original.isNotNull()) & (had_current | current.isNotNull()))
-            .where(~F.col("amended"))
-            .select(*FILING_KEY, F.inline(F.array(completing)))
+        history = self._stored_versions.unionByName(self._sightings.before(number))
+        seen = self._store.keep("versions_seen", relevant_to(firsts, history, FILING_KEY))
+        new = firsts.join(seen, VERSION_KEY, "left_anti")
+        completed = (
+            union_all([new, seen])
+            .groupBy(*FILING_KEY)
+            .agg(F.count("*").alias("versions"), F.max("first").alias("completing"))
+            .where("versions = 2 AND completing IS NOT NULL")
         )
-        self.alerts.write(amended.join(self.alerts.before(number), FILING_KEY, "left_anti"), number)
+        self.alerts.write(completed.select(*FILING_KEY, "completing.*"), number)
+        self._sightings.write(new, number)
+
+
+def _versioned(headers: DataFrame) -> DataFrame:
+    """The original and current headers that name a filing."""
+    known = headers.where(F.col("form_version").isin(ORIGINAL, CURRENT))
+    return with_integer_year(known).dropna(subset=FILING_KEY)

@@ -12,11 +12,17 @@ from docketry.storage.store import Store
 from docketry.storage.table import Table
 
 MICRO_BATCH = "micro_batch"
+BATCH_BYTES = 1 << 30
 
 
-def read_landing(landing: Table) -> DataFrame:
-    """The files that arrive in a landing table, as a stream with the table's declared schema."""
-    return landing.spark.readStream.schema(landing.schema).parquet(landing.path)
+def read_landing(landing: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files that arrive in a landing table, as a stream with the table's declared schema.
+
+    A micro-batch takes the oldest files up to `batch_bytes`, and at least one. The rest of a
+    backlog waits for the next. `Table.append_in_order` lands rows for jobs that need their order.
+    """
+    reader = landing.spark.readStream.schema(landing.schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(landing.path)
 
 
 def start_job(

@@ -70,7 +70,7 @@ def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, store = Extract(spark, data_dir), scratch_store(spark)
     job = OrphanAlerts(store, extract.records(HEADERS))
     _replay(store, job.start, "batch_id", extract.deliveries(HEADERS), extract.deliveries(LINES))
-    return job.open_alerts.read().drop("batch_id")
+    return job.open_alerts.read().drop("batch_id", "moment")
 
 
 def stream_amendment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,5 @@ def _replay(
     landings = {store.table(f"landing/{n}", log.schema): log for n, log in enumerate(logs)}
     for instalment in instalments(union_all(log.select(order) for log in logs), order):
         for landing, log in landings.items():
-            landing.append(log.where(instalment))
+            landing.append_in_order(log.where(instalment), order)
         start(*map(read_landing, landings)).awaitTermination()

@@ -14,12 +14,21 @@ from docketry.streaming.pages import PageIngest
 from tests.catalogue import QUERIES, assert_matches_statement
 from tests.stops import Stopped, stop_after
 from tests.tables import SCHEMAS, bag_of, delivery, filing, frame, response, rows_of
+from tests.test_pages import NUMBERS
 
 NEED_ORDER = ("stream_page_ingest", "stream_amendment_alerts")
+TWO_FILES_PER_WRITE = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_a_repeated_batch_and_other_batching_change_nothing(spark, awkward, monkeypatch, name):
+def test_a_repeated_batch_and_one_file_per_batch_change_nothing(
+    spark, settings, awkward, monkeypatch, name
+):
+    settings(TWO_FILES_PER_WRITE)
+
     def replay_with_a_failure(store, start, order, *logs):
         job, handle = start.__self__, start.__self__.handle
 
@@ -28,17 +37,19 @@ def test_a_repeated_batch_and_other_batching_change_nothing(spark, awkward, monk
             raise Stopped
 
         landings = {store.table(f"landing/{n}", log.schema): log for n, log in enumerate(logs)}
-        parts = instalments(logs[0], order, 3)
+        parts = instalments(logs[0], order)
         for index, part in enumerate(parts if name in NEED_ORDER else reversed(parts)):
             for landing, log in landings.items():
-                landing.append(log.where(part))
-            streams = [read_landing(landing) for landing in landings]
+                landing.append_in_order(log.where(part), order)
+            streams = [read_landing(landing, batch_bytes=1) for landing in landings]
             if index == 1:
                 job.handle = handle_and_stop
                 with pytest.raises(StreamingQueryException, match="Stopped"):
                     start(*streams).awaitTermination()
                 job.handle = handle
-            start(*streams).awaitTermination()
+            (query := start(*streams)).awaitTermination()
+        assert query.lastProgress.batchId >= 2
+        assert name == "stream_daily_activity" or not query.lastProgress.stateOperators
 
     monkeypatch.setattr(queries, "_replay", replay_with_a_failure)
     assert_matches_statement(spark, awkward, name)
@@ -60,6 +71,13 @@ def test_page_ingest_sets_aside_what_it_cannot_use(spark, store):
     assert yearless[:2] == ("no_year", 2) and json.loads(yearless[2]) == page[2]
 
 
+def test_page_ingest_stores_numbers_as_they_were_sent(spark, store):
+    body = "[" + ",".join(f'{{"funding_year":2025,"quantity":{sent}}}' for sent in NUMBERS) + "]"
+    job = PageIngest(store)
+    job.handle(frame(spark, "feed_pages", [response(body, "services")]), 0)
+    assert bag_of(job.lines.read(), "quantity") == {(kept,): 1 for kept in NUMBERS.values()}
+
+
 def test_an_alert_closes_when_a_header_within_a_day_arrives_late(spark, store):
     job = OrphanAlerts(store, frame(spark, "raw_basic", []))
     logs = ("basic_changes", "service_changes")
