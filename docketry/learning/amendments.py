@@ -13,19 +13,18 @@ from docketry.models.versions import headers_of_version, versions_seen
 from docketry.runtime import materialise, scratch_path
 from docketry.schema import FILING_KEY, ORIGINAL
 
-# Features are hashed, so the model has this size whatever text turns up in them.
-HASHED_FEATURES = 2**12
 REGULARISATION = 0.002
 
 # The score when there is nothing to learn from.
 NO_EVIDENCE = 0.5
 
 
-def score_latest_year(raw_headers: DataFrame) -> DataFrame:
+def score_latest_year(raw_headers: DataFrame, slots: int = 2**12) -> DataFrame:
     """Fit a logistic regression to all earlier years, and give the latest year's `probability`.
 
     Filings with equal features and outcome are merged into one weighted example beforehand, so
-    the fit's many passes read a small table, however many filings there are.
+    the fit's many passes read a small table, however many filings there are. Feature values are
+    hashed into `slots` weights, so the model has that size whatever text turns up in them.
     """
     features = _features()
     examples = materialise(
@@ -43,9 +42,7 @@ def score_latest_year(raw_headers: DataFrame) -> DataFrame:
     if rate in (None, 0, 1):
         probability = F.lit(NO_EVIDENCE if rate is None else rate)
     else:
-        hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-        )
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
         scored = _fit(hasher.transform(training)).transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*FILING_KEY, "amended", probability.alias("probability"))

@@ -18,7 +18,6 @@ from docketry.runtime import materialise
 from docketry.schema import FILING_KEY
 
 PEERS = ["applicant_type", "size_band"]
-MIN_PEERS = 50
 VERSION_KEY = [*FILING_KEY, "form_version"]
 
 # Each trait with the least spread that its peers are taken to have, so that a small difference
@@ -34,7 +33,7 @@ NORMAL_IQR = 1.349
 NORMAL_P99 = 2.576
 
 
-def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def unusual_filings(headers: DataFrame, lines: DataFrame, prior_peers: float = 10) -> DataFrame:
     """One row per staged header, with a `<trait>_z` per trait and a `score` that combines them.
 
     - size: its number of lines, counting only those of its own version
@@ -45,25 +44,31 @@ def unusual_filings(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     A trait that cannot be measured counts as 0. `main_reason` names the trait that contributes
     most, and `review_rank` is 1 for the highest score.
+
+    A group's norms are blended with those of all filings, which count as `prior_peers` members, so
+    that a small group is steadied and a large one stands alone. `peers` is the group's size.
     """
-    standardised = materialise(_standardised(materialise(_with_traits(headers, lines))))
-    return _with_rank(_with_score(standardised))
+    filings = materialise(_with_traits(headers, lines))
+    return _with_rank(_with_score(materialise(_standardised(filings, prior_peers))))
 
 
-def _standardised(filings: DataFrame) -> DataFrame:
-    """Each trait as a z-score among the filing's peers, or among all if it has too few."""
+def _standardised(filings: DataFrame, prior_peers: float) -> DataFrame:
+    """Each trait as a z-score among the filing's peers."""
     quartiles = F.struct(*(F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(t) for t in TRAITS))
-    groups = filings.groupBy(*PEERS).agg(F.count("*").alias("peers"), quartiles.alias("norms"))
-    large_groups = materialise(groups.where(F.col("peers") >= MIN_PEERS))
+    measured = F.struct(*(F.count(trait).alias(trait) for trait in TRAITS))
+    groups = filings.groupBy(*PEERS).agg(
+        F.count("*").alias("peers"), measured.alias("measured"), quartiles.alias("norms")
+    )
     return (
-        join_on(filings, large_groups, how="left", null_safe=PEERS)
-        .withColumn("norms", F.coalesce("norms", filings.agg(quartiles).scalar()))
+        join_on(filings, materialise(groups), null_safe=PEERS)
+        .withColumn("overall", filings.agg(quartiles).scalar())
         .select(
             *FILING_KEY,
             "billed_entity_name",
             "applicant_type",
+            "peers",
             "line_items",
-            *(_robust_z(trait).alias(f"{trait}_z") for trait in TRAITS),
+            *(_robust_z(trait, prior_peers).alias(f"{trait}_z") for trait in TRAITS),
         )
     )
 
@@ -131,8 +136,10 @@ def _quantity(lines: DataFrame) -> DataFrame:
     return compared.groupBy(*VERSION_KEY).agg(F.max(distance).alias("quantity"))
 
 
-def _robust_z(trait: str) -> Column:
-    q1, median, q3 = (F.col("norms")[trait][index] for index in range(3))
+def _robust_z(trait: str, prior_peers: float) -> Column:
+    own, overall, measured = (F.col(name)[trait] for name in ("norms", "overall", "measured"))
+    trust = F.try_divide(measured, measured + prior_peers)
+    q1, median, q3 = (trust * own[index] + (1 - trust) * overall[index] for index in range(3))
     z = (F.col(trait) - median) / F.greatest((q3 - q1) / NORMAL_IQR, F.lit(TRAITS[trait]))
     return F.greatest(z, F.lit(0.0)) if trait in ONE_SIDED else F.zeroifnull(z)
 

@@ -1,20 +1,15 @@
 """Segmenting billed entities by the mix of functions that they request."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.ratios import sum_where
 from docketry.models.mart import matched_line_counts
 from docketry.operators.joins import lookup_join, with_total
-from docketry.operators.ranking import ordering
+from docketry.operators.running import OrderedGroups, sum_before
 from docketry.runtime import in_parallel, materialise
-
-# This many of the most requested functions get an axis each. Any others share `SPARE_AXES`, so
-# that stray text cannot widen the model. Reported distances always use the whole profile.
-OWN_AXES = 200
-SPARE_AXES = 56
+from docketry.schema import struct_of
 
 STARTS = 3
 
@@ -33,27 +28,34 @@ def segment_entities(headers: DataFrame, lines: DataFrame, k: int = 5) -> DataFr
 
 
 def _assign(profiles: DataFrame, k: int) -> DataFrame:
-    weights = profiles.groupBy("function").agg(F.sum("share").alias("weight"))
-    ranked = weights.orderBy(ordering("-weight", "function"))
-    leaders = [row.function for row in ranked.take(OWN_AXES)]
-    if not leaders:
+    """Fit on sparse vectors in which every function has an axis of its own."""
+    functions = profiles.select("function", F.hash("function").alias("draw")).distinct()
+    functions = materialise(functions)
+    size = functions.count()
+    if not size:
         return profiles.select("ben", F.lit(0).alias("segment"))
-
-    axes = len(leaders) + (SPARE_AXES if len(leaders) == OWN_AXES else 0)
-    own_axis = F.nullifzero(F.array_position(F.lit(leaders), F.col("function")))
-    axis = F.coalesce(own_axis, OWN_AXES + 1 + F.pmod(F.hash("function"), F.lit(SPARE_AXES)))
-    shares = [sum_where(F.col("axis") == index + 1, F.col("share")) for index in range(axes)]
-    features = array_to_vector(F.array(*shares)).alias("features")
-    vectors = materialise(profiles.withColumn("axis", axis).groupBy("ben").agg(features))
+    in_turn = OrderedGroups.sized_for(functions, [], "draw")
+    axes = in_turn.accumulate(functions, ["function"], axis=sum_before(F.lit(1))).fillna(0)
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    vectors = lookup_join(profiles, axes, ["function"]).groupBy("ben")
+    vectors = materialise(vectors.agg(_sparse_vector(size, entries).alias("features")))
     return _best_fit(vectors, k).transform(vectors).select("ben", "segment")
 
 
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function that makes one, but it reads a vector from its stored form."""
+    fields = {"type": 0, "size": size, "indices": entries["axis"], "values": entries["share"]}
+    stored = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, struct_of(vector=VectorUDT()))["vector"]
+
+
 def _best_fit(vectors: DataFrame, k: int) -> KMeansModel:
     """The tightest of several fits, as any single start can end in a poor local optimum."""
 
     def fit(seed: int) -> KMeansModel:
         # The default block solver fails when there are fewer than k distinct profiles.
-        kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=1e-3)
+        kmeans = KMeans(k=k, seed=seed, solver="row", maxIter=100, tol=1e-4)
         return kmeans.setPredictionCol("segment").fit(vectors)
 
     models = in_parallel(vectors.sparkSession, fit, range(STARTS))

@@ -13,25 +13,23 @@ from docketry.runtime import in_parallel, materialise
 
 FEATURES = ("function", "unit", "service_category")
 
-# From most to least specific: the features, and the lines that their commonest type must have.
-BACK_OFF = (
-    (("function", "unit", "service_category"), 20),
-    (("function", "unit"), 1),
-    (("function",), 1),
-)
 
+def predict_types(training: DataFrame, lines: DataFrame, min_lines: int = 20) -> DataFrame:
+    """Add `predicted_type` to `lines`. It is null only if `training` has no rows.
 
-def predict_types(training: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `predicted_type` to `lines`. It is null only if `training` has no rows."""
+    All `FEATURES` together decide where their commonest type has `min_lines` training lines.
+    Elsewhere the last features are dropped in turn, and a single line is enough.
+    """
+    back_off = ((FEATURES, min_lines), (FEATURES[:2], 1), (FEATURES[:1], 1))
     counts = materialise(training.groupBy(*FEATURES, "service_type").count())
     overall = counts.groupBy("service_type").agg(F.sum("count").alias("lines"))
     fallback = overall.orderBy(ordering("-lines", "service_type")).select("service_type").limit(1)
 
     tables = in_parallel(
-        counts.sparkSession, lambda level: materialise(_commonest_type(counts, *level)), BACK_OFF
+        counts.sparkSession, lambda level: materialise(_commonest_type(counts, *level)), back_off
     )
     guesses = []
-    for (features, _), table in zip(BACK_OFF, tables):
+    for (features, _), table in zip(back_off, tables):
         guesses.append(f"guess_from_{len(features)}")
         table = table.withColumnRenamed("guess", guesses[-1])
         lines = join_on(lines, table, how="left", null_safe=features)

@@ -118,8 +118,7 @@ def test_segments_are_tight_and_their_distances_exact(spark, request, data):
     assert (result.distance**2).sum() <= 1.1 * (distances(by_leader) ** 2).sum()
 
 
-def test_segments_with_few_profiles_and_more_functions_than_axes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("docketry.learning.segments.OWN_AXES", 1)
+def test_segments_with_few_profiles(spark, tmp_path):
     wishes = {"a": "Switch", "b": "Switch", "c": "Cable"}
     folder = write_extract(
         tmp_path,
@@ -130,6 +129,30 @@ def test_segments_with_few_profiles_and_more_functions_than_axes(spark, tmp_path
     assert a == b != c and a[1] == c[1] == 0
 
 
+def test_segments_tell_apart_groups_among_many_functions(spark, tmp_path):
+    chance, entities = random.Random(4), range(500)
+    wishes = [[300 * (n % 5) + f for f in chance.sample(range(300), 60)] for n in entities]
+    headers = [filing(str(n), 2025, ben=f"{n:03}") for n in entities]
+    lines = [filing(str(n), 2025, function=str(f)) for n in entities for f in wishes[n]]
+    folder = write_extract(tmp_path, raw_basic=numbered(headers), raw_services=numbered(lines))
+    found = queries.segment_entities(spark, folder).orderBy("ben")
+    segments = np.array(rows_of(found, "segment")).ravel()
+    profiles = np.array([np.bincount(wished, minlength=1_500) / 60 for wished in wishes])
+    means = np.array([profiles[segments == segment].mean(axis=0) for segment in range(5)])
+    nearest = np.linalg.norm(profiles[:, None] - means, axis=2).argmin(axis=1)
+    assert np.mean(nearest == segments) >= 0.99
+
+
+def test_a_small_group_is_judged_by_its_own_norms(spark, tmp_path):
+    groups = [("School", 300, 2), ("Consortium", 49, 40), ("District", 50, 40)]
+    filed = [(f"{kind} {n}", kind, size) for kind, count, size in groups for n in range(count)]
+    headers = [filing(name, 2025, applicant_type=kind) for name, kind, _ in filed]
+    lines = [filing(name, 2025) for name, _, size in filed for _ in range(size)]
+    folder = write_extract(tmp_path, raw_basic=numbered(headers), raw_services=numbered(lines))
+    sizes = dict(rows_of(queries.unusual_filings(spark, folder), "peers", "size_z"))
+    assert sizes[49] == pytest.approx(sizes[50], abs=0.05) and sizes[49] < 1
+
+
 def test_planted_oddities_come_first_and_for_the_right_reason(spark, tmp_path, tiny_tasks):
     chance, headers, lines = random.Random(9), [], []
 
