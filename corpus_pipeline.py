@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, each writing a Parquet table to the shared folder that the next one reads."""
+    """Apply all stages. Each writes a Parquet table to the shared folder for the next to read."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
