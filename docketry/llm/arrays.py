@@ -45,7 +45,7 @@ def located_matches(text: Column, pattern: str) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(matches) > 0, running_sums(steps)).otherwise(F.array())
-        return F.zip_with(matches, ends, lambda m, end: F.struct(m.alias("match"), end.alias("end")))
+        return F.arrays_zip(matches.alias("match"), ends.alias("end"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

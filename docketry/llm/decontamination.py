@@ -58,7 +58,9 @@ class Matching:
         return item_words * (1 + math.ceil(self.scoring.match / self.scoring.gap))
 
 
-def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_copies(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row per passage and item that it copies. `benchmark` has `item_id` and `text`.
 
     Gives `doc_id`, `item_id`, the alignment's `score`, its `similarity` as a share of the item's
@@ -186,7 +188,7 @@ def _passages(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFra
 def _seed_filter(items: DataFrame, bits: int) -> np.ndarray:
     """A bitmap of `2 ** bits` cells in 64-bit words, in which every seed's cell is set."""
     places = items.select(F.explode("seeds")).select(F.shiftrightunsigned("col", 64 - bits))
-    masks = places.toDF("cell").selectExpr("cell DIV 64 AS word", "shiftleft(1L, cell % 64) AS mask")
+    masks = places.toDF("bit").selectExpr("bit DIV 64 AS word", "shiftleft(1L, bit % 64) AS mask")
     used = masks.groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
     bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[used["word"].to_numpy()] = used["mask"].to_numpy()

@@ -17,7 +17,7 @@ from docketry.llm.frames import map_chunks
 from docketry.llm.order_minhash import OrderMinHash, labelled
 from docketry.llm.ragged import Ragged
 from docketry.operators.joins import lookup_join
-from docketry.runtime import materialise
+from docketry.runtime import materialise, union_all
 
 LINK_SCHEMA = "source long, target long"
 POSTING_CHUNK_BYTES = 1 << 20
@@ -71,7 +71,7 @@ def join_components(texts: DataFrame, similarity: EditSimilarity) -> DataFrame:
     outsiders = members.where("component != largest")
     asking = outsiders.select("*", own("rows").alias("row"), every("columns").alias("column"))
     asked = members.select("*", every("rows").alias("row"), own("columns").alias("column"))
-    tiles = asking.withColumn("asks", F.lit(True)).unionByName(asked.withColumn("asks", F.lit(False)))
+    tiles = union_all([asking.withColumn("asks", F.lit(True)), asked]).fillna({"asks": False})
     return tiles.groupBy("area", "row", "column").applyInArrow(
         lambda tile: _link_tile(tile, similarity), LINK_SCHEMA
     )
@@ -95,7 +95,8 @@ def _rare_shingle_edges(texts: DataFrame, similarity: EditSimilarity) -> DataFra
 
     schema = "shingle long, holders array<struct<node:long,required:long>>"
     posted = map_chunks(texts.select("node", "text"), postings, schema, POSTING_CHUNK_BYTES)
-    shared = posted.groupBy("shingle").agg(F.sum(F.size("holders")).alias("texts")).where("texts > 1")
+    frequencies = posted.groupBy("shingle").agg(F.sum(F.size("holders")).alias("texts"))
+    shared = frequencies.where("texts > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     rare = materialise(
         posted.join(shared, "shingle")

@@ -47,7 +47,7 @@ class Calibration:
 
     @classmethod
     def fitted(cls, logits: np.ndarray, ngrams: np.ndarray, targets: np.ndarray) -> "Calibration":
-        """The one of least cross-entropy. Smoothed targets keep a small set from false certainty."""
+        """The one of least cross-entropy. Smoothed targets keep a small set from certainty."""
         doubt = 1 / (len(targets) + 2)
         wanted = np.eye(logits.shape[1])[targets] * (1 - doubt) + doubt / logits.shape[1]
 

@@ -1,5 +1,7 @@
 """The notices that the licence scan recognises unless it is given others."""
 
+from itertools import product
+
 # SPDX identifiers, and the names by which notices refer to those licences.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
@@ -93,11 +95,11 @@ HEADERS = {
 
 
 def standard_notices() -> list[tuple[str, str]]:
-    """Pairs of a licence and a text that declares it. A header's first paragraph counts alone too."""
+    """Pairs of a licence and a text that declares it, such as a header or its first paragraph."""
     notices = set()
     for licence, names in NAMES.items():
         mentions = licence, *(f"the {name}" for name in names)
-        notices |= {(licence, f"{opening} {mention}") for opening in OPENINGS for mention in mentions}
+        notices |= {(licence, " ".join(words)) for words in product(OPENINGS, mentions)}
         notices |= {(licence, name) for name in names}
         notices.add((licence, f"SPDX-License-Identifier: {licence}"))
     for licence, (title, version) in GNU_LICENCES.items():

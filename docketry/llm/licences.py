@@ -17,7 +17,7 @@ from docketry.operators.joins import lookup_join
 from docketry.runtime import materialise
 
 # File names such as LICENSE, LICENCE.md, LICENSE-MIT and COPYING.LESSER.
-LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|copyright)([-_][a-z0-9.-]+)?(\.(txt|md|rst|lesser))?$"
+LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]+)?(\.(txt|md|rst|lesser))?$"
 # The templates are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARS = 16 << 20
 TERM_LENGTHS = (1, 2)
@@ -56,14 +56,16 @@ class _Templates:
         for first in range(0, len(hopeful), PASSAGES_PER_STEP):
             rows = hopeful[first : first + PASSAGES_PER_STEP]
             ranges = vectors.bounds[rows], vectors.sizes[rows]
-            products = self._products(*(Ragged.gather(v, *ranges) for v in (vectors.values, weights)))
+            terms, own = (Ragged.gather(values, *ranges) for values in (vectors.values, weights))
+            products = self._products(terms, own)
             nearest[rows], cosines[rows] = products.argmax(axis=1), products.max(axis=1)
         return nearest, cosines * (cosines >= min_cosine)
 
     def _products(self, terms: Ragged, weights: Ragged) -> np.ndarray:
         starts = np.searchsorted(self.terms, terms.values)
         sizes = np.searchsorted(self.terms, terms.values, "right") - starts
-        holders, theirs = (Ragged.gather(v, starts, sizes).values for v in (self.holders, self.weights))
+        holders = Ragged.gather(self.holders, starts, sizes).values
+        theirs = Ragged.gather(self.weights, starts, sizes).values
         products = np.zeros((len(terms), len(self.licences)))
         places = np.repeat(terms.owners, sizes) * len(self.licences) + holders
         np.add.at(products.ravel(), places, np.repeat(weights.values, sizes) * theirs)

@@ -82,7 +82,8 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: EditSimilarity) -
     texts = texts.withColumnRenamed("doc_id", "node")
     wanted = members.select("node").distinct()
     candidates = materialise(likely_among(texts, members, "node").join(wanted, "node", "left_semi"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "size")).alias("lead"))
+    most_central = F.max(F.struct("central", "node", "size"))
+    leaders = members.groupBy("bucket").agg(most_central.alias("lead"))
     followers = materialise(lookup_join(members, leaders, ["bucket"]).where("node != lead.node"))
     links = materialise(_align_with_leaders(followers, candidates, similarity))
     linked = components(links)
@@ -127,4 +128,5 @@ def _align_with_leaders(
 
 def _with_component(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """A node without links is its own component."""
-    return rows.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = rows.join(linked, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))

@@ -34,14 +34,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: their counts by kind, their spans and a digest of the known ones."""
+    """Every document's secrets: counts by kind, all spans, and a digest of those of known form."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     known = F.filter("spans", lambda span: span["kind"] != RANDOM)
     return find_secrets(read_documents(spark, data_dir)).select(
@@ -80,7 +81,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that differ only in the case of A to Z. The newest id stays."""
+    """The groups of texts that differ at most in the case of A to Z. The largest id stays."""
     digest = F.sha2(lower_ascii(text_or_empty()), 256)
     docs = read_documents(spark, data_dir).withColumn("text_sha256", digest)
     marked = mark_exact_duplicates(docs, lower_ascii, keep="largest")

@@ -29,7 +29,7 @@ class SpanShape:
 
 @dataclass(frozen=True)
 class _Sentences:
-    """The sentences of a chunk of texts. Those of text `i` are `firsts[i]` up to `firsts[i + 1]`."""
+    """A chunk's sentences and their `offsets` in their texts. Text `i` begins at `firsts[i]`."""
 
     words: Ragged
     firsts: np.ndarray
@@ -89,7 +89,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
         .agg(F.collect_list(F.array("start", "end")).alias("cuts"))
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), version)
-    schema = "doc_id long, text string, removed_chars long, removed array<struct<start:int,end:int>>"
+    ranges = "array<struct<start:int,end:int>>"
+    schema = f"doc_id long, text string, removed_chars long, removed {ranges}"
     return map_chunks(rows.join(materialise(cuts), ["doc_id", "version"], "left"), _cut, schema)
 
 

@@ -82,7 +82,8 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     part, draw = spare_names(rows, "part", "draw")
     parts = math.ceil(PARTS_PER_TASK * shuffle_width(rows.sparkSession) / len(layout))
     placed = place(rows, layout, key).drop("slot")
-    mixed = placed.withColumn(draw, F.xxhash64("doc_id")).withColumn(part, F.pmod(draw, F.lit(parts)))
+    drawn = F.xxhash64("doc_id")
+    mixed = placed.withColumns({draw: drawn, part: F.pmod(drawn, F.lit(parts))})
     numbered = with_running_total(mixed, "slot", F.lit(1), part, [draw, "doc_id"], ["shard"])
     return numbered.drop(part, draw)
 

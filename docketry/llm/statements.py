@@ -4,7 +4,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 EXACT_DEDUP_SQL = f"""
 WITH folded AS (
-    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS content
+    SELECT doc_id,
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS content
     FROM documents
 )
 SELECT doc_id,

@@ -93,7 +93,8 @@ def draw_sample(examples: DataFrame, docs: DataFrame, training: Training) -> Sam
     counted = dict(sorted({(row.label, row.total) for row in rows}))
     labels = list(counted)
     targets = np.array([labels.index(row.label) for row in rows], np.int64)
-    return Sample([texts[row.doc_id] for row in rows], targets, labels, np.array([*counted.values()]))
+    in_order = [texts[row.doc_id] for row in rows]
+    return Sample(in_order, targets, labels, np.array([*counted.values()]))
 
 
 def bags_of(texts: Sequence[str], features: Features, bits: int) -> list[Bag]:
@@ -129,7 +130,9 @@ def fit(bags: Sequence[Bag], targets: np.ndarray, labels: int, training: Trainin
     return SubwordModel(np.ascontiguousarray(embeddings.T), output, bias)
 
 
-def averages(tables: Sequence[np.ndarray], kinds: Iterable[Ragged]) -> tuple[np.ndarray, np.ndarray]:
+def averages(
+    tables: Sequence[np.ndarray], kinds: Iterable[Ragged]
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's mean of every table over its n-grams' buckets, and its number of n-grams."""
     bits = len(tables[0]).bit_length() - 1
     totals, counts = 0, 0

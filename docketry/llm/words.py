@@ -21,7 +21,7 @@ CASED_PLANES_END = 0x20000
 SENTENCE_ENDS = ".!?…"
 UNCONDITIONAL_ENDS = "\n\r。！？"
 CLOSERS = "\"')]”’»"
-SPACES = " \t "
+SPACES = " \t\xa0"
 
 
 @cache

@@ -30,7 +30,7 @@ def language_model(spark):
 
 def test_held_out_languages_are_recognised(spark, sample):
     found, rows = by_id(language_id(spark, sample)), table_rows(sample)
-    assert all(found[row["doc_id"]]["held_out"] == (remainder(row["doc_id"], 5) == 0) for row in rows)
+    assert all(own["held_out"] == (remainder(key, 5) == 0) for key, own in found.items())
     held_out = [(found[row["doc_id"]], row) for row in rows if found[row["doc_id"]]["held_out"]]
     assert mean(own["lang_pred"] == row["lang"] for own, row in held_out) >= 0.99
     assert mean(own["rejected"] for own, _ in held_out) <= 0.01
@@ -51,7 +51,8 @@ def test_odd_texts_get_a_language_or_a_rejection(spark, language_model):
     rows = [(0, None), (1, ""), (2, "12 -- ²"), (3, "Совсем другой язык здесь"), (4, "完全不同的语言")]
     rows += [(5, prose(100_000, 1, "bb")), (None, prose(9, 2, "cc")), (None, prose(9, 2, "cc"))]
     docs = with_clashing_columns(documents(spark, rows))
-    found = rows_of(identify_language(docs, language_model), "doc_id", "lang_pred", "score", "rejected")
+    identified = identify_language(docs, language_model)
+    found = rows_of(identified, "doc_id", "lang_pred", "score", "rejected")
     verdicts = {key: verdict for key, *verdict in found}
     assert len(found) == len(rows) == len(set(found)) + 1
     assert [verdicts[key] for key in (0, 1, 2)] == [["und", 0.0, True]] * 3
@@ -63,7 +64,11 @@ def test_odd_texts_get_a_language_or_a_rejection(spark, language_model):
 
 @pytest.mark.parametrize(
     ("rows", "verdict"),
-    [([], ("und", True)), ([(1, "kalo mita", "aa")], ("aa", False)), ([(1, "7", "aa")], ("aa", True))],
+    [
+        ([], ("und", True)),
+        ([(1, "kalo mita", "aa")], ("aa", False)),
+        ([(1, "7", "aa")], ("aa", True)),
+    ],
     ids=["no rows", "one language", "no letters"],
 )
 def test_a_model_with_next_to_no_examples(spark, rows, verdict):
@@ -78,7 +83,8 @@ def test_the_sample_is_bounded_fair_to_rare_labels_and_repeatable(spark):
     docs = local(spark, LABELLED, [*rows, (-1, "x" * 9_000, "rare")])
 
     def drawn(frame, **bounds):
-        return draw_sample(frame.select("doc_id", F.col("lang").alias("label")), frame, Training(**bounds))
+        examples = frame.select("doc_id", F.col("lang").alias("label"))
+        return draw_sample(examples, frame, Training(**bounds))
 
     sample = drawn(docs, max_rows=60)
     assert len(sample.texts) == 60 and sample.targets.sum() == 11
@@ -98,10 +104,10 @@ def test_held_out_quality_is_recognised(spark, large):
 
 def test_odd_rows_get_a_quality_score(spark):
     # The poor texts are corrupted on purpose for the test.
-    texts = [prose(40, key) if key % 2 else prose(40, key).replace(" ", "### ") for key in range(40)]
+    texts = [prose(40, key).replace(" ", " " if key % 2 else "### ") for key in range(40)]
     labels = [(key, key % 2) for key in range(40)] + [(0, 0), (1, None), (None, 1), (77, 1), (3, 9)]
     model = train_quality_model(documents(spark, texts), local(spark, LABELS, labels))
-    rows = [(0, None), (1, ""), (2, prose(100_000, 50)), (None, "Ka### lo###"), (None, "Ka### lo###")]
+    rows = [(0, None), (1, ""), (2, prose(100_000, 50)), *[(None, "Ka### lo###")] * 2]
     scored = score_quality(with_clashing_columns(documents(spark, rows)), model)
     found = rows_of(scored, "doc_id", "score")
     scores = dict(found)

@@ -36,7 +36,8 @@ def brute_force_copies(texts, items):
 def test_copies_equal_those_of_aligning_every_pair(spark):
     items = [prose(count, count) for count in (6, 15, 24, 40, 60)]
     texts = [
-        f"{prose(30, 100 + seed)} {edited(items[seed % 5], seed // 5, seed)} {prose(30, 200 + seed)}"
+        f"{prose(30, 100 + seed)} {edited(items[seed % 5], seed // 5, seed)} "
+        f"{prose(30, 200 + seed)}"
         for seed in range(45)
     ]
     texts += [" ".join(items[4].split()[20 : 20 + count]) for count in (5, 12, 13)]

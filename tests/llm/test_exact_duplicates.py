@@ -30,7 +30,7 @@ def test_the_query_agrees_with_its_statement(spark, sample):
 @pytest.mark.parametrize("digest", [content_hash, F.length], ids=["real", "colliding"])
 def test_only_equal_bytes_make_a_group(spark, digest):
     marked = mark_exact_duplicates(documents(spark, ["ab", "cd", "ab", "Ab", "xyz"]), digest=digest)
-    expected = [(0, 0, 2, True), (1, 1, 1, True), (2, 0, 2, False), (3, 3, 1, True), (4, 4, 1, True)]
+    expected = [(0, 0, 2, True), (2, 0, 2, False), *((key, key, 1, True) for key in (1, 3, 4))]
     assert bag_of(marked, *MARKS) == Counter(expected)
 
 
@@ -45,12 +45,14 @@ def test_odd_rows(spark):
     rows = [(0, None), (1, ""), (2, long), (3, long), (4, long + "!"), (5, "a"), (5, "a")]
     rows += [(None, "a"), (None, "alone"), (6, "b"), (6, "c")]
     docs = with_clashing_columns(documents(spark, rows))
-    expected = [(0, 0, 2, True), (1, 0, 2, False), (2, 2, 2, True), (3, 2, 2, False), (4, 4, 1, True)]
+    expected = [(0, 0, 2, True), (1, 0, 2, False), (2, 2, 2, True), (3, 2, 2, False)]
+    expected += [(4, 4, 1, True)]
     expected += [(5, 5, 3, True)] * 2 + [(None, 5, 3, False), (None, None, 1, True)]
     assert bag_of(mark_exact_duplicates(docs), *MARKS) == Counter(expected + [(6, 6, 1, True)] * 2)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag_of(kept, "doc_id", "kept") == Counter((k, "theirs") for k in (0, 2, 4, 5, None, 6, 6))
+    staying = 0, 2, 4, 5, None, 6, 6
+    assert bag_of(kept, "doc_id", "kept") == Counter((key, "theirs") for key in staying)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -82,7 +82,7 @@ def test_odd_rows(spark):
     rows = [(0, None), (1, ""), (2, "###"), (3, "!!!"), (4, "Two words"), (5, "two, WORDS.")]
     rows += [(6, long), (7, edited(long, 200, 2)), (7, edited(long, 200, 2)), (None, long)]
     docs = with_clashing_columns(documents(spark, rows))
-    expected = [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 6), (7, 6), (None, None)]
+    expected = zip([key for key, _ in rows], [0, 0, 2, 3, 4, 4, 6, 6, 6, None])
     assert bag_of(near_duplicate_classes(docs), "doc_id", "class_id") == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -14,7 +14,8 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
 def write_corpus(folder, documents, benchmark):
-    for name, rows, schema in (("documents", documents, DOCUMENTS), ("benchmark", benchmark, BENCHMARK)):
+    tables = ("documents", documents, DOCUMENTS), ("benchmark", benchmark, BENCHMARK)
+    for name, rows, schema in tables:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

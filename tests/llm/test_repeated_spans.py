@@ -17,7 +17,8 @@ def brute_force_words(texts, shape):
 
     def is_span(run):
         count = sum(map(len, run))
-        return count >= shape.long_words or (len(run) >= shape.sentences and count >= shape.min_words)
+        usual = len(run) >= shape.sentences and count >= shape.min_words
+        return usual or count >= shape.long_words
 
     seen, kept = set(), []
     for text in texts:

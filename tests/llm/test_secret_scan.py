@@ -16,13 +16,15 @@ from docketry.llm.secret_scan import find_secrets
 from tests.llm.texts import by_id, documents, prose, table_rows, with_clashing_columns
 from tests.tables import local, rows_of
 
+TELLING_NAMES = "password|passwd|secret|token|api_?key"
 PLAIN_FORMS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", rf"""(?ai)({TELLING_NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 )
 ORDINARY = (
-    "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean usr/local/share/documents "
+    "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean "
+    "usr/local/share/documents "
     "internationalization_and_localization AAAAAAAAAAAAAAAAAAAAAAAAAAAA abcdefghijklmnopqrstuvwxyz "
     "0123456789012345678901234567 state-of-the-art-results-2024"
 )
@@ -80,7 +82,8 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
 
 def test_a_key_inside_a_path_is_found(spark):
     key, path = random_token("base62", 32, 1), "services/incoming_hooks/team-name/"
-    assert spans_by_id(documents(spark, [path + key])) == {0: [("random", len(path), len(path) + 32)]}
+    span = "random", len(path), len(path + key)
+    assert spans_by_id(documents(spark, [path + key])) == {0: [span]}
 
 
 def test_weak_evidence_counts_alone_but_not_among_many_ordinary_tokens(spark):

@@ -83,7 +83,9 @@ def test_no_documents_give_no_rows(spark):
     assert assign_shards(documents(spark, []), even_layout(4)).isEmpty()
 
 
-@pytest.mark.parametrize("layout", [[], [Shard(0, 0, 0, weight=0)], [Shard(0, 0, 0), Shard(1, 1, 0)]])
+@pytest.mark.parametrize(
+    "layout", [[], [Shard(0, 0, 0, weight=0)], [Shard(0, 0, 0), Shard(1, 1, 0)]]
+)
 def test_a_faulty_layout_is_refused(spark, layout):
     with pytest.raises(ValueError):
         place(documents(spark, ["a"]), layout)

@@ -21,7 +21,8 @@ CLASHING = (
 
 def words(count, seed, language="aa"):
     random = Random(seed)
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(count)]
+    syllables = (random.choices(SYLLABLES[language], k=random.randint(2, 4)) for _ in range(count))
+    return [*map("".join, syllables)]
 
 
 def prose(count, seed, language="aa", sentence_words=8):
