@@ -40,7 +40,7 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, training: Training = Training(epochs=8)
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> QualityModel:
     """Learn from a sample, which `training` bounds, of `labels` with `doc_id` and `quality`.
 

@@ -18,19 +18,24 @@ from docketry.operators.joins import lookup_join
 
 # For each kind of n-gram, the hashes of those that each text holds.
 Features = Callable[[Sequence[str]], Iterable[Ragged]]
-# A text's distinct buckets, and the share of its n-grams in each.
+# A text's distinct buckets, and the weight of each in its average.
 Bag = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model's size and schedule. At most `max_rows` texts of `max_bytes` in all are fitted."""
+    """The model's size and schedule.
+
+    At most `max_rows` texts of `max_bytes` in all are fitted, for `steps` updates or `max_epochs`
+    passes, whichever ends first.
+    """
 
     max_rows: int = 4_000
     max_bytes: int = 16 << 20
     bucket_bits: int = 18
     dimensions: int = 16
-    epochs: int = 3
+    steps: int = 24_000
+    max_epochs: int = 50
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -101,9 +106,11 @@ def bags_of(texts: Sequence[str], features: Features, bits: int) -> list[Bag]:
     bags = []
     for chunk in chunks([pa.record_batch({"text": pa.array(texts, pa.large_string())})]):
         for kinds in zip(*features(chunk["text"].to_pylist())):
+            sizes = np.array([*map(len, kinds)])
+            weights = np.repeat(1 / np.maximum(sizes * np.count_nonzero(sizes), 1), sizes)
             buckets = cells(np.concatenate(kinds), bits).astype(np.int32)
-            distinct, counts = np.unique(buckets, return_counts=True)
-            bags.append((distinct, (counts / max(len(buckets), 1)).astype(np.float32)))
+            distinct, places = np.unique(buckets, return_inverse=True)
+            bags.append((distinct, np.bincount(places, weights).astype(np.float32)))
     return bags
 
 
@@ -114,7 +121,8 @@ def fit(bags: Sequence[Bag], targets: np.ndarray, labels: int, training: Trainin
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, labels))
     output, bias = output.astype(np.float32), np.zeros(labels, np.float32)
     filled = np.flatnonzero([len(buckets) for buckets, _ in bags])
-    turns = np.concatenate([random.permutation(filled) for _ in range(training.epochs)])
+    epochs = [random.permutation(filled) for _ in range(training.max_epochs)]
+    turns = np.concatenate(epochs)[: training.steps]
     rates = np.linspace(training.learning_rate, 0, len(turns), endpoint=False, dtype=np.float32)
     for example, rate in zip(turns, rates):
         buckets, shares = bags[example]
@@ -133,14 +141,19 @@ def fit(bags: Sequence[Bag], targets: np.ndarray, labels: int, training: Trainin
 def averages(
     tables: Sequence[np.ndarray], kinds: Iterable[Ragged]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's mean of every table over its n-grams' buckets, and its number of n-grams."""
+    """Each text's mean of every table over its n-grams' buckets, and its number of n-grams.
+
+    Every kind of n-gram that a text has weighs the same, or characters would drown out words.
+    """
     bits = len(tables[0]).bit_length() - 1
-    totals, counts = 0, 0
+    totals, present, counts = 0, 0, 0
     for ngrams in kinds:
         buckets = cells(ngrams.values, bits)
-        totals += np.column_stack([ngrams.holding(row.take(buckets)).sums() for row in tables])
+        sums = np.column_stack([ngrams.holding(row.take(buckets)).sums() for row in tables])
+        totals += sums / np.maximum(ngrams.sizes, 1)[:, None]
+        present += ngrams.sizes > 0
         counts += ngrams.sizes
-    return totals / np.maximum(counts, 1)[:, None], counts
+    return totals / np.maximum(present, 1)[:, None], counts
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
