@@ -76,6 +76,7 @@ def drop_exact_duplicates(
     row_key, turn = spare_names(docs, "row", "turn")
     keyed = docs.withColumn(row_key, F.struct("doc_id", F.xxhash64("text").alias("text")))
     marked = mark_exact_duplicates(keyed.select("doc_id", "text", row_key), normalise, keep)
-    survivors = keyed.join(marked.where("kept").select(row_key), row_key, "left_semi")
     first = F.row_number().over(Window.partitionBy(row_key).orderBy(row_key))
-    return survivors.withColumn(turn, first).where(F.col(turn) == 1).drop(row_key, turn)
+    once_each = keyed.withColumn(turn, first).where(F.col(turn) == 1)
+    kept = marked.where("kept").select(row_key).distinct()
+    return once_each.join(kept, row_key, "left_semi").drop(row_key, turn)

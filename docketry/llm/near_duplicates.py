@@ -33,11 +33,10 @@ def near_duplicate_classes(
     """
     texts = texts_of(docs)
     sketches = materialise(_sketches(texts, similarity.hashing))
-    nodes = materialise(
-        sketches.where("doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("node"))
-    )
-    distinct = sketches.withColumnRenamed("doc_id", "node").join(nodes, nodes.columns, "left_semi")
-    linked = _connect(materialise(_shared_buckets(distinct)), texts, similarity)
+    alike = (F.any_value(name).alias(name) for name in ("size", "buckets"))
+    copies = sketches.where("doc_id IS NOT NULL").groupBy("content")
+    nodes = materialise(copies.agg(F.min("doc_id").alias("node"), *alike))
+    linked = _connect(materialise(_shared_buckets(nodes)), texts, similarity)
     classes = _with_component(nodes, linked).select("content", "component")
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("component"))
     return lookup_join(sketches.select("doc_id", "content"), classes, ["content"], "left").select(
@@ -49,8 +48,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: EditSimilarity = EditSimilarity()
 ) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, unchanged."""
-    dropped = near_duplicate_classes(docs, similarity).where(~F.col("kept"))
-    return docs.join(materialise(dropped.select("doc_id")), "doc_id", "left_anti")
+    classes = near_duplicate_classes(docs, similarity)
+    dropped = materialise(classes.where(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketches(texts: DataFrame, hashing: OrderMinHash) -> DataFrame:
@@ -81,7 +81,8 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: EditSimilarity) -
     """The components under all like pairs that share a bucket."""
     texts = texts.withColumnRenamed("doc_id", "node")
     wanted = members.select("node").distinct()
-    candidates = materialise(likely_among(texts, members, "node").join(wanted, "node", "left_semi"))
+    likely = likely_among(texts, members, "node").distinct()
+    candidates = materialise(likely.join(wanted, "node", "left_semi"))
     most_central = F.max(F.struct("central", "node", "size"))
     leaders = members.groupBy("bucket").agg(most_central.alias("lead"))
     followers = materialise(lookup_join(members, leaders, ["bucket"]).where("node != lead.node"))

@@ -86,7 +86,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     cuts = (
         later.unionByName(spans.where("again"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+        .agg(F.collect_set(F.array("start", "end")).alias("cuts"))
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), version)
     ranges = "array<struct<start:int,end:int>>"
