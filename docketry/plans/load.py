@@ -116,7 +116,7 @@ def inspect_download(
     fields = ["record.*"]
     if keep_new_keys:
         keys += sorted(_kept_keys(records, year_floor) - set(keys))
-        fields = [f"record[string(X'{key.encode().hex()}')] AS `{column_for(key)}`" for key in keys]
+        fields = [f"record[{_literal(key)}] AS `{column_for(key)}`" for key in keys]
     records = records.selectExpr(*PAGE_POSITION, *fields)
     return Download(records, dataset, year_floor, counts, kept_years, refusal)
 
@@ -145,7 +145,8 @@ def audit_table(store: Store) -> Table:
 def filled_columns(store: Store, dataset: Dataset) -> DataFrame:
     """Per year and record key of a raw table, how many of the year's rows have a value."""
     table, columns = store.raw(dataset), store.raw_columns(dataset)
-    by_key = F.create_map(*(part for name in columns for part in (F.lit(key_for(name)), name)))
+    entries = ", ".join(f"{_literal(key_for(name))}, `{name}`" for name in columns)
+    by_key = F.expr(f"map({entries})")
     values = table.read().select(
         F.col(table.partition).alias("funding_year"),
         F.explode(by_key).alias("column_name", "value"),
@@ -155,6 +156,11 @@ def filled_columns(store: Store, dataset: Dataset) -> DataFrame:
     )
 
 
+def _literal(text: str) -> str:
+    """Any text as SQL, which builds thousands of columns far faster than single calls do."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def _entries(parsed: DataFrame) -> DataFrame:
     """A row per `record`, and one with a null `place` for each response that has none."""
     judged = parsed.withColumn("is_usable", F.col("records").isNotNull())

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,17 +24,17 @@ def create_empty(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def move_in_order(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+def move_in_order(spark: SparkSession, uris: Iterable[str], folder: str) -> None:
     """Move files into `folder` with rising modification times, by which a stream orders them."""
     system, target = _locate(spark, folder)
-    for path in paths:
-        source = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
+    for uri in uris:
+        _, source = _locate(spark, unquote(uri))
         time.sleep(0.001)
         system.setTimes(source, time.time_ns() // 1_000_000, -1)
         if not system.rename(source, target.suffix(f"/{source.getName()}")):
-            raise OSError(f"Could not move {path} to {folder}.")
+            raise OSError(f"Could not move {uri} to {folder}.")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -112,7 +112,7 @@ def test_a_first_run_builds_checks_and_reports(refreshed):
 
 @pytest.mark.parametrize("name", ["top_service_types", "top_billed_entities"])
 def test_reports_on_the_latest_year_read_only_its_partition(refreshed, name):
-    scans = [part for part in plan_of(refreshed.reports[name]).split("\n\n") if "/mart]" in part]
+    scans = [part for part in plan_of(refreshed.reports[name]).split("\n\n") if "/mart/" in part]
     assert scans and all("Subquery" in scan.split("PartitionFilters")[1] for scan in scans)
 
 
