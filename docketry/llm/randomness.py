@@ -31,7 +31,9 @@ ALPHABETS = {
 }
 # A token is too short to fill a cell per symbol, so uniformity is also tested on these pools.
 SYMBOL_POOLS = ("[aeiou]", "[b-df-hj-np-tv-z]", "[AEIOU]", "[B-DF-HJ-NP-TV-Z]", "[^A-Za-z]")
-TESTS = ("uniformity", "pooled_uniformity", "runs", "serial_correlation")
+FREQUENCY_TESTS = ("uniformity", "pooled_uniformity")
+ORDER_TESTS = ("runs", "serial_correlation")
+TESTS = FREQUENCY_TESTS + ORDER_TESTS
 
 # The constants of the normal tail in Abramowitz and Stegun, formula 26.2.17.
 TAIL_SCALE = 0.2316419
@@ -78,8 +80,12 @@ def battery(token: Column, encoding: Column) -> Column:
 
 
 def departure(scores: Column) -> Column:
-    """The battery's worst score, in standard deviations from what chance gives."""
-    return F.greatest(*(F.abs(scores[name]) for name in TESTS))
+    """How far the scores lie from what chance gives, in standard deviations.
+
+    The worst test of frequencies and the worst of order are independent, and add up as distances.
+    """
+    families = FREQUENCY_TESTS, ORDER_TESTS
+    return F.hypot(*(F.greatest(*(F.abs(scores[name]) for name in tests)) for tests in families))
 
 
 def normal_tail(score: Column) -> Column:

@@ -26,7 +26,7 @@ ORDINARY = (
     "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean "
     "usr/local/share/documents "
     "internationalization_and_localization AAAAAAAAAAAAAAAAAAAAAAAAAAAA abcdefghijklmnopqrstuvwxyz "
-    "0123456789012345678901234567 state-of-the-art-results-2024"
+    "0123456789012345678901234567 state-of-the-art-results-2024 convertUtf8ToBase64String"
 )
 
 
@@ -87,9 +87,9 @@ def test_a_key_inside_a_path_is_found(spark):
 
 
 def test_weak_evidence_counts_alone_but_not_among_many_ordinary_tokens(spark):
-    borderline = "convertUtf8ToBase64String"
+    borderline = random_token("base62", 20, 1)
     crowd = [f"internationalisation{number}Go" for number in range(500)]
-    assert spans_by_id(documents(spark, [borderline]))[0] == [("random", 0, 25)]
+    assert spans_by_id(documents(spark, [borderline]))[0] == [("random", 0, 20)]
     assert not any(spans_by_id(documents(spark, [borderline, *crowd])).values())
 
 
