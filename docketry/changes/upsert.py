@@ -58,12 +58,11 @@ def upsert(table: PatchedTable, changes: DataFrame, held: DataFrame | None = Non
         table.replace(newest)
         return
     held = require_ids(materialise(held_versions(table, changes)) if held is None else held, table)
-    version, place = F.struct(*VERSION), F.col(table.partition)
-    before = held.groupBy("row_id").agg(F.max(version).alias("held"), F.max(place).alias("held_in"))
+    version, places = F.struct(*VERSION), F.collect_set(F.struct(table.partition))
+    before = held.groupBy("row_id").agg(F.max(version).alias("held"), places.alias("held_in"))
     winners = newest.join(before, "row_id", "left")
     winners = winners.where(F.col("held").isNull() | (version > F.col("held")))
-    replaced = winners.where(F.col("held").isNotNull())
-    table.patch(winners, replaced.select("row_id", F.col("held_in").alias(table.partition)))
+    table.patch(winners, winners.select("row_id", F.inline("held_in")))
 
 
 def with_action(changes: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:

@@ -47,14 +47,22 @@ RUN_SCHEMA = struct_of(
 def fetch_past_marks(
     store: Store, resources: DataFrame, client: FeedClient, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Ask the feed, as a new run, for what lies past the saved marks, and give its responses."""
+    """Ask the feed, as a new run, for what lies past the marks, and give all unmerged responses.
+
+    Pages that a stopped run has landed are among them, and are not fetched again.
+    """
     landing = landing_table(store.spark, f"{store.root}/id_responses", ID_RESPONSE_SCHEMA)
-    earlier = union_all(table.read().select("run_number") for table in (landing, run_table(store)))
-    run_number = earlier.agg(F.zeroifnull(F.max("run_number") + 1)).first()[0]
-    marked = resources.join(saved_marks(store), RESOURCE_KEY, "left")
-    starts = marked.withColumn("after_id", F.zeroifnull("mark_after"))
-    download_past_marks(starts, client, landing, run_number, pacing)
-    return landing.read().where(F.col("run_number") == run_number)
+    merged, landed = (
+        table.read().agg(F.coalesce(F.max("run_number"), F.lit(-1))).first()[0]
+        for table in (run_table(store), landing)
+    )
+    is_unmerged, marks = F.col("run_number") > merged, saved_marks(store)
+    if landed > merged:
+        marks = union_all([marks, follow_marks(landing.read().where(is_unmerged), marks).runs])
+    reached = marks.groupBy(*RESOURCE_KEY).agg(F.max("mark_after").alias("after_id"))
+    starts = resources.join(reached, RESOURCE_KEY, "left").fillna({"after_id": 0})
+    download_past_marks(starts, client, landing, max(merged, landed) + 1, pacing)
+    return landing.read().where(is_unmerged)
 
 
 def append_past_marks(

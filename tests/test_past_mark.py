@@ -8,9 +8,15 @@ import pytest
 from pyspark import cloudpickle
 
 from docketry.cli import main
-from docketry.plans.incremental import append_past_marks, run_table, unusable_record_table
+from docketry.plans.incremental import (
+    append_past_marks,
+    fetch_past_marks,
+    run_table,
+    unusable_record_table,
+)
 from docketry.schema import HEADERS
 from docketry.sources.client import FeedClient
+from docketry.sources.download import resource_table
 from tests.stops import Stopped, stop_after
 from tests.tables import bag_of, delivery, filing, frame, response, rows_of
 
@@ -70,6 +76,15 @@ def test_runs_resume_from_their_mark_and_double_nothing(spark, store, writes):
     assert sorted(unusable) == [("no_row_id", "Ax"), ("no_year", "A12")]
 
 
+def test_a_stopped_fetch_goes_on_after_the_pages_that_it_landed(spark, store):
+    resources = resource_table(spark, {"basic": ["h"]}, page_size=2)
+    client = serving({"h": [record(number) for number in range(1, 12)]})
+    with stop_after(1, store), pytest.raises(Stopped):
+        fetch_past_marks(store, resources, client)
+    requests = rows_of(fetch_past_marks(store, resources, client), "run_number", "after_id")
+    assert sorted(requests) == [(0, 0), (0, 2), (0, 4), (0, 6), (1, 8), (1, 10)]
+
+
 def test_the_update_command_keeps_one_store_current(spark, store, tmp_path, monkeypatch, capsys):
     def update(resources, *options):
         monkeypatch.setattr("docketry.cli.FeedClient", lambda url: serving(resources))
