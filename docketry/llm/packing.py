@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.dates import floor_div
 from docketry.llm.frames import map_chunks, texts_of, with_running_total
 from docketry.llm.hilbert import hilbert_keys
 from docketry.llm.ragged import Ragged, cells, mix
@@ -21,7 +22,7 @@ from docketry.llm.tokens import encoder_for
 from docketry.runtime import materialise, shuffle_width
 
 # Large chunks repeat more of their words, each of which is looked up once.
-TOKENIZER_CHUNK_BYTES = 2 << 20
+TOKENIZER_CHUNK_BYTES = 1 << 20
 RANGES_PER_TASK = 8
 # Below the curve key stands a hash of the id, so that a crowded cell can be cut into ranges.
 TIE_BITS = 21
@@ -56,7 +57,11 @@ class Curve:
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = 2048, curve: Curve = Curve()
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_tokens: int = 2048,
+    curve: Curve = Curve(),
 ) -> DataFrame:
     """One row per piece of a document in a sequence. Only the last sequence is not full.
 
@@ -95,9 +100,10 @@ def pack(
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of `pack`: its real `length`, its pieces' `offsets`, and padded `ids`."""
+    """One row per sequence of `pack`: its real `length`, its pieces' `offsets` and padded `ids`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ordered.alias("all"))
+    length = F.sum("length").alias("length")
+    grouped = pieces.groupBy("sequence_id").agg(length, ordered.alias("all"))
     joined = F.aggregate("all.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     padded = F.rpad(joined, 4 * max_tokens, F.lit(pad_id.to_bytes(4, "little")))
     offsets = F.col("all.offset").alias("offsets")
@@ -118,7 +124,8 @@ def _along_curve(tokenised: DataFrame) -> DataFrame:
 
 
 def _cut(documents: DataFrame, max_tokens: int, id_bytes: int) -> DataFrame:
-    sequences = F.expr(f"sequence(before DIV {max_tokens}, (before + doc_tokens - 1) DIV {max_tokens})")
+    first, last = F.col("before"), F.col("before") + F.col("doc_tokens") - 1
+    sequences = F.sequence(floor_div(first, max_tokens), floor_div(last, max_tokens))
     opening = F.col("sequence_id") * max_tokens - F.col("before")
     start = F.greatest(opening, F.lit(0))
     length = F.least(opening + max_tokens, "doc_tokens") - start

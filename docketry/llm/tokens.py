@@ -11,12 +11,14 @@ from tokenizers import Tokenizer
 from docketry.llm.ragged import Ragged
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Each of a worker's two generations of remembered words holds about this many, none longer.
-REMEMBERED_WORDS = 300_000
-LONGEST_REMEMBERED = 64
-WORDS_PER_CALL = 512
+# Beyond this many words, a worker forgets the later half. Longer words are never remembered.
+REMEMBERED_WORDS = 1_000_000
+LONGEST_REMEMBERED = 32
+WORDS_PER_CALL = 256
+# It is put between words that are encoded in one call, to tell their ids apart.
+DIVIDER = "~"
 # A tokenizer that gives this the ids of its separate words, in turn, is taken to drop spaces.
-SPACING_PROBE = " A  few\twords,\n\n it's 1 234 . é́ ́ <a b> \r\n"
+SPACING_PROBE = " A  few\twords,\n\n it's 1 234 . é\u0301 \u0301 <a b> \r\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,8 +36,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._divider_ids = self._ids(DIVIDER)
         self.largest_id = max(self._tokenizer.get_vocab().values())
         word_by_word = [token for word in SPACING_PROBE.split() for token in self._ids(word)]
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -48,37 +50,39 @@ class Encoder:
             return Ragged.of_sizes(np.concatenate(rows), np.array([*map(len, rows)]))
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        known = self._encode_words(distinct.dictionary.to_pylist())
+        known = self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         uses = distinct.indices.to_numpy()
         by_word = Ragged.gather(known.values, known.bounds.take(uses), known.sizes.take(uses))
         return Ragged(by_word.values, by_word.bounds[words.offsets.to_numpy()])
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        """The batch call is the one that does not also work out offsets."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        found = [*map(self._recent.get, words)]
+        if len(self._known) > REMEMBERED_WORDS:
+            for _ in range(len(self._known) // 2):
+                self._known.popitem()
+        found = [*map(self._known.get, words)]
         absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            found[place] = self._older.pop(words[place], None)
-        new = [place for place in absent if found[place] is None]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            places = new[first : first + WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_new([words[place] for place in places])):
+        for first in range(0, len(absent), WORDS_PER_CALL):
+            places = absent[first : first + WORDS_PER_CALL]
+            new = [words[place] for place in places]
+            for place, word, ids in zip(places, new, self._encode_new(new)):
                 found[place] = ids
-        for place in absent:
-            if len(words[place]) <= LONGEST_REMEMBERED:
-                self._recent[words[place]] = found[place]
+                if len(word) <= LONGEST_REMEMBERED:
+                    self._known[word] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return Ragged.of_sizes(np.frombuffer(b"".join(found), np.uint32), sizes)
 
     def _encode_new(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        """All at once, unless the words' own ids could be taken for a divider."""
+        ids = np.array(self._ids(f" {DIVIDER} ".join([*words, ""])), np.uint32)
+        ends = (4 * np.flatnonzero(np.isin(ids, self._divider_ids))).tolist()
+        if len(ends) != len(words):
+            return [np.array(self._ids(word), np.uint32).tobytes() for word in words]
+        content = ids.tobytes()
+        return [content[before + 4 : end] for before, end in zip([-4, *ends], ends)]
 
 
 @lru_cache(maxsize=1)

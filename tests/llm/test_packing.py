@@ -20,8 +20,9 @@ from docketry.llm.tokens import Encoder, tokenizer_path
 from tests.llm.texts import SYLLABLES, documents, prose, table_rows, with_clashing_columns
 from tests.tables import bag_of, rows_of
 
-TRICKY = ["it", "'s", "İ", "ΟΔΟΣ", "é", "́", "12", ".", ",", "😀", "<|endoftext|>", "x" * 70]
-TRICKY += [" ", "  ", "\n", "\t", "\x0b", "\x0c", "\x1c", "\x85", " ", "\0", "A", "'", "<|ENDOFTEXT|>"]
+TRICKY = ["it", "'s", "İ", "ΟΔΟΣ", "é", "\u0301", "12", "~", ".", ",", "😀", "x" * 70]
+TRICKY += [" ", "  ", "\n", "\t", "\x0b", "\x0c", "\x1c", "\x85", "\xa0", "\0"]
+TRICKY += ["A", "'", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,8 @@ def test_the_query_covers_every_id_once(spark, sample, tokenizer):
     result = sequence_packing(spark, sample)
     assert_full_and_gapless(result, 2048)
     pieces = defaultdict(list)
-    for key, *piece in sorted(rows_of(result, "doc_id", "start", "length", "ids_crc32", "doc_tokens")):
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
+    for key, *piece in sorted(rows_of(result, *columns)):
         pieces[key].append(piece)
     for row in table_rows(sample):
         ids, reached = np.array([*ids_of(tokenizer, row["text"]), 1], "<u4"), 0
@@ -107,7 +109,8 @@ def test_odd_rows_come_back_from_the_padded_sequences(spark, tokenizer):
     total = sum(length for _, length, _ in sequences)
     assert len(ids) == 100 * len(sequences) and set(ids[total:]) <= {7}
     found = np.split(ids[:total], np.flatnonzero(ids == end)[:-1] + 1)
-    assert Counter(map(tuple, found)) == Counter((*ids_of(tokenizer, text), end) for _, text in rows)
+    expected = Counter((*ids_of(tokenizer, text), end) for _, text in rows)
+    assert Counter(map(tuple, found)) == expected
 
 
 def test_no_documents_give_no_pieces(spark):
