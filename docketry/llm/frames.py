@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 # NumPy works on this much text at a time, so that its temporary arrays stay small.
 CHUNK_BYTES = 1 << 17
 ROW_OVERHEAD_BYTES = 256
@@ -52,7 +54,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 
 def map_batches(frame: DataFrame, task: Callable, schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    _expose_package(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     return frame.mapInArrow(task, schema)
 
 
@@ -71,7 +73,7 @@ def text_function(
     spark: SparkSession, work: Callable[[list[str]], Mapping[str, object]], schema: str
 ) -> Column:
     """A struct that `work` derives from the `text` column. The other columns stay in the JVM."""
-    _expose_package(spark)
+    _prepare_workers(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -127,8 +129,13 @@ def with_running_total(
     return joined.withColumn(name, F.col(carried) + earlier(weight, keys, order)).drop(carried)
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let Python workers that see the same files import this package without installing it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep the workers' batches small unless the session has chosen a size of its own.
+
+    Also let workers that see the same files import this package without installing it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])

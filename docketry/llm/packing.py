@@ -75,12 +75,13 @@ def pack(
     shuffled once.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    stored_type = np.min_scalar_type(max(encoder_for(definition).largest_id, end_id))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenise(chunk: pa.RecordBatch) -> dict:
-        tokens = encoder_for(shared.value).encode(chunk["text"])
-        ended = np.insert(tokens.values.astype(stored_type), tokens.bounds[1:], end_id)
+        encoder = encoder_for(shared.value)
+        tokens = encoder.encode(chunk["text"])
+        narrow = tokens.values.astype(np.min_scalar_type(max(encoder.largest_id, end_id)))
+        ended = np.insert(narrow, tokens.bounds[1:], end_id)
         return {
             "doc_id": chunk["doc_id"],
             "curve_key": curve.keys(tokens),
@@ -89,13 +90,14 @@ def pack(
         }
 
     def widen(chunk: pa.RecordBatch) -> dict:
-        ids = np.frombuffer(b"".join(chunk["ids"].to_pylist()), stored_type).astype("<u4")
-        pieces = Ragged.of_sizes(ids, chunk["length"].to_numpy())
+        content, lengths = b"".join(chunk["ids"].to_pylist()), chunk["length"].to_numpy()
+        narrow = np.frombuffer(content, f"u{len(content) // lengths.sum()}")
+        pieces = Ragged.of_sizes(narrow.astype("<u4"), lengths)
         return {name: chunk[name] for name in PIECE_COLUMNS} | {"ids": pieces.to_binary()}
 
     schema = "doc_id long, curve_key long, doc_tokens long, ids binary"
     tokenised = materialise(map_chunks(texts_of(docs), tokenise, schema, TOKENIZER_CHUNK_BYTES))
-    pieces = _cut(_along_curve(tokenised), max_tokens, stored_type.itemsize)
+    pieces = _cut(_along_curve(tokenised), max_tokens)
     return map_chunks(pieces, widen, pieces.schema.simpleString())
 
 
@@ -123,7 +125,8 @@ def _along_curve(tokenised: DataFrame) -> DataFrame:
     return with_running_total(ranged, "before", F.col("doc_tokens"), "range", order)
 
 
-def _cut(documents: DataFrame, max_tokens: int, id_bytes: int) -> DataFrame:
+def _cut(documents: DataFrame, max_tokens: int) -> DataFrame:
+    id_bytes = F.expr("octet_length(ids) DIV doc_tokens")
     first, last = F.col("before"), F.col("before") + F.col("doc_tokens") - 1
     sequences = F.sequence(floor_div(first, max_tokens), floor_div(last, max_tokens))
     opening = F.col("sequence_id") * max_tokens - F.col("before")

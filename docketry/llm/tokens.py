@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from docketry.llm.ragged import Ragged
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Beyond this many words, a worker forgets the later half. Longer words are never remembered.
-REMEMBERED_WORDS = 1_000_000
+# Beyond this many words, a worker forgets its newest ones. Longer words are never remembered.
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 WORDS_PER_CALL = 256
 # It is put between words that are encoded in one call, to tell their ids apart.
@@ -61,7 +61,7 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> Ragged:
         if len(self._known) > REMEMBERED_WORDS:
-            for _ in range(len(self._known) // 2):
+            for _ in range(len(self._known) // 4):
                 self._known.popitem()
         found = [*map(self._known.get, words)]
         absent = [place for place, ids in enumerate(found) if ids is None]
