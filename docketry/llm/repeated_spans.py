@@ -20,34 +20,51 @@ class SpanShape:
 
     The minimum keeps stock phrases that recur by chance. A run that reaches `long_words` is a span
     with fewer sentences too. One span begins at every sentence, and one ends at every sentence.
+
+    Sentences can be so long that `sure_words` words in a row have no span inside them. Such a run
+    gets one of `long_words` words, at a place that its own words decide, so its copies agree.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    sure_words: int = 50
+
+    def __post_init__(self) -> None:
+        if self.sure_words < self.long_words:
+            raise ValueError("A run of sure_words must have room for a span of long_words.")
 
 
 @dataclass(frozen=True)
 class _Sentences:
-    """A chunk's sentences and their `offsets` in their texts. Text `i` begins at `firsts[i]`."""
+    """A chunk's `words`, the `breaks` between sentences, and the words `before` each sentence."""
 
-    words: Ragged
-    firsts: np.ndarray
-    offsets: np.ndarray
+    words: Words
+    breaks: np.ndarray
+    before: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "_Sentences":
         words = Words.of(texts)
         breaks = words.sentence_breaks()
-        sentences = words.split_at(breaks)
-        firsts = np.searchsorted(sentences.bounds, words.hashes.bounds)
-        openings = np.searchsorted(breaks, words.starts[sentences.bounds[:-1]], "right") - 1
-        rows = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        return cls(sentences, firsts, words.in_text(breaks[openings], rows))
-
-    def spans(self, shape: SpanShape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the first sentence and the exclusive last one of each span, in text order."""
-        count, before = len(self.words), self.words.bounds
+        return cls(words, breaks, words.split_at(breaks).bounds)
+
+    def offsets(self) -> Ragged:
+        """Where in its text each word begins. A sentence's first has its opening marks too."""
+        places, firsts = self.words.starts.copy(), self.before[:-1]
+        places[firsts] = self.breaks[np.searchsorted(self.breaks, places[firsts], "right") - 1]
+        return self.words.hashes.holding(self.words.in_text(places, self.words.hashes.owners))
+
+    def spans(self, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the exclusive last one of each span, in text order."""
+        starts, ends = self._sentence_runs(shape)
+        anchors = self._anchors(starts, ends, shape)
+        unit = len(self.words.starts) + 1
+        anchored = anchors * unit + anchors + shape.long_words
+        return divmod(np.union1d(starts * unit + ends, anchored), unit)
+
+    def _sentence_runs(self, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
+        count, before = len(self.before) - 1, self.before
         each = np.arange(count)
 
         def shortest_ends(before: np.ndarray) -> np.ndarray:
@@ -59,19 +76,37 @@ class _Sentences:
 
         starts = np.concatenate([each, count - shortest_ends(before[-1] - before[::-1])])
         ends = np.concatenate([shortest_ends(before), count - each])
-        rows = np.searchsorted(self.firsts, starts, "right") - 1
-        inside = (starts >= 0) & (ends <= self.firsts[rows + 1])
-        _, distinct = np.unique((starts * (count + 1) + ends)[inside], return_index=True)
-        return tuple(values[inside][distinct] for values in (rows, starts, ends))
+        firsts = np.searchsorted(before, self.words.hashes.bounds)
+        inside = (starts >= 0) & (ends <= firsts[np.searchsorted(firsts, starts, "right")])
+        return before[starts[inside]], before[ends[inside]]
+
+    def _anchors(self, starts: np.ndarray, ends: np.ndarray, shape: SpanShape) -> np.ndarray:
+        """In each run without one of these spans, the word of lowest hash that can begin a span.
+
+        A span at the very edge of a run does not count, as a copy may have no break there. See
+        Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
+        """
+        texts = self.words.hashes
+        places = np.arange(len(texts.values))
+        earliest = np.clip(ends - shape.sure_words + 1, 0, starts)
+        fits = places + shape.sure_words <= np.repeat(texts.bounds[1:], texts.sizes)
+        anchors = bare = places[fits & ~_covered(earliest, starts, len(places))]
+        for step in range(1, shape.sure_words - shape.long_words + 1):
+            lower = texts.values[bare + step] < texts.values[anchors]
+            anchors = np.where(lower, bare + step, anchors)
+        return anchors
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `removed_chars` and `removed`.
 
     A sentence goes if any span that covers it has come before, in a text with a smaller id or
-    earlier in its own. Spans compare by a 64-bit hash of their words, ignoring case and
-    punctuation. `removed` lists the `start` and exclusive `end` of each cut in code points. A cut
-    that ends a line leaves that line break, so that no two lines are joined.
+    earlier in its own. Of a sentence that such a span covers in part, only that part goes. No
+    verbatim repeat of `shape.sure_words` words stays whole, with or without punctuation.
+
+    Spans compare by a 64-bit hash of their words, ignoring case and punctuation. `removed` lists
+    the `start` and exclusive `end` of each cut in code points. A cut that ends a line leaves that
+    line break, so that no two lines are joined.
 
     A null text stays null. Repeated rows are one document and get equal results. A row without an
     id is left as it is and takes nothing from others. Other columns are ignored.
@@ -95,20 +130,20 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
 
 def _spans(texts: DataFrame, shape: SpanShape) -> DataFrame:
-    """Every span's hash and sentence numbers, and whether its own text has had it `again`."""
+    """Every span's hash and word numbers, and whether its own text has had it `again`."""
 
     def hash_spans(chunk: pa.RecordBatch) -> dict:
         sentences = _Sentences.of(chunk["text"].to_pylist())
-        rows, starts, ends = sentences.spans(shape)
-        words = sentences.words
-        hashes = range_hashes(words.values, words.bounds[starts], words.bounds[ends])
+        words, (starts, ends) = sentences.words.hashes, sentences.spans(shape)
+        rows = np.searchsorted(words.bounds, starts, "right") - 1
+        hashes = range_hashes(words.values, starts, ends)
         by_text = Ragged(hashes, np.searchsorted(rows, np.arange(len(chunk) + 1)))
         return {
             "span": hashes.view(np.int64),
             "doc_id": chunk["doc_id"].take(rows),
             "version": chunk["version"].take(rows),
-            "start": starts - sentences.firsts[rows],
-            "end": ends - sentences.firsts[rows],
+            "start": starts - words.bounds[rows],
+            "end": ends - words.bounds[rows],
             "again": by_text.occurrences() > 0,
         }
 
@@ -121,11 +156,10 @@ def _cut(chunk: pa.RecordBatch) -> dict:
     changed = np.flatnonzero(chunk["cuts"].is_valid())
     sentences = _Sentences.of([texts[row] for row in changed])
     removed, removed_chars = [[] for _ in texts], np.zeros(len(texts), np.int64)
-    for row, offsets in zip(changed, Ragged(sentences.offsets, sentences.firsts)):
+    for row, offsets in zip(changed, sentences.offsets()):
         starts, ends = chunk["cuts"][row].values.flatten().to_numpy().reshape(-1, 2).T
         edges = np.append(offsets, len(texts[row]))
-        depth = np.bincount(starts, minlength=len(edges)) - np.bincount(ends, minlength=len(edges))
-        turns = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+        turns = np.flatnonzero(np.diff(_covered(starts, ends, len(edges)), prepend=False))
         removed[row] = [*map(tuple, edges[turns].reshape(-1, 2).tolist())]
         remainder = _without(texts[row], removed[row])
         texts[row], removed_chars[row] = remainder, len(texts[row]) - len(remainder)
@@ -137,6 +171,12 @@ def _cut(chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of `size` places lies in one of the ranges."""
+    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(depth[:size]) > 0
+
+
 def _without(text: str, cuts: Sequence[tuple[int, int]]) -> str:
     parts, position = [], 0
     for start, end in cuts:

@@ -2,10 +2,15 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from itertools import accumulate, chain
 from random import Random
 
+import pytest
+
 from docketry.llm.queries import substring_dedup
 from docketry.llm.repeated_spans import SpanShape, remove_repeated_spans
+from docketry.llm.words import Words
 from tests.llm.texts import by_id, documents, plain_words, prose, table_rows, with_clashing_columns
 from tests.tables import bag_of
 
@@ -29,11 +34,19 @@ def brute_force_words(texts, shape):
             backward = ((start, at + 1) for start in range(at, -1, -1))
             for runs in (forward, backward):
                 spans.add(next((run for run in runs if is_span(sentences[slice(*run)])), None))
-        for start, end in sorted(spans - {None}):
-            words = tuple(sum(sentences[start:end], []))
-            covered |= set(range(start, end)) if words in seen else set()
-            seen.add(words)
-        kept.append([w for at, each in enumerate(sentences) if at not in covered for w in each])
+        words, before = [*chain(*sentences)], [0, *accumulate(map(len, sentences))]
+        spans = {(before[start], before[end]) for start, end in spans - {None}}
+        served = {at for start, end in spans for at in range(end - shape.sure_words + 1, start)}
+        ranks = Words.of([text]).hashes.values.tolist()
+        for at in set(range(len(words) - shape.sure_words + 1)) - served:
+            choices = range(at, at + shape.sure_words - shape.long_words + 1)
+            anchor = min(choices, key=ranks.__getitem__)
+            spans.add((anchor, anchor + shape.long_words))
+        for start, end in sorted(spans):
+            run = tuple(words[start:end])
+            covered |= set(range(start, end)) if run in seen else set()
+            seen.add(run)
+        kept.append([word for at, word in enumerate(words) if at not in covered])
     return kept
 
 
@@ -52,12 +65,30 @@ def test_later_copies_go_and_the_first_stays(spark):
     assert found[3]["text"] == "Ha. Ha. Ha.\nOne two. Three. Four. Gap. "
 
 
-def test_random_sentences_agree_with_the_plain_loop(spark):
+@pytest.mark.parametrize("shape", [SHORT, replace(SHORT, sure_words=12)])
+def test_random_sentences_agree_with_the_plain_loop(spark, shape):
     random = Random(1)
     sentences = [prose(random.choice([1, 1, 2, 3, 5, 10]), seed, "aa", 99) for seed in range(9)]
     texts = [" ".join(random.choices(sentences, k=random.randrange(25))) for _ in range(80)]
-    found = by_id(remove_repeated_spans(documents(spark, texts), SHORT))
-    assert [plain_words(found[key]["text"]) for key in range(80)] == brute_force_words(texts, SHORT)
+    found = by_id(remove_repeated_spans(documents(spark, texts), shape))
+    assert [plain_words(found[key]["text"]) for key in range(80)] == brute_force_words(texts, shape)
+
+
+def test_a_long_repeat_is_cut_wherever_the_sentences_end(spark):
+    def fragment(count, seed, sentence_words=999):
+        return prose(count, seed, sentence_words=sentence_words).rstrip(".")
+
+    passages = [fragment(50, length, length) for length in range(1, 60)] + [fragment(500, 0)]
+    parts = [
+        (fragment(40, 1000 + key), passages[key // 2], fragment(40, 2000 + key))
+        for key in range(2 * len(passages))
+    ]
+    found = by_id(remove_repeated_spans(documents(spark, [*map(" ".join, parts)])))
+    for key, (opening, passage, ending) in enumerate(parts):
+        text = found[key]["text"]
+        assert text.startswith(opening) and text.endswith(ending)
+        assert (passage in text) == (key % 2 == 0)
+        assert key % 2 == 0 or len(text.split()) <= 120
 
 
 def test_the_query_agrees_with_the_plain_loop(spark, sample):
