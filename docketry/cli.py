@@ -15,6 +15,7 @@ from docketry.quality.gate import GateResult, run_gate
 from docketry.reports.standing import all_reports
 from docketry.runtime import materialise
 from docketry.schema import DEFAULT_YEAR_FLOOR, HEADERS, LINES
+from docketry.session import session_builder
 from docketry.sources.client import FeedClient
 from docketry.sources.download import Pacing, download, landing_table, resource_table
 from docketry.sources.monitoring import resource_sizes
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("docketry").config("spark.ui.enabled", False).getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         return 0 if options.run(spark, options) else 1
     except (MissingTableError, MalformedYearError, MissingIdError) as error:
