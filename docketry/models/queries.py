@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.models import build, mart, typed
-from docketry.models.staging import staged_headers_of, staged_lines_of, staged_tables_of
+from docketry.models.staging import stage_lines, staged_headers_of, staged_lines_of
 from docketry.runtime import materialise
 from docketry.schema import HEADERS, LINES, MART_HEADER_COLUMNS
 from docketry.sources.extract import Extract
@@ -20,14 +20,15 @@ def stage_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every service line with an integer funding year, and read them back."""
     table = scratch_store(spark).staged_lines
-    table.replace(staged_lines_of(Extract(spark, data_dir)))
+    table.replace(stage_lines(Extract(spark, data_dir).records_to_write(LINES)))
     return table.read()
 
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart, which joins each preferred header to its lines, and read it back."""
-    table = scratch_store(spark).mart
-    table.replace(mart.build_mart(*_mart_inputs(spark, data_dir)))
+    extract, table = Extract(spark, data_dir), scratch_store(spark).mart
+    lines = stage_lines(extract.records_to_write(LINES))
+    table.replace(mart.build_mart(_mart_headers(extract), lines))
     return table.read()
 
 
@@ -40,13 +41,14 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_matching_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with only the lines of each preferred version, so that none counts twice."""
-    return mart.build_mart(*_mart_inputs(spark, data_dir), match_version=True)
+    extract = Extract(spark, data_dir)
+    return mart.build_mart(_mart_headers(extract), staged_lines_of(extract), match_version=True)
 
 
 def latest_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows of the most recent funding year."""
-    headers, _ = _mart_inputs(spark, data_dir)
-    return mart.latest_year_mart(headers, Extract(spark, data_dir).records(LINES))
+    extract = Extract(spark, data_dir)
+    return mart.latest_year_mart(_mart_headers(extract), extract.records(LINES))
 
 
 def typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,5 @@ def typed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.typed_headers(Extract(spark, data_dir).records(HEADERS))
 
 
-def _mart_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    headers, lines = staged_tables_of(Extract(spark, data_dir))
-    return materialise(headers.select(*MART_HEADER_COLUMNS)), lines
+def _mart_headers(extract: Extract) -> DataFrame:
+    return materialise(staged_headers_of(extract).select(*MART_HEADER_COLUMNS))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from docketry.functions import years
-from docketry.runtime import in_parallel, materialise, small_table
+from docketry.runtime import in_parallel, materialise, small_table, together
 from docketry.schema import DEFAULT_YEAR_FLOOR, PAGE_POSITION, Dataset, struct_of
 from docketry.sources.pages import column_for, key_for, with_fields, with_records
 from docketry.sources.record_keys import ANY_RECORD, last_of_each_key
@@ -100,7 +100,11 @@ def inspect_download(
     entries = materialise(entries).withColumn("funding_year", F.col("record")["funding_year"])
 
     tallies = _tallies(entries)
-    groups = _year_groups(tallies.where("is_first"), year_floor).collect()
+    groups, repeats = together(
+        store.spark,
+        _year_groups(tallies.where("is_first"), year_floor).collect,
+        lambda: materialise(tallies.where("is_usable AND NOT is_first").select("response_id")),
+    )
     counts, faults = Counter(), []
     for group in groups:
         counts[group.kind] += group.rows
@@ -111,7 +115,6 @@ def inspect_download(
     refusal = "; ".join(sorted(faults)) or None
 
     # Few pages are answered twice. Dropping those answers by id spares the load a shuffle.
-    repeats = materialise(tallies.where("is_usable AND NOT is_first").select("response_id"))
     records = entries.where("place IS NOT NULL").join(repeats, "response_id", "left_anti")
     fields = ["record.*"]
     if keep_new_keys:

@@ -1,5 +1,7 @@
 """Loads and refreshes from the download in an extract folder, each into a new scratch store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from docketry.plans.incremental import append_past_marks, refresh_incrementally,
 from docketry.plans.load import audit_table, filled_columns, inspect_download, load
 from docketry.plans.reconcile import backfill_headers, reload_changes
 from docketry.plans.refresh import refresh
-from docketry.runtime import materialise, union_all
+from docketry.runtime import materialise, together, union_all
 from docketry.schema import DATASETS, HEADERS, LINES, Dataset
 from docketry.sources.extract import Extract
-from docketry.storage.store import Store, scratch_store, store_from
+from docketry.storage.store import Store, copy_records, scratch_store, store_from
 
 
 def refresh_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,10 @@ def _first_run_and_rest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _reloaded(extract: Extract, *datasets: Dataset, keep_new_keys: bool = False) -> Store:
-    store, responses = store_from(extract, *datasets), extract.responses()
-    for dataset in datasets:
-        load(store, inspect_download(store, responses, dataset, keep_new_keys=keep_new_keys))
+    """An inspection reads no stored row, so the download is parsed while the store is filled."""
+    store = scratch_store(extract.spark)
+    inspect = partial(inspect_download, store, extract.responses(), keep_new_keys=keep_new_keys)
+    fill = partial(copy_records, extract, store, datasets)
+    _, *downloads = together(store.spark, fill, *(partial(inspect, each) for each in datasets))
+    load(store, *downloads)
     return store

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.quality import checks
-from docketry.runtime import in_parallel, materialise, small_table, union_all
+from docketry.runtime import materialise, small_table, together, union_all
 from docketry.schema import FILING_KEY, HEADERS
 from docketry.storage.store import Store, read_built
 
@@ -66,7 +66,7 @@ def run_gate(store: Store) -> GateResult:
     raw_headers = store.records(HEADERS)
     deciding = deciding_checks(headers, lines)
     jobs = deciding.collect, lambda: materialise(version_distribution(raw_headers))
-    rows, versions = in_parallel(store.spark, lambda job: job(), jobs)
+    rows, versions = together(store.spark, *jobs)
     results = small_table(store.spark, (row.asDict() for row in rows), deciding.schema)
     failures = [row for row in rows if row.status != checks.PASS]
     for failure in failures:

@@ -58,13 +58,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to occupy half of them.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a file scan out to all cores by `key` if it has too few splits to occupy half of them.
 
     Splits are sized by compressed bytes, so one small file can hide much parsing work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def in_parallel(
@@ -76,6 +76,11 @@ def in_parallel(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """`in_parallel` for jobs of different kinds."""
+    return in_parallel(spark, lambda job: job(), jobs)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, aligned by column name, with null for columns that one lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.runtime import spread
 from docketry.schema import ID_RESPONSE_SCHEMA, Dataset
 from docketry.sources.pages import read_responses
 
@@ -22,6 +23,10 @@ class Extract:
         """The dataset's records as they were stored, repeats included."""
         return self.spark.read.schema(dataset.record_schema).parquet(self._path(dataset.raw_table))
 
+    def records_to_write(self, dataset: Dataset) -> DataFrame:
+        """`records` for a table split by year. Even one file's years are written in parallel."""
+        return spread(self.records(dataset), "funding_year")
+
     def deliveries(self, dataset: Dataset) -> DataFrame:
         """The new and edited records that were fetched afterwards."""
         reader = self.spark.read.schema(dataset.delivery_schema)

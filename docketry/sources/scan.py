@@ -117,7 +117,7 @@ def _reached(pages: DataFrame) -> DataFrame:
     endings = pages.where(F.col("outcome").isNotNull())
     first_ends = endings.groupBy(*RESOURCE_KEY).agg(F.min(offset).alias("first_end"))
     leading = lookup_join(pages, first_ends, RESOURCE_KEY).where(offset <= F.col("first_end"))
-    tangled = materialise(
+    tangled = (
         leading.groupBy(*RESOURCE_KEY)
         .agg((F.zeroifnull(F.sum("step")) != F.max(offset)).alias("overlaps"))
         .where("overlaps")
@@ -126,6 +126,7 @@ def _reached(pages: DataFrame) -> DataFrame:
     leading = leading.drop("first_end")
     if tangled.isEmpty():
         return leading
+    tangled = materialise(tangled)
     links = (
         pages.where(F.col("step").isNotNull())
         .join(tangled, RESOURCE_KEY, "left_semi")

@@ -14,6 +14,7 @@ from docketry.schema import (
     HEADER_COLUMNS,
     HEADER_SUMMARY,
     LINE_COLUMNS,
+    LINES,
     MART_COLUMNS,
     RAW_BOOKKEEPING,
     RAW_PARTITION,
@@ -130,7 +131,9 @@ class ModelStore(Store):
     extract: Extract
 
     def records(self, dataset: Dataset) -> DataFrame:
-        return self.extract.records(dataset)
+        """Staging shuffles the headers anyway, but writes the lines as they are read."""
+        read = self.extract.records_to_write if dataset is LINES else self.extract.records
+        return read(dataset)
 
 
 def read_built(table: Table) -> DataFrame:
@@ -156,10 +159,19 @@ def store_from(extract: Extract, *datasets: Dataset, once_per_id: bool = False)
     `once_per_id` collapses repeated rows, as a table that is to be merged by id needs.
     """
     store = scratch_store(extract.spark)
+    copy_records(extract, store, datasets, once_per_id)
+    return store
+
+
+def copy_records(
+    extract: Extract, store: Store, datasets: Iterable[Dataset], once_per_id: bool = False
+) -> None:
+    """Make the extract's stored records the content of these datasets' raw tables."""
 
     def copy(dataset: Dataset) -> None:
-        records = extract.records(dataset)
-        store.raw(dataset).replace(without_copies(records, "row_id") if once_per_id else records)
+        if once_per_id:
+            store.raw(dataset).replace(without_copies(extract.records(dataset), "row_id"))
+        else:
+            store.raw(dataset).replace(extract.records_to_write(dataset))
 
     in_parallel(store.spark, copy, datasets)
-    return store
