@@ -72,11 +72,15 @@ def mark_exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, normalise: Transform = as_written, keep: Keep = "smallest"
 ) -> DataFrame:
-    """One unchanged row for each group of `mark_exact_duplicates`, even if that row is repeated."""
+    """One unchanged row for each group of `mark_exact_duplicates`, even if that row is repeated.
+
+    Of a group's rows with the same id, the text that sorts first stays.
+    """
     row_key, turn = spare_names(docs, "row", "turn")
-    keyed = docs.withColumn(row_key, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    version = F.xxhash64(normalise(text_or_empty())).alias("version")
+    keyed = docs.withColumn(row_key, F.struct("doc_id", version))
     marked = mark_exact_duplicates(keyed.select("doc_id", "text", row_key), normalise, keep)
-    first = F.row_number().over(Window.partitionBy(row_key).orderBy(row_key))
+    first = F.row_number().over(Window.partitionBy(row_key).orderBy(F.asc_nulls_last("text")))
     once_each = keyed.withColumn(turn, first).where(F.col(turn) == 1)
     kept = marked.where("kept").select(row_key).distinct()
     return once_each.join(kept, row_key, "left_semi").drop(row_key, turn)

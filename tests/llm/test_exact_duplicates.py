@@ -34,6 +34,13 @@ def test_only_equal_bytes_make_a_group(spark, digest):
     assert bag_of(marked, *MARKS) == Counter(expected)
 
 
+@pytest.mark.parametrize(("keep", "staying"), [("smallest", (0, "Ab")), ("largest", (2, "AB"))])
+def test_one_row_stays_even_if_an_id_has_several_spellings(spark, keep, staying):
+    rows = [(0, "Ab"), (1, "cd"), (2, "ab"), (2, "AB"), (None, "aB"), (3, None), (3, "")]
+    kept = drop_exact_duplicates(documents(spark, rows), lower_ascii, keep)
+    assert bag_of(kept) == Counter([staying, (1, "cd"), (3, "")])
+
+
 def test_only_a_to_z_are_folded_and_the_largest_id_can_stay(spark):
     docs = documents(spark, ["Été", "ÉTé", "été", "I", "i", "İ"])
     marked = mark_exact_duplicates(docs, lower_ascii, keep="largest")
@@ -57,3 +64,4 @@ def test_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert mark_exact_duplicates(documents(spark, [])).isEmpty()
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
