@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.frames import spare_names, text_or_empty
+from docketry.operators.key_sets import KeySet
 from docketry.runtime import materialise
 
 Transform = Callable[[Column], Column]
@@ -52,8 +53,7 @@ def mark_exact_duplicates(
     rows = rows.withColumn(hashed, digest(F.col(content)))
 
     def groups_of(members: DataFrame) -> DataFrame:
-        measures = CHOOSERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-        return members.groupBy(hashed, content).agg(*measures)
+        return _groups(members, [hashed, content], keep)
 
     groups = materialise(groups_of(rows).drop(content))
     collisions = groups.groupBy(hashed).count().where("count > 1").select(hashed)
@@ -74,8 +74,15 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One unchanged row for each group of `mark_exact_duplicates`, even if that row is repeated.
 
-    Of a group's rows with the same id, the text that sorts first stays.
+    Of a group's rows with the same id, the text that sorts first stays. If no id is repeated, the
+    groups alone tell which rows stay, and each text is normalised only once.
     """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        content = normalise(text_or_empty()).cast("binary").alias("content")
+        rows = docs.select("doc_id", content).withColumn("hash", content_hash(F.col("content")))
+        kept = _groups(rows, ["hash", "content"], keep).select(F.col("keep_id").alias("doc_id"))
+        dropped = materialise(docs.select("doc_id").exceptAll(kept))
+        return KeySet.of(dropped, "doc_id").others(docs)
     row_key, turn = spare_names(docs, "row", "turn")
     version = F.xxhash64(normalise(text_or_empty())).alias("version")
     keyed = docs.withColumn(row_key, F.struct("doc_id", version))
@@ -84,3 +91,8 @@ def drop_exact_duplicates(
     once_each = keyed.withColumn(turn, first).where(F.col(turn) == 1)
     kept = marked.where("kept").select(row_key).distinct()
     return once_each.join(kept, row_key, "left_semi").drop(row_key, turn)
+
+
+def _groups(members: DataFrame, by: list[str], keep: Keep) -> DataFrame:
+    measures = CHOOSERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    return members.groupBy(*by).agg(*measures)

@@ -1,12 +1,16 @@
 """Turning chunks of text into token ids with a `tokenizers` vocabulary file."""
 
+import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from docketry.llm.ragged import Ragged
 
@@ -20,16 +24,88 @@ DIVIDER = "~"
 # A tokenizer that gives this the ids of its separate words, in turn, is taken to drop spaces.
 SPACING_PROBE = " A  few\twords,\n\n it's 1 234 . é\u0301 \u0301 <a b> \r\n"
 
+# How CLIP's tokenizers prepare a text: in lower case, with each run of letters on its own.
+LETTER_RUN_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin, Greek and Cyrillic letters, which those steps treat alike whatever letter stands next.
+# The dotted capital I is left out, since its lower case ends in a mark that is no letter.
+LETTER_RUN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+")
+LAST_LETTER = "џ"
+CLOSING_MARKS = '.,;:!?")'
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, which defaults to the environment's `TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+class LetterRuns:
+    """Hands runs of letters straight to the tokenizer's model.
+
+    Preparing a word costs more than merging it, so each letter is prepared only once, here.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._merger = Tokenizer(tokenizer.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
+        self._spellings = [*map(chr, range(ord(LAST_LETTER) + 1))]
+        for code, letter in enumerate(self._spellings):
+            if LETTER_RUN.match(letter):
+                normal = tokenizer.normalizer.normalize_str(letter)
+                self._spellings[code] = tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[*vocabulary.values()]] = [token.endswith(suffix) for token in vocabulary]
+
+    @staticmethod
+    def suit(definition: dict) -> bool:
+        """Whether this tokenizer is sure to give a run the ids that its model gives it."""
+        model, added = definition["model"], definition["added_tokens"]
+        steps = [
+            *(definition["normalizer"] or {}).get("normalizers", []),
+            *(definition["pre_tokenizer"] or {}).get("pretokenizers", []),
+        ]
+        return (
+            steps == LETTER_RUN_STEPS
+            and model.get("end_of_word_suffix") == "</w>"
+            and all(f"{symbol}</w>" in model["vocab"] for symbol in ByteLevel.alphabet())
+            and all("<" in token["content"] for token in added)
+        )
+
+    @staticmethod
+    def cut(words: pa.Array) -> pa.Array:
+        """Two parts per word: its letters and its closing marks, or else all of it and nothing."""
+        plain = pc.match_substring_regex(words, f"^{LETTER_RUN.pattern}[{CLOSING_MARKS}]*$")
+        words = pc.if_else(plain, pc.ascii_lower(words), words).cast(pa.large_string())
+        runs = pc.if_else(plain, pc.ascii_rtrim(words, CLOSING_MARKS), words)
+        _, offsets, content = words.buffers()
+        starts = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+        bounds = starts.repeat(2)[:-1]
+        bounds[1::2] += pc.binary_length(runs).to_numpy()
+        return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), content)
+
+    def encode(self, runs: list[str]) -> list[bytes]:
+        spelled = " ".join(runs).translate(self._spellings)
+        ids = np.array(_ids(self._merger, spelled), np.uint32)
+        content, ends = ids.tobytes(), (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+        return [content[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
     If the tokenizer drops white space, each distinct word is encoded only once and remembered.
+    If `LetterRuns` suit it, a word's capitalised and punctuated forms count as that word.
     """
 
     def __init__(self, definition: str):
@@ -43,6 +119,8 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         spaceless = all(token.content.split() == [token.content] for token in added)
         self.drops_spaces = spaceless and word_by_word == self._ids(SPACING_PROBE)
+        suited = LetterRuns.suit(json.loads(self._tokenizer.to_str()))
+        self._runs = LetterRuns(self._tokenizer) if suited else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.drops_spaces:
@@ -50,28 +128,38 @@ class Encoder:
             return Ragged.of_sizes(np.concatenate(rows), np.array([*map(len, rows)]))
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        known = self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        uses = distinct.indices.to_numpy()
-        by_word = Ragged.gather(known.values, known.bounds.take(uses), known.sizes.take(uses))
+        if self._runs:
+            parts = self._runs.cut(distinct.dictionary).dictionary_encode()
+            by_part = _rows_at(self._encode_words(parts.dictionary), parts.indices)
+            known = Ragged(by_part.values, by_part.bounds[::2])
+        else:
+            known = self._encode_words(distinct.dictionary)
+        by_word = _rows_at(known, distinct.indices)
         return Ragged(by_word.values, by_word.bounds[words.offsets.to_numpy()])
 
     def _ids(self, text: str) -> list[int]:
-        """The batch call is the one that does not also work out offsets."""
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return _ids(self._tokenizer, text)
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_words(self, distinct: pa.Array) -> Ragged:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             for _ in range(len(self._known) // 4):
                 self._known.popitem()
         found = [*map(self._known.get, words)]
         absent = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(absent), WORDS_PER_CALL):
-            places = absent[first : first + WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._encode_new(new)):
-                found[place] = ids
-                if len(word) <= LONGEST_REMEMBERED:
-                    self._known[word] = ids
+
+        def fill(wanted: list[int], encode: Callable[[list[str]], list[bytes]]) -> None:
+            for first in range(0, len(wanted), WORDS_PER_CALL):
+                places = wanted[first : first + WORDS_PER_CALL]
+                new = [words[place] for place in places]
+                for place, word, ids in zip(places, new, encode(new)):
+                    found[place] = ids
+                    if len(word) <= LONGEST_REMEMBERED:
+                        self._known[word] = ids
+
+        if self._runs:
+            fill([at for at in absent if LETTER_RUN.fullmatch(words[at])], self._runs.encode)
+        fill([at for at in absent if found[at] is None], self._encode_new)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return Ragged.of_sizes(np.frombuffer(b"".join(found), np.uint32), sizes)
 
@@ -89,3 +177,13 @@ class Encoder:
 def encoder_for(definition: str) -> Encoder:
     """The process's encoder, whose remembered words outlast a task."""
     return Encoder(definition)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    """The batch call is the one that does not also work out offsets."""
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _rows_at(rows: Ragged, indices: pa.Array) -> Ragged:
+    uses = indices.to_numpy()
+    return Ragged.gather(rows.values, rows.bounds.take(uses), rows.sizes.take(uses))

@@ -55,6 +55,22 @@ def test_encoding_word_by_word_changes_no_id(both_encoders, texts):
     assert [row.tolist() for row in found] == [ids_of(plain, text) for text in texts]
 
 
+def test_the_forms_of_a_word_are_merged_once_and_never_prepared(tokenizer, monkeypatch):
+    encoder, prepared = Encoder(tokenizer.to_str()), []
+    monkeypatch.setattr(encoder, "_ids", lambda t: prepared.append(t) or ids_of(tokenizer, t))
+    text = "straße Straße straße, STRAßE!! Straße."
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+    assert [word for word in encoder._known if "ß" in word] == ["straße"]
+    assert "ß" not in "".join(prepared)
+
+
+def test_no_letter_or_closing_mark_changes_an_id(both_encoders):
+    encoder, plain = both_encoders
+    texts = [f'{c} a{c} {c}{c}. A{c}b?") {c}\'s a.{c} {c}.\u0301' for c in map(chr, range(0x600))]
+    found = encoder.encode(pa.array(texts))
+    assert [row.tolist() for row in found] == [ids_of(plain, text) for text in texts]
+
+
 def test_forgetting_words_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr("docketry.llm.tokens.REMEMBERED_WORDS", 30)
     encoder = Encoder(tokenizer.to_str())

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from docketry.llm import queries
+from docketry.llm.corpus import read_documents
+from docketry.llm.exact_duplicates import drop_exact_duplicates, lower_ascii
 from tests.tables import plan_of
 
 
@@ -49,3 +51,8 @@ def test_decontamination_moves_only_the_benchmarks_texts(plans_of):
 
 def test_packing_moves_no_text(plans_of):
     assert text_shuffles(plans_of(queries.sequence_packing)) == 0
+
+
+def test_dropping_copies_among_unique_ids_normalises_each_text_once(plans_of):
+    plans = plans_of(lambda *source: drop_exact_duplicates(read_documents(*source), lower_ascii))
+    assert plans.count("translate(") == 1
