@@ -32,7 +32,7 @@ ORDINARY = (
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,17 @@ def test_known_forms_equal_plain_matching(spark):
     assert {span[0] for spans in known.values() for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark):
+    key = random_token("base62", 32, 1)
+    texts = ['😀 Token = "12345678"', "password = 1234567", f"secret:{'0' * 32}", f"apikey: {key}"]
+    assert spans_by_id(documents(spark, texts)) == {
+        0: [("assign", 2, 19)],
+        1: [],
+        2: [("assign", 0, 39), ("hex", 7, 39)],
+        3: [("assign", 0, 40)],
+    }
+
+
 def test_the_query_digests_the_known_spans(spark, sample):
     found = by_id(secret_scan(spark, sample))
     for row in table_rows(sample):
