@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 from docketry.changes.upsert import held_versions, upsert
 from docketry.models.mart import build_mart
 from docketry.models.staging import stage_headers, stage_lines
-from docketry.operators.joins import join_on
+from docketry.operators.key_sets import KeySet
 from docketry.runtime import in_parallel, union_all
 from docketry.schema import DATASETS, FILING_KEY, HEADERS, Dataset, struct_of
 from docketry.storage.patched import PatchedTable
@@ -43,11 +43,12 @@ def _recompute(store: Store, applications: DataFrame) -> None:
     if not built:
         return
     needed = {*FILING_KEY, *(column for table in built for column in table.schema.names)}
+    touched = KeySet.of(applications, "application_number")
 
     def restaged(dataset: Dataset) -> DataFrame:
         stored = store.raw(dataset).read()
         stage = stage_headers if dataset is HEADERS else stage_lines
-        rows = stage(join_on(stored, applications, how="left_semi", null_safe=applications.columns))
+        rows = stage(touched.matching(stored))
         return store.keep(f"restaged_{dataset.name}", rows.drop(*set(rows.columns) - needed))
 
     datasets = DATASETS if staged_lines in built or mart in built else [HEADERS]

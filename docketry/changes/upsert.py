@@ -7,7 +7,8 @@ on how deliveries are batched, ordered or replayed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import join_on, relevant_to
+from docketry.operators.joins import relevant_to
+from docketry.operators.key_sets import KeySet
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.runtime import materialise
 from docketry.schema import Dataset
@@ -43,9 +44,9 @@ def held_versions(table: PatchedTable, changes: DataFrame) -> DataFrame:
 
     It is the only read of the table that a merge needs, and takes just a few narrow columns.
     """
-    ids = changes.select(F.explode(F.array("row_id", F.lit(None))).alias("row_id")).distinct()
+    ids = changes.select(F.explode(F.array("row_id", F.lit(None))).alias("row_id"))
     stored = table.read().select("row_id", "application_number", table.partition, *VERSION)
-    return join_on(stored, ids, how="left_semi", null_safe=["row_id"])
+    return KeySet.of(ids, "row_id").matching(stored)
 
 
 def upsert(table: PatchedTable, changes: DataFrame, held: DataFrame | None = None) -> None:

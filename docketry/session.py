@@ -2,10 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These keep a task's memory and the size of a broadcast from growing with the tables.
+MEMORY_SETTINGS = {
+    # Filings take some 25 times as much room in memory as in Parquet. Judged by its file size, a
+    # table with millions of rows would pass for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "25",
+    # For the same reason, a task that sorts or groups a split of the usual size holds gigabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A task keeps a file open per funding year instead of sorting its rows by year first.
-    # Beyond this many it sorts after all, and the open files share a bounded part of the heap.
+    # Beyond this many it sorts after all.
     "spark.sql.maxConcurrentOutputFileWriters": "20",
+}
+
+SETTINGS = {
+    **MEMORY_SETTINGS,
+    # The open files share a bounded part of the heap.
     "spark.hadoop.parquet.memory.pool.ratio": "0.25",
     # One refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,3 +32,10 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with `SETTINGS`, any of which a further call of `config` overrides."""
     return SparkSession.builder.appName("docketry").config(map=SETTINGS)
+
+
+def bound_memory(spark: SparkSession) -> None:
+    """Give a session built elsewhere those `MEMORY_SETTINGS` that it has not chosen itself."""
+    for name, value in MEMORY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.runtime import spread
 from docketry.schema import ID_RESPONSE_SCHEMA, Dataset
+from docketry.session import bound_memory
 from docketry.sources.pages import read_responses
 
 RESPONSE_LOG = "feed_pages"
@@ -19,6 +20,9 @@ class Extract:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        bound_memory(self.spark)
+
     def records(self, dataset: Dataset) -> DataFrame:
         """The dataset's records as they were stored, repeats included."""
         return self.spark.read.schema(dataset.record_schema).parquet(self._path(dataset.raw_table))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from docketry.operators.joins import join_on, lookup_join
+from docketry.operators.joins import lookup_join
+from docketry.operators.key_sets import KeySet
 from docketry.runtime import union_all
 from docketry.schema import struct_of
 from docketry.storage import files
@@ -53,9 +54,11 @@ class PatchedTable(Table):
         stored, patches = self._base.read(), self._patches
         if not patches.exists():
             return stored
-        patched_keys = patches.read().select(self.key).distinct()
-        untouched = join_on(stored, patched_keys, how="left_anti", null_safe=[self.key])
-        return untouched.unionByName(self._patched_rows())
+        entries = patches.read()
+        last, keys = entries.agg(F.max("_patch"), F.approx_count_distinct(self.key)).first()
+        if last is None:
+            return stored
+        return KeySet(entries, self.key, keys).others(stored).unionByName(self._patched_rows(last))
 
     def append(self, rows: DataFrame) -> None:
         self._base.append(self._aligned(rows))
@@ -111,7 +114,8 @@ class PatchedTable(Table):
         if not all(touched.values()) or untouched <= {f"{self.partition}={NULL_PARTITION}"}:
             self.replace(self.read())
             return
-        base.replace_rows(entries.select(self.key, self.partition).distinct(), self._patched_rows())
+        hidden = entries.select(self.key, self.partition).distinct()
+        base.replace_rows(hidden, self._patched_rows(last))
 
         # Oldest first: whatever a stop leaves behind then still agrees with the table.
         self._patches.clear_partitions(range(1, last + 1))
@@ -140,8 +144,12 @@ class PatchedTable(Table):
             return 0, 0
         return self._patches.read().agg(F.zeroifnull(F.max("_patch")), F.count("*")).first()
 
-    def _patched_rows(self) -> DataFrame:
-        patches = self._patches.read()
-        latest = patches.groupBy(self.key).agg(F.max("_patch").alias("_patch"))
-        current = lookup_join(patches.where("_is_row"), latest, ["_patch"], null_safe=[self.key])
-        return current.to(self.schema)
+    def _patched_rows(self, last: int) -> DataFrame:
+        """The rows that no later patch hides. Those of the `last` patch need no join for that."""
+        patches, number = self._patches.read(), F.col("_patch")
+        rows = patches.where("_is_row")
+        if last == 1:
+            return rows.to(self.schema)
+        latest = patches.groupBy(self.key).agg(F.max(number).alias("_patch")).hint("shuffle_hash")
+        earlier = lookup_join(rows.where(number < last), latest, ["_patch"], null_safe=[self.key])
+        return earlier.unionByName(rows.where(number == last)).to(self.schema)

@@ -23,6 +23,7 @@ from docketry.schema import (
     as_text,
     struct_of,
 )
+from docketry.session import bound_memory
 from docketry.sources.extract import Extract
 from docketry.storage.patched import PatchedTable
 from docketry.storage.table import Table
@@ -42,6 +43,9 @@ class Store:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        bound_memory(self.spark)
+
     def table(
         self,
         name: str,
