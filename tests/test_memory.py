@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from docketry.models.mart import build_mart
+from docketry.models.staging import staged_tables_of
+from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
+from docketry.sources.extract import Extract
 from docketry.storage.store import scratch_store
 from tests.tables import bag_of, local, plan_of
 
@@ -51,3 +55,8 @@ def test_the_keys_of_large_patches_are_not_broadcast(spark, store, many_keys):
     expected = [(1, "2024"), (2, "2025"), (3, "2026"), (None, "2026")]
     assert bag_of(table.read(), "row_id", "funding_year") == dict.fromkeys(expected, 1)
     assert not re.search(r"BroadcastHashJoin \[coalesce\(row_id", plan_of(table.read(), "simple"))
+
+
+def test_the_mart_neither_sorts_its_lines_nor_broadcasts_its_headers(spark, awkward):
+    mart = build_mart(*map(materialise, staged_tables_of(Extract(spark, awkward))))
+    assert re.findall(r"(\w+Join) .* Inner", plan_of(mart, "simple")) == ["ShuffledHashJoin"]
