@@ -18,6 +18,8 @@ from docketry.storage import files
 
 # The file with which Spark marks a finished write.
 SUCCESS_MARKER = "_SUCCESS"
+# Each open file holds one row group in memory, and a reader cannot split one among tasks.
+ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -150,7 +152,8 @@ class Table:
         return self._with_partition(rows).select(self.partition).distinct()
 
     def _writer(self, aligned: DataFrame, mode: str) -> DataFrameWriter:
-        writer = aligned.write.mode(mode).options(**self.write_options)
+        writer = aligned.write.mode(mode).option("parquet.block.size", ROW_GROUP_BYTES)
+        writer = writer.options(**self.write_options)
         return writer.partitionBy(self.partition) if self.partition else writer
 
     def _no_rows(self) -> DataFrame:

@@ -60,3 +60,11 @@ def test_the_keys_of_large_patches_are_not_broadcast(spark, store, many_keys):
 def test_the_mart_neither_sorts_its_lines_nor_broadcasts_its_headers(spark, awkward):
     mart = build_mart(*map(materialise, staged_tables_of(Extract(spark, awkward))))
     assert re.findall(r"(\w+Join) .* Inner", plan_of(mart, "simple")) == ["ShuffledHashJoin"]
+
+
+def test_a_write_by_year_needs_no_sort_in_any_session(plain_session):
+    table = scratch_store(plain_session).raw(LINES)
+    table.replace(lines(plain_session, (1, "2024"), (2, "2025")))
+    files = plain_session.read.parquet(table.location)
+    plan = plain_session.sql("EXPLAIN INSERT INTO {files} TABLE {files}", files=files).first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
