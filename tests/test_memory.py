@@ -68,3 +68,11 @@ def test_a_write_by_year_needs_no_sort_in_any_session(plain_session):
     files = plain_session.read.parquet(table.location)
     plan = plain_session.sql("EXPLAIN INSERT INTO {files} TABLE {files}", files=files).first()[0]
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_single_patch_is_read_without_joining_its_rows(spark, store):
+    table = store.raw(LINES)
+    table.replace(lines(spark, (1, "2024"), (2, "2024")))
+    table.patch(lines(spark, (2, "2025")))
+    assert bag_of(table.read(), "row_id", "funding_year") == {(1, "2024"): 1, (2, "2025"): 1}
+    assert "Inner" not in plan_of(table.read())
