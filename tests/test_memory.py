@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from docketry.models.mart import build_mart
@@ -12,6 +13,8 @@ from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
 from docketry.sources.extract import Extract
 from docketry.storage.store import scratch_store
+from tests.catalogue import QUERIES
+from tests.stops import Stopped
 from tests.tables import bag_of, local, plan_of
 
 
@@ -76,3 +79,19 @@ def test_a_single_patch_is_read_without_joining_its_rows(spark, store):
     table.patch(lines(spark, (2, "2025")))
     assert bag_of(table.read(), "row_id", "funding_year") == {(1, "2024"): 1, (2, "2025"): 1}
     assert "Inner" not in plan_of(table.read())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_stored_tables",
+    ],
+)
+def test_memory_is_bounded_from_a_jobs_first_write(plain_session, awkward, monkeypatch, name):
+    def stop(writer, path):
+        assert {key: plain_session.conf.get(key) for key in MEMORY_SETTINGS} == MEMORY_SETTINGS
+        raise Stopped
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(Stopped):
+        QUERIES[name](plain_session, awkward)
