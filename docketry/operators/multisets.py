@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup_join
+from docketry.operators.key_sets import KeySet
 from docketry.runtime import materialise
 
 
@@ -17,12 +17,11 @@ def repeated_values(frame: DataFrame, column: str) -> DataFrame:
 def without_copies(frame: DataFrame, id_column: str) -> DataFrame:
     """One row per id, where rows that share an id are equal.
 
-    Repeats are rare, so unless there are too many to broadcast, all other rows skip the shuffle
-    and keep the order that makes them compress well.
+    Repeats are rare. Nearly all other rows skip the shuffle, and keep the order that makes them
+    compress well. Rows without an id all stay.
     """
-    repeated = repeated_values(frame, id_column)
-    single = lookup_join(frame, repeated, [id_column], "left_anti")
-    return single.union(lookup_join(frame, repeated, [id_column], "left_semi").distinct())
+    repeated = KeySet.of(repeated_values(frame, id_column).dropna(), id_column)
+    return repeated.others(frame).union(repeated.matching(frame).distinct())
 
 
 def multiset_diff(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
+from docketry.operators.multisets import without_copies
 from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
@@ -81,6 +82,14 @@ def test_a_single_patch_is_read_without_joining_its_rows(spark, store):
     assert "Inner" not in plan_of(table.read())
 
 
+def test_rows_without_copies_skip_the_shuffle_however_many_have_one(spark, settings, many_keys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = materialise(lines(spark, (1, "2024"), *[(2, "2025"), (None, "2026")] * 2))
+    single = without_copies(rows, "row_id")
+    assert "Exchange" not in plan_of(single, "simple").partition("FileScan")[0]
+    assert bag_of(single) == {(1, "2024"): 1, (2, "2025"): 1, (None, "2026"): 2}
+
+
 @pytest.mark.parametrize(
     "name",
     [
