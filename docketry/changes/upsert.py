@@ -7,7 +7,6 @@ on how deliveries are batched, ordered or replayed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import relevant_to
 from docketry.operators.key_sets import KeySet
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.runtime import materialise
@@ -69,7 +68,7 @@ def upsert(table: PatchedTable, changes: DataFrame, held: DataFrame | None = Non
 def with_action(changes: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
     """Add `action`: whether each change is 'inserted', 'updated' or leaves all 'unchanged'."""
     content = F.struct(*dataset.columns)
-    held = newest_per_record(relevant_to(changes, stored, ["row_id"]))
+    held = newest_per_record(KeySet.of(changes, "row_id").matching(stored))
     action = (
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("held") == content, "unchanged")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from docketry.changes.upsert import with_action
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
@@ -90,6 +91,13 @@ def test_rows_without_copies_skip_the_shuffle_however_many_have_one(spark, setti
     assert bag_of(single) == {(1, "2024"): 1, (2, "2025"): 1, (None, "2026"): 2}
 
 
+def test_stored_rows_are_filtered_before_they_meet_many_changes(spark, awkward, many_keys):
+    extract, schema = Extract(spark, awkward), scratch_store(spark).raw(LINES).schema
+    judged = with_action(extract.deliveries(LINES), extract.records(LINES).to(schema), LINES)
+    joins = re.findall(r"(\w+Join) .* LeftSemi", plan_of(judged, "simple"))
+    assert joins == ["ShuffledHashJoin", "BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
