@@ -103,6 +103,7 @@ def test_stored_rows_are_filtered_before_they_meet_many_changes(spark, awkward,
     [
         "refresh_stored_tables",
         "build_models",
+        "run_all_reports",
     ],
 )
 def test_memory_is_bounded_from_a_jobs_first_write(plain_session, awkward, monkeypatch, name):
