@@ -1,7 +1,8 @@
 """From recorded responses to records. The JSON is parsed in the JVM, once per read."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -9,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from docketry.operators.key_sets import KeySet
+from docketry.operators.multisets import repeated_values
 from docketry.operators.ranking import first_per_key
-from docketry.runtime import spread, union_all
+from docketry.runtime import materialise, spread, union_all
 from docketry.schema import RAW_BOOKKEEPING, RESPONSE_SCHEMA, Dataset, as_text, struct_of
 from docketry.sources.protocol import OK
 from docketry.storage import files
@@ -102,9 +105,18 @@ def with_fields(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.withColumn("records", F.col("records").cast(renamed))
 
 
-def first_usable(parsed: DataFrame) -> DataFrame:
-    """One row per page: its earliest usable response, or one with null `records` if it has none."""
-    return first_per_key(parsed, PAGE_KEY, [F.col("records").isNull(), F.col("response_id")])
+def first_usable(responses: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each page's earliest usable response, with the `records` that `parse` adds.
+
+    A page that has none is left out or has null `records`. Few pages are answered twice, and only
+    those are sorted and shuffled to choose an answer.
+    """
+    answers = responses.where(F.col("http_status") == OK).withColumn("_page", F.xxhash64(*PAGE_KEY))
+    contested = KeySet.of(repeated_values(answers, "_page"), "_page")
+    rivals = parse(contested.matching(answers).withColumn("_sent", F.struct(*responses.columns)))
+    usable = rivals.where(F.col("records").isNotNull()).select("_sent.*")
+    chosen = materialise(first_per_key(usable, PAGE_KEY, [F.col("response_id")]))
+    return parse(contested.others(answers).drop("_page").unionByName(chosen))
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
@@ -118,7 +130,8 @@ def read_records(
 ) -> DataFrame:
     """The records of a dataset. The parser skips all but `fields`, by default the declared ones."""
     own = responses.where(F.col("dataset") == dataset.name)
-    return explode_records(first_usable(with_fields(own, fields or dataset.columns)))
+    parse = partial(with_fields, fields=fields or dataset.columns)
+    return explode_records(first_usable(own, parse))
 
 
 def column_for(key: str) -> str:

@@ -21,7 +21,8 @@ def explode_maps(pages: DataFrame) -> DataFrame:
 def key_census(responses: DataFrame) -> DataFrame:
     """Per dataset and key: the kinds of value it holds, and whether it is a declared column."""
     marked = responses.withColumn("body", _with_strings_marked("body"))
-    entries = explode_maps(first_usable(with_records(marked, ANY_RECORD))).select(
+    pages = first_usable(marked, lambda answers: with_records(answers, ANY_RECORD))
+    entries = explode_maps(pages).select(
         "dataset", F.posexplode_outer("record").alias("index", "field", "value")
     )
     opening = F.substring("value", 1, 1)

@@ -14,10 +14,12 @@ from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
 from docketry.sources.extract import Extract
+from docketry.sources.pages import first_usable, with_records
+from docketry.sources.record_keys import ANY_RECORD
 from docketry.storage.store import scratch_store
 from tests.catalogue import QUERIES
 from tests.stops import Stopped
-from tests.tables import bag_of, local, plan_of
+from tests.tables import bag_of, frame, local, plan_of, response
 
 
 @pytest.fixture
@@ -98,6 +100,16 @@ def test_stored_rows_are_filtered_before_they_meet_many_changes(spark, awkward,
     assert joins == ["ShuffledHashJoin", "BroadcastHashJoin"]
 
 
+def test_each_page_is_read_once_and_its_parsed_records_are_not_sorted(spark):
+    first, only = response([{"a": "first"}]), response([{"a": "only"}], offset=100)
+    rows = [first, first, response([{"a": "later"}]), only, response("[", offset=200)]
+    rows += [response([{"a": "retried"}], offset=200)]
+    pages = first_usable(frame(spark, "feed_pages", rows), lambda r: with_records(r, ANY_RECORD))
+    assert not re.search("Sort|Window", plan_of(pages))
+    values = bag_of(pages.select(F.col("records")[0]["a"]))
+    assert values == {("first",): 1, ("only",): 1, ("retried",): 1}
+
+
 @pytest.mark.parametrize(
     "name",
     [
