@@ -14,7 +14,7 @@ from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
 from docketry.sources.extract import Extract
-from docketry.sources.pages import first_usable, with_records
+from docketry.sources.pages import first_usable, read_records, with_records
 from docketry.sources.record_keys import ANY_RECORD
 from docketry.storage.store import scratch_store
 from tests.catalogue import QUERIES
@@ -110,6 +110,11 @@ def test_each_page_is_read_once_and_its_parsed_records_are_not_sorted(spark):
     assert values == {("first",): 1, ("only",): 1, ("retried",): 1}
 
 
+def test_downloaded_records_are_read_without_a_sort(spark, awkward):
+    records = read_records(Extract(spark, awkward).responses(), LINES)
+    assert not re.search("Sort|Window", plan_of(records))
+
+
 @pytest.mark.parametrize(
     "name",
     [
