@@ -123,6 +123,7 @@ def test_downloaded_records_are_read_without_a_sort(spark, awkward):
         "run_all_reports",
         "append_past_high_water",
         "load_audit_log",
+        "load_with_new_columns",
     ],
 )
 def test_memory_is_bounded_from_a_jobs_first_write(plain_session, awkward, monkeypatch, name):
