@@ -115,6 +115,12 @@ def test_downloaded_records_are_read_without_a_sort(spark, awkward):
     assert not re.search("Sort|Window", plan_of(records))
 
 
+def test_the_latest_years_lines_are_not_sorted(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES["latest_year_slice"](spark, awkward), "simple")
+    assert re.findall(r"(\w+Join) .* Inner", plan) == ["ShuffledHashJoin"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
