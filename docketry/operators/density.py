@@ -69,7 +69,8 @@ def _touching_cubes(cores: DataFrame, edge: float, chord: float) -> DataFrame:
     while True:
         parts = _outlines(cores, whole_edge, edge)
         for side in ("a", "b"):
-            own = parts.toDF(side, "part", f"outline_{side}")
+            # The planner takes the pairs to be as few as the cubes, and would broadcast them.
+            own = parts.toDF(side, "part", f"outline_{side}").hint("shuffle_hash")
             pairs = pairs.join(own, side).withColumn(side, F.col("part")).drop("part")
         a, b = F.col("outline_a"), F.col("outline_b")
         judged = materialise(

@@ -38,9 +38,10 @@ def nearest_neighbours(points: DataFrame, k: int, radius_km: float) -> DataFrame
     contenders = materialise(_with_search_radius(contenders, k, geo.chord_under(radius_km)))
 
     distance = geo.surface_km(F.col("centre"), F.col("point"))
+    # The planner does not see that both sides multiply their rows, and would broadcast one.
     found = (
         _cubes_to_search(contenders.where(F.col("place") == 1))
-        .join(_filed_by_cube(contenders), ["edge", "cube"])
+        .join(_filed_by_cube(contenders).hint("merge"), ["edge", "cube"])
         .where(geo.chord_km(F.col("centre"), F.col("point")) <= F.col("reach"))
         .select(*SITE, "neighbour", distance.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)

@@ -10,6 +10,7 @@ from docketry.changes.upsert import with_action
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
+from docketry.operators.neighbours import nearest_neighbours
 from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
@@ -121,6 +122,12 @@ def test_the_latest_years_lines_are_not_sorted(spark, settings, awkward):
     assert re.findall(r"(\w+Join) .* Inner", plan) == ["ShuffledHashJoin"]
 
 
+def test_the_grids_of_a_neighbour_search_are_not_broadcast(spark):
+    points = local(spark, "id long, lat double, lon double", [(n, n / 99, 1.0) for n in range(9)])
+    plan = plan_of(nearest_neighbours(points, 2, 25), "simple")
+    assert re.findall(r"(\w+Join) \[.*\bcube#", plan) == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
