@@ -139,6 +139,7 @@ def test_the_grids_of_a_neighbour_search_are_not_broadcast(spark):
         "load_with_new_columns",
         "load_service_lines",
         "stage_service_lines",
+        "quality_gate",
     ],
 )
 def test_memory_is_bounded_from_a_jobs_first_write(plain_session, awkward, monkeypatch, name):
