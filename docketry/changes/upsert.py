@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.key_sets import KeySet
+from docketry.operators.multisets import repeated_values, without_copies
 from docketry.operators.ranking import first_per_key, ordering
 from docketry.runtime import materialise
 from docketry.schema import Dataset
@@ -38,6 +39,14 @@ def require_ids(records: DataFrame, table: PatchedTable) -> DataFrame:
     return records
 
 
+def collapse_copies(table: PatchedTable) -> None:
+    """Leave a raw table with one row per id. Only the repeated records are written, as a patch."""
+    stored = table.read()
+    repeated = KeySet.of(repeated_values(stored, "row_id").dropna(), "row_id")
+    copies = materialise(repeated.matching(stored))
+    table.patch(without_copies(copies, "row_id"), copies.select("row_id", table.partition))
+
+
 def held_versions(table: PatchedTable, changes: DataFrame) -> DataFrame:
     """Where the table holds the changed records and in which version, and any row without an id.
 

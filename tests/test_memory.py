@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from docketry.changes.upsert import with_action
+from docketry.changes.upsert import collapse_copies, upsert, with_action
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
@@ -128,6 +128,27 @@ def test_the_grids_of_a_neighbour_search_are_not_broadcast(spark):
     assert re.findall(r"(\w+Join) \[.*\bcube#", plan) == ["SortMergeJoin"]
 
 
+def test_copies_are_collapsed_without_rewriting_the_table(spark, store):
+    table = store.raw(LINES)
+    table.replace(lines(spark, (1, "2024"), *[(2, "2025"), (3, None), (None, "2026")] * 2))
+    files = set(table.read().inputFiles())
+    collapse_copies(table)
+    expected = {(1, "2024"): 1, (2, "2025"): 1, (3, None): 1, (None, "2026"): 2}
+    assert bag_of(table.read(), "row_id", "funding_year") == expected
+    assert files < set(table.read().inputFiles())
+
+
+def test_a_change_replaces_a_record_whose_copies_were_collapsed(spark, store, many_keys):
+    table = store.raw(LINES)
+    table.replace(lines(spark, (1, "2024"), *[(2, "2024"), (3, "2025")] * 2))
+    collapse_copies(table)
+    upsert(table, lines(spark, (2, "2026")).withColumn("delivery_id", F.lit(1)))
+    expected = {(1, "2024"): 1, (2, "2026"): 1, (3, "2025"): 1}
+    assert bag_of(table.read(), "row_id", "funding_year") == expected
+    table.fold()
+    assert bag_of(table.read(), "row_id", "funding_year") == expected
+
+
 @pytest.mark.parametrize(
     "name",
     [
