@@ -19,14 +19,14 @@ def build_mart(headers: DataFrame, lines: DataFrame, match_version: bool = False
 
     Whole lines are read once, for an inner join in which a huge filing is split among tasks. An
     outer join could not be split, so the headers without lines are found from the keys alone.
-    A task holds only its headers, and its lines stream past them unsorted. `headers` is read twice,
-    so it should be a stored table.
+    Neither join sorts: lines stream past a task's headers, and headers past its keys. `headers` is
+    read twice, so it should be a stored table.
     """
     version = ["form_version"] if match_version else []
     lines = lines.select(*FILING_KEY, *version, *MART_LINE_COLUMNS)
     headers = headers.select(*MART_HEADER_COLUMNS)
     matched = lookup_join(lines, headers.hint("shuffle_hash"), FILING_KEY, null_safe=version)
-    listed = lines.select(*FILING_KEY, *version).distinct()
+    listed = lines.select(*FILING_KEY, *version).distinct().hint("shuffle_hash")
     lineless = join_on(headers, listed, FILING_KEY, "left_anti", null_safe=version)
     return union_all([matched, lineless]).select(*MART_COLUMNS)
 

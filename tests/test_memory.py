@@ -149,6 +149,12 @@ def test_a_change_replaces_a_record_whose_copies_were_collapsed(spark, store, ma
     assert bag_of(table.read(), "row_id", "funding_year") == expected
 
 
+def test_headers_without_lines_are_found_without_a_sort(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mart = build_mart(*map(materialise, staged_tables_of(Extract(spark, awkward))))
+    assert "Sort" not in plan_of(mart, "simple")
+
+
 @pytest.mark.parametrize(
     "name",
     [
