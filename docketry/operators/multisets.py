@@ -1,6 +1,7 @@
 """Tables as multisets of rows: finding their repeats, and comparing two that have no key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from docketry.operators.key_sets import KeySet
 from docketry.runtime import materialise
 
+# A task of a comparison holds each of its distinct rows in memory.
+COMPARED_PER_TASK = 400_000
+
 
 def repeated_values(frame: DataFrame, column: str) -> DataFrame:
     """The values that several rows hold in `column`. Only that column is shuffled."""
@@ -24,15 +28,24 @@ def without_copies(frame: DataFrame, id_column: str) -> DataFrame:
     return repeated.others(frame).union(repeated.matching(frame).distinct())
 
 
-def multiset_diff(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:
+def multiset_diff(
+    before: DataFrame, after: DataFrame, by: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Per value of `by`, how many rows were `kept`, `removed` and `added`. Null equals null.
 
     Both sides go through one aggregation, so copies are counted before the shuffle and are
     never multiplied by a join.
+
+    Where most rows are distinct, that keeps a whole split in memory for no gain. Given `size`,
+    roughly the rows of both sides, they are instead dealt out first, to as many tasks as keep each
+    one small. No result depends on `size`.
     """
     both = before.withColumn("_is_new", F.lit(False)).unionByName(
         after.withColumn("_is_new", F.lit(True))
     )
+    if size is not None and size > COMPARED_PER_TASK:
+        cores = both.sparkSession.sparkContext.defaultParallelism
+        both = both.repartition(max(cores, ceil(size / COMPARED_PER_TASK)), *before.columns)
     copies = both.groupBy(*before.columns).agg(
         F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
     )

@@ -66,7 +66,7 @@ def reload_changes(stored: DataFrame, responses: DataFrame, dataset: Dataset) ->
     old = with_integer_year(stored).select(*dataset.columns)
     old = old.where(F.array_contains(years, F.col("funding_year")))
     return (
-        multiset_diff(old, fresh, FILING_KEY)
+        multiset_diff(old, fresh, FILING_KEY, size=stored.count() + fresh.count())
         .where((F.col("removed") > 0) | (F.col("added") > 0))
         .toDF(*FILING_KEY, "rows_kept", "rows_removed", "rows_added")
     )

@@ -11,6 +11,7 @@ from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
 from docketry.operators.neighbours import nearest_neighbours
+from docketry.plans.reconcile import reload_changes
 from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
@@ -155,6 +156,19 @@ def test_headers_without_lines_are_found_without_a_sort(spark, settings, awkward
     assert "Sort" not in plan_of(mart, "simple")
 
 
+def test_a_reload_is_compared_by_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr("docketry.operators.multisets.COMPARED_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    filing = {"application_number": "1", "funding_year": "2025"}
+    sent = [{**filing, "quantity": str(n)} for n in range(tasks)]
+    held = [{**line, "row_id": n} for n, line in enumerate([sent[0], *sent[:-1]])]
+    pages = frame(spark, "feed_pages", [{**response(sent), "dataset": LINES.name}])
+    changes = reload_changes(frame(spark, "raw_services", held), pages, LINES)
+    above, below = re.split(rf"Exchange hashpartitioning.*, {tasks}\)", plan_of(changes, "simple"))
+    assert "partial_count" in above and "partial_count" not in below
+    assert bag_of(changes) == {("1", 2025, tasks - 1, 1, 1): 1}
+
+
 @pytest.mark.parametrize(
     "name",
     [
