@@ -66,9 +66,12 @@ def batch_marks(deliveries: DataFrame, start: Column) -> DataFrame:
 
 
 def past_the_mark(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
-    """The first delivery of each id that lies above the mark which its batch finds."""
+    """The first delivery of each id that lies above the mark which its batch finds.
+
+    The marks, one per fetch, are broadcast. A shuffle would have one task sort a whole batch.
+    """
     mark = F.col("mark_before")
-    marked = deliveries.join(batches.select("batch_id", mark), "batch_id")
+    marked = deliveries.join(F.broadcast(batches.select("batch_id", mark)), "batch_id")
     above = marked.where(mark.isNull() | (F.col("row_id") > mark)).drop("mark_before")
     return first_per_key(above, ["row_id"], [F.col("delivery_id")])
 

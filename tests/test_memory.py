@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from docketry.changes.high_water import batch_marks, past_the_mark
 from docketry.changes.upsert import collapse_copies, upsert, with_action
 from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
@@ -169,6 +170,13 @@ def test_a_reload_is_compared_by_as_many_tasks_as_its_rows_need(spark, monkeypat
     assert bag_of(changes) == {("1", 2025, tasks - 1, 1, 1): 1}
 
 
+def test_a_batch_of_deliveries_is_never_gathered_in_one_task(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    deliveries = Extract(spark, awkward).deliveries(LINES)
+    fresh = past_the_mark(deliveries, materialise(batch_marks(deliveries, F.lit(0))))
+    assert "hashpartitioning(batch_id" not in plan_of(fresh, "simple")
+
+
 @pytest.mark.parametrize(
     "name",
     [
