@@ -19,12 +19,14 @@ class KeySet:
     """The values of `key` in `rows`, null among them, of which there are about `size`.
 
     Few keys are broadcast. Of many, only a Bloom filter of bounded size is, and just the rows
-    that pass it are shuffled for an exact join. No result depends on `size`.
+    that pass it are shuffled for an exact join. No result depends on `size`, nor on `is_distinct`,
+    which spares keys that occur only once a shuffle of their own.
     """
 
     rows: DataFrame
     key: str
     size: int
+    is_distinct: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "KeySet":
@@ -47,8 +49,9 @@ class KeySet:
     def _exactly(self, table: DataFrame, how: str) -> DataFrame:
         """Only the keys are held in memory, so a key may have any number of rows in `table`."""
         strategy = "broadcast" if self.size <= BROADCAST_KEYS else "shuffle_hash"
-        keys = self.rows.select(self.key).distinct().hint(strategy)
-        return join_on(table, keys, how=how, null_safe=[self.key])
+        keys = self.rows.select(self.key)
+        keys = keys if self.is_distinct else keys.distinct()
+        return join_on(table, keys.hint(strategy), how=how, null_safe=[self.key])
 
     def _likely(self, table: DataFrame, how: str) -> DataFrame:
         words = min(self.size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)

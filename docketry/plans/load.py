@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from docketry.functions import years
+from docketry.operators.key_sets import KeySet
 from docketry.runtime import in_parallel, materialise, small_table, together
 from docketry.schema import DEFAULT_YEAR_FLOOR, PAGE_POSITION, Dataset, struct_of
 from docketry.sources.pages import column_for, key_for, with_fields, with_records
@@ -103,7 +104,7 @@ def inspect_download(
     groups, repeats = together(
         store.spark,
         _year_groups(tallies.where("is_first"), year_floor).collect,
-        lambda: materialise(tallies.where("is_usable AND NOT is_first").select("response_id")),
+        lambda: _later_answers(tallies),
     )
     counts, faults = Counter(), []
     for group in groups:
@@ -115,7 +116,7 @@ def inspect_download(
     refusal = "; ".join(sorted(faults)) or None
 
     # Few pages are answered twice. Dropping those answers by id spares the load a shuffle.
-    records = entries.where("place IS NOT NULL").join(repeats, "response_id", "left_anti")
+    records = repeats.others(entries.where("place IS NOT NULL"))
     fields = ["record.*"]
     if keep_new_keys:
         keys += sorted(_kept_keys(records, year_floor) - set(keys))
@@ -183,6 +184,13 @@ def _tallies(entries: DataFrame) -> DataFrame:
     )
 
 
+def _later_answers(tallies: DataFrame) -> KeySet:
+    """The ids of the usable responses to pages that an earlier response has answered."""
+    later = tallies.where("is_usable AND NOT is_first").select("response_id")
+    ids = materialise(later.dropna().distinct())
+    return KeySet(ids, "response_id", ids.count(), is_distinct=True)
+
+
 def _year_groups(tallies: DataFrame, year_floor: int | None) -> DataFrame:
     """The `rows` of each `kind` and `year`, with an `example`. An unread page counts as a row."""
     is_unread = ~F.col("is_usable")

@@ -12,6 +12,7 @@ from docketry.models.mart import build_mart
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
 from docketry.operators.neighbours import nearest_neighbours
+from docketry.plans.load import inspect_download
 from docketry.plans.reconcile import reload_changes
 from docketry.runtime import materialise
 from docketry.schema import LINES
@@ -177,6 +178,24 @@ def test_a_batch_of_deliveries_is_never_gathered_in_one_task(spark, settings, aw
     assert "hashpartitioning(batch_id" not in plan_of(fresh, "simple")
 
 
+@pytest.mark.parametrize("keep_new_keys", [False, True])
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_load_drops_later_answers_without_moving_the_other_records(
+    spark, settings, store, monkeypatch, broadcast_keys, keep_new_keys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("docketry.operators.key_sets.BROADCAST_KEYS", broadcast_keys)
+    answers = [
+        {**response([{"funding_year": "2025", "unit": unit}], offset=offset), "dataset": LINES.name}
+        for unit, offset in [("first", 0), ("later", 0), ("only", 100)]
+    ]
+    pages = frame(spark, "feed_pages", answers)
+    records = inspect_download(store, pages, LINES, keep_new_keys=keep_new_keys).records
+    plan = plan_of(records, "simple")
+    assert "Sort" not in plan and "Exchange" not in plan.partition("FileScan")[0]
+    assert bag_of(records, "unit") == {("first",): 1, ("only",): 1}
+
+
 @pytest.mark.parametrize(
     "name",
     [
