@@ -52,9 +52,10 @@ def with_line_counts(
 
     A header without lines has one row, with 0. Counting before the join means that only counts
     are shuffled, and that a filing with a huge number of lines is no larger than any other.
+    A task holds only its counts, and its headers stream past them unsorted.
     """
     version = ["form_version"] if match_version else []
-    counts = count_lines(lines, [*version, *by])
+    counts = count_lines(lines, [*version, *by]).hint("shuffle_hash")
     joined = join_on(headers, counts, FILING_KEY, "left", null_safe=version)
     return joined.fillna({"line_items": 0})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.changes.high_water import batch_marks, past_the_mark
 from docketry.changes.upsert import collapse_copies, upsert, with_action
-from docketry.models.mart import build_mart
+from docketry.models.mart import build_mart, with_line_counts
 from docketry.models.staging import staged_tables_of
 from docketry.operators.multisets import without_copies
 from docketry.operators.neighbours import nearest_neighbours
@@ -196,6 +196,12 @@ def test_a_load_drops_later_answers_without_moving_the_other_records(
     assert bag_of(records, "unit") == {("first",): 1, ("only",): 1}
 
 
+def test_headers_get_their_line_counts_without_a_sort(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counted = with_line_counts(*map(materialise, staged_tables_of(Extract(spark, awkward))))
+    assert "Sort" not in plan_of(counted, "simple")
+
+
 @pytest.mark.parametrize(
     "name",
     [
