@@ -24,7 +24,8 @@ def no_orphans(
     name: str, children: DataFrame, parents: DataFrame, key: Sequence[str], measure: str
 ) -> DataFrame:
     """Count, as `measure`, the rows of `children` that have no parent. A null key has none."""
-    orphans = children.groupBy(*key).count().join(parents, list(key), "left_anti")
+    known = parents.select(*key).hint("shuffle_hash")
+    orphans = children.groupBy(*key).count().join(known, list(key), "left_anti")
     counts = orphans.agg(F.zeroifnull(F.sum("count")).alias(measure))
     return _verdict(name, counts, F.col(measure) == 0)
 

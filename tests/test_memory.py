@@ -14,6 +14,7 @@ from docketry.operators.multisets import without_copies
 from docketry.operators.neighbours import nearest_neighbours
 from docketry.plans.load import inspect_download
 from docketry.plans.reconcile import reload_changes
+from docketry.quality.gate import lines_have_headers
 from docketry.runtime import materialise
 from docketry.schema import LINES
 from docketry.session import MEMORY_SETTINGS
@@ -202,6 +203,12 @@ def test_headers_get_their_line_counts_without_a_sort(spark, settings, awkward):
     assert "Sort" not in plan_of(counted, "simple")
 
 
+def test_the_gate_finds_orphaned_lines_without_a_sort(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    verdict = lines_have_headers(*map(materialise, staged_tables_of(Extract(spark, awkward))))
+    assert "Sort" not in plan_of(verdict, "simple")
+
+
 @pytest.mark.parametrize(
     "name",
     [
