@@ -52,6 +52,19 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def text_chunks(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Cut locally held texts into lists of about `CHUNK_BYTES` characters, without copying them."""
+    chunk, weight = [], 0
+    for text in texts:
+        chunk.append(text)
+        weight += len(text) + ROW_OVERHEAD_BYTES
+        if weight >= CHUNK_BYTES:
+            yield chunk
+            chunk, weight = [], 0
+    if chunk:
+        yield chunk
+
+
 def map_batches(frame: DataFrame, task: Callable, schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     _prepare_workers(frame.sparkSession)

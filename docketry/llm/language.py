@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm.frames import spare_names, text_function
+from docketry.llm.frames import spare_names, text_chunks, text_function
 from docketry.llm.ragged import Ragged
 from docketry.llm.subwords import (
     SubwordModel,
@@ -17,6 +17,7 @@ from docketry.llm.subwords import (
     bags_of,
     draw_sample,
     fit,
+    returning_memory,
     softmax,
 )
 from docketry.llm.words import characters, folding_table, letter_table
@@ -81,6 +82,7 @@ class LanguageModel:
         return {"lang_pred": names, "score": scores, "rejected": ~accepted}
 
 
+@returning_memory()
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample of `docs`, which `training` bounds.
 
@@ -108,7 +110,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         known[buckets] = 1
 
     texts, targets = examples(np.flatnonzero(set_aside if set_aside.any() else ~set_aside))
-    logits, familiarity, ngrams = _evidence(classifier, known, texts)
+    evidence = (_evidence(classifier, known, chunk) for chunk in text_chunks(texts))
+    logits, familiarity, ngrams = map(np.concatenate, zip(*evidence))
     lettered = ngrams > 0
     calibration = Calibration.fitted(logits[lettered], ngrams[lettered], targets[lettered])
     usual = np.quantile(familiarity[lettered], 0.01) if lettered.any() else 1.0

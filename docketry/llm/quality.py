@@ -16,6 +16,7 @@ from docketry.llm.subwords import (
     bags_of,
     draw_sample,
     fit,
+    returning_memory,
     softmax,
 )
 from docketry.llm.words import Words
@@ -39,6 +40,7 @@ class QualityModel:
         return softmax(self.classifier.logits(hidden))[:, 1]
 
 
+@returning_memory()
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> QualityModel:

@@ -4,7 +4,10 @@ See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). It
 stochastic gradient descent on a bounded sample, and applied to every text on the executors.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.frames import chunks
+from docketry.llm.frames import text_chunks
 from docketry.llm.ragged import Ragged, cells
 from docketry.operators.joins import lookup_join
 
@@ -69,6 +72,20 @@ class SubwordModel:
         return SubwordModel(self.output.T @ self.embeddings, np.eye(labels), self.bias)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand the memory that a step has freed back to the system.
+
+    Training frees thousands of small arrays, several times the sample's size in all. The GNU C
+    library would keep their pages for as long as the process lives.
+    """
+    try:
+        yield
+    finally:
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def draw_sample(examples: DataFrame, docs: DataFrame, training: Training) -> Sample:
     """Fetch the texts of some `examples`, which are rows of `doc_id` and `label`.
 
@@ -104,8 +121,8 @@ def draw_sample(examples: DataFrame, docs: DataFrame, training: Training) -> Sam
 
 def bags_of(texts: Sequence[str], features: Features, bits: int) -> list[Bag]:
     bags = []
-    for chunk in chunks([pa.record_batch({"text": pa.array(texts, pa.large_string())})]):
-        for kinds in zip(*features(chunk["text"].to_pylist())):
+    for chunk in text_chunks(texts):
+        for kinds in zip(*features(chunk)):
             sizes = np.array([*map(len, kinds)])
             weights = np.repeat(1 / np.maximum(sizes * np.count_nonzero(sizes), 1), sizes)
             buckets = cells(np.concatenate(kinds), bits).astype(np.int32)
