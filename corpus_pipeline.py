@@ -4,6 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 tables. All but the last return rows of the documents, unchanged.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm.corpus import LANGUAGE_FOLD, pack_documents, read_benchmark, read_documents
@@ -11,29 +14,47 @@ from docketry.llm.decontamination import drop_contaminated
 from docketry.llm.exact_duplicates import drop_exact_duplicates, lower_ascii
 from docketry.llm.language import drop_unidentified, train_language_model
 from docketry.llm.near_duplicates import drop_near_duplicates
-from docketry.runtime import materialise
+from docketry.runtime import materialise, release_native_memory
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """Let a stage start without the memory that earlier jobs have left behind in the driver."""
+
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_native_memory(spark)
+        return work(spark, docs, sf_dir)
+
+    return stage
 
 
+@_stage
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus's own labels teach."""
     return drop_unidentified(docs, train_language_model(docs.where(~LANGUAGE_FOLD.held_out())))
 
 
+@_stage
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of texts that differ at most in the case of A to Z."""
     return drop_exact_duplicates(docs, lower_ascii)
 
 
+@_stage
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near copies."""
     return drop_near_duplicates(docs)
 
 
+@_stage
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
+@_stage
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of full sequences, with their token ids."""
     return pack_documents(docs)

@@ -4,16 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TRIM_OPERATION = "systemTrimNativeHeap"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,6 +55,24 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_native_memory(spark: SparkSession) -> None:
+    """Have the driver's JVM hand back to the system what it has freed outside its heap.
+
+    Every job frees compiler and network buffers there. The GNU C library would keep their pages,
+    on top of `spark.driver.memory`, for as long as the session lives. A JVM that lacks the command
+    `System.trim_native_heap` is left as it is.
+    """
+    java, javax = spark._jvm.java, spark._jvm.javax
+    beans = java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = java.util.ArrayList([commands, TRIM_OPERATION, None, None]).toArray()
+    # Java hides the class of `beans` from Py4J, so the call goes through its interface.
+    methods = java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(beans, arguments)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads shuffled work."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
